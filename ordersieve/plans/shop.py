@@ -1,0 +1,127 @@
+"""A shop's raw tables and the cleaned views of them."""
+
+from collections.abc import Callable
+from functools import cached_property, partial
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordersieve.cleaning import customers, orders
+from ordersieve.operators.lookup import JoinKind, Lookup
+from ordersieve.sources.csv_files import EXPORT_NAMES, read_export, write_rows
+from ordersieve.sources.schemas import TABLES
+from ordersieve.sources.tables import read_table
+from ordersieve.sources.workspace import stage
+
+
+class Shop:
+    """Builds each view of the data on first use. The views are plans, and hold no rows.
+
+    Joins are chosen by measuring the raw tables, which is cheap and bounds the cleaned ones.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame]) -> None:
+        """``read`` returns ``raw_orders``, ``raw_customers`` or ``products`` when given that name."""
+        self._read = read
+
+    @classmethod
+    def from_frames(cls, **tables: DataFrame) -> Self:
+        """A shop over frames that the caller has loaded, passed under their table names."""
+        return cls(tables.__getitem__)
+
+    @classmethod
+    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Self:
+        """A shop over the Parquet tables in ``data_dir``."""
+        return cls(partial(read_table, spark, data_dir))
+
+    @classmethod
+    def from_csv(cls, spark: SparkSession, export_dir: str, multi_line: bool = False) -> Self:
+        """A shop over ``orders.csv``, ``customers.csv`` and ``products.csv`` in ``export_dir``."""
+        return cls(lambda name: read_export(spark, f"{export_dir}/{EXPORT_NAMES[name]}", TABLES[name], multi_line))
+
+    def to_csv(self, export_dir: str) -> None:
+        """Write the raw tables as the three CSV folders that ``from_csv`` reads."""
+        for table, name in EXPORT_NAMES.items():
+            write_rows(self._read(table), f"{export_dir}/{name}")
+
+    def staged(self) -> Self:
+        """The same shop, with each raw table copied to Parquet on first use so that text is parsed once."""
+        return type(self)(lambda name: stage(self._read(name), name))
+
+    @cached_property
+    def raw_orders(self) -> DataFrame:
+        """The order export as delivered."""
+        return self._read("raw_orders")
+
+    @cached_property
+    def raw_customers(self) -> DataFrame:
+        """The customer export as delivered."""
+        return self._read("raw_customers")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """The catalogue, with one row per product."""
+        return self._read("products")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """One record per customer."""
+        return customers.latest_records(self.raw_customers)
+
+    @cached_property
+    def valid_orders(self) -> DataFrame:
+        """Typed orders that pass the first three rules: the clean orders and the orphans.
+
+        A job that totals by customer starts here and matches the totals to ``customers``, which
+        drops the orphans without a join of single orders.
+        """
+        return orders.validate(orders.deduplicate(self.raw_orders))
+
+    @cached_property
+    def flagged_orders(self) -> DataFrame:
+        """The valid orders, with ``known_customer``."""
+        return customers.flag_known(self.valid_orders, self.raw_customers, shaped_like=self.raw_orders)
+
+    @cached_property
+    def clean_orders(self) -> DataFrame:
+        """The orders that pass all four rules."""
+        return customers.known(self.flagged_orders)
+
+    @cached_property
+    def orphan_orders(self) -> DataFrame:
+        """The valid orders whose customer is unknown."""
+        return customers.unknown(self.flagged_orders)
+
+    @cached_property
+    def rough_orders(self) -> DataFrame:
+        """The raw orders, typed but not cleaned: a cheap likeness of the clean ones for planning."""
+        return orders.typed(self.raw_orders)
+
+    @cached_property
+    def tagged_orders(self) -> DataFrame:
+        """Every raw order row, unchanged, with its ``outcome``."""
+        flagged = customers.flag_known(
+            orders.flag_duplicates(self.raw_orders), self.raw_customers, shaped_like=self.raw_orders
+        )
+        outcome = orders.outcome(F.col("repeated"), F.col("known_customer"))
+        return flagged.select(*self.raw_orders.columns, outcome.alias("outcome"))
+
+    @cached_property
+    def catalogued_orders(self) -> DataFrame:
+        """The clean orders whose product is in the catalogue, with its ``category``."""
+        return self.join_products(self.clean_orders, "inner", "category")
+
+    def of_known_customers(self, order_rows: DataFrame) -> DataFrame:
+        """Drop the orphans from rows derived from ``valid_orders``; cheapest once most rows are gone."""
+        return customers.known(customers.flag_known(order_rows, self.raw_customers, shaped_like=self.raw_orders))
+
+    def join_products(self, order_rows: DataFrame, how: JoinKind, *columns: str) -> DataFrame:
+        """Join rows derived from this shop's orders to the given columns of the catalogue."""
+        details = self.products.select("product_id", *columns)
+        return Lookup.measure(self.raw_orders, details, "product_id").join(order_rows, details, how, "order_id")
+
+    def clean_orders_with(self, *columns: Column | str) -> DataFrame:
+        """The clean orders with columns of their customer's record. One join adds them and drops orphans."""
+        lookup = Lookup.measure(self.raw_orders, self.raw_customers.select("customer_id", *columns), "customer_id")
+        return lookup.join(self.valid_orders, self.customers.select("customer_id", *columns), "inner", "order_id")

@@ -1,0 +1,133 @@
+"""Five before-and-after comparisons of tuning choices, each proved not to change its answer."""
+
+import time
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordersieve.cleaning.accounting import ReconciliationError
+from ordersieve.functions.labels import size_rule
+from ordersieve.operators.lookup import Lookup, fits_broadcast
+from ordersieve.operators.skew import find_hot_keys
+from ordersieve.plans.costs import ShuffleCost, shuffle_cost
+from ordersieve.plans.reuse import reused
+from ordersieve.plans.shop import Shop
+from ordersieve.reports import revenue, sizes
+from ordersieve.session import job_label, scoped_settings
+from ordersieve.sources.literals import frame_of
+from ordersieve.sources.workspace import stage
+
+ADAPTIVE = "spark.sql.adaptive.enabled"
+PARTITIONS = "spark.sql.shuffle.partitions"
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+STOCK_PARTITIONS = 200
+PARTITIONS_PER_CORE = 2
+
+RESULT_SCHEMA = (
+    "comparison string, variant string, setup string, seconds double, shuffle_tasks long, shuffle_rows long, "
+    "shuffle_bytes long, answer_rows long, answer_checksum string, same_answer boolean"
+)
+
+
+@dataclass(frozen=True)
+class Variant:
+    """One way to compute some ``answers``: under these ``settings``, and with ``cached`` held in memory."""
+
+    setup: str
+    answers: Sequence[DataFrame]
+    settings: Mapping[str, int | bool] = field(default_factory=dict)
+    cached: DataFrame | None = None
+
+
+class Measurement(NamedTuple):
+    """The cost of one run, and a fingerprint of its answers that does not depend on row order."""
+
+    seconds: float
+    cost: ShuffleCost
+    fingerprint: tuple[int, str]
+
+
+def standard_comparisons(shop: Shop) -> dict[str, tuple[Variant, Variant]]:
+    """The variants before and after each choice.
+
+    The clean orders are stored first, so that cleaning does not drown the differences. Only the
+    comparison of reuse starts from the raw tables, because repeated cleaning is what reuse saves.
+    """
+    orders = stage(shop.clean_orders.drop("product_id", "ts"), "clean-orders")
+    customers = stage(shop.customers.select("customer_id", "country"), "customers")
+    shuffled_join, better_join = _join_variants(orders, customers)
+    fitted = orders.sparkSession.sparkContext.defaultParallelism * PARTITIONS_PER_CORE
+    stock = {ADAPTIVE: False, PARTITIONS: STOCK_PARTITIONS}
+    by_country = [revenue.by_country(orders)]
+    recent = revenue.since(shop.catalogued_orders).select("category", "ts", "amount")
+    from_recent = [revenue.by_category(recent), revenue.count_by_month(recent)]
+    return {
+        "joining": (shuffled_join, better_join),
+        "partition_count": (
+            Variant(f"{STOCK_PARTITIONS} shuffle partitions", better_join.answers, stock),
+            Variant(f"{fitted} shuffle partitions, to fit the cores", better_join.answers, stock | {PARTITIONS: fitted}),
+        ),
+        "skew": (
+            Variant("total by a skewed key, adaptive execution off", by_country, stock),
+            Variant("total by a skewed key, adaptive execution on", by_country, stock | {ADAPTIVE: True}),
+        ),
+        "reuse": (
+            Variant("two answers, each cleaning the orders", from_recent),
+            Variant("two answers from one cache, its filling included", from_recent, cached=recent),
+        ),
+        "custom_code": (
+            Variant("size labels from a Python rule", [sizes.label_orders(orders, size_rule()).groupBy("size").count()]),
+            Variant("size labels from a built-in expression", [sizes.count_sizes(orders)]),
+        ),
+    }
+
+
+def compare(spark: SparkSession, comparisons: Mapping[str, tuple[Variant, Variant]], runs: int = 1) -> DataFrame:
+    """Two rows per comparison, each the fastest of ``runs``. Fails if a pair's answers differ."""
+    rows = []
+    for name, (before, after) in comparisons.items():
+        sides = {"before": before, "after": after}
+        best = {
+            side: min(measure(spark, variant, f"{name}, {side}") for _ in range(runs)) for side, variant in sides.items()
+        }
+        if best["before"].fingerprint != best["after"].fingerprint:
+            raise ReconciliationError(f"{name}: '{after.setup}' does not give the answer of '{before.setup}'")
+        for side, (seconds, cost, fingerprint) in best.items():
+            rows.append((name, side, sides[side].setup, round(seconds, 3), *cost, *fingerprint, True))
+    return frame_of(spark, rows, RESULT_SCHEMA)
+
+
+def measure(spark: SparkSession, variant: Variant, label: str) -> Measurement:
+    """Compute a variant's answers in full. The session is left as it was found."""
+    with job_label(spark, label), scoped_settings(spark, variant.settings):
+        started = time.perf_counter()
+        with nullcontext() if variant.cached is None else reused(variant.cached):
+            digests = [_digest(answer) for answer in variant.answers]
+            results = [digest.collect()[0] for digest in digests]
+            seconds = time.perf_counter() - started
+            cost = shuffle_cost(digests)
+    checksum = "-".join(f"{int(result.checksum or 0) % 2**64:016x}" for result in results)
+    return Measurement(seconds, cost, (sum(result.rows for result in results), checksum))
+
+
+def _digest(answer: DataFrame) -> DataFrame:
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    return answer.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum"))
+
+
+def _join_variants(orders: DataFrame, customers: DataFrame) -> tuple[Variant, Variant]:
+    homes = customers.withColumnRenamed("country", "customer_country")
+
+    def by_home_country(lookup: Lookup) -> list[DataFrame]:
+        return [lookup.join(orders, homes, "inner", "order_id").groupBy("customer_country").agg(revenue.revenue())]
+
+    salted = Lookup("customer_id", hot_keys=find_hot_keys(orders, "customer_id"))
+    before = Variant("sort-merge join of every order", by_home_country(salted), {BROADCAST_THRESHOLD: -1})
+    if fits_broadcast(homes):
+        return before, Variant("broadcast join", by_home_country(Lookup("customer_id", broadcast=True)))
+    totals_first = [revenue.by_customer_country(orders, customers)]
+    return before, Variant("join of totals per customer, who cannot be broadcast", totals_first)
