@@ -1,0 +1,48 @@
+"""Move quarantined orders to the clean orders once their customer has arrived."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordersieve.cleaning.customers import known, unknown
+from ordersieve.operators.lookup import Lookup
+from ordersieve.plans.reuse import reused
+from ordersieve.plans.shop import Shop
+from ordersieve.sources.schemas import CLEAN_ORDERS, with_times
+from ordersieve.sources.stored_table import StoredTable
+
+
+class OrphanRecovery:
+    """The stored clean orders and the quarantine, which between them hold every valid order once.
+
+    A release is written to the clean orders first, and then taken out of the quarantine under the
+    same version. If a run stops in between, the next one finishes that release before any other.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self.clean = StoredTable(spark, f"{output_dir}/clean_orders", with_times(CLEAN_ORDERS, "recovered_at"))
+        self.quarantine = StoredTable(spark, f"{output_dir}/quarantine", CLEAN_ORDERS, key=["order_id"])
+
+    def start_from(self, shop: Shop) -> None:
+        """Store the shop's clean orders and orphans, unless an earlier run has done so."""
+        if not self.quarantine.exists():
+            with reused(shop.flagged_orders) as orders:
+                self.clean.create(known(orders).withColumn("recovered_at", F.lit(None)))
+                self.quarantine.create(unknown(orders))
+
+    def release(self, customer_feed: DataFrame) -> None:
+        """Release the orders of every customer in the feed, as of that customer's first row."""
+        self._finish_releases()
+        waiting, announcements = self.quarantine.read(), customer_feed.select("customer_id", "sent_at")
+        arrivals = announcements.groupBy("customer_id").agg(F.min("sent_at").alias("recovered_at"))
+        recovered = Lookup.measure(waiting, announcements, "customer_id").join(waiting, arrivals, "inner", "order_id")
+        self.clean.write_changes(self.clean.version() + 1, recovered)
+        self._finish_releases()
+
+    def orphan_status(self) -> DataFrame:
+        """Every order that began in the quarantine, ``recovered`` or still ``waiting``."""
+        recovered = self.clean.read_changes().withColumn("status", F.lit("recovered"))
+        return self.quarantine.read().withColumn("status", F.lit("waiting")).unionByName(recovered, True)
+
+    def _finish_releases(self) -> None:
+        for version in range(self.quarantine.version() + 1, self.clean.version() + 1):
+            self.quarantine.write_changes(version, deleted=self.clean.read_changes(version - 1, version))
