@@ -18,7 +18,7 @@ def update_monthly_figures(orders: StoredTable, output_dir: str) -> StoredTable:
     Each version takes out the orders that it replaced and adds those that it wrote. Other months
     are not written again, and an order that is merged twice cancels itself out.
     """
-    figures = StoredTable(orders.spark, f"{output_dir}/monthly_revenue", MONTHLY_FIGURES, key=MONTH_KEY)
+    figures = StoredTable(orders.spark, f"{output_dir}/monthly_figures", MONTHLY_FIGURES, key=MONTH_KEY)
     figures.create(_monthly(orders.read(STARTING_VERSION), sign=1))
     for version in range(figures.version() + 1, orders.version() + 1):
         written = orders.read_changes(after=version - 1, through=version)

@@ -26,7 +26,8 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, seed: int = 42) -> Data
         (value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(logs, means, spreads, strict=True)
     ]
     features = feature_vector(standardised)
-    kmeans = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS)
+    # The default block solver fails when there are fewer customers than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS, solver="row")
     model = kmeans.fit(in_fixed_layout(buyers, count).select(features))
 
     wealth = [(centre[MEASURES.index("revenue")], cluster) for cluster, centre in enumerate(model.clusterCenters())]

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -72,11 +72,16 @@ class Lookup:
         return joined.select(*facts.columns, *[name for name in joined.columns if name not in facts.columns])
 
     def _salted_join(self, facts: DataFrame, dimension: DataFrame, how: JoinKind, spread_by: str) -> DataFrame:
-        hot = F.broadcast(self.hot_keys.toDF(self.key, "_slices"))
+        hot = F.broadcast(self.hot_keys.toDF("_hot_key", "_slices"))
         slices = F.coalesce("_slices", F.lit(1))
-        salted = facts.join(hot, self.key, "left").withColumn("_salt", F.pmod(F.hash(F.xxhash64(spread_by)), slices))
-        copied = dimension.join(hot, self.key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return salted.drop("_slices").join(copied.drop("_slices"), [self.key, "_salt"], how).drop("_salt")
+
+        def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
+
+        salted = with_salt(facts, F.pmod(F.xxhash64(spread_by), slices).cast("int"))
+        copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return salted.join(copied, [self.key, "_salt"], how).drop("_salt")
 
 
 def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: JoinKind, spread_by: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-RFC_4180 = {
+FILE_OPTIONS = {
+    "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "timeZone": "UTC",
 }
-FILE_OPTIONS = {**RFC_4180, "header": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
 
 # The file or folder that holds each table in a CSV export.
 EXPORT_NAMES = {"raw_orders": "orders.csv", "raw_customers": "customers.csv", "products": "products.csv"}

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
-from ordersieve.sources.csv_files import RFC_4180
-
 # What counts as a number in a cell. A plain cast would also take "12d", "0x1p3" or "infinity".
 INTEGER_SHAPE = r"\A[+-]?\d++\z"
 DOUBLE_SHAPE = r"\A(?:[ \t]*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?[ \t]*+|NaN|-?Inf)\z"
 
+# RFC 4180: a cell after its comma, quoted or plain, and the quotes to take out of a quoted one.
+CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
+CELL_QUOTES = r'\A"|"\z|"(")'
 # A quoted stretch of a line, whose commas separate nothing. An unclosed one runs to the line's end.
 QUOTED_STRETCH = r'"[^"]*+"?'
 
@@ -29,13 +30,22 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row of ``schema`` per line, apart from blank lines and each file's first line.
 
     Cells are taken by position. Extra cells are ignored, and a cell that is empty, missing or not
-    of its column's type becomes null without harming the rest of the record.
+    of its column's type becomes null without harming the rest of the record. ``from_csv`` is no
+    substitute, because one line with too many cells makes it fail the whole job.
     """
     text = F.col("line_text")
-    all_text = ", ".join(f"`{name}` string" for name in schema.names)
-    records = lines.where((F.col("line_no") != 1) & ~is_blank(text))
-    cells = records.select(F.from_csv(text, all_text, RFC_4180).alias("cells"))
-    return cells.select(*[_convert(F.col("cells")[field.name], field.dataType).alias(field.name) for field in schema])
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL))
+    cells = F.when(text.contains('"'), quote_aware).otherwise(F.split(text, ",", len(schema) + 1))
+    return (
+        lines.where((F.col("line_no") != 1) & ~is_blank(text))
+        .select(cells.alias("cells"))
+        .select(*[_unquote(F.get("cells", index)).alias(name) for index, name in enumerate(schema.names)])
+        .select(*[_convert(F.col(field.name), field.dataType).alias(field.name) for field in schema])
+    )
+
+
+def _unquote(cell: Column) -> Column:
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, CELL_QUOTES, "$1")).otherwise(cell)
 
 
 def _convert(cell: Column, data_type: DataType) -> Column:
