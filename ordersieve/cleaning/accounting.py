@@ -1,13 +1,15 @@
 """Show that cleaning loses no row and counts none twice."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.orders import BAD_AMOUNT, BAD_TIMESTAMP, CLEAN, DUPLICATE, ORPHAN, OUTCOMES
-from ordersieve.functions.money import is_payable, to_money, total
-from ordersieve.functions.times import is_timestamp
+from ordersieve.functions.money import to_money, total
+from ordersieve.plans.shop import Shop
+from ordersieve.plans.together import run_together
 
 
 class ReconciliationError(RuntimeError):
@@ -54,9 +56,8 @@ def count_outcome(outcome: str) -> Column:
 
 def count_orders(raw_orders: DataFrame, tagged_orders: DataFrame) -> OrderCounts:
     """Count all outcomes in one pass over the tagged rows, and fail unless they reconcile."""
-    is_valid = (F.col("outcome") != DUPLICATE) & is_payable(F.col("amount")) & is_timestamp(F.col("ts"))
     tally = tagged_orders.agg(
-        F.count_if(is_valid).alias("valid"), *[count_outcome(outcome).alias(outcome) for outcome in OUTCOMES]
+        F.count_if("valid").alias("valid"), *[count_outcome(outcome).alias(outcome) for outcome in OUTCOMES]
     )
     counts = OrderCounts(start=raw_orders.count(), **tally.first().asDict())
     counts.reconcile()
@@ -70,8 +71,14 @@ def count_customers(raw_customers: DataFrame) -> CustomerCounts:
     return CustomerCounts(start, start - clean, clean)
 
 
-def quality_figures(orders: OrderCounts, customers: CustomerCounts, products: int) -> dict[str, int]:
-    """The figures of the data quality report, in reading order."""
+def quality_figures(shop: Shop, tagged_orders: DataFrame) -> dict[str, int]:
+    """The reconciled figures of the data quality report, in reading order."""
+    orders, customers, products = run_together(
+        tagged_orders.sparkSession,
+        partial(count_orders, shop.raw_orders, tagged_orders),
+        partial(count_customers, shop.raw_customers),
+        shop.products.count,
+    )
     return {
         "orders_start": orders.start,
         "duplicates_removed": orders.duplicate,

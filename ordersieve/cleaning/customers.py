@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import parse_date
-from ordersieve.operators.lookup import Lookup
+from ordersieve.operators.id_set import IdSet
 from ordersieve.operators.ranking import first_per_key
 
 
@@ -43,22 +43,25 @@ def history(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def flag_known(orders: DataFrame, customers: DataFrame, shaped_like: DataFrame | None = None) -> DataFrame:
-    """Add ``known_customer``: whether the order's ``customer_id`` is on any row of ``customers``.
+class KnownCustomers:
+    """The ids on any row of a customer table, gathered once for any number of matches."""
 
-    ``shaped_like`` is a cheaper frame in which to look for busy customers, if ``orders`` is costly.
-    """
-    ids = customers.select("customer_id")
-    lookup = Lookup.measure(orders if shaped_like is None else shaped_like, ids, "customer_id")
-    matched = lookup.join(orders, customer_ids(ids).withColumn("known_customer", F.lit(True)), "left", "order_id")
-    return matched.withColumn("known_customer", F.col("known_customer").isNotNull())
+    def __init__(self, customers: DataFrame) -> None:
+        self._ids = IdSet(customers, "customer_id")
+
+    def flag(self, orders: DataFrame, shaped_like: DataFrame | None = None) -> DataFrame:
+        """Add ``known_customer``. A null id is never known.
+
+        ``shaped_like`` is a cheaper frame in which to look for busy customers, if ``orders`` is costly.
+        """
+        return self._ids.flag(orders, "known_customer", spread_by="order_id", shaped_like=shaped_like)
 
 
 def known(flagged_orders: DataFrame) -> DataFrame:
-    """The orders that ``flag_known`` matched to a customer."""
+    """The orders that ``KnownCustomers.flag`` matched to a customer."""
     return flagged_orders.where("known_customer").drop("known_customer")
 
 
 def unknown(flagged_orders: DataFrame) -> DataFrame:
-    """The orders that ``flag_known`` matched to no customer."""
+    """The orders that ``KnownCustomers.flag`` matched to no customer."""
     return flagged_orders.where(~F.col("known_customer")).drop("known_customer")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions.money import is_payable, to_money
 from ordersieve.functions.times import is_timestamp, read_as_utc
 from ordersieve.operators.ranking import first_per_key, flag_repeats
+from ordersieve.operators.sieve import sift
 
 DUPLICATE = "duplicate"
 BAD_AMOUNT = "bad_amount"
@@ -29,12 +30,15 @@ VALUE_COLUMNS = ("customer_id", "product_id", "amount", "ts", "country")
 
 def deduplicate(raw_orders: DataFrame) -> DataFrame:
     """One unchanged row per ``order_id``. All null ids count as one order."""
-    return first_per_key(raw_orders, ["order_id"], _copy_preference())
+    unique, suspects = sift(raw_orders, "order_id")
+    return unique.unionByName(first_per_key(suspects, ["order_id"], _copy_preference()))
 
 
 def flag_duplicates(raw_orders: DataFrame) -> DataFrame:
     """Every row, with ``repeated`` true on those that ``deduplicate`` drops."""
-    return flag_repeats(raw_orders, "order_id", _copy_preference())
+    unique, suspects = sift(raw_orders, "order_id")
+    flagged = flag_repeats(suspects, "order_id", _copy_preference(), shaped_like=raw_orders)
+    return unique.withColumn("repeated", F.lit(False)).unionByName(flagged)
 
 
 def typed(orders: DataFrame) -> DataFrame:
@@ -42,9 +46,14 @@ def typed(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"amount": to_money(F.col("amount")), "ts": read_as_utc(F.col("ts"))})
 
 
+def is_sound() -> Column:
+    """Whether a raw order row passes the amount and time rules."""
+    return is_payable(F.col("amount")) & is_timestamp(F.col("ts"))
+
+
 def validate(orders: DataFrame) -> DataFrame:
     """The orders that pass the amount and time rules, typed."""
-    return typed(orders.where(is_payable(F.col("amount")) & is_timestamp(F.col("ts"))))
+    return typed(orders.where(is_sound()))
 
 
 def outcome(repeated: Column, known_customer: Column) -> Column:
@@ -59,8 +68,8 @@ def outcome(repeated: Column, known_customer: Column) -> Column:
 
 
 def with_outcome(tagged_orders: DataFrame, wanted: str) -> DataFrame:
-    """The clean orders or the orphans among tagged rows, typed."""
-    return typed(tagged_orders.where(F.col("outcome") == wanted).drop("outcome"))
+    """The rows with one outcome, without their tags."""
+    return tagged_orders.where(F.col("outcome") == wanted).drop("outcome", "valid")
 
 
 def with_bad_amount(orders: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 Those that write take an ``output_dir``, and use a new folder in shared storage without one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning import accounting, customers, orders
 from ordersieve.cleaning.quarantine import quarantine_orphans
 from ordersieve.plans.shop import Shop
+from ordersieve.plans.together import run_together
 from ordersieve.sources import schemas
 from ordersieve.sources.csv_lines import parse_lines
 from ordersieve.sources.literals import frame_of
@@ -44,7 +47,7 @@ def orphan_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def tag_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row with the rule that catches it, so that any count can be traced to rows."""
-    return Shop.from_parquet(spark, data_dir).tagged_orders
+    return Shop.from_parquet(spark, data_dir).tagged_orders.drop("valid")
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,11 +63,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the rows in, removed and left. Fails unless they add up."""
     shop = Shop.from_parquet(spark, data_dir)
-    figures = accounting.quality_figures(
-        accounting.count_orders(shop.raw_orders, shop.tagged_orders),
-        accounting.count_customers(shop.raw_customers),
-        shop.products.count(),
-    )
+    figures = accounting.quality_figures(shop, shop.tagged_orders)
     report = frame_of(spark, [tuple(figures.values())], ", ".join(f"{name} long" for name in figures))
     return report.withColumn("reconciled", F.lit(True))
 
@@ -92,10 +91,13 @@ def csv_quality_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     shop = Shop.from_frames(
         raw_orders=ingest_order_csv(spark, data_dir),
         raw_customers=ingest_customer_csv(spark, data_dir).select("customer_id"),
-    ).staged()
-    tagged = stage(shop.tagged_orders, "tagged-orders")
-    order_counts = accounting.count_orders(shop.raw_orders, tagged)
-    customer_counts = accounting.count_customers(shop.raw_customers)
+    ).staged(["raw_orders", "raw_customers"])
+    tagged = stage(orders.typed(shop.tagged_orders), "tagged-orders")
+    order_counts, customer_counts = run_together(
+        spark,
+        partial(accounting.count_orders, shop.raw_orders, tagged),
+        partial(accounting.count_customers, shop.raw_customers),
+    )
     quarantine_orphans(orders.with_outcome(tagged, orders.ORPHAN), output_dir or new_folder(spark, "quarantine"))
     items = {
         "orders_start": order_counts.start,

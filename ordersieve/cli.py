@@ -44,7 +44,8 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    _show(revenue.run_sql(Shop.from_csv(spark, args.export_dir, args.multi_line).clean_orders, args.statement))
+    shop = Shop.from_csv(spark, args.export_dir, args.multi_line).staged()
+    _show(revenue.run_sql(shop.clean_orders, args.statement))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,17 +1,21 @@
 """Labels for order amounts, as a built-in expression or as the caller's own Python code."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from decimal import Decimal
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordersieve.functions.money import to_cents
+
 LabelRule = Callable[[Decimal], str | None]
 
 # An order is medium above the first amount and large above the second.
 MEDIUM_ABOVE = 50
 LARGE_ABOVE = 200
+REMEMBERED_AMOUNTS = 250_000
 
 
 def size_label(amount: Column, medium_above: float = MEDIUM_ABOVE, large_above: float = LARGE_ABOVE) -> Column:
@@ -31,15 +35,16 @@ def size_rule(medium_above: float = MEDIUM_ABOVE, large_above: float = LARGE_ABO
 
 
 def custom_label(amount: Column, rule: LabelRule) -> Column:
-    """Apply ``rule`` in Python, once per distinct amount of each Arrow batch.
+    """Apply ``rule`` in Python to a money column. A task asks it about once per distinct amount.
 
     The rule never sees null: a missing amount has no label.
     """
 
     @F.arrow_udf("string")
-    def label(amounts: pa.Array) -> pa.Array:
-        coded = amounts.dictionary_encode()
-        labels = pa.array([rule(value) for value in coded.dictionary.to_pylist()], pa.string())
-        return labels.take(coded.indices)
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        label_of = lru_cache(REMEMBERED_AMOUNTS)(lambda cents: rule(Decimal(cents).scaleb(-2)))
+        for batch in batches:
+            coded = batch.dictionary_encode()
+            yield pa.array(map(label_of, coded.dictionary.to_numpy().tolist()), pa.string()).take(coded.indices)
 
-    return label(amount)
+    return label(to_cents(amount))

@@ -21,7 +21,8 @@ def is_timestamp(text: Column) -> Column:
 
 def read_as_utc(text: Column) -> Column:
     """The instant named by text that has already passed ``is_timestamp``."""
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+    # A time without a zone is counted in seconds as if it were UTC, whatever the session's zone.
+    return F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz")))
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning import accounting
-from ordersieve.cleaning.orders import CLEAN, ORPHAN, with_outcome
+from ordersieve.cleaning.orders import CLEAN, ORPHAN, typed, with_outcome
 from ordersieve.cleaning.quarantine import ORPHAN_FOLDER, quarantine_orphans
 from ordersieve.functions.money import to_money, total
+from ordersieve.plans.reuse import reused
 from ordersieve.plans.shop import Shop
 from ordersieve.plans.together import run_together
 from ordersieve.reports import revenue
@@ -39,34 +40,30 @@ def run_report(
 ) -> Report:
     """Run the whole job on the CSV export in ``input_dir``, replacing its own folders in ``output_dir``.
 
-    The text is parsed once and the orders are tagged once; every count and answer reads those
-    stored tags. Nothing is published unless the counts reconcile.
+    The text is parsed once and the orders are tagged and typed once; every count and answer reads
+    that stored table. Nothing is published unless the counts reconcile.
     """
     shop = Shop.from_csv(spark, input_dir, multi_line).staged()
-    tagged = stage(shop.tagged_orders, "tagged-orders")
-    counts = run_together(
-        spark,
-        partial(accounting.count_orders, shop.raw_orders, tagged),
-        partial(accounting.count_customers, shop.raw_customers),
-        shop.products.count,
-    )
-    figures = accounting.quality_figures(*counts)
+    tagged = stage(typed(shop.tagged_orders), "tagged-orders")
+    figures = accounting.quality_figures(shop, tagged)
     logger.info("cleaning reconciled: %s", figures)
 
-    writes = {ORPHAN_FOLDER: partial(quarantine_orphans, with_outcome(tagged, ORPHAN), output_dir)}
-    for name, answer in _standard_answers(shop, with_outcome(tagged, CLEAN), year).items():
-        writes[name] = partial(publish, name, answer, output_dir)
-    return Report(figures, dict(zip(writes, run_together(spark, *writes.values()), strict=True)))
+    clean = with_outcome(tagged, CLEAN)
+    with reused(revenue.per_buyer(clean, shop.customers)) as buyers:
+        writes = {ORPHAN_FOLDER: partial(quarantine_orphans, with_outcome(tagged, ORPHAN), output_dir)}
+        for name, answer in _standard_answers(shop, clean, buyers, year).items():
+            writes[name] = partial(publish, name, answer, output_dir)
+        return Report(figures, dict(zip(writes, run_together(spark, *writes.values()), strict=True)))
 
 
-def _standard_answers(shop: Shop, clean: DataFrame, year: int) -> dict[str, DataFrame]:
+def _standard_answers(shop: Shop, clean: DataFrame, buyers: DataFrame, year: int) -> dict[str, DataFrame]:
     catalogued = shop.join_products(clean, "inner", "category")
     return {
         "revenue_by_country": revenue.by_country(clean),
         "revenue_by_country_sql": revenue.run_sql(clean, revenue.REVENUE_BY_COUNTRY_STATEMENT),
-        "top_ten_customers": revenue.top_customers(clean, shop.customers),
+        "top_ten_customers": revenue.top_customers(buyers),
         "revenue_by_category": revenue.by_category(catalogued),
-        "aov_by_signup_year": revenue.order_value_by_signup_year(clean, shop.customers),
+        "aov_by_signup_year": revenue.order_value_by_signup_year(buyers),
         "monthly_revenue": revenue.by_month(clean, year),
         "best_category_per_country": revenue.best_category_per_country(catalogued),
     }

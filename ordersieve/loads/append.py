@@ -1,20 +1,22 @@
 """Append new deliveries to the clean orders, with the accounting of every load day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.accounting import ReconciliationError, outcome_counts
-from ordersieve.cleaning.customers import flag_known
-from ordersieve.cleaning.orders import CLEAN, ORPHAN, outcome, with_outcome
+from ordersieve.cleaning.customers import KnownCustomers
+from ordersieve.cleaning.orders import CLEAN, ORPHAN, outcome, typed, with_outcome
 from ordersieve.functions.money import to_money, total
-from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, Load, due_loads, sent_on
-from ordersieve.operators.lookup import broadcast_if_small
+from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, Load, due_loads
+from ordersieve.operators.id_set import IdSet
 from ordersieve.plans.reuse import reused
 from ordersieve.plans.shop import Shop
+from ordersieve.plans.together import run_together
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.partitioned import replace_partitions
 from ordersieve.sources.stored_table import StoredTable
-from ordersieve.sources.workspace import stage
 
 OUTCOME_COLUMNS = ("duplicates", "bad_amounts", "bad_timestamps", "orphans", "appended")
 LEDGER = ", ".join([LOADED_DAYS, *[f"{name} long" for name in OUTCOME_COLUMNS], "appended_revenue decimal(18,2)"])
@@ -32,13 +34,12 @@ def append_feed(shop: Shop, order_feed: DataFrame, output_dir: str, loads: int =
     due = due_loads(order_feed, ledger, loads)
     if not due:
         return ledger.read()
-    exported = _exported_ids(shop.raw_orders, sent_on(order_feed, [day for load in due for day in load.rows_per_day]))
+    exported = IdSet(shop.raw_orders, "order_id")
     for load in due:
-        with reused(_tag(load.rows, exported, shop.raw_customers)) as tagged:
+        with reused(_tag(load.rows, exported, shop.known_customers)) as tagged:
             lines = _ledger_lines(tagged)
             reconcile(load, lines)
-            for kept, folder in FOLDERS.items():
-                replace_partitions(with_outcome(tagged, kept).drop("copies"), f"{output_dir}/{folder}", "load_date")
+            run_together(ledger.spark, *[partial(_store, tagged, kept, output_dir) for kept in FOLDERS])
         ledger.write_changes(ledger.version() + 1, frame_of(ledger.spark, lines, ledger.schema))
     return ledger.read()
 
@@ -50,20 +51,16 @@ def reconcile(load: Load, lines: list[Row]) -> None:
         raise ReconciliationError(f"the feed holds {load.rows_per_day}, but the load accounts for {accounted}")
 
 
-def _exported_ids(raw_orders: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    feed_ids = feed_rows.select("order_id")
-    wanted = broadcast_if_small(feed_ids.distinct(), no_larger_than=feed_ids)
-    shared = raw_orders.select("order_id").distinct().join(wanted, "order_id", "left_semi")
-    return stage(shared, "exported-ids").withColumn("exported", F.lit(True))
-
-
-def _tag(rows: DataFrame, exported: DataFrame, raw_customers: DataFrame) -> DataFrame:
+def _tag(rows: DataFrame, exported: IdSet, customers: KnownCustomers) -> DataFrame:
     """Each distinct row with its number of ``copies`` and the ``outcome`` of the first of them."""
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    flagged = flag_known(distinct.join(exported, "order_id", "left"), raw_customers, shaped_like=rows)
-    return flagged.select(
-        *distinct.columns, outcome(F.col("exported").isNotNull(), F.col("known_customer")).alias("outcome")
-    )
+    flagged = customers.flag(exported.flag(distinct, "exported", "order_id", shaped_like=rows), shaped_like=rows)
+    return flagged.select(*distinct.columns, outcome(F.col("exported"), F.col("known_customer")).alias("outcome"))
+
+
+def _store(tagged: DataFrame, kept: str, output_dir: str) -> None:
+    orders = typed(with_outcome(tagged, kept)).drop("copies")
+    replace_partitions(orders, f"{output_dir}/{FOLDERS[kept]}", "load_date")
 
 
 def _ledger_lines(tagged: DataFrame) -> list[Row]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.money import total
 from ordersieve.functions.times import utc_month
-from ordersieve.operators.lookup import broadcast_if_small
+from ordersieve.operators.sizing import broadcast_if_small
 from ordersieve.sources.stored_table import STARTING_VERSION, StoredTable, add_to_totals
 
 MONTH_KEY = ("order_month", "country")

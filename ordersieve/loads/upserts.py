@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.customers import flag_known, known, latest_records
+from ordersieve.cleaning.customers import known, latest_records
 from ordersieve.cleaning.orders import validate
 from ordersieve.loads.feed import DEFAULT_LOADS, merge_in_loads
-from ordersieve.operators.lookup import broadcast_if_small
+from ordersieve.operators.sizing import broadcast_if_small
 from ordersieve.plans.shop import Shop
 from ordersieve.sources import schemas
 from ordersieve.sources.stored_table import STARTING_VERSION, StoredTable
@@ -20,7 +20,7 @@ def upsert_orders(shop: Shop, order_feed: DataFrame, output_dir: str, loads: int
 
     def clean_rows(rows: DataFrame) -> DataFrame:
         valid = validate(rows.select(*schemas.ORDERS.names).distinct())
-        return known(flag_known(valid, shop.raw_customers, shaped_like=rows))
+        return known(shop.known_customers.flag(valid, shaped_like=rows))
 
     merge_in_loads(order_feed, table, clean_rows, loads)
     return table

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.times import utc_midnight
-from ordersieve.operators.lookup import broadcast_if_small, look_up
+from ordersieve.operators.lookup import look_up
 from ordersieve.operators.ordered_scan import scan_in_order
 from ordersieve.operators.ranking import top_per_group
+from ordersieve.operators.sizing import broadcast_if_small
 from ordersieve.sources.workspace import pin, stage
 
 WHOLE_SHOP = "whole shop"

@@ -1,70 +1,97 @@
 """Sigma clipping: drop values far from their group's mean, again and again until none is dropped.
 
 The rows are reduced once to counts per distinct value. What is kept is always an interval, so each
-pass only sums the counts inside the current intervals. The sums are whole numbers and the new
-limits are derived from them exactly, so a value right on a limit is never lost to rounding.
+pass only sums the counts that have just left it. The sums are whole numbers and the new limits are
+derived from them exactly, so a value right on a limit is never lost to rounding.
 """
 
 import math
+from collections.abc import Hashable, Mapping
+from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.workspace import stage
 
+ALL_VALUES = (-(2**63), 2**63 - 1)
 # Values are squared in two halves of this base, so that no sum outgrows Spark's widest decimal.
 HALF = 10**9
 
 
+@dataclass(frozen=True)
+class Moments:
+    """The number of some values, their sum and the sum of their squares."""
+
+    count: int
+    total: int
+    squares: int
+
+    def __sub__(self, other: Self) -> Self:
+        return type(self)(self.count - other.count, self.total - other.total, self.squares - other.squares)
+
+    def narrow(self, interval: tuple[int, int], deviations: Fraction) -> tuple[int, int]:
+        """The whole numbers x in ``interval`` with ``|n x - total| <= deviations * n * sigma``."""
+        reach = math.isqrt(math.floor(deviations**2 * (self.count * self.squares - self.total**2)))
+        low, high = math.ceil(Fraction(self.total - reach, self.count)), (self.total + reach) // self.count
+        return max(low, interval[0]), min(high, interval[1])
+
+
 def sigma_clip(frame: DataFrame, key: str, value: str, deviations: float = 3) -> DataFrame:
     """Per ``key``: all ``rows``, the ``kept`` ones, and the ``mean`` and ``largest`` of those kept.
 
-    ``value`` holds non-null whole numbers. Meant for keys such as categories: one summary row per
-    group is fetched in each pass.
+    ``value`` holds non-null whole numbers. Meant for keys such as categories: three sums per group
+    are fetched in each pass.
     """
     if deviations < 1:
         raise ValueError("with less than one deviation a group could lose all of its values")
-    spark, key_type = frame.sparkSession, frame.schema[key].dataType.simpleString()
-    counts = stage(frame.groupBy(F.col(key).alias("key"), F.col(value).alias("value")).count(), "value-counts")
-    unsettled = _summarise(counts)
-    sizes = {summary.key: summary.kept for summary in unsettled}
-    results = []
+    counts = _with_powers(stage(frame.groupBy(key, value).count().toDF("key", "value", "count"), "value-counts"))
+    inside = F.col("value").between(F.col("low"), F.col("high"))
+    leaving = ~inside & F.col("value").between(F.col("earlier_low"), F.col("earlier_high"))
+
+    everything = _moments(counts)
+    kept, intervals, unsettled = dict(everything), dict.fromkeys(everything, ALL_VALUES), set(everything)
     while unsettled:
-        intervals = []
-        for summary in unsettled:
-            low, high = _next_interval(summary, Fraction(str(deviations)))
-            if (low, high) == (summary.least, summary.largest):
-                results.append((summary.key, sizes[summary.key], summary.kept, int(summary.total) / summary.kept, high))
-            else:
-                intervals.append((summary.key, low, high))
-        limits = frame_of(spark, intervals, f"limited {key_type}, low long, high long")
-        inside = F.col("key").eqNullSafe(F.col("limited")) & F.col("value").between(F.col("low"), F.col("high"))
-        unsettled = _summarise(counts.join(limits, inside, "left_semi")) if intervals else []
-    return frame_of(spark, results, f"`{key}` {key_type}, rows long, kept long, mean double, largest long")
-
-
-def _summarise(counts: DataFrame) -> list[Row]:
-    value, count = F.col("value"), F.col("count").cast("decimal(19,0)")
-    upper, lower = F.call_function("div", value, F.lit(HALF)), value % HALF
+        narrowed = {group: kept[group].narrow(intervals[group], Fraction(str(deviations))) for group in unsettled}
+        limits = {group: (*intervals[group], *narrowed[group]) for group in unsettled}
+        limited = _with_figures(counts, limits, "earlier_low long, earlier_high long, low long, high long")
+        dropped = _moments(limited.where(leaving))
+        kept |= {group: kept[group] - moments for group, moments in dropped.items()}
+        intervals |= narrowed
+        unsettled = set(dropped)
+
+    results = {
+        group: (everything[group].count, left.count, left.total / left.count, *intervals[group])
+        for group, left in kept.items()
+    }
     return (
-        counts.groupBy("key")
-        .agg(
-            F.sum("count").alias("kept"),
-            F.min(value).alias("least"),
-            F.max(value).alias("largest"),
-            F.sum(count * value).alias("total"),
-            F.array(*[F.sum(count * term) for term in (upper * upper, upper * lower, lower * lower)]).alias("squares"),
-        )
-        .collect()
+        _with_figures(counts, results, "rows long, kept long, mean double, low long, high long")
+        .where(inside)
+        .groupBy(F.col("key").alias(key), "rows", "kept", "mean")
+        .agg(F.max("value").alias("largest"))
     )
 
 
-def _next_interval(summary: Row, deviations: Fraction) -> tuple[int, int]:
-    """The whole numbers x in the group's range with ``|n x - total| <= deviations * n * sigma``."""
-    n, total = summary.kept, int(summary.total)
-    upper, mixed, lower = (int(term) for term in summary.squares)
-    squares = upper * HALF**2 + 2 * mixed * HALF + lower
-    reach = math.isqrt(math.floor(deviations**2 * (n * squares - total**2)))
-    return max(math.ceil(Fraction(total - reach, n)), summary.least), min((total + reach) // n, summary.largest)
+def _with_powers(counts: DataFrame) -> DataFrame:
+    value, count = F.col("value"), F.col("count").cast("decimal(19,0)")
+    upper, lower = F.call_function("div", value, F.lit(HALF)), value % HALF
+    terms = {"total": value, "upper": upper * upper, "mixed": upper * lower, "lower": lower * lower}
+    return counts.withColumns({name: count * term for name, term in terms.items()})
+
+
+def _moments(counts: DataFrame) -> dict[Hashable, Moments]:
+    sums = counts.groupBy("key").sum("count", "total", "upper", "mixed", "lower").collect()
+    return {
+        group: Moments(count, int(total), int(upper) * HALF**2 + 2 * int(mixed) * HALF + int(lower))
+        for group, count, total, upper, mixed, lower in sums
+    }
+
+
+def _with_figures(counts: DataFrame, figures: Mapping[Hashable, tuple], columns: str) -> DataFrame:
+    """The counts of the groups in ``figures``, each with its group's figures as ``columns``."""
+    schema = f"_key {counts.schema['key'].dataType.simpleString()}, {columns}"
+    per_group = frame_of(counts.sparkSession, [(group, *values) for group, values in figures.items()], schema)
+    return counts.join(per_group, F.expr("key <=> _key"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.lookup import Lookup
+from ordersieve.operators.sizing import fits_broadcast
 from ordersieve.sources.workspace import pin
 
 
@@ -23,33 +24,36 @@ def connected_components(links: DataFrame) -> DataFrame:
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
+    # Edges never multiply, so if they fit a broadcast now they fit at every step.
+    small = fits_broadcast(edges)
     steps = cycle([_large_star, _small_star])
     steps_without_change = 0
     while steps_without_change < 2:
-        edges = pin(next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved")))
+        edges = pin(next(steps)(edges, small).groupBy("high", "low").agg(F.max("moved").alias("moved")))
         steps_without_change = steps_without_change + 1 if edges.where("moved").isEmpty() else 0
     centres = edges.select("low", "low").distinct()
     return edges.select("high", "low").union(centres).toDF("node", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, small: bool) -> DataFrame:
     """Reattach each edge's high end to the least neighbour of its low end."""
-    return _with_parent(edges, of="low", spread_by="high").select(
+    return _with_parent(edges, small, of="low", spread_by="high").select(
         "high", F.coalesce("parent", "low").alias("low"), F.col("parent").isNotNull().alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     """Attach each node, and all of its smaller neighbours, to the least of them."""
     moved = F.col("low") != F.col("parent")
-    return _with_parent(edges, of="high", spread_by="low").select(
+    return _with_parent(edges, small, of="high", spread_by="low").select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("parent").alias("low"),
         moved.alias("moved"),
     )
 
 
-def _with_parent(edges: DataFrame, of: str, spread_by: str) -> DataFrame:
+def _with_parent(edges: DataFrame, small: bool, of: str, spread_by: str) -> DataFrame:
     """Add ``parent``: the least of the smaller neighbours of the end ``of``, if it has any."""
     parents = edges.groupBy("high").agg(F.min("low")).toDF(of, "parent")
-    return Lookup.measure(edges, edges, of).join(edges, parents, "left", spread_by)
+    lookup = Lookup(of, broadcast=True) if small else Lookup.shuffled(edges, of)
+    return lookup.join(edges, parents, "left", spread_by)

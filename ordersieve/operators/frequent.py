@@ -1,36 +1,34 @@
-"""Find frequent values in one scan, with a guaranteed error and next to no shuffle."""
+"""Find frequent values in one scan, with a guaranteed error. Only sketches of a fixed size are shuffled."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
+from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark's frequent-items sketch overcounts by at most this many rows in as many as it tracks values.
+SKETCH_ERROR_FACTOR = 3.5
+
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], share: float, error: float) -> DataFrame:
     """``key_column``, ``key_value`` (as text) and ``est_rows`` of the values on about ``share`` of the rows.
 
-    Each Arrow batch reports only the values on more than ``error`` of its own rows, so an estimate
-    falls short by at most ``error`` of all rows and is never too high. Every value on ``share`` of
-    the rows is listed, and none on less than ``share - error``. Null counts as a value.
+    An estimate is never too low, and too high by at most ``error`` of all rows. So every value on
+    ``share`` of the rows is listed, and none on less than ``share - error``. Null counts as a value.
     """
-    if not 0 < error < share <= 1:
-        raise ValueError("error and share must satisfy 0 < error < share <= 1")
-
-    def count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in batch.schema.names:
-                tally = batch[name].value_counts()
-                values, counts = tally.filter(pc.greater(tally.field("counts"), error * len(batch))).flatten()
-                yield pa.record_batch(
-                    {"key_column": pa.repeat(name, len(values)), "key_value": values.cast(pa.string()), "rows": counts}
-                )
+    if not 0 < 2 * error < share <= 1:
+        raise ValueError("error and share must satisfy 0 < 2 * error < share <= 1")
+    most_values, tracked = math.ceil(1 / (share - error)), math.ceil(SKETCH_ERROR_FACTOR / error)
+
+    def commonest(name: str) -> Column:
+        top = F.call_function("approx_top_k", F.col(name), F.lit(most_values), F.lit(tracked))
+        return top.cast("array<struct<key_value: string, est_rows: long>>").alias(name)
 
     return (
-        frame.select(*columns)
-        .mapInArrow(count_common, "key_column string, key_value string, rows long")
-        .groupBy("key_column", "key_value")
-        .agg(F.sum("rows").alias("est_rows"))
-        .where(F.col("est_rows") >= frame.select(F.count("*")).scalar() * (share - error))
+        frame.agg(F.count("*").alias("_rows"), *map(commonest, columns))
+        .unpivot("_rows", list(columns), "key_column", "commonest")
+        .select("_rows", "key_column", F.inline("commonest"))
+        .where(F.col("est_rows") >= F.col("_rows") * Decimal(str(share)))
+        .drop("_rows")
     )

@@ -5,38 +5,12 @@ from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from ordersieve.operators.sizing import fits_broadcast
 from ordersieve.operators.skew import find_hot_keys
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-ROW_OVERHEAD_BYTES = 16
-FIELD_BYTES = 8
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether a flat frame, uncompressed, stays within ``BROADCAST_LIMIT_BYTES``.
-
-    Always false in a session that has turned broadcast joins off.
-    """
-    if frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    row_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
-    """Mark a frame for broadcast if it is measured to fit. Enough for joins whose keys are unique.
-
-    ``no_larger_than`` is a cheaper frame to measure in its place.
-    """
-    return F.broadcast(frame) if fits_broadcast(frame if no_larger_than is None else no_larger_than) else frame
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -53,8 +27,11 @@ class Lookup:
     @classmethod
     def measure(cls, facts: DataFrame, dimension: DataFrame, key: str) -> Self:
         """Choose the way. Both frames are scanned, so pass the raw tables behind costly plans."""
-        if fits_broadcast(dimension):
-            return cls(key, broadcast=True)
+        return cls(key, broadcast=True) if fits_broadcast(dimension) else cls.shuffled(facts, key)
+
+    @classmethod
+    def shuffled(cls, facts: DataFrame, key: str) -> Self:
+        """The way for a dimension of any size, with the hot keys that a scan of ``facts`` finds."""
         return cls(key, hot_keys=find_hot_keys(facts, key))
 
     def join(self, facts: DataFrame, dimension: DataFrame, how: JoinKind, spread_by: str) -> DataFrame:

@@ -31,18 +31,19 @@ def scan_in_order(
     ``shaped_like`` is a cheaper frame with about the same rows, to be sampled in place of ``frame``.
     """
     totals, previous = totals or {}, previous or {}
-    position = F.struct(_tuple(keys or [F.lit(0)]).alias("group"), _tuple(order_by).alias("rank"))
-    cuts = _cut_points((frame if shaped_like is None else shaped_like).select(position.alias("position")))
-    cut_count = cuts.select(F.size("cuts")).first()[0]
-    if cut_count == 0:
+    # The whole frame is one group, but a plain constant could not serve as the key of a hash join.
+    group, rank = _tuple(keys or [F.hash(*order_by) * 0]).alias("_group"), _tuple(order_by).alias("_rank")
+    cuts, most_cuts = _cut_points((frame if shaped_like is None else shaped_like).select(group, rank))
+    if most_cuts == 0:
         return frame.withColumns(_scanned(Window.partitionBy(*keys).orderBy(*order_by), totals, previous))
 
-    sliced = _with_slices(frame, position, cuts.scalar(), cut_count).repartition(*keys, "_slice")
+    with_cuts = frame.select("*", group, rank).join(F.broadcast(cuts), "_group", "left")
+    sliced = _with_slice(with_cuts, most_cuts).select(*frame.columns, "_slice").repartition(*keys, "_slice")
     window = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
-    within_slices = sliced.withColumns(
-        {**_scanned(window, totals, previous), "_opens": F.row_number().over(window) == 1, "_group": position.group}
+    within_slices = sliced.select("*", group).withColumns(
+        {**_scanned(window, totals, previous), "_opens": F.row_number().over(window) == 1}
     )
-    carried = F.broadcast(_carried_into_slices(sliced, position, totals, previous))
+    carried = F.broadcast(_carried_into_slices(sliced.select("*", group, rank), totals, previous))
     return within_slices.join(carried, ["_group", "_slice"], "left").select(
         *frame.columns,
         *[(F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0))).alias(name) for name in totals],
@@ -63,37 +64,41 @@ def _scanned(window: WindowSpec, totals: Mapping[str, Column], previous: Mapping
     }
 
 
-def _cut_points(positions: DataFrame) -> DataFrame:
-    """One row, whose sorted array ``cuts`` has a position for every slice that a group fills."""
-    number = F.row_number().over(Window.partitionBy("position.group").orderBy("position.rank"))
-    return pin(
-        layout_sample(positions)
-        .withColumn("number", number)
+def _cut_points(positions: DataFrame) -> tuple[DataFrame | None, int]:
+    """Each group that fills a slice with its sorted ``_cuts``, and the most cuts that any group has.
+
+    The sample has a fixed size, so all groups together have about ``MAX_SLICES`` cuts at most.
+    """
+    sample = layout_sample(positions)
+    if sample is None:
+        return None, 0
+    number = F.row_number().over(Window.partitionBy("_group").orderBy("_rank"))
+    cuts = pin(
+        sample.withColumn("number", number)
         .where(F.col("number") % SAMPLE_ROWS_PER_SLICE == 0)
-        .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_set("_rank")).alias("_cuts"))
     )
+    return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
 
-def _with_slices(frame: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, and ``_is_cut`` for groups with a cut."""
-    passed = F.col("_passed")
-    searched = frame.withColumns({"_position": position, "_passed": F.lit(0)})
-    for step in (2**bit for bit in reversed(range(cut_count.bit_length()))):
-        reaches_cut = F.get(cuts, passed + (step - 1)) <= F.col("_position")
-        searched = searched.withColumn("_passed", passed + F.when(reaches_cut, step).otherwise(0))
-    cut_before, cut_after = (F.get(cuts, index).group.eqNullSafe(position.group) for index in (passed - 1, passed))
-    return searched.select(*frame.columns, passed.alias("_slice"), (cut_before | cut_after).alias("_is_cut"))
+def _with_slice(with_cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add ``_slice``: the number of cuts at or before the row, found by bisection. Null without cuts."""
+    passed = F.col("_slice")
+    searched = with_cuts.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        reaches_cut = F.get("_cuts", passed + (step - 1)) <= F.col("_rank")
+        searched = searched.withColumn("_slice", passed + F.when(reaches_cut, step).otherwise(0))
+    return searched
 
 
-def _carried_into_slices(
-    sliced: DataFrame, position: Column, totals: Mapping[str, Column], previous: Mapping[str, Column]
-) -> DataFrame:
+def _carried_into_slices(sliced: DataFrame, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
     """What each slice of a cut group inherits. It has at most two rows per cut point."""
     # Exploding drops the rows of uncut groups just as a filter would, but Spark leaves it above the
     # shuffle, so this summary rereads the shuffle of the main plan instead of running its own.
-    in_cut_groups = sliced.withColumn("_kept", F.explode(F.when(F.col("_is_cut"), F.lit([True]))))
-    last_row = F.struct(position.rank.alias("rank"), *[value.alias(name) for name, value in previous.items()])
-    summaries = in_cut_groups.groupBy(position.group.alias("_group"), "_slice").agg(
+    in_cut_groups = sliced.withColumn("_kept", F.explode(F.when(F.col("_slice").isNotNull(), F.lit([True]))))
+    last_row = F.struct("_rank", *[value.alias(name) for name, value in previous.items()])
+    summaries = in_cut_groups.groupBy("_group", "_slice").agg(
         F.max(last_row).alias("_last"), *[F.sum(value).alias(name) for name, value in totals.items()]
     )
     window = Window.partitionBy("_group").orderBy("_slice")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.lookup import Lookup
+from ordersieve.plans.reuse import reused
 from ordersieve.sources.workspace import pin, stage
 
 STEPS_PER_CHECKPOINT = 5
@@ -21,31 +22,33 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = stage(links, "links")
-    jumps = nodes.toDF("source").select("source", F.lit(1.0).alias("earlier"), F.lit(1.0).alias("score"))
-    lookup = Lookup.measure(links, jumps, "source")
+    # A link of no weight from each node to itself keeps nodes that nothing leads to in every step.
+    (node,) = nodes.columns
+    links = stage(links.select("source", "target", "weight").union(nodes.select(node, node, F.lit(0))), "links")
+    scores = nodes.select(F.col(node).alias("source"), F.lit(0.0).alias("earlier"), F.lit(1.0).alias("score"))
+    lookup = Lookup.measure(links, scores, "source")
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = F.col("weight") / F.col("outgoing") * damping
-    shares = stage(
-        lookup.join(links, outgoing, "inner", "target").select("source", "target", share.alias("share")), "shares"
-    )
-
-    def advance(scores: DataFrame) -> DataFrame:
-        """Take one step on two consecutive iterates at once, so their difference needs no extra join."""
-        inflow = lookup.join(shares, scores, "inner", "target").select(
-            "target", F.col("share") * F.col("earlier"), F.col("share") * F.col("score")
-        )
-        return jumps.union(inflow).groupBy("source").sum("earlier", "score").toDF(*jumps.columns)
-
-    scores = jumps.withColumn("earlier", F.lit(0.0))
+    share = F.coalesce(F.try_divide("weight", "outgoing"), F.lit(0)) * damping
+    shares = lookup.join(links, outgoing, "inner", "target").select("source", "target", share.alias("share"))
+    # Scores that fit a broadcast also bound the links into any node. Those can then lie together,
+    # and a step needs no shuffle.
+    with reused(shares.repartition("target") if lookup.broadcast else shares) as cached:
+        return _fixed_point(scores, cached, lookup, tolerance)
+
+
+def _fixed_point(scores: DataFrame, shares: DataFrame, lookup: Lookup, tolerance: float) -> DataFrame:
+    """Each step advances two consecutive iterates at once, so that their difference needs no extra join."""
+    earlier, score = F.col("earlier"), F.col("score")
+    advanced = [F.sum(F.col("share") * iterate) + 1 for iterate in (earlier, score)]
+    progress = [F.max(F.abs(score - earlier)), F.avg(score - earlier), F.sum(score)]
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
-            scores = advance(scores)
+            inflow = lookup.join(shares, scores, "inner", spread_by="target")
+            scores = inflow.groupBy("target").agg(*advanced).toDF("source", "earlier", "score")
         scores = pin(scores)
-        change = F.col("score") - F.col("earlier")
-        largest_change, mean_change, mass = scores.agg(F.max(F.abs(change)), F.avg(change), F.sum("score")).first()
+        largest_change, mean_change, mass = scores.agg(*progress).first()
         if mass is None or largest_change <= tolerance / 2:
-            return scores.select(F.col("source").alias("node"), (F.col("score") / mass).alias("score"))
+            return scores.select(F.col("source").alias("node"), (score / mass).alias("score"))
         # The total mass is the slowest part to converge; this scaling sets it right at once.
         scale = 1 / (1 - mean_change)
-        scores = scores.withColumns({"earlier": F.col("earlier") * scale, "score": (F.col("score") - 1) * scale + 1})
+        scores = scores.withColumns({"earlier": earlier * scale, "score": (score - 1) * scale + 1})

@@ -25,18 +25,21 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
     return top_per_group(frame, keys, order_by, 1).drop("place")
 
 
-def flag_repeats(frame: DataFrame, key: str, order_by: Sequence[Column]) -> DataFrame:
+def flag_repeats(
+    frame: DataFrame, key: str, order_by: Sequence[Column], shaped_like: DataFrame | None = None
+) -> DataFrame:
     """Every row, with ``repeated`` true on all but the row that ``first_per_key`` would keep.
 
     No row may be dropped here, so nothing shrinks a hot key before the shuffle. Its rows first
     compete within the input partition they came from, and only those winners meet in one task.
     That also spreads exact copies, which no hash of their content could tell apart.
+    ``shaped_like`` is a cheaper frame in which to look for hot keys.
     """
 
     def loses(*group: str | Column) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)) > 1
 
-    hot_keys = find_hot_keys(frame, key)
+    hot_keys = find_hot_keys(frame if shaped_like is None else shaped_like, key)
     if hot_keys is None:
         return frame.withColumn("repeated", loses(key))
     is_hot = F.col(key).eqNullSafe(F.col("hot_key"))

@@ -1,4 +1,6 @@
-"""Repeatable samples of an exact size."""
+"""Repeatable samples of an exact size, after Meng, "Scalable Simple Random Sampling" (2013)."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,11 @@ from pyspark.sql import functions as F
 from ordersieve.functions.draws import Draws
 from ordersieve.operators.ranking import top_per_group
 
+# Hopeless lots are spared the sort in this many of the largest strata. The other strata sort all lots.
+THINNED_STRATA = 1_000
+# A lot is hopeless if the chance that any lot so high wins is below e to the minus this.
+CERTAINTY = 60
+
 
 def stratified_sample(frame: DataFrame, stratum: str, row_key: str, size: int, seed: int) -> DataFrame:
     """Up to ``size`` rows of each stratum, each with the ``weight`` of the rows that it stands for.
@@ -14,7 +21,13 @@ def stratified_sample(frame: DataFrame, stratum: str, row_key: str, size: int, s
     depends on the seed alone, not on row order or partitioning.
     """
     lot = Draws(F.col(row_key), seed).uniform("lot")
-    drawn = top_per_group(frame, [stratum], [lot, F.col(row_key)], size)
     sizes = frame.groupBy(F.col(stratum).alias("_stratum")).agg(F.count("*").alias("_rows"))
+    same_stratum = F.col(stratum).eqNullSafe(F.col("_stratum"))
+
+    largest = F.broadcast(sizes.orderBy(F.desc("_rows")).limit(THINNED_STRATA))
+    hopeful_lots = size + CERTAINTY + math.sqrt(CERTAINTY * (CERTAINTY + 2 * size))
+    hopeful = frame.join(largest, same_stratum & (lot * F.col("_rows") > hopeful_lots), "left_anti")
+
+    drawn = top_per_group(hopeful, [stratum], [lot, F.col(row_key)], size)
     weight = F.col("_rows") / F.least("_rows", F.lit(size))
-    return drawn.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum"))).select(*frame.columns, weight.alias("weight"))
+    return drawn.join(sizes, same_stratum).select(*frame.columns, weight.alias("weight"))

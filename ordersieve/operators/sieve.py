@@ -1,0 +1,55 @@
+"""Keep rows whose id occurs once out of the shuffle that removes duplicates.
+
+A pass over the id column alone marks every repeated id in a bitmap of fixed size. Ids that are far
+apart share a bit, so a unique id may be taken for a repeated one. That costs time but is harmless,
+and the opposite cannot happen.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordersieve.functions.bitmaps import bit_of, bitmap_of, block_of, holds
+from ordersieve.operators.sizing import MIB, estimated_bytes, may_broadcast
+from ordersieve.settings import SIEVE_MIN_BYTES
+
+# The broadcast has at most this many rows of two numbers, however large the table is.
+SLOTS = 2**20
+# A larger table has so many repeated ids that they fill the bitmap, and the extra pass is wasted.
+MAX_TABLE_BYTES = 32 * 1024 * MIB
+
+
+class Sifted(NamedTuple):
+    """The rows of a table in two parts. All rows of an id are in the same part."""
+
+    unique: DataFrame
+    suspects: DataFrame
+
+
+def sift(table: DataFrame, key: str) -> Sifted:
+    """Split a stored table into rows whose ``key`` is certainly unique, and all others.
+
+    Null ids are suspects. So is every row of a table that is too small or too large to gain from this.
+    """
+    spark = table.sparkSession
+    if not (may_broadcast(spark) and SIEVE_MIN_BYTES.value(spark) <= estimated_bytes(table) <= MAX_TABLE_BYTES):
+        return Sifted(table.where(F.lit(False)), table)
+    marked = table.join(F.broadcast(_repeated_ids(table, key)), F.pmod(block_of(key), SLOTS) == F.col("_slot"), "left")
+    is_suspect = F.col(key).isNull() | holds("_repeated", key)
+    return Sifted(marked.where(~is_suspect).select(*table.columns), marked.where(is_suspect).select(*table.columns))
+
+
+def _repeated_ids(table: DataFrame, key: str) -> DataFrame:
+    # An id that occurs twice cancels out of the exclusive or. If such pairs do not explain all of a
+    # block's rows, some id occurs more often, and all ids of the block are marked.
+    seen = bitmap_of(key)
+    paired = seen.bitwiseXOR(F.bit_xor(bit_of(key)))
+    repeated = F.when(F.count("*") == F.bit_count(seen) + F.bit_count(paired), paired).otherwise(seen)
+    return (
+        table.groupBy(block_of(key).alias("block"))
+        .agg(repeated.alias("repeated"))
+        .where(F.col("repeated") != 0)
+        .groupBy(F.pmod("block", SLOTS).alias("_slot"))
+        .agg(F.bit_or("repeated").alias("_repeated"))
+    )

@@ -1,0 +1,48 @@
+"""Size checks. No operator broadcasts data that grows with its input unless it passes one."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+MIB = 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * MIB
+# Files this small stay within the limit even if they are compressed 64-fold.
+TINY_FILE_BYTES = MIB
+ROW_OVERHEAD_BYTES = 16
+FIELD_BYTES = 8
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. For a stored table it follows from the file sizes."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether a frame comes from files so small that it need not be measured."""
+    return estimated_bytes(frame) <= TINY_FILE_BYTES and bool(frame.inputFiles())
+
+
+def may_broadcast(spark: SparkSession) -> bool:
+    """False in a session that has turned broadcast joins off."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a flat frame may be broadcast: uncompressed, it stays within ``BROADCAST_LIMIT_BYTES``."""
+    return may_broadcast(frame.sparkSession) and (is_tiny(frame) or _measured_bytes(frame) <= BROADCAST_LIMIT_BYTES)
+
+
+def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
+    """Mark a frame for broadcast if it fits. Enough for joins whose keys are unique.
+
+    ``no_larger_than`` is a cheaper frame to measure in its place.
+    """
+    return F.broadcast(frame) if fits_broadcast(frame if no_larger_than is None else no_larger_than) else frame
+
+
+def _measured_bytes(frame: DataFrame) -> int:
+    row_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns)).cast("long")
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0

@@ -8,6 +8,7 @@ where rows are processed, so a poor estimate can cost time but never changes a r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.settings import MIN_SLICE_ROWS
 from ordersieve.sources.workspace import pin
 
 SLICES_PER_PARTITION = 4
@@ -17,12 +18,15 @@ SAMPLE_ROWS_PER_SLICE = 100
 SAMPLE_SEED = 17
 
 
-def layout_sample(frame: DataFrame) -> DataFrame:
-    """A sample in which every ``SAMPLE_ROWS_PER_SLICE`` rows stand for one slice of ``frame``."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(partitions * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)
-    wanted = slices * SAMPLE_ROWS_PER_SLICE
-    return frame.sample(fraction=wanted / max(frame.count(), wanted), seed=SAMPLE_SEED)
+def layout_sample(frame: DataFrame) -> DataFrame | None:
+    """A sample in which every ``SAMPLE_ROWS_PER_SLICE`` rows stand for one slice of ``frame``.
+
+    None if the whole frame is no more than a slice.
+    """
+    spark, rows = frame.sparkSession, frame.count()
+    slices = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)
+    slice_rows = max(rows / slices, MIN_SLICE_ROWS.value(spark), SAMPLE_ROWS_PER_SLICE)
+    return frame.sample(fraction=SAMPLE_ROWS_PER_SLICE / slice_rows, seed=SAMPLE_SEED) if rows > slice_rows else None
 
 
 def find_hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
@@ -31,10 +35,9 @@ def find_hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     A hot key fills more than a slice, so about ``MAX_SLICES`` rows is the most there can be and the
     result is always safe to broadcast. Null counts as a value.
     """
-    hot = pin(
-        layout_sample(frame.select(F.col(key).alias("hot_key")))
-        .groupBy("hot_key")
-        .agg(F.ceil(F.count("*") / SAMPLE_ROWS_PER_SLICE).cast("int").alias("slices"))
-        .where(F.col("slices") > 1)
-    )
+    sample = layout_sample(frame.select(F.col(key).alias("hot_key")))
+    if sample is None:
+        return None
+    slices = F.ceil(F.count("*") / SAMPLE_ROWS_PER_SLICE).cast("int").alias("slices")
+    hot = pin(sample.groupBy("hot_key").agg(slices).where(F.col("slices") > 1))
     return None if hot.isEmpty() else hot

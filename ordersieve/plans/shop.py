@@ -1,16 +1,18 @@
 """A shop's raw tables and the cleaned views of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning import customers, orders
+from ordersieve.cleaning import orders
+from ordersieve.cleaning.customers import KnownCustomers, known, latest_records, unknown
 from ordersieve.operators.lookup import JoinKind, Lookup
+from ordersieve.plans.together import run_together
 from ordersieve.sources.csv_files import EXPORT_NAMES, read_export, write_rows
-from ordersieve.sources.schemas import TABLES
+from ordersieve.sources.schemas import RAW_TABLES, TABLES
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import stage
 
@@ -42,12 +44,11 @@ class Shop:
 
     def to_csv(self, export_dir: str) -> None:
         """Write the raw tables as the three CSV folders that ``from_csv`` reads."""
-        for table, name in EXPORT_NAMES.items():
-            write_rows(self._read(table), f"{export_dir}/{name}")
+        self._for_each(RAW_TABLES, lambda table, name: write_rows(table, f"{export_dir}/{EXPORT_NAMES[name]}"))
 
-    def staged(self) -> Self:
-        """The same shop, with each raw table copied to Parquet on first use so that text is parsed once."""
-        return type(self)(lambda name: stage(self._read(name), name))
+    def staged(self, names: Sequence[str] = RAW_TABLES) -> Self:
+        """The same shop over Parquet copies of the named raw tables, so that text is parsed only once."""
+        return self.from_frames(**dict(zip(names, self._for_each(names, stage), strict=True)))
 
     @cached_property
     def raw_orders(self) -> DataFrame:
@@ -67,7 +68,12 @@ class Shop:
     @cached_property
     def customers(self) -> DataFrame:
         """One record per customer."""
-        return customers.latest_records(self.raw_customers)
+        return latest_records(self.raw_customers)
+
+    @cached_property
+    def known_customers(self) -> KnownCustomers:
+        """The customer ids that an order can match."""
+        return KnownCustomers(self.raw_customers)
 
     @cached_property
     def valid_orders(self) -> DataFrame:
@@ -81,17 +87,17 @@ class Shop:
     @cached_property
     def flagged_orders(self) -> DataFrame:
         """The valid orders, with ``known_customer``."""
-        return customers.flag_known(self.valid_orders, self.raw_customers, shaped_like=self.raw_orders)
+        return self.known_customers.flag(self.valid_orders, shaped_like=self.raw_orders)
 
     @cached_property
     def clean_orders(self) -> DataFrame:
         """The orders that pass all four rules."""
-        return customers.known(self.flagged_orders)
+        return known(self.flagged_orders)
 
     @cached_property
     def orphan_orders(self) -> DataFrame:
         """The valid orders whose customer is unknown."""
-        return customers.unknown(self.flagged_orders)
+        return unknown(self.flagged_orders)
 
     @cached_property
     def rough_orders(self) -> DataFrame:
@@ -100,12 +106,11 @@ class Shop:
 
     @cached_property
     def tagged_orders(self) -> DataFrame:
-        """Every raw order row, unchanged, with its ``outcome``."""
-        flagged = customers.flag_known(
-            orders.flag_duplicates(self.raw_orders), self.raw_customers, shaped_like=self.raw_orders
-        )
+        """Every raw order row, unchanged, with its ``outcome`` and whether it is one of the ``valid`` orders."""
+        flagged = self.known_customers.flag(orders.flag_duplicates(self.raw_orders), shaped_like=self.raw_orders)
         outcome = orders.outcome(F.col("repeated"), F.col("known_customer"))
-        return flagged.select(*self.raw_orders.columns, outcome.alias("outcome"))
+        valid = ~F.col("repeated") & orders.is_sound()
+        return flagged.select(*self.raw_orders.columns, outcome.alias("outcome"), valid.alias("valid"))
 
     @cached_property
     def catalogued_orders(self) -> DataFrame:
@@ -114,7 +119,7 @@ class Shop:
 
     def of_known_customers(self, order_rows: DataFrame) -> DataFrame:
         """Drop the orphans from rows derived from ``valid_orders``; cheapest once most rows are gone."""
-        return customers.known(customers.flag_known(order_rows, self.raw_customers, shaped_like=self.raw_orders))
+        return known(self.known_customers.flag(order_rows, shaped_like=self.raw_orders))
 
     def join_products(self, order_rows: DataFrame, how: JoinKind, *columns: str) -> DataFrame:
         """Join rows derived from this shop's orders to the given columns of the catalogue."""
@@ -125,3 +130,8 @@ class Shop:
         """The clean orders with columns of their customer's record. One join adds them and drops orphans."""
         lookup = Lookup.measure(self.raw_orders, self.raw_customers.select("customer_id", *columns), "customer_id")
         return lookup.join(self.valid_orders, self.customers.select("customer_id", *columns), "inner", "order_id")
+
+    def _for_each(self, names: Sequence[str], action: Callable[[DataFrame, str], Any]) -> list[Any]:
+        tables = [self._read(name) for name in names]
+        actions = [partial(action, table, name) for table, name in zip(tables, names, strict=True)]
+        return run_together(tables[0].sparkSession, *actions)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ordersieve.cleaning.accounting import ReconciliationError
 from ordersieve.functions.labels import size_rule
-from ordersieve.operators.lookup import Lookup, fits_broadcast
-from ordersieve.operators.skew import find_hot_keys
+from ordersieve.operators.lookup import Lookup
+from ordersieve.operators.sizing import fits_broadcast
 from ordersieve.plans.costs import ShuffleCost, shuffle_cost
 from ordersieve.plans.reuse import reused
 from ordersieve.plans.shop import Shop
@@ -125,9 +125,9 @@ def _join_variants(orders: DataFrame, customers: DataFrame) -> tuple[Variant, Va
     def by_home_country(lookup: Lookup) -> list[DataFrame]:
         return [lookup.join(orders, homes, "inner", "order_id").groupBy("customer_country").agg(revenue.revenue())]
 
-    salted = Lookup("customer_id", hot_keys=find_hot_keys(orders, "customer_id"))
+    salted = Lookup.shuffled(orders, "customer_id")
     before = Variant("sort-merge join of every order", by_home_country(salted), {BROADCAST_THRESHOLD: -1})
     if fits_broadcast(homes):
         return before, Variant("broadcast join", by_home_country(Lookup("customer_id", broadcast=True)))
-    totals_first = [revenue.by_customer_country(orders, customers)]
+    totals_first = [revenue.by_customer_country(revenue.per_buyer(orders, customers))]
     return before, Variant("join of totals per customer, who cannot be broadcast", totals_first)

@@ -5,27 +5,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ordersieve.functions.bitmaps import bitmap_of, block_of
 from ordersieve.sources.csv_lines import cell_count, is_blank
 
 
 def profile_columns(table: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and longest text of every column, from one scan."""
-    profiles = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(field.name).isNull()).alias("null_count"),
-            F.count_distinct(field.name).alias("distinct_count"),
-            (F.max(F.length(field.name)) if field.dataType == StringType() else F.lit(None))
-            .cast("int")
-            .alias("max_length"),
-        )
-        for field in table.schema
-    ]
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    """Rows, nulls, exact distinct values and longest text of every column.
+
+    Each column is read and counted by itself. Several distinct counts in one aggregate would make
+    Spark copy every row, at full width, once per column.
+    """
+    columns = reduce(DataFrame.unionByName, [_profile_column(table, field) for field in table.schema])
+    return columns.select(F.lit(table_name).alias("table_name"), "*")
 
 
 def profile_skew(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,6 +59,26 @@ def audit_files(lines: DataFrame, source: str, schema: StructType) -> DataFrame:
     )
 
 
+def _profile_column(table: DataFrame, field: StructField) -> DataFrame:
+    if field.dataType == LongType():
+        group, values = block_of(field.name), F.bit_count(bitmap_of(field.name))
+    else:
+        group, values = F.col(field.name), F.lit(1)
+    groups = table.groupBy(group.alias("group")).agg(F.count("*").alias("rows"), values.alias("values"))
+    is_null = F.col("group").isNull()
+    counts = {
+        "row_count": F.col("rows"),
+        "null_count": F.when(is_null, F.col("rows")),
+        "distinct_count": F.when(~is_null, F.col("values")),
+    }
+    longest = F.max(F.length("group")) if field.dataType == StringType() else F.lit(None).cast("int")
+    return groups.agg(
+        F.lit(field.name).alias("column_name"),
+        *[F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in counts.items()],
+        longest.alias("max_length"),
+    )
+
+
 def _group_sizes(table: DataFrame, key: str) -> DataFrame:
     """How many ``keys`` have each number of ``rows``. N rows allow fewer than sqrt(2N) such numbers."""
     per_value = table.groupBy(key).agg(F.count("*").alias("rows"))

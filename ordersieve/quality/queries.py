@@ -10,13 +10,12 @@ from ordersieve.quality import anomalies, identity, profiles, rejects
 from ordersieve.sources import schemas
 from ordersieve.sources.tables import read_table
 
-RAW_TABLES = ("raw_orders", "raw_customers", "products")
 MATCH_KEYS = ("customer_id", "product_id", "country")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, distinct values and longest text for every column of the three raw inputs."""
-    tables = [profiles.profile_columns(read_table(spark, data_dir, name), name) for name in RAW_TABLES]
+    tables = [profiles.profile_columns(read_table(spark, data_dir, name), name) for name in schemas.RAW_TABLES]
     return reduce(DataFrame.unionByName, tables)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning.orders import CLEAN, VALUE_COLUMNS
 from ordersieve.functions.money import ratio, total
 from ordersieve.functions.times import parse_timestamp, utc_date
+from ordersieve.operators.sieve import sift
 
 PRIOR_DAYS = 28
 
@@ -16,7 +17,8 @@ def conflicting_copies(raw_orders: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    versions = raw_orders.where(F.col("order_id").isNotNull()).groupBy("order_id", *VALUE_COLUMNS).count()
+    suspects = sift(raw_orders, "order_id").suspects
+    versions = suspects.where(F.col("order_id").isNotNull()).groupBy("order_id", *VALUE_COLUMNS).count()
     return (
         versions.groupBy("order_id")
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersieve.functions.bitmaps import bitmap_of, block_of
 from ordersieve.functions.money import from_cents, ratio, to_cents
 from ordersieve.functions.times import utc_date
 from ordersieve.reports.revenue import order_count, revenue
@@ -14,25 +15,26 @@ CUBE_LEVELS = {"order_year": 4, "country": 2, "category": 1}
 def cube(catalogued_orders: DataFrame) -> DataFrame:
     """Revenue, orders and distinct customers by year, country and category, with every subtotal.
 
-    ``DataFrame.cube`` would shuffle each customer once per subtotal to count them. Here a customer's
-    few totals are brought together first, so all eight levels are counted where the rows lie.
+    ``DataFrame.cube`` would shuffle each customer once per subtotal to count them. Here customers
+    are bits in bitmaps, and a block's few totals are brought together first, so all eight levels
+    are counted where the rows lie.
     """
-    finest = (
-        catalogued_orders.withColumn("order_year", F.year(utc_date(F.col("ts"))))
-        .groupBy("customer_id", *CUBE_LEVELS)
-        .agg(F.sum(to_cents(F.col("amount"))).alias("cents"), order_count())
-    )
+    finest = catalogued_orders.groupBy(
+        block_of("customer_id").alias("block"), F.year(utc_date(F.col("ts"))).alias("order_year"), "country", "category"
+    ).agg(F.sum(to_cents(F.col("amount"))).alias("cents"), order_count(), bitmap_of("customer_id").alias("buyers"))
     level = F.col("total_level")
     kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in CUBE_LEVELS.items()}
-    per_customer = (
-        finest.repartition("customer_id")
+    per_block = (
+        finest.repartition("block")
         .withColumn("total_level", F.explode(F.lit(list(range(2 ** len(CUBE_LEVELS))))))
         .withColumns(kept)
-        .groupBy("customer_id", level, *CUBE_LEVELS)
-        .agg(F.sum("cents").alias("cents"), F.sum("orders").alias("orders"))
+        .groupBy("block", level, *CUBE_LEVELS)
+        .agg(F.sum("cents").alias("cents"), F.sum("orders").alias("orders"), F.bit_or("buyers").alias("buyers"))
     )
-    return per_customer.groupBy(level, *CUBE_LEVELS).agg(
-        from_cents(F.sum("cents")).alias("revenue"), F.sum("orders").alias("orders"), F.count("*").alias("customers")
+    return per_block.groupBy(level, *CUBE_LEVELS).agg(
+        from_cents(F.sum("cents")).alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum(F.bit_count("buyers")).alias("customers"),
     )
 
 

@@ -32,7 +32,7 @@ def revenue_by_country_sql(spark: SparkSession, data_dir: str, output_dir: str |
 def top_ten_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ten customers with the highest revenue, with their names, written as CSV."""
     shop = Shop.from_parquet(spark, data_dir)
-    answer = revenue.top_customers(shop.valid_orders, shop.customers)
+    answer = revenue.top_customers(revenue.per_buyer(shop.valid_orders, shop.customers))
     return publish("top_ten_customers", answer, output_dir or new_folder(spark, "answers"))
 
 
@@ -45,7 +45,7 @@ def revenue_by_category(spark: SparkSession, data_dir: str, output_dir: str | No
 def aov_by_signup_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average order value by the year in which the customer signed up, written as CSV."""
     shop = Shop.from_parquet(spark, data_dir)
-    answer = revenue.order_value_by_signup_year(shop.valid_orders, shop.customers)
+    answer = revenue.order_value_by_signup_year(revenue.per_buyer(shop.valid_orders, shop.customers))
     return publish("aov_by_signup_year", answer, output_dir or new_folder(spark, "answers"))
 
 
@@ -66,7 +66,7 @@ def best_category_per_country(spark: SparkSession, data_dir: str, output_dir: st
 def revenue_by_customer_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the customer's home country rather than the order's."""
     shop = Shop.from_parquet(spark, data_dir)
-    return revenue.by_customer_country(shop.valid_orders, shop.customers)
+    return revenue.by_customer_country(revenue.per_buyer(shop.valid_orders, shop.customers))
 
 
 def recent_revenue_by_category(spark: SparkSession, data_dir: str, since: date = revenue.RECENT_SINCE) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The standard revenue answers.
-
-Functions that also take ``customers`` total the orders per customer before they join, so a busy
-account costs one row. That join drops orphans, which therefore need not be removed first.
-"""
+"""The standard revenue answers."""
 
 from datetime import date
 
@@ -62,22 +58,29 @@ def best_category_per_country(catalogued_orders: DataFrame) -> DataFrame:
     return first_per_key(totals, ["country"], [F.desc("revenue"), F.asc_nulls_last("category")])
 
 
-def top_customers(valid_orders: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` customers with the most revenue. Ties go to the smaller id."""
-    buyers = _buyers(valid_orders, customers).select("customer_id", "name", "revenue")
-    return buyers.orderBy(F.desc("revenue"), "customer_id").limit(count)
+def per_buyer(valid_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The record of each customer who has ordered, with their ``revenue`` and ``orders``.
+
+    The orders are totalled before the join, so a busy account costs one row. The join drops orphans,
+    which therefore need not be removed first.
+    """
+    return valid_orders.groupBy("customer_id").agg(revenue(), order_count()).join(customers, "customer_id")
+
 
+def top_customers(buyers: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` rows of ``per_buyer`` with the most revenue. Ties go to the smaller id."""
+    return buyers.select("customer_id", "name", "revenue").orderBy(F.desc("revenue"), "customer_id").limit(count)
 
-def by_customer_country(valid_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue per home country of the customer."""
-    return _buyers(valid_orders, customers).groupBy(F.col("country").alias("customer_country")).agg(revenue("revenue"))
 
+def by_customer_country(buyers: DataFrame) -> DataFrame:
+    """Revenue per home country of the customer, from ``per_buyer``."""
+    return buyers.groupBy(F.col("country").alias("customer_country")).agg(revenue("revenue"))
 
-def order_value_by_signup_year(valid_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The mean amount of an order per signup year of the customer; null for an unreadable date."""
+
+def order_value_by_signup_year(buyers: DataFrame) -> DataFrame:
+    """The mean amount of an order per signup year, from ``per_buyer``. An unreadable date has the null year."""
     signup_year = F.year(parse_date(F.col("signup_date"))).alias("signup_year")
-    mean = rounded_mean(F.sum("revenue"), F.sum("orders"))
-    return _buyers(valid_orders, customers).groupBy(signup_year).agg(mean.alias("avg_order_value"))
+    return buyers.groupBy(signup_year).agg(rounded_mean(F.sum("revenue"), F.sum("orders")).alias("avg_order_value"))
 
 
 def since(orders: DataFrame, first_day: date = RECENT_SINCE) -> DataFrame:
@@ -93,7 +96,3 @@ def count_by_month(orders: DataFrame, keep_years_apart: bool = False) -> DataFra
 
 def _month_of_year() -> Column:
     return F.month(utc_date(F.col("ts")))
-
-
-def _buyers(valid_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return valid_orders.groupBy("customer_id").agg(revenue(), order_count()).join(customers, "customer_id")

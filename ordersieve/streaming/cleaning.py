@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.accounting import outcome_counts
-from ordersieve.cleaning.customers import flag_known, known, unknown
+from ordersieve.cleaning.customers import known, unknown
 from ordersieve.cleaning.orders import CLEAN, outcome, validate
 from ordersieve.functions.times import SECONDS_PER_HOUR, read_as_utc, seconds_later, utc_hour
 from ordersieve.plans.reuse import reused
@@ -32,7 +32,7 @@ class CleanOrders(StreamJob):
         return first_deliveries(validate(order_feed))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        with reused(flag_known(batch, self.raw_customers)) as flagged:
+        with reused(self.known_customers.flag(batch)) as flagged:
             self.clean.write_changes(version, known(flagged))
             self.quarantine.write_changes(version, unknown(flagged))
 
@@ -56,7 +56,7 @@ class QualityCounts(StreamJob):
 
         is_late = F.col("sent_at") > seconds_later(read_as_utc(F.col("ts")), LATE_AFTER_SECONDS)
         judged = (
-            flag_known(batch.where(~is_receipt), self.raw_customers)
+            self.known_customers.flag(batch.where(~is_receipt))
             .withColumn("outcome", outcome(F.lit(False), F.col("known_customer")))
             .groupBy(sent_hour)
             .agg(

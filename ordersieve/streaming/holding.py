@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.customers import flag_known, unknown
+from ordersieve.cleaning.customers import unknown
 from ordersieve.cleaning.orders import validate
 from ordersieve.functions.times import SECONDS_PER_HOUR, seconds_later
 from ordersieve.operators.lookup import look_up
@@ -69,7 +69,7 @@ class AwaitCustomers(StreamJob):
 
     def _to_judge(self, orders: DataFrame, version: int) -> DataFrame:
         """The batch's orders of unknown customers, and the stored ones whose customer's arrival just moved."""
-        new = unknown(flag_known(orders.distinct(), self.raw_customers, shaped_like=orders))
+        new = unknown(self.known_customers.flag(orders.distinct(), shaped_like=orders))
         stored = self.quarantine.read(version - 1).unionByName(self.released.read(version - 1).drop("released_at"))
         moved = self.arrivals.read_changes(version - 1, version).select("customer_id")
         reopened = look_up(stored, moved, "customer_id", "left_semi", spread_by="order_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.customers import flag_known, known, latest_records
+from ordersieve.cleaning.customers import known, latest_records
 from ordersieve.cleaning.orders import validate
 from ordersieve.functions.times import utc_hour
 from ordersieve.reports.revenue import order_count, revenue
@@ -27,7 +27,7 @@ class HourlyRevenue(StreamJob):
         return first_deliveries(validate(order_feed).drop("product_id", "sent_at"))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        clean = known(flag_known(batch, self.raw_customers))
+        clean = known(self.known_customers.flag(batch))
         increments = clean.groupBy(utc_hour(F.col("ts")).alias("order_hour"), "country").agg(revenue(), order_count())
         add_to_totals(self.figures, version, increments)
 

@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ordersieve.cleaning.customers import KnownCustomers
 from ordersieve.plans.reuse import reused
 from ordersieve.session import scoped_settings
 
@@ -32,6 +34,11 @@ class StreamJob(ABC):
         self.raw_customers = raw_customers
         self.output_dir = output_dir
 
+    @cached_property
+    def known_customers(self) -> KnownCustomers:
+        """The customer ids, gathered once for all batches."""
+        return KnownCustomers(self.raw_customers)
+
     @abstractmethod
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordersieve.session import build_session, scoped_settings
+from ordersieve.settings import MIN_SLICE_ROWS
 from ordersieve.sources.schemas import TABLES
 from ordersieve.sources.stored_table import StoredTable
 from tests.shops import awkward_tables, write_tables
@@ -23,6 +24,8 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Small test tables are sliced and salted just as huge ones are.
+            MIN_SLICE_ROWS.name: "1",
             # Half an hour off the full hour and with daylight saving: no result may depend on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -15,11 +15,12 @@ from ordersieve.operators.clipping import sigma_clip
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.cooccurrence import count_pairs
 from ordersieve.operators.frequent import frequent_values
-from ordersieve.operators.lookup import Lookup, fits_broadcast, look_up
+from ordersieve.operators.lookup import Lookup, look_up
 from ordersieve.operators.ordered_scan import scan_in_order
 from ordersieve.operators.pagerank import pagerank
 from ordersieve.operators.quantiles import exact_quantiles
 from ordersieve.operators.ranking import first_per_key, flag_repeats, top_per_group
+from ordersieve.operators.sizing import fits_broadcast
 from ordersieve.operators.skew import find_hot_keys
 from ordersieve.plans.costs import shuffle_cost
 from ordersieve.session import scoped_settings
@@ -168,4 +169,4 @@ def test_frequent_values_are_found_whether_clustered_or_scattered(spark):
     truth = Counter(None if row[0] is None else str(row[0]) for row in rows_of(frame))
     found = {row.key_value: row.est_rows for row in frequent_values(frame, ["value"], 0.02, 0.002).collect()}
     assert set(found) == {"-1", None}
-    assert all(0 <= truth[key] - estimate <= 0.002 * ROWS for key, estimate in found.items())
+    assert all(0 <= estimate - truth[key] <= 0.002 * ROWS for key, estimate in found.items())

@@ -64,7 +64,7 @@ def test_one_month_of_the_enriched_table_can_be_read_alone(spark, tiny_dir, tmp_
 
 def test_a_mean_on_a_half_cent_is_rounded_up(spark):
     shop = shop_of(spark, [order(1, amount=1.0), order(2, amount=1.01)])
-    assert_rows(revenue.order_value_by_signup_year(shop.valid_orders, shop.customers), [(2020, 1.01)])
+    assert_rows(revenue.order_value_by_signup_year(revenue.per_buyer(shop.valid_orders, shop.customers)), [(2020, 1.01)])
 
 
 def test_other_years_and_cut_offs(spark):
