@@ -7,15 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.orders import BAD_AMOUNT, BAD_TIMESTAMP, CLEAN, DUPLICATE, ORPHAN, OUTCOMES
+from ordersieve.cleaning.shop import Shop
+from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import to_money, total
-from ordersieve.plans.shop import Shop
 from ordersieve.plans.together import run_together
 
 
-class ReconciliationError(RuntimeError):
-    """Figures that must agree do not, so the output they describe cannot be trusted."""
-
-
 @dataclass(frozen=True)
 class OrderCounts:
     """Where the raw order rows went.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.cleaning import accounting, customers, orders
 from ordersieve.cleaning.quarantine import quarantine_orphans
-from ordersieve.plans.shop import Shop
+from ordersieve.cleaning.shop import Shop
 from ordersieve.plans.together import run_together
 from ordersieve.sources import schemas
 from ordersieve.sources.csv_lines import parse_lines

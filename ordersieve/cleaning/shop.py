@@ -121,6 +121,10 @@ class Shop:
         """Drop the orphans from rows derived from ``valid_orders``; cheapest once most rows are gone."""
         return known(self.known_customers.flag(order_rows, shaped_like=self.raw_orders))
 
+    def clean_deliveries(self, feed_rows: DataFrame) -> DataFrame:
+        """The clean orders among rows of the order feed, in which all copies of an order are exact."""
+        return known(self.known_customers.flag(orders.validate(feed_rows).distinct(), shaped_like=feed_rows))
+
     def join_products(self, order_rows: DataFrame, how: JoinKind, *columns: str) -> DataFrame:
         """Join rows derived from this shop's orders to the given columns of the catalogue."""
         details = self.products.select("product_id", *columns)

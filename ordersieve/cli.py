@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.catalog import all_queries
+from ordersieve.cleaning.shop import Shop
 from ordersieve.jobs.generate import DEFAULT_SEED, messy_shop
 from ordersieve.jobs.report import run_report
-from ordersieve.plans import tuning
-from ordersieve.plans.shop import Shop
+from ordersieve.jobs.tuning import standard_comparisons
+from ordersieve.plans.comparison import compare
 from ordersieve.reports import revenue
 from ordersieve.session import build_session
 
@@ -40,7 +41,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
     shop = Shop.from_csv(spark, args.export_dir, args.multi_line).staged()
-    _show(tuning.compare(spark, tuning.standard_comparisons(shop), args.runs))
+    _show(compare(spark, standard_comparisons(shop), args.runs))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.draws import Draws
 from ordersieve.functions.times import SECONDS_PER_DAY
-from ordersieve.plans.shop import Shop
 
 DEFAULT_SEED = 42
 ROWS_PER_PARTITION = 4_000_000
@@ -70,11 +70,13 @@ def _customers(ids: DataFrame, draw: Draws) -> DataFrame:
     def signup(name: str) -> Column:
         return F.date_add(F.lit(first_day), draw.integer(name, 0, (last_day - first_day).days).cast("int"))
 
+    name = F.concat_ws(" ", draw.choice("given name", GIVEN_NAMES), draw.choice("family name", FAMILY_NAMES))
+    signup_date = F.when(F.col("is_repeat"), signup("new signup")).otherwise(signup("signup"))
     return _with_repeats(ids, draw.chance("repeated customer", REPEATED_CUSTOMER_SHARE)).select(
         F.col("id").alias("customer_id"),
-        F.concat_ws(" ", draw.choice("given name", GIVEN_NAMES), draw.choice("family name", FAMILY_NAMES)).alias("name"),
+        name.alias("name"),
         draw.weighted_choice("home country", COUNTRY_PERCENTAGES).alias("country"),
-        F.when(F.col("is_repeat"), signup("new signup")).otherwise(signup("signup")).cast("string").alias("signup_date"),
+        signup_date.cast("string").alias("signup_date"),
     )
 
 

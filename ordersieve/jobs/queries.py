@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.cleaning.shop import Shop
 from ordersieve.jobs.generate import DEFAULT_SEED, messy_shop
-from ordersieve.plans import tuning
-from ordersieve.plans.shop import Shop
+from ordersieve.jobs.tuning import standard_comparisons
+from ordersieve.plans.comparison import compare
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import new_folder
 
@@ -20,4 +21,4 @@ def generate_messy_dataset(
 
 def tuning_comparison(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Measure five tuning choices on the clean orders, and show that none changes an answer."""
-    return tuning.compare(spark, tuning.standard_comparisons(Shop.from_parquet(spark, data_dir)), runs)
+    return compare(spark, standard_comparisons(Shop.from_parquet(spark, data_dir)), runs)

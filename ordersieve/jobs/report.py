@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning import accounting
 from ordersieve.cleaning.orders import CLEAN, ORPHAN, typed, with_outcome
 from ordersieve.cleaning.quarantine import ORPHAN_FOLDER, quarantine_orphans
+from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.money import to_money, total
 from ordersieve.plans.reuse import reused
-from ordersieve.plans.shop import Shop
 from ordersieve.plans.together import run_together
 from ordersieve.reports import revenue
 from ordersieve.reports.publish import publish

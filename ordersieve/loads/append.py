@@ -5,14 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.accounting import ReconciliationError, outcome_counts
+from ordersieve.cleaning.accounting import outcome_counts
 from ordersieve.cleaning.customers import KnownCustomers
 from ordersieve.cleaning.orders import CLEAN, ORPHAN, outcome, typed, with_outcome
+from ordersieve.cleaning.shop import Shop
+from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import to_money, total
 from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, Load, due_loads
 from ordersieve.operators.id_set import IdSet
 from ordersieve.plans.reuse import reused
-from ordersieve.plans.shop import Shop
 from ordersieve.plans.together import run_together
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.partitioned import replace_partitions

@@ -6,11 +6,11 @@ again. Without one it starts afresh in a new folder in shared storage.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.cleaning.shop import Shop
 from ordersieve.loads import restate, upserts
 from ordersieve.loads.append import append_feed
 from ordersieve.loads.feed import DEFAULT_LOADS
 from ordersieve.loads.recover import OrphanRecovery
-from ordersieve.plans.shop import Shop
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import new_folder
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.customers import known, unknown
+from ordersieve.cleaning.shop import Shop
 from ordersieve.operators.lookup import Lookup
 from ordersieve.plans.reuse import reused
-from ordersieve.plans.shop import Shop
 from ordersieve.sources.schemas import CLEAN_ORDERS, with_times
 from ordersieve.sources.stored_table import StoredTable
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.money import total
 from ordersieve.functions.times import utc_month
-from ordersieve.operators.sizing import broadcast_if_small
+from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.stored_table import STARTING_VERSION, StoredTable, add_to_totals
 
 MONTH_KEY = ("order_month", "country")
@@ -22,7 +22,8 @@ def update_monthly_figures(orders: StoredTable, output_dir: str) -> StoredTable:
     figures.create(_monthly(orders.read(STARTING_VERSION), sign=1))
     for version in range(figures.version() + 1, orders.version() + 1):
         written = orders.read_changes(after=version - 1, through=version)
-        replaced = orders.read(version - 1).join(broadcast_if_small(written.select("order_id")), "order_id", "left_semi")
+        written_ids = broadcast_if_small(written.select("order_id"))
+        replaced = orders.read(version - 1).join(written_ids, "order_id", "left_semi")
         add_to_totals(figures, version, _monthly(written, sign=1).unionByName(_monthly(replaced, sign=-1)))
     return figures
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.customers import known, latest_records
-from ordersieve.cleaning.orders import validate
+from ordersieve.cleaning.customers import latest_records
+from ordersieve.cleaning.shop import Shop
 from ordersieve.loads.feed import DEFAULT_LOADS, merge_in_loads
-from ordersieve.operators.sizing import broadcast_if_small
-from ordersieve.plans.shop import Shop
+from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources import schemas
 from ordersieve.sources.stored_table import STARTING_VERSION, StoredTable
 
@@ -17,12 +16,7 @@ def upsert_orders(shop: Shop, order_feed: DataFrame, output_dir: str, loads: int
     table = StoredTable(order_feed.sparkSession, f"{output_dir}/orders", schemas.CLEAN_ORDERS, key=["order_id"])
     if not table.exists():
         table.create(shop.clean_orders)
-
-    def clean_rows(rows: DataFrame) -> DataFrame:
-        valid = validate(rows.select(*schemas.ORDERS.names).distinct())
-        return known(shop.known_customers.flag(valid, shaped_like=rows))
-
-    merge_in_loads(order_feed, table, clean_rows, loads)
+    merge_in_loads(order_feed, table, shop.clean_deliveries, loads)
     return table
 
 

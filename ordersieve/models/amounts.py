@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.orders import deduplicate, typed
+from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.money import is_payable, to_money
 from ordersieve.functions.times import is_timestamp, utc_midnight
 from ordersieve.operators.lookup import Lookup
-from ordersieve.plans.shop import Shop
 from ordersieve.sources.workspace import stage
 
 # Residuals are counted in steps of 1%. Money spans a few thousand steps, which bounds every window.
@@ -38,7 +38,8 @@ def estimate_amounts(shop: Shop, cutoff: date) -> DataFrame:
         effect = F.col("median") * F.col("examples") / (F.col("examples") + PRIOR_ORDERS)
         effects = stage(_median_residuals(fitted.where(is_example), key).select(key, effect.alias("effect")), "effects")
         joined = Lookup.measure(orders, effects, key).join(fitted, effects, "left", spread_by="order_id")
-        fitted = joined.withColumn("log_estimate", F.col("log_estimate") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+        adjusted = F.col("log_estimate") + F.coalesce("effect", F.lit(0.0))
+        fitted = joined.withColumn("log_estimate", adjusted).drop("effect")
     wanted = fitted.where(F.col("kind") != "training")
     return wanted.select("order_id", "kind", "amount", F.exp("log_estimate").alias("estimate"))
 

@@ -37,12 +37,13 @@ def forecast_month(catalogued_orders: DataFrame, first_day: date) -> DataFrame:
 
     recent_revenue = F.sum(F.when(day >= level_start, F.col("revenue")).otherwise(0)).alias("recent_revenue")
     recent_demand = curve.where(day < first_day).agg(F.sum("demand")).scalar()
+    forecast = F.round(F.col("recent_revenue") * F.col("demand") / recent_demand, 2)
     forecasts = (
         history.groupBy("category")
         .agg(recent_revenue)
         .withColumn("order_date", F.explode(_days_until_month_end(first_day, first_day)))
         .join(curve, "order_date")
-        .select("category", day, F.round(F.col("recent_revenue") * F.col("demand") / recent_demand, 2).alias("forecast"))
+        .select("category", day, forecast.alias("forecast"))
     )
     return (
         forecasts.unionByName(daily.where(day >= first_day), allowMissingColumns=True)
@@ -59,7 +60,8 @@ def _days_until_month_end(start: date, month: date) -> Column:
 def _demand_curve(history: DataFrame, days: Column, first_day: date) -> DataFrame:
     """The shop's expected ``demand`` on each of ``days``; flat if there is nothing to learn from."""
     calendar = history.sparkSession.range(0, 1, numPartitions=1).select(F.explode(days).alias("order_date"))
-    totals = history.where(F.col("order_date") >= first_day - CURVE_HISTORY).groupBy("order_date").agg(revenue("revenue"))
+    in_reach = history.where(F.col("order_date") >= first_day - CURVE_HISTORY)
+    totals = in_reach.groupBy("order_date").agg(revenue("revenue"))
     features = _calendar_features(first_day)
     examples = totals.where(F.col("revenue") > 0).select(features, F.log("revenue").alias("label"))
     if examples.isEmpty():

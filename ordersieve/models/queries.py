@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.cleaning.shop import Shop
 from ordersieve.models.amounts import estimate_amounts
 from ordersieve.models.forecast import forecast_month
 from ordersieve.models.recommendations import recommend
 from ordersieve.models.repeat_purchase import predict_repeat_purchase
 from ordersieve.models.segments import segment_buyers
-from ordersieve.plans.shop import Shop
 from ordersieve.reports.buyers import buyer_totals
 
 TRAINING_CUTOFF = date(2026, 1, 1)

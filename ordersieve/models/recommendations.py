@@ -18,7 +18,7 @@ from ordersieve.functions.times import utc_midnight
 from ordersieve.operators.lookup import look_up
 from ordersieve.operators.ordered_scan import scan_in_order
 from ordersieve.operators.ranking import top_per_group
-from ordersieve.operators.sizing import broadcast_if_small
+from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.workspace import pin, stage
 
 WHOLE_SHOP = "whole shop"
@@ -56,7 +56,8 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     """Each bought product twice: its ``position`` on its category's shelf and on the whole shop's."""
     own_shelf = F.coalesce(F.concat(F.lit("category "), "category"), F.lit("no category"))
     products = purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
-    shelved = pin(products.select("product_id", "buyers", F.explode(F.array(own_shelf, F.lit(WHOLE_SHOP))).alias("shelf")))
+    both_shelves = F.explode(F.array(own_shelf, F.lit(WHOLE_SHOP))).alias("shelf")
+    shelved = pin(products.select("product_id", "buyers", both_shelves))
     totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     ranked = scan_in_order(shelved, ["shelf"], [-F.col("buyers"), F.col("product_id")], totals={"position": F.lit(1)})
     return ranked.join(totals, "shelf").select(

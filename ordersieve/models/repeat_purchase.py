@@ -34,7 +34,8 @@ def predict_repeat_purchase(
 
     count, returned = training.agg(F.count("*"), F.count_if("ordered_again")).first()
     if 0 < returned < count:
-        examples = in_fixed_layout(training, count).select(_features(), F.col("ordered_again").cast("int").alias("label"))
+        label = F.col("ordered_again").cast("int").alias("label")
+        examples = in_fixed_layout(training, count).select(_features(), label)
         model = LogisticRegression(regParam=REGULARISATION, probabilityCol="odds").fit(examples)
         scoring = model.transform(scoring.select("*", _features()))
         probability = F.round(vector_to_array(F.col("odds"))[1], PROBABILITY_DIGITS)
@@ -67,5 +68,6 @@ def _histories(orders: DataFrame, days: Column, horizon_months: int) -> DataFram
 def _features() -> Column:
     active_days = F.col("days_since_first") - F.col("days_since_last") + SPAN_PRIOR_DAYS
     orders_missed = F.col("past_orders") / active_days * F.col("days_since_last")
-    counts = ["past_orders", "days_since_last", "days_since_first", *[f"orders_in_{limit}_days" for limit in RECENT_DAYS]]
+    recent_orders = [f"orders_in_{limit}_days" for limit in RECENT_DAYS]
+    counts = ["past_orders", "days_since_last", "days_since_first", *recent_orders]
     return feature_vector([F.log1p(value) for value in [*counts, orders_missed]])

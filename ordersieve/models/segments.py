@@ -19,11 +19,13 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, seed: int = 42) -> Data
     whole segments for themselves.
     """
     logs = [F.log1p(name) for name in MEASURES]
-    count, means, spreads = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    summary = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    count, means, spreads = summary.first()
     if count == 0:
         return buyers.withColumn("segment", F.lit(0))
     standardised = [
-        (value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in zip(logs, means, spreads, strict=True)
+        (value - mean) / spread if spread else F.lit(0.0)
+        for value, mean, spread in zip(logs, means, spreads, strict=True)
     ]
     features = feature_vector(standardised)
     # The default block solver fails when there are fewer customers than segments.

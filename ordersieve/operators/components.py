@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.lookup import Lookup
-from ordersieve.operators.sizing import fits_broadcast
+from ordersieve.plans.sizing import fits_broadcast
 from ordersieve.sources.workspace import pin
 
 

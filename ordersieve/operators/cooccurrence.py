@@ -77,6 +77,7 @@ def _count_in_tiles(tiles: DataFrame) -> DataFrame:
             shared = np.triu(left.T @ right, 1) if left_block == right_block else left.T @ right
             rows, columns = np.nonzero(shared)
             item_a, item_b = np.sort([left_items[rows], right_items[columns]], axis=0)
-            yield pa.record_batch({"item_a": item_a, "item_b": item_b, "baskets": shared[rows, columns].astype("int64")})
+            baskets = shared[rows, columns].astype("int64")
+            yield pa.record_batch({"item_a": item_a, "item_b": item_b, "baskets": baskets})
 
     return tiles.groupBy("left_block", "right_block", "shard").applyInArrow(multiply, PAIR_SCHEMA)

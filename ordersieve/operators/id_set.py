@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ordersieve.functions.bitmaps import bitmap_of, block_of, holds
 from ordersieve.operators.lookup import Lookup
-from ordersieve.operators.sizing import fits_broadcast, is_tiny
+from ordersieve.plans.sizing import fits_broadcast, is_tiny
 from ordersieve.sources.workspace import stage
 
 

@@ -6,8 +6,8 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.operators.sizing import fits_broadcast
 from ordersieve.operators.skew import find_hot_keys
+from ordersieve.plans.sizing import fits_broadcast
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 

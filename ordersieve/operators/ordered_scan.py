@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordersieve.operators.skew import SAMPLE_ROWS_PER_SLICE, layout_sample
-from ordersieve.sources.workspace import pin
+from ordersieve.sources.workspace import pin, stage
 
 
 def scan_in_order(
@@ -28,7 +28,9 @@ def scan_in_order(
     ``order_by`` holds plain expressions, compared with nulls first, that tell a group's rows apart.
     Each of ``totals`` adds a column with the sum of a whole-number expression up to and including
     the row. Each of ``previous`` adds the value of an expression on the row before.
-    ``shaped_like`` is a cheaper frame with about the same rows, to be sampled in place of ``frame``.
+
+    ``frame`` is read several times, unless ``shaped_like`` gives a cheaper frame with about the same
+    rows. That one is then sampled in its place, and ``frame`` is computed once.
     """
     totals, previous = totals or {}, previous or {}
     # The whole frame is one group, but a plain constant could not serve as the key of a hash join.
@@ -38,7 +40,9 @@ def scan_in_order(
         return frame.withColumns(_scanned(Window.partitionBy(*keys).orderBy(*order_by), totals, previous))
 
     with_cuts = frame.select("*", group, rank).join(F.broadcast(cuts), "_group", "left")
-    sliced = _with_slice(with_cuts, most_cuts).select(*frame.columns, "_slice").repartition(*keys, "_slice")
+    sliced = _with_slice(with_cuts, most_cuts).select(*frame.columns, "_slice")
+    if shaped_like is not None:
+        sliced = stage(sliced, "slices")
     window = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     within_slices = sliced.select("*", group).withColumns(
         {**_scanned(window, totals, previous), "_opens": F.row_number().over(window) == 1}
@@ -94,11 +98,8 @@ def _with_slice(with_cuts: DataFrame, most_cuts: int) -> DataFrame:
 
 def _carried_into_slices(sliced: DataFrame, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:
     """What each slice of a cut group inherits. It has at most two rows per cut point."""
-    # Exploding drops the rows of uncut groups just as a filter would, but Spark leaves it above the
-    # shuffle, so this summary rereads the shuffle of the main plan instead of running its own.
-    in_cut_groups = sliced.withColumn("_kept", F.explode(F.when(F.col("_slice").isNotNull(), F.lit([True]))))
     last_row = F.struct("_rank", *[value.alias(name) for name, value in previous.items()])
-    summaries = in_cut_groups.groupBy("_group", "_slice").agg(
+    summaries = sliced.where(F.col("_slice").isNotNull()).groupBy("_slice", "_group").agg(
         F.max(last_row).alias("_last"), *[F.sum(value).alias(name) for name, value in totals.items()]
     )
     window = Window.partitionBy("_group").orderBy("_slice")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.bitmaps import bit_of, bitmap_of, block_of, holds
-from ordersieve.operators.sizing import MIB, estimated_bytes, may_broadcast
+from ordersieve.plans.sizing import MIB, estimated_bytes, may_broadcast
 from ordersieve.settings import SIEVE_MIN_BYTES
 
 # The broadcast has at most this many rows of two numbers, however large the table is.

@@ -24,7 +24,8 @@ def layout_sample(frame: DataFrame) -> DataFrame | None:
     None if the whole frame is no more than a slice.
     """
     spark, rows = frame.sparkSession, frame.count()
-    slices = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(partitions * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)
     slice_rows = max(rows / slices, MIN_SLICE_ROWS.value(spark), SAMPLE_ROWS_PER_SLICE)
     return frame.sample(fraction=SAMPLE_ROWS_PER_SLICE / slice_rows, seed=SAMPLE_SEED) if rows > slice_rows else None
 

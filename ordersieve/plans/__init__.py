@@ -1 +1 @@
-"""The plans that all jobs share, and the means to reuse, measure and compare them."""
+"""The means to size, reuse, run, measure and compare query plans."""

@@ -49,7 +49,8 @@ def double_submissions(orders: DataFrame, within_seconds: int = 60, shaped_like:
         shaped_like=shaped_like,
     )
     gap = F.unix_seconds("ts") - F.unix_seconds("previous_ts")
-    return paired.where(gap <= within_seconds).select("order_id", "previous_order_id", *shared, gap.alias("gap_seconds"))
+    suspects = paired.where(gap <= within_seconds)
+    return suspects.select("order_id", "previous_order_id", *shared, gap.alias("gap_seconds"))
 
 
 def amount_outliers(clean_orders: DataFrame, factor: float = 10) -> DataFrame:

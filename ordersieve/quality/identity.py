@@ -20,14 +20,16 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         rows.select("customer_id")
         .distinct()
         .join(sized, "customer_id", "left")
-        .withColumns({"group_id": F.coalesce("group_id", "customer_id"), "group_size": F.coalesce("group_size", F.lit(1))})
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+        .fillna({"group_size": 1})
     )
 
 
 def _links(rows: DataFrame) -> DataFrame:
     """Link each id to the least id with the same details: one link per row, however many share them."""
     details = F.array(*[F.lower(F.trim(F.coalesce(name, F.lit("")))) for name in REGISTRATION_DETAILS])
-    registrations = rows.where(~F.array_contains(details, "")).select("customer_id", F.to_json(details).alias("details"))
+    complete = rows.where(~F.array_contains(details, ""))
+    registrations = complete.select("customer_id", F.to_json(details).alias("details"))
     shared = (
         registrations.groupBy("details")
         .agg(F.min("customer_id").alias("least_id"), F.max("customer_id").alias("greatest_id"))

@@ -40,6 +40,22 @@ def profile_skew(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def profile_partitions(table: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """For each of ``keys``: how evenly a shuffle by it would fill ``partitions`` tasks, without running one.
+
+    ``median_rows`` is taken over the busy tasks. ``slowdown`` is the fullest task against an even share.
+    """
+    destinations = table.select(*[F.pmod(F.hash(key), partitions).alias(key) for key in keys])
+    tasks = destinations.unpivot([], list(keys), "key_column", "task").groupBy("key_column", "task").count()
+    return tasks.groupBy("key_column").agg(
+        F.count("*").alias("busy_tasks"),
+        (partitions - F.count("*")).alias("idle_tasks"),
+        F.median("count").alias("median_rows"),
+        F.max("count").alias("max_rows"),
+        (F.max("count") / F.sum("count") * partitions).alias("slowdown"),
+    )
+
+
 def audit_files(lines: DataFrame, source: str, schema: StructType) -> DataFrame:
     """Per delivered CSV file: whether its header fits ``schema``, and counts of its odd lines."""
     text = F.col("line_text")

@@ -4,9 +4,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.cleaning.orders import deduplicate, with_bad_timestamp
+from ordersieve.cleaning.shop import Shop
 from ordersieve.operators.frequent import frequent_values
-from ordersieve.plans.shop import Shop
-from ordersieve.quality import anomalies, identity, profiles, rejects
+from ordersieve.quality import anomalies, identity, lateness, profiles, rejects, repairs
 from ordersieve.sources import schemas
 from ordersieve.sources.tables import read_table
 
@@ -78,3 +79,24 @@ def amount_outliers(spark: SparkSession, data_dir: str, factor: float = 10) -> D
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids of one person, by following shared registration details from id to id."""
     return identity.identity_groups(read_table(spark, data_dir, "raw_customers"))
+
+
+def partition_balance(spark: SparkSession, data_dir: str, partitions: int = 200) -> DataFrame:
+    """Show how many rows the typical and the fullest task would get if raw orders were shuffled by each key."""
+    return profiles.profile_partitions(read_table(spark, data_dir, "raw_orders"), ["order_id", *MATCH_KEYS], partitions)
+
+
+def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-case and padded country codes, with the revenue that they split off from their country."""
+    return repairs.country_spellings(Shop.from_parquet(spark, data_dir).clean_orders)
+
+
+def repairable_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders rejected for their time although it is readable in another format, with the time proposed."""
+    return repairs.readable_times(with_bad_timestamp(deduplicate(read_table(spark, data_dir, "raw_orders"))))
+
+
+def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the feed's revenue has arrived after each wait, to tell when a figure can be published."""
+    feed = read_table(spark, data_dir, "order_feed")
+    return lateness.completeness(Shop.from_parquet(spark, data_dir).clean_deliveries(feed))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.times import utc_month
-from ordersieve.plans.shop import Shop
 from ordersieve.sources.partitioned import replace_table
 
 ENRICHED_FOLDER = "enriched_orders"

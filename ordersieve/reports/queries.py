@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.labels import LARGE_ABOVE, MEDIUM_ABOVE, LabelRule, size_rule
 from ordersieve.operators.sampling import stratified_sample
-from ordersieve.plans.shop import Shop
 from ordersieve.reports import breakdowns, buyers, enriched, estimates, products, revenue, sizes, trends
 from ordersieve.reports.publish import publish
 from ordersieve.sources.workspace import new_folder, stage

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.accounting import ReconciliationError
+from ordersieve.errors import ReconciliationError
 from ordersieve.functions.labels import LARGE_ABOVE, MEDIUM_ABOVE, LabelRule, custom_label, size_label
 
 

@@ -1,5 +1,6 @@
 """Spark sessions, and settings that last for one block of code."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,13 +12,28 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles more than the default 100 classes, and loads and streams need the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# On one machine a single JVM does all the work, and throughput matters more than short pauses.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on it: any other classic session will do."""
-    builder = SparkSession.builder.appName("ordersieve").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ordersieve").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in one process, and so see the same disks."""
+    return master.partition("[")[0] == "local"
 
 
 @contextmanager

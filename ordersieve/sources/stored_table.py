@@ -2,16 +2,16 @@
 
 A table only ever gains folders::
 
-    snapshots/version=N    every row as of version N
-    changes/version=N      the rows that version N adds, replaces or deletes
+    snapshots/version=N/attempt=X    every row as of version N
+    changes/version=N/attempt=X      the rows that version N adds, replaces or deletes
 
-A folder counts once Spark has marked it with ``_SUCCESS``. A write that is stopped therefore leaves
-the earlier table readable, and a version that is written again is skipped.
+An attempt counts once Spark has marked it with ``_SUCCESS``. A write that is stopped therefore
+leaves the earlier table readable, and a version that is written again is skipped.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,11 @@ from pyspark.sql.types import StructType
 
 from ordersieve.operators.ranking import first_per_key
 from ordersieve.sources.literals import frame_of
+from ordersieve.sources.storage import glob
 
 SNAPSHOTS = "snapshots"
 CHANGES = "changes"
+EITHER_KIND = "*"
 STARTING_VERSION = 0
 CHANGES_PER_SNAPSHOT = 20
 
@@ -37,11 +39,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any version has been written to the end."""
-        return bool(self._versions(SNAPSHOTS) or self._versions(CHANGES))
+        return bool(self._finished(EITHER_KIND))
 
     def version(self) -> int:
         """The latest finished version, or ``STARTING_VERSION`` if there is none."""
-        return max([STARTING_VERSION, *self._versions(SNAPSHOTS), *self._versions(CHANGES)])
+        return max(self._finished(EITHER_KIND), default=STARTING_VERSION)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless an earlier run has done so."""
@@ -65,50 +67,45 @@ class StoredTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest."""
         version = self.version() if version is None else version
-        base = [number for number in self._versions(SNAPSHOTS) if number <= version][-1:]
-        rows = self._scan(SNAPSHOTS, base).select(*self.schema.names)
-        later = self._changes_between(max(base, default=STARTING_VERSION), version)
+        snapshots = self._between(SNAPSHOTS, STARTING_VERSION - 1, version)
+        base = max(snapshots, default=STARTING_VERSION)
+        rows = self._scan(SNAPSHOTS, [snapshots[base]] if snapshots else []).select(*self.schema.names)
+        later = self._between(CHANGES, base, version).values()
         if not later:
             return rows
         if self.key:
             changed = self._scan(CHANGES, later).select(*[F.col(name).alias(f"_{name}") for name in self.key])
-            same_key = reduce(and_, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key])
-            rows = rows.join(changed, same_key, "left_anti")
+            rows = rows.join(changed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key], "left_anti")
         return rows.unionByName(self._merged(later))
 
     def read_changes(self, after: int = STARTING_VERSION, through: int | None = None) -> DataFrame:
         """The rows written after one version that still stand at another, by default the latest."""
-        return self._merged(self._changes_between(after, self.version() if through is None else through))
+        return self._merged(self._between(CHANGES, after, self.version() if through is None else through).values())
 
-    def _merged(self, versions: list[int]) -> DataFrame:
-        changes = self._scan(CHANGES, versions)
-        if self.key and len(versions) > 1:
+    def _merged(self, folders: Collection[str]) -> DataFrame:
+        changes = self._scan(CHANGES, folders)
+        if self.key and len(folders) > 1:
             changes = first_per_key(changes, self.key, [F.desc("version")])
         return changes.where(~F.col("deleted")).select(*self.schema.names)
 
-    def _changes_between(self, after: int, through: int) -> list[int]:
-        return [number for number in self._versions(CHANGES) if after < number <= through]
-
-    def _scan(self, kind: str, versions: list[int]) -> DataFrame:
+    def _scan(self, kind: str, folders: Collection[str]) -> DataFrame:
         schema = StructType(list(self.schema.fields)).add("deleted", "boolean").add("version", "long")
-        if not versions:
+        if not folders:
             return frame_of(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}")
-        return reader.parquet(*[self._path(kind, number) for number in versions])
+        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}").parquet(*folders)
+
+    def _between(self, kind: str, after: int, through: int) -> dict[int, str]:
+        return {version: folder for version, folder in self._finished(kind).items() if after < version <= through}
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        if version not in self._versions(kind):
+        if not self._finished(kind, version):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._path(kind, version), mode="overwrite")
-
-    def _versions(self, kind: str) -> list[int]:
-        # PySpark has no call to list shared storage, so this goes through Hadoop's file system API.
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._path(kind, '*')}/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)
+            writer.parquet(f"{self.folder}/{kind}/version={version}/attempt={uuid.uuid4()}")
 
-    def _path(self, kind: str, version: int | str) -> str:
-        return f"{self.folder}/{kind}/version={version}"
+    def _finished(self, kind: str, version: int | str = "*") -> dict[int, str]:
+        """The folder of each version that has been written to the end."""
+        markers = glob(self.spark, f"{self.folder}/{kind}/version={version}/attempt=*/_SUCCESS")
+        return {int(marker.split("/")[-3].partition("=")[2]): marker.rpartition("/")[0] for marker in markers}
 
 
 def add_to_totals(table: StoredTable, version: int, increments: DataFrame) -> None:

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersieve.session import is_local
+from ordersieve.sources.storage import discard_on_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local(context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ordersieve-"))
     return context.getCheckpointDir()
@@ -34,7 +37,12 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame now as a Parquet table. Readers can prune it, and Spark knows its size."""
-    folder = new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    """Compute a frame now as a Parquet table that lasts as long as the application.
+
+    Unlike a checkpoint, it can be pruned by its readers, and Spark knows its size.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    frame.write.parquet(folder, mode="errorifexists")
+    discard_on_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(folder)

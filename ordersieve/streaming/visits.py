@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ordersieve.cleaning.customers import customer_ids
 from ordersieve.cleaning.orders import validate
-from ordersieve.operators.sizing import broadcast_if_small
 from ordersieve.plans.reuse import reused
+from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.reports.revenue import order_count, revenue
 from ordersieve.sources.stored_table import StoredTable
 from ordersieve.streaming.runner import StreamJob, first_deliveries

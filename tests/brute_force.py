@@ -14,7 +14,8 @@ def pagerank_scores(nodes: Sequence[int], links: Mapping[tuple[int, int], int],
         weights[index[source], index[target]] = weight
     weights[weights.sum(axis=1) == 0] = 1
     transitions = weights / weights.sum(axis=1, keepdims=True)
-    return np.linalg.solve(np.eye(len(nodes)) - damping * transitions.T, np.full(len(nodes), (1 - damping) / len(nodes)))
+    jumps = np.full(len(nodes), (1 - damping) / len(nodes))
+    return np.linalg.solve(np.eye(len(nodes)) - damping * transitions.T, jumps)
 
 
 def clipped(values: Sequence[int]) -> list[int]:

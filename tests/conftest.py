@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ordersieve.session import build_session, scoped_settings
-from ordersieve.settings import MIN_SLICE_ROWS
+from ordersieve.settings import MIN_SLICE_ROWS, SIEVE_MIN_BYTES
 from ordersieve.sources.schemas import TABLES
 from ordersieve.sources.stored_table import StoredTable
 from tests.shops import awkward_tables, write_tables
@@ -22,7 +22,6 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Small test tables are sliced and salted just as huge ones are.
             MIN_SLICE_ROWS.name: "1",
@@ -66,6 +65,13 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def always_sift(spark: SparkSession) -> Iterator[None]:
+    """Look for repeated ids ahead of the shuffle, however small the table."""
+    with scoped_settings(spark, {SIEVE_MIN_BYTES.name: 0}):
+        yield
+
+
 @pytest.fixture
 def stop_at_write() -> Callable[[int], AbstractContextManager]:
     """A block that must fail, because its n-th write to a stored table stops halfway."""
@@ -77,11 +83,10 @@ def stop_at_write() -> Callable[[int], AbstractContextManager]:
         def write_or_stop(table, kind, version, rows):
             if next(numbers) != number:
                 return write(table, kind, version, rows)
-            folder = Path(table.folder, kind, f"version={version}")
-            if not (folder / "_SUCCESS").exists():
-                folder.mkdir(parents=True, exist_ok=True)
-                # A corrupt file, made up for the test.
-                (folder / "part-00000.parquet").write_text("cut short")
+            folder = Path(table.folder, kind, f"version={version}", "attempt=stopped")
+            folder.mkdir(parents=True, exist_ok=True)
+            # A corrupt file, made up for the test.
+            (folder / "part-00000.parquet").write_text("cut short")
             raise InterruptedError("stopped by the test")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):

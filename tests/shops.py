@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ordersieve.plans.shop import Shop
+from ordersieve.cleaning.shop import Shop
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import CUSTOMERS, ORDERS, TABLES
 
@@ -48,8 +48,9 @@ COUNTRIES = ["XA"] * 8 + ["XB", "XB", "xa", "XA ", "", None, 'X,"C"', "Ö"]
 NAMES = [None, "", " ", "Ann", "ann ", "Bo", "ÉLAN", "élan", 'Cy "C", Jr', "c\\o Di", "two\nlines", "a\r\nb", "🛒", "～"]
 SIGNUPS = [None, "", "unknown", "2025-02-30", "2025-1-1", "01/02/2020", "2020-01-31", "2024-12-31", "2025-03-01"]
 CATEGORIES = ["audio", "bags, luggage", "café", "", None]
-CELLS = ["", '""', "7", "+7", "-07", " 7", "7.0", '"7"', "C7", "#7", "9" * 20, '"12,5"', " 1.5e2 ", ".5", "5.", "5d", "NaN"]
-CELLS += ["Inf", "-Inf", "infinity", NOON, f'"{NOON}"', " XA ", '"a ""b"", c"', '""""', '"c\\"', "c\\o", "ヅ🛒", "x" * 5000]
+CELLS = ["", '""', "7", "+7", "-07", " 7", "7.0", '"7"', "C7", "#7", "9" * 20]
+CELLS += ['"12,5"', " 1.5e2 ", ".5", "5.", "5d", "NaN", "Inf", "-Inf", "infinity"]
+CELLS += [NOON, f'"{NOON}"', " XA ", '"a ""b"", c"', '""""', '"c\\"', "c\\o", "ヅ🛒", "x" * 5000]
 
 
 def order(order_id, customer_id=1, product_id=1, amount=10.0, ts=NOON, country="XA") -> tuple:
@@ -67,7 +68,9 @@ def sent(row: tuple, at: str) -> tuple:
     return (*row, datetime.fromisoformat(at).replace(tzinfo=UTC))
 
 
-def shop_of(spark: SparkSession, orders: Sequence, customers: Sequence = (customer(1),), products: Sequence = ()) -> Shop:
+def shop_of(
+    spark: SparkSession, orders: Sequence, customers: Sequence = (customer(1),), products: Sequence = ()
+) -> Shop:
     """A shop over the given rows."""
     tables = {"raw_orders": orders, "raw_customers": customers, "products": products}
     return Shop.from_frames(**{name: frame_of(spark, rows, TABLES[name]) for name, rows in tables.items()})
@@ -116,14 +119,16 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             damaged = [pick.choice(CELLS) if pick.random() < 0.3 else cell for cell in cells]
             return pick.choice([None, "", "   ", "\t", ",".join(header)] + [",".join(damaged)] * 30)
 
-        headers = [(0, "a.csv", 1, ",".join(header)), (1, "b.csv", 1, ",".join(reversed(header))), (2, "c.csv", 1, None)]
+        right, wrong = ",".join(header), ",".join(reversed(header))
+        headers = [(0, "a.csv", 1, right), (1, "b.csv", 1, wrong), (2, "c.csv", 1, None)]
         return headers + [(n, pick.choice(["a.csv", "b.csv", "d.csv"]), n, any_line(n)) for n in range(3, count)]
 
     order_ids = [5, *range(1200), *range(0, 1200, 9), *[None] * 150]
     return {
         "raw_orders": with_copies([any_order(n, datetime(2024, 11, 1), 620) for n in order_ids], flood=250),
         "raw_customers": with_copies([any_customer([BUSY_CUSTOMER, None, *range(32)]) for _ in range(120)], flood=120)
-        + [customer(BUSY_CUSTOMER), *[customer(n, f"No. {n}", signup_date=f"2025-{n - 31:02}-15") for n in range(32, 38)]],
+        + [customer(BUSY_CUSTOMER)]
+        + [customer(n, f"No. {n}", signup_date=f"2025-{n - 31:02}-15") for n in range(32, 38)],
         "products": [(n, CATEGORIES[n % 5], pick.choice([None, 0.0, nan, 9.5, 20.0])) for n in [*range(11), 99]],
         "order_feed": with_copies(
             [published(any_order(n, datetime(2026, 10, 29), 3)) for n in range(1100, 1600)], flood=200

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning import accounting, orders
-from ordersieve.cleaning.accounting import OrderCounts, ReconciliationError
+from ordersieve.cleaning.accounting import OrderCounts
 from ordersieve.cleaning.customers import latest_records
+from ordersieve.errors import ReconciliationError
 from tests.compare import assert_rows, assert_same
 from tests.shops import customer, order, shop_of
 
@@ -21,8 +22,9 @@ def outcomes(shop):
 
 def test_a_row_is_charged_to_the_first_rule_it_fails(spark):
     all_wrong = {"customer_id": 9, "amount": None, "ts": "never"}
-    shop = shop_of(spark, [order(1, **all_wrong), order(1, **all_wrong), order(2, 9, ts="never"), order(3, 9), order(4)])
-    assert_rows(outcomes(shop), [(1, "duplicate"), (1, "bad_amount"), (2, "bad_timestamp"), (3, "orphan"), (4, "clean")])
+    rows = [order(1, **all_wrong), order(1, **all_wrong), order(2, 9, ts="never"), order(3, 9), order(4)]
+    expected = [(1, "duplicate"), (1, "bad_amount"), (2, "bad_timestamp"), (3, "orphan"), (4, "clean")]
+    assert_rows(outcomes(shop_of(spark, rows)), expected)
 
 
 def test_the_least_copy_is_kept_whole_even_if_it_is_faulty(spark):
@@ -32,7 +34,8 @@ def test_the_least_copy_is_kept_whole_even_if_it_is_faulty(spark):
 
 
 def test_copies_rank_numbers_before_nan_before_null(spark):
-    rows = [order(1, amount=amount) for amount in (None, nan, inf)] + [order(2, amount=amount) for amount in (None, nan)]
+    rows = [order(1, amount=amount) for amount in (None, nan, inf)]
+    rows += [order(2, amount=amount) for amount in (None, nan)]
     assert_rows(orders.deduplicate(shop_of(spark, rows).raw_orders), [order(1, amount=inf), order(2, amount=nan)])
 
 

@@ -96,6 +96,7 @@ def test_written_text_reads_back_exactly(spark, tmp_path):
 
 def test_an_export_file_keeps_its_damaged_lines(spark, tmp_path):
     path = tmp_path / "orders.csv"
-    path.write_bytes(f"{','.join(schemas.ORDERS.names)}\r\n1,1,1,abc,{NOON},XA\r\n2,1\r\n3,1,1,,, XA ,extra\r\n".encode())
+    header = ",".join(schemas.ORDERS.names)
+    path.write_bytes(f"{header}\r\n1,1,1,abc,{NOON},XA\r\n2,1\r\n3,1,1,,, XA ,extra\r\n".encode())
     expected = [(1, 1, 1, None, NOON, "XA"), (2, 1, None, None, None, None), (3, 1, 1, None, None, " XA ")]
     assert_rows(read_export(spark, str(path), schemas.ORDERS), expected)

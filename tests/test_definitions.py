@@ -33,6 +33,12 @@ def test_on_an_awkward_shop_with_shuffled_joins(spark, awkward_dir, name):
     check(spark, awkward_dir, name)
 
 
+@pytest.mark.usefixtures("always_sift")
+@pytest.mark.parametrize("name", ["dedup_orders", "tag_orders", "conflicting_order_copies", "customer_order_sequence"])
+def test_on_an_awkward_shop_with_sifted_orders(spark, awkward_dir, name):
+    check(spark, awkward_dir, name)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_an_empty_shop(spark, empty_dir, name):
     check(spark, empty_dir, name)

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersieve.catalog import all_queries
-from ordersieve.cleaning.accounting import OrderCounts, ReconciliationError
+from ordersieve.cleaning.accounting import OrderCounts
+from ordersieve.cleaning.shop import Shop
 from ordersieve.cli import main
 from ordersieve.definitions import definition
+from ordersieve.errors import ReconciliationError
 from ordersieve.jobs import generate, queries
 from ordersieve.jobs.report import run_report
-from ordersieve.plans import tuning
-from ordersieve.plans.shop import Shop
+from ordersieve.plans.comparison import Variant, compare
 from ordersieve.session import scoped_settings
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 
@@ -72,7 +73,8 @@ def test_generated_orders_have_the_planned_defects(spark):
     assert_uniform(orders.customer_id[orders.customer_id > 2_000], 2_001, 2_500)
     assert_uniform(orders.product_id, 1, 500)
     assert_uniform(orders.amount[orders.amount <= 0], -200, 0)
-    times = orders.ts[orders.ts != generate.UNREADABLE_TIME].map(lambda text: datetime.strptime(text, "%Y-%m-%d %H:%M:%S"))
+    readable = orders.ts[orders.ts != generate.UNREADABLE_TIME]
+    times = readable.map(lambda text: datetime.strptime(text, "%Y-%m-%d %H:%M:%S"))
     assert_uniform((times - datetime(2023, 1, 1)).dt.total_seconds(), 0, 1_276 * 86_400)
     sound = orders.amount[orders.amount > 0]
     assert sound.min() >= 1 and sound.mean() == pytest.approx(81, abs=5 * sound.sem())
@@ -108,20 +110,26 @@ def test_tuning_shows_its_savings_and_restores_the_session(spark, small_dir):
     result = {(row.comparison, row.variant): row for row in queries.tuning_comparison(spark, small_dir).collect()}
     assert spark.conf.getAll == settings
     assert len(result) == 10 and all(row.same_answer and row.answer_rows > 0 for row in result.values())
-    savings = {"joining": "shuffle_bytes", "partition_count": "shuffle_tasks", "skew": "shuffle_tasks", "reuse": "shuffle_rows"}
+    savings = {
+        "joining": "shuffle_bytes",
+        "partition_count": "shuffle_tasks",
+        "skew": "shuffle_tasks",
+        "reuse": "shuffle_rows",
+    }
     for comparison, cost in savings.items():
         assert 0 < result[comparison, "after"][cost] < result[comparison, "before"][cost], comparison
 
 
 def test_tuning_does_not_broadcast_customers_who_do_not_fit(spark, awkward_dir, no_broadcast):
-    setups = {(row.comparison, row.variant): row.setup for row in queries.tuning_comparison(spark, awkward_dir).collect()}
+    result = queries.tuning_comparison(spark, awkward_dir).collect()
+    setups = {(row.comparison, row.variant): row.setup for row in result}
     assert "totals per customer" in setups["joining", "after"]
 
 
 def test_a_choice_that_changes_the_answer_is_refused(spark):
-    pair = tuning.Variant("right", [spark.range(3)]), tuning.Variant("wrong", [spark.range(1, 4)])
+    pair = Variant("right", [spark.range(3)]), Variant("wrong", [spark.range(1, 4)])
     with pytest.raises(ReconciliationError, match="wrong"):
-        tuning.compare(spark, {"made up": pair})
+        compare(spark, {"made up": pair})
 
 
 def test_the_command_line_generates_reports_and_answers_sql(spark, tmp_path, capsys):

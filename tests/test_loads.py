@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Row
 
 from ordersieve.catalog import queries_of
-from ordersieve.cleaning.accounting import ReconciliationError
 from ordersieve.definitions import definition, with_cleaning_steps
+from ordersieve.errors import ReconciliationError
 from ordersieve.loads import append, queries
 from ordersieve.loads.feed import Load
 from ordersieve.loads.recover import OrphanRecovery
@@ -64,7 +64,7 @@ def test_a_release_stopped_between_its_two_tables_is_finished(spark, awkward_dir
     assert stored.clean.version() > stored.quarantine.version()
 
     queries.recover_orphans(spark, awkward_dir, str(tmp_path))
-    valid = run_sql(awkward_dir, with_cleaning_steps("SELECT * FROM clean_orders UNION ALL SELECT * FROM orphan_orders"))
+    valid = run_sql(awkward_dir, with_cleaning_steps("FROM clean_orders UNION ALL FROM orphan_orders"))
     assert_same(stored.clean.read().drop("recovered_at").unionByName(stored.quarantine.read()), valid)
 
 

@@ -93,7 +93,8 @@ def test_repeat_buyers_are_ranked_first_without_seeing_later_orders(spark, small
     returned, lost = rows.probability[rows.ordered_again].to_numpy(), rows.probability[~rows.ordered_again].to_numpy()
     assert (returned[:, None] > lost).mean() > 0.85
     changed_dir = with_later_orders_changed(small_dir, tmp_path, CUTOFF, "NULL AS customer_id")
-    assert_same(queries.repeat_purchase_model(spark, changed_dir).drop("ordered_again"), predictions.drop("ordered_again"))
+    repeated = queries.repeat_purchase_model(spark, changed_dir)
+    assert_same(repeated.drop("ordered_again"), predictions.drop("ordered_again"))
 
 
 def purchase_matrix(data_dir):

@@ -11,19 +11,24 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordersieve.functions.draws import Draws
 from ordersieve.operators.clipping import sigma_clip
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.cooccurrence import count_pairs
 from ordersieve.operators.frequent import frequent_values
+from ordersieve.operators.id_set import IdSet
 from ordersieve.operators.lookup import Lookup, look_up
 from ordersieve.operators.ordered_scan import scan_in_order
 from ordersieve.operators.pagerank import pagerank
 from ordersieve.operators.quantiles import exact_quantiles
 from ordersieve.operators.ranking import first_per_key, flag_repeats, top_per_group
-from ordersieve.operators.sizing import fits_broadcast
+from ordersieve.operators.sampling import stratified_sample
+from ordersieve.operators.sieve import SLOTS, sift
 from ordersieve.operators.skew import find_hot_keys
 from ordersieve.plans.costs import shuffle_cost
+from ordersieve.plans.sizing import fits_broadcast
 from ordersieve.session import scoped_settings
+from ordersieve.settings import MIN_SLICE_ROWS
 from ordersieve.sources.literals import frame_of
 from tests.brute_force import clipped, pagerank_scores
 from tests.compare import assert_rows, assert_same, rows_of
@@ -49,6 +54,11 @@ def test_hot_keys_are_found_and_even_keys_are_not(skewed):
     assert find_hot_keys(skewed, "id") is None
 
 
+def test_a_key_that_one_task_handles_with_ease_is_not_hot(spark, skewed):
+    with scoped_settings(spark, {MIN_SLICE_ROWS.name: ROWS // 2}):
+        assert find_hot_keys(skewed, "key") is None
+
+
 def test_broadcast_is_decided_by_bytes_rather_than_rows(spark):
     ids = spark.range(1_000)
     assert fits_broadcast(ids.withColumn("text", F.lit("short")))
@@ -70,6 +80,37 @@ def test_a_shuffled_lookup_spreads_hot_keys(spark, skewed, no_broadcast):
     assert largest_task_share(look_up(skewed, dimension, "key", "left", spread_by="id")) < 0.2
 
 
+@pytest.mark.parametrize("threshold", ["10MB", -1])
+def test_an_id_set_is_exact_over_the_whole_range_of_ids(spark, threshold):
+    members = [None, -(2**63), -65, -1, 0, 63, 63, 64, 2**40, 2**63 - 1]
+    probes = [*members, -(2**63) + 1, -64, -2, 1, 62, 65, 127, 2**40 + 64, 2**63 - 2]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        ids = IdSet(frame_of(spark, [(key,) for key in members], "key long"), "key")
+        flagged = ids.flag(frame_of(spark, enumerate(probes), "id long, key long"), "held", spread_by="id")
+        assert_rows(flagged, [(n, key, key is not None and key in members) for n, key in enumerate(probes)])
+
+
+def test_an_id_set_that_is_not_broadcast_spreads_hot_ids(spark, skewed, no_broadcast):
+    ids = IdSet(spark.range(3_000).toDF("key"), "key")
+    assert largest_task_share(ids.flag(skewed, "held", spread_by="id")) < 0.2
+
+
+def test_the_sieve_never_takes_a_repeated_id_for_unique(spark, always_sift):
+    pick = random.Random(6)
+    starts = [-(2**63), -100, 64 * SLOTS - 100, 2**63 - 200]
+    copies = {start + n: pick.choice([1] * 60 + [2] * 4 + [3, 4]) for start in starts for n in range(200)} | {None: 1}
+    rows = [(key,) for key, count in copies.items() for _ in range(count)]
+    unique, suspects = sift(frame_of(spark, rows, "key long").repartition(5), "key")
+    assert_rows(unique.union(suspects), rows)
+    assert {copies[key] for (key,) in rows_of(unique)} == {1}
+    assert (None,) in rows_of(suspects)
+
+
+def test_the_sieve_keeps_only_the_copies_of_sequential_ids(spark, always_sift):
+    copied = spark.range(0, ROWS, 50)
+    assert_same(sift(spark.range(ROWS).union(copied), "id").suspects, copied.union(copied))
+
+
 def test_a_hot_key_shrinks_before_its_first_row_is_picked(skewed):
     firsts = first_per_key(skewed.where("key = 0"), ["key"], [F.desc("id")])
     assert [row.id for row in firsts.collect()] == [ROWS - 3]
@@ -103,6 +144,13 @@ def test_scanning_in_slices_equals_one_window_per_group(skewed, keys):
     assert largest_task_share(scanned) < 0.2
 
 
+def test_scanning_in_slices_shuffles_the_rows_once(spark, skewed):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": True}):
+        scanned = scan_in_order(skewed, ["key"], [F.col("id")], totals={"sum": F.col("value")}).agg(F.max("sum"))
+        scanned.collect()
+    assert ROWS <= shuffle_cost([scanned]).rows < 1.1 * ROWS
+
+
 def test_misleading_cut_points_do_not_change_a_scan(skewed):
     few = skewed.where("id % 997 < 2")
     scanned = scan_in_order(few, ["key"], [F.col("id")], previous={"before": F.col("id")}, shaped_like=skewed)
@@ -116,7 +164,7 @@ def test_quantiles_are_the_values_at_their_positions(spark):
     quantiles = {"fifth": Fraction(1, 5), "half": Fraction(1, 2), "all": Fraction(1)}
     assert_rows(
         exact_quantiles(frame_of(spark, rows, "key long, value long"), "key", "value", quantiles),
-        [(key, *[values[math.ceil(q * len(values)) - 1] for q in quantiles.values()]) for key, values in groups.items()],
+        [(key, *[group[math.ceil(q * len(group)) - 1] for q in quantiles.values()]) for key, group in groups.items()],
     )
 
 
@@ -170,3 +218,9 @@ def test_frequent_values_are_found_whether_clustered_or_scattered(spark):
     found = {row.key_value: row.est_rows for row in frequent_values(frame, ["value"], 0.02, 0.002).collect()}
     assert set(found) == {"-1", None}
     assert all(0 <= estimate - truth[key] <= 0.002 * ROWS for key, estimate in found.items())
+
+
+def test_thinning_large_strata_leaves_the_lowest_lots(skewed):
+    strata = skewed.withColumn("key", F.col("key") % 100)
+    lowest = top_per_group(strata, ["key"], [Draws(F.col("id"), 9).uniform("lot")], 50).drop("place")
+    assert_same(stratified_sample(strata, "key", "id", 50, seed=9).drop("weight"), lowest)

@@ -11,11 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.accounting import ReconciliationError
+from ordersieve.cleaning.shop import Shop
 from ordersieve.definitions import with_cleaning_steps
+from ordersieve.errors import ReconciliationError
 from ordersieve.functions.labels import custom_label, size_label, size_rule
 from ordersieve.operators.sampling import stratified_sample
-from ordersieve.plans.shop import Shop
 from ordersieve.quality.queries import approx_hot_keys
 from ordersieve.reports import queries, revenue, sizes
 from ordersieve.sources.literals import frame_of
@@ -64,7 +64,8 @@ def test_one_month_of_the_enriched_table_can_be_read_alone(spark, tiny_dir, tmp_
 
 def test_a_mean_on_a_half_cent_is_rounded_up(spark):
     shop = shop_of(spark, [order(1, amount=1.0), order(2, amount=1.01)])
-    assert_rows(revenue.order_value_by_signup_year(revenue.per_buyer(shop.valid_orders, shop.customers)), [(2020, 1.01)])
+    buyers = revenue.per_buyer(shop.valid_orders, shop.customers)
+    assert_rows(revenue.order_value_by_signup_year(buyers), [(2020, 1.01)])
 
 
 def test_other_years_and_cut_offs(spark):
