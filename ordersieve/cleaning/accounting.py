@@ -1,4 +1,8 @@
-"""Show that cleaning loses no row and counts none twice."""
+"""Show that cleaning loses no row and counts none twice.
+
+Duplicates are counted on the raw table, where any number of copies adds up in place, and the other
+outcomes on the rows that cleaning kept. The two counts share no step, so each checks the other.
+"""
 
 from dataclasses import dataclass
 from functools import partial
@@ -10,16 +14,14 @@ from ordersieve.cleaning.orders import BAD_AMOUNT, BAD_TIMESTAMP, CLEAN, DUPLICA
 from ordersieve.cleaning.shop import Shop
 from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import to_money, total
+from ordersieve.operators.id_set import count_ids
 from ordersieve.plans.together import run_together
+from ordersieve.sources.workspace import pin
 
 
 @dataclass(frozen=True)
 class OrderCounts:
-    """Where the raw order rows went.
-
-    ``start`` is counted on the input and ``valid`` by the first three rules alone, so both are
-    independent of the five outcomes that are checked against them.
-    """
+    """The raw order rows at the ``start``, the ``valid`` ones before the customer rule, and each outcome."""
 
     start: int
     valid: int
@@ -37,43 +39,29 @@ class OrderCounts:
             raise ReconciliationError(f"orphans and clean orders do not make up the valid orders: {self}")
 
 
-@dataclass(frozen=True)
-class CustomerCounts:
-    """Customer rows at the start, those dropped as repeats and those left."""
-
-    start: int
-    duplicate: int
-    clean: int
-
-
 def count_outcome(outcome: str) -> Column:
-    """Aggregate: the number of tagged rows with the given outcome."""
+    """Aggregate: the number of rows with the given outcome."""
     return F.count_if(F.col("outcome") == outcome)
 
 
-def count_orders(raw_orders: DataFrame, tagged_orders: DataFrame) -> OrderCounts:
-    """Count all outcomes in one pass over the tagged rows, and fail unless they reconcile."""
-    tally = tagged_orders.agg(
-        F.count_if("valid").alias("valid"), *[count_outcome(outcome).alias(outcome) for outcome in OUTCOMES]
+def count_orders(raw_orders: DataFrame, judged_orders: DataFrame) -> OrderCounts:
+    """Count all outcomes, and fail unless they reconcile."""
+    tally = judged_orders.agg(
+        F.count_if("valid").alias("valid"),
+        *[count_outcome(outcome).alias(outcome) for outcome in OUTCOMES if outcome != DUPLICATE],
     )
-    counts = OrderCounts(start=raw_orders.count(), **tally.first().asDict())
+    kept, raw = run_together(raw_orders.sparkSession, tally.first, partial(count_ids, raw_orders, "order_id"))
+    counts = OrderCounts(start=raw.rows, duplicate=raw.repeats, **kept.asDict())
     counts.reconcile()
     return counts
 
 
-def count_customers(raw_customers: DataFrame) -> CustomerCounts:
-    """Count customer rows and distinct ids, null being one id."""
-    per_id = raw_customers.groupBy("customer_id").count()
-    start, clean = per_id.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    return CustomerCounts(start, start - clean, clean)
-
-
-def quality_figures(shop: Shop, tagged_orders: DataFrame) -> dict[str, int]:
+def quality_figures(shop: Shop, judged_orders: DataFrame) -> dict[str, int]:
     """The reconciled figures of the data quality report, in reading order."""
     orders, customers, products = run_together(
-        tagged_orders.sparkSession,
-        partial(count_orders, shop.raw_orders, tagged_orders),
-        partial(count_customers, shop.raw_customers),
+        judged_orders.sparkSession,
+        partial(count_orders, shop.raw_orders, judged_orders),
+        partial(count_ids, shop.raw_customers, "customer_id"),
         shop.products.count,
     )
     return {
@@ -83,15 +71,15 @@ def quality_figures(shop: Shop, tagged_orders: DataFrame) -> dict[str, int]:
         "bad_timestamps_removed": orders.bad_timestamp,
         "orphans_set_aside": orders.orphan,
         "clean_orders": orders.clean,
-        "customers_start": customers.start,
-        "customer_dupes_removed": customers.duplicate,
-        "clean_customers": customers.clean,
+        "customers_start": customers.rows,
+        "customer_dupes_removed": customers.repeats,
+        "clean_customers": customers.distinct,
         "products_start": products,
     }
 
 
 def outcome_counts(clean_name: str = "clean") -> list[Column]:
-    """Aggregates for a ledger line: a count of the tagged rows for each outcome."""
+    """Aggregates for a ledger line: a count of the rows for each outcome."""
     names = {
         DUPLICATE: "duplicates",
         BAD_AMOUNT: "bad_amounts",
@@ -102,21 +90,25 @@ def outcome_counts(clean_name: str = "clean") -> list[Column]:
     return [count_outcome(outcome).alias(name) for outcome, name in names.items()]
 
 
-def waterfall(tagged_orders: DataFrame, group: str) -> DataFrame:
-    """Five rows per value of ``group``: the rows that reach each rule, and the rows and money it takes."""
-    tallies = tagged_orders.groupBy(group, "outcome").agg(
-        F.count("*").alias("rows"), total(to_money(F.col("amount"))).alias("amount")
-    )
-
-    def rows_with(*outcomes: str) -> Column:
-        return F.sum(F.when(F.col("outcome").isin(*outcomes), F.col("rows")).otherwise(0))
+def waterfall(raw_orders: DataFrame, judged_orders: DataFrame, group: str) -> DataFrame:
+    """Five rows per value of ``group``: the rows that reach each rule, and the rows and money it takes.
 
+    Fails unless the rows add up to the raw rows, and those past the first rule to the distinct orders.
+    """
+    tallies, raw = run_together(
+        raw_orders.sparkSession,
+        partial(pin, _tallies(raw_orders, judged_orders, group)),
+        partial(count_ids, raw_orders, "order_id"),
+    )
+    counted = tuple(tallies.agg(_rows_with(*OUTCOMES), _rows_with(*OUTCOMES[1:])).first())
+    if counted != raw:
+        raise ReconciliationError(f"the waterfall's rows and orders {counted} are not those of the input: {raw}")
     steps = [
         F.struct(
             F.lit(outcome).alias("outcome"),
             F.lit(index + 1).alias("step"),
-            rows_with(*OUTCOMES[index:]).alias("rows_in"),
-            rows_with(outcome).alias("row_count"),
+            _rows_with(*OUTCOMES[index:]).alias("rows_in"),
+            _rows_with(outcome).alias("row_count"),
             total(F.when(F.col("outcome") == outcome, F.col("amount"))).alias("amount"),
         )
         for index, outcome in enumerate(OUTCOMES)
@@ -124,8 +116,22 @@ def waterfall(tagged_orders: DataFrame, group: str) -> DataFrame:
     return tallies.groupBy(group).agg(F.array(*steps).alias("steps")).select(group, F.inline("steps"))
 
 
-def require_sum(frame: DataFrame, rows: Column, expected: int, subject: str) -> None:
-    """Raise ``ReconciliationError`` unless ``rows`` sums to ``expected`` over the frame."""
-    counted = frame.agg(F.sum(rows)).first()[0] or 0
-    if counted != expected:
-        raise ReconciliationError(f"{subject} accounts for {counted} rows out of {expected}")
+def _rows_with(*outcomes: str) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("outcome").isin(*outcomes), F.col("rows"))), F.lit(0))
+
+
+def _tallies(raw_orders: DataFrame, judged_orders: DataFrame, group: str) -> DataFrame:
+    """Bookings of rows and money: all raw rows go to the duplicates, and kept rows move on to their outcome."""
+
+    def booked(orders: DataFrame) -> DataFrame:
+        money = total(to_money(F.col("amount"))).alias("amount")
+        return orders.groupBy(group, "outcome").agg(F.count("*").alias("rows"), money)
+
+    arrives = F.col("sign") == 1
+    transfers = (
+        booked(judged_orders)
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .withColumn("outcome", F.when(arrives, F.col("outcome")).otherwise(DUPLICATE))
+        .select(group, "outcome", *[(F.col(name) * F.col("sign")).alias(name) for name in ("rows", "amount")])
+    )
+    return booked(raw_orders.withColumn("outcome", F.lit(DUPLICATE))).unionByName(transfers)

@@ -49,12 +49,9 @@ class KnownCustomers:
     def __init__(self, customers: DataFrame) -> None:
         self._ids = IdSet(customers, "customer_id")
 
-    def flag(self, orders: DataFrame, shaped_like: DataFrame | None = None) -> DataFrame:
-        """Add ``known_customer``. A null id is never known.
-
-        ``shaped_like`` is a cheaper frame in which to look for busy customers, if ``orders`` is costly.
-        """
-        return self._ids.flag(orders, "known_customer", spread_by="order_id", shaped_like=shaped_like)
+    def flag(self, orders: DataFrame, spread_by: str = "order_id", shaped_like: DataFrame | None = None) -> DataFrame:
+        """Add ``known_customer``. A null id is never known. The options are those of ``IdSet.flag``."""
+        return self._ids.flag(orders, "known_customer", spread_by, shaped_like)
 
 
 def known(flagged_orders: DataFrame) -> DataFrame:

@@ -57,19 +57,20 @@ def validate(orders: DataFrame) -> DataFrame:
 
 
 def outcome(repeated: Column, known_customer: Column) -> Column:
-    """The first rule that a raw order row fails, or ``clean``."""
+    """The column ``outcome``: the first rule that a raw order row fails, or ``clean``."""
     return (
         F.when(repeated, DUPLICATE)
         .when(~is_payable(F.col("amount")), BAD_AMOUNT)
         .when(~is_timestamp(F.col("ts")), BAD_TIMESTAMP)
         .when(~known_customer, ORPHAN)
         .otherwise(CLEAN)
+        .alias("outcome")
     )
 
 
-def with_outcome(tagged_orders: DataFrame, wanted: str) -> DataFrame:
-    """The rows with one outcome, without their tags."""
-    return tagged_orders.where(F.col("outcome") == wanted).drop("outcome", "valid")
+def with_outcome(judged_orders: DataFrame, wanted: str) -> DataFrame:
+    """The rows with one outcome, without the columns that judged them."""
+    return judged_orders.where(F.col("outcome") == wanted).drop("outcome", "valid")
 
 
 def with_bad_amount(orders: DataFrame) -> DataFrame:

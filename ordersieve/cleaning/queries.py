@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning import accounting, customers, orders
 from ordersieve.cleaning.quarantine import quarantine_orphans
 from ordersieve.cleaning.shop import Shop
+from ordersieve.operators.id_set import count_ids
 from ordersieve.plans.together import run_together
 from ordersieve.sources import schemas
 from ordersieve.sources.csv_lines import parse_lines
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.tables import read_table
-from ordersieve.sources.workspace import new_folder, pin, stage
+from ordersieve.sources.workspace import new_folder, stage
 
 
 def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def orphan_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def tag_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order row with the rule that catches it, so that any count can be traced to rows."""
-    return Shop.from_parquet(spark, data_dir).tagged_orders.drop("valid")
+    return Shop.from_parquet(spark, data_dir).tagged_orders
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the rows in, removed and left. Fails unless they add up."""
     shop = Shop.from_parquet(spark, data_dir)
-    figures = accounting.quality_figures(shop, shop.tagged_orders)
+    figures = accounting.quality_figures(shop, shop.judged_orders)
     report = frame_of(spark, [tuple(figures.values())], ", ".join(f"{name} long" for name in figures))
     return report.withColumn("reconciled", F.lit(True))
 
@@ -71,9 +72,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def waterfall_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and money that each rule takes out, per country. Fails unless the rows add up."""
     shop = Shop.from_parquet(spark, data_dir)
-    steps = pin(accounting.waterfall(shop.tagged_orders, "country"))
-    accounting.require_sum(steps, F.col("row_count"), shop.raw_orders.count(), "the waterfall")
-    return steps
+    return accounting.waterfall(shop.raw_orders, shop.judged_orders, "country")
 
 
 def ingest_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,18 +91,18 @@ def csv_quality_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         raw_orders=ingest_order_csv(spark, data_dir),
         raw_customers=ingest_customer_csv(spark, data_dir).select("customer_id"),
     ).staged(["raw_orders", "raw_customers"])
-    tagged = stage(orders.typed(shop.tagged_orders), "tagged-orders")
+    judged = stage(orders.typed(shop.judged_orders), "judged-orders")
     order_counts, customer_counts = run_together(
         spark,
-        partial(accounting.count_orders, shop.raw_orders, tagged),
-        partial(accounting.count_customers, shop.raw_customers),
+        partial(accounting.count_orders, shop.raw_orders, judged),
+        partial(count_ids, shop.raw_customers, "customer_id"),
     )
-    quarantine_orphans(orders.with_outcome(tagged, orders.ORPHAN), output_dir or new_folder(spark, "quarantine"))
+    quarantine_orphans(orders.with_outcome(judged, orders.ORPHAN), output_dir or new_folder(spark, "quarantine"))
     items = {
         "orders_start": order_counts.start,
         **{outcome: getattr(order_counts, outcome) for outcome in orders.OUTCOMES},
-        "customers_start": customer_counts.start,
-        "customer_dupes": customer_counts.duplicate,
-        "clean_customers": customer_counts.clean,
+        "customers_start": customer_counts.rows,
+        "customer_dupes": customer_counts.repeats,
+        "clean_customers": customer_counts.distinct,
     }
     return frame_of(spark, items.items(), "item string, n long")

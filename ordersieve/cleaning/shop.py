@@ -104,13 +104,20 @@ class Shop:
         """The raw orders, typed but not cleaned: a cheap likeness of the clean ones for planning."""
         return orders.typed(self.raw_orders)
 
+    @cached_property
+    def judged_orders(self) -> DataFrame:
+        """The kept row of each order, unchanged, with its ``outcome`` and whether it is ``valid``."""
+        kept = orders.deduplicate(self.raw_orders).withColumn("valid", orders.is_sound())
+        flagged = self.known_customers.flag(kept, shaped_like=self.raw_orders)
+        return flagged.select(*kept.columns, orders.outcome(F.lit(False), F.col("known_customer")))
+
     @cached_property
     def tagged_orders(self) -> DataFrame:
-        """Every raw order row, unchanged, with its ``outcome`` and whether it is one of the ``valid`` orders."""
-        flagged = self.known_customers.flag(orders.flag_duplicates(self.raw_orders), shaped_like=self.raw_orders)
-        outcome = orders.outcome(F.col("repeated"), F.col("known_customer"))
-        valid = ~F.col("repeated") & orders.is_sound()
-        return flagged.select(*self.raw_orders.columns, outcome.alias("outcome"), valid.alias("valid"))
+        """Every raw order row, unchanged, with its ``outcome``."""
+        # Exact copies differ in nothing that could spread them, except the partition that they were read in.
+        placed = self.raw_orders.withColumn("origin", F.xxhash64("order_id", F.spark_partition_id()))
+        flagged = self.known_customers.flag(orders.flag_duplicates(placed), "origin", shaped_like=self.raw_orders)
+        return flagged.select(*self.raw_orders.columns, orders.outcome(F.col("repeated"), F.col("known_customer")))
 
     @cached_property
     def catalogued_orders(self) -> DataFrame:

@@ -40,17 +40,17 @@ def run_report(
 ) -> Report:
     """Run the whole job on the CSV export in ``input_dir``, replacing its own folders in ``output_dir``.
 
-    The text is parsed once and the orders are tagged and typed once; every count and answer reads
+    The text is parsed once and the orders are judged and typed once; every count and answer reads
     that stored table. Nothing is published unless the counts reconcile.
     """
     shop = Shop.from_csv(spark, input_dir, multi_line).staged()
-    tagged = stage(typed(shop.tagged_orders), "tagged-orders")
-    figures = accounting.quality_figures(shop, tagged)
+    judged = stage(typed(shop.judged_orders), "judged-orders")
+    figures = accounting.quality_figures(shop, judged)
     logger.info("cleaning reconciled: %s", figures)
 
-    clean = with_outcome(tagged, CLEAN)
+    clean = with_outcome(judged, CLEAN)
     with reused(revenue.per_buyer(clean, shop.customers)) as buyers:
-        writes = {ORPHAN_FOLDER: partial(quarantine_orphans, with_outcome(tagged, ORPHAN), output_dir)}
+        writes = {ORPHAN_FOLDER: partial(quarantine_orphans, with_outcome(judged, ORPHAN), output_dir)}
         for name, answer in _standard_answers(shop, clean, buyers, year).items():
             writes[name] = partial(publish, name, answer, output_dir)
         return Report(figures, dict(zip(writes, run_together(spark, *writes.values()), strict=True)))

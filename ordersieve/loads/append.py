@@ -56,7 +56,7 @@ def _tag(rows: DataFrame, exported: IdSet, customers: KnownCustomers) -> DataFra
     """Each distinct row with its number of ``copies`` and the ``outcome`` of the first of them."""
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     flagged = customers.flag(exported.flag(distinct, "exported", "order_id", shaped_like=rows), shaped_like=rows)
-    return flagged.select(*distinct.columns, outcome(F.col("exported"), F.col("known_customer")).alias("outcome"))
+    return flagged.select(*distinct.columns, outcome(F.col("exported"), F.col("known_customer")))
 
 
 def _store(tagged: DataFrame, kept: str, output_dir: str) -> None:

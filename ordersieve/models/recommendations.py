@@ -18,10 +18,9 @@ from ordersieve.functions.times import utc_midnight
 from ordersieve.operators.lookup import look_up
 from ordersieve.operators.ordered_scan import scan_in_order
 from ordersieve.operators.ranking import top_per_group
-from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.workspace import pin, stage
 
-WHOLE_SHOP = "whole shop"
+SHELF = ("whole_shop", "first_slot", "last_slot")
 # The whole shop's taste weighs as much as this many of the customer's own products.
 PRIOR_PRODUCTS = 2
 
@@ -30,40 +29,46 @@ def recommend(catalogued_orders: DataFrame, cutoff: date, count: int = 10) -> Da
     """The ``count`` best products that each customer had not bought before ``cutoff``, learned until then."""
     earlier = catalogued_orders.where(F.col("ts") < utc_midnight(cutoff))
     purchases = stage(earlier.select("customer_id", "product_id", "category").distinct(), "purchases")
-    shelves = stage(_shelves(purchases), "shelves")
+    slots = stage(_slots(purchases), "shelf-slots")
 
     # The catalogue bounds a customer's distinct products, so all later steps can share one partitioning.
-    placed = look_up(purchases, shelves, "product_id", "inner", spread_by="customer_id").repartition("customer_id")
-    visited = placed.groupBy("customer_id", "shelf").agg(F.collect_list("position").alias("bought"))
+    placed = look_up(purchases, slots, "product_id", "inner", spread_by="customer_id").repartition("customer_id")
+    visited = placed.groupBy("customer_id", *SHELF).agg(F.collect_list("slot").alias("bought"))
     bought = F.size("bought")
-    weight = F.when(F.col("shelf") == WHOLE_SHOP, PRIOR_PRODUCTS).otherwise(bought)
-    unbought = F.array_except(F.sequence(F.lit(1).cast("long"), bought + count), "bought")
-    candidates = (
-        visited.withColumn("taste", weight / F.sum(weight).over(Window.partitionBy("customer_id")))
-        .withColumn("shop_taste", F.col("taste") / weight * PRIOR_PRODUCTS)
-        .withColumn("position", F.explode(F.slice(unbought, 1, count)))
-        .join(broadcast_if_small(shelves), ["shelf", "position"])
-    )
-    own_part = F.when(F.col("shelf") != WHOLE_SHOP, F.col("taste") * F.col("shelf_share")).otherwise(0.0)
-    scored = candidates.groupBy("customer_id", "product_id").agg(
-        F.max(own_part + F.col("shop_taste") * F.col("shop_share")).alias("score")
+    weight = F.when(F.col("whole_shop"), PRIOR_PRODUCTS).otherwise(bought)
+    all_weight = F.sum(weight).over(Window.partitionBy("customer_id"))
+    in_reach = F.sequence("first_slot", F.least("last_slot", F.col("first_slot") + bought + (count - 1)))
+    tastes = visited.withColumns(
+        {
+            "own_taste": F.when(F.col("whole_shop"), 0).otherwise(bought) / all_weight,
+            "shop_taste": PRIOR_PRODUCTS / all_weight,
+        }
     )
+    first_unbought = F.explode(F.slice(F.array_except(in_reach, "bought"), 1, count)).alias("slot")
+    wanted = tastes.select("customer_id", "own_taste", "shop_taste", first_unbought)
+
+    on_offer = slots.drop(*SHELF)
+    candidates = look_up(wanted, on_offer, "slot", "inner", spread_by="customer_id")
+    score = F.col("own_taste") * F.col("shelf_share") + F.col("shop_taste") * F.col("shop_share")
+    scored = candidates.groupBy("customer_id", "product_id").agg(F.max(score).alias("score"))
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _shelves(purchases: DataFrame) -> DataFrame:
-    """Each bought product twice: its ``position`` on its category's shelf and on the whole shop's."""
-    own_shelf = F.coalesce(F.concat(F.lit("category "), "category"), F.lit("no category"))
+def _slots(purchases: DataFrame) -> DataFrame:
+    """Each bought product twice: on its category's shelf and on the whole shop's. One numbering runs through all."""
     products = purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
-    both_shelves = F.explode(F.array(own_shelf, F.lit(WHOLE_SHOP))).alias("shelf")
-    shelved = pin(products.select("product_id", "buyers", both_shelves))
-    totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
-    ranked = scan_in_order(shelved, ["shelf"], [-F.col("buyers"), F.col("product_id")], totals={"position": F.lit(1)})
-    return ranked.join(totals, "shelf").select(
-        "shelf",
-        "position",
+    twice = products.withColumn("whole_shop", F.explode(F.lit([False, True])))
+    shelved = pin(twice.withColumn("shelf", F.struct("whole_shop", F.when(~F.col("whole_shop"), F.col("category")))))
+    shelf_order = [F.col("shelf"), -F.col("buyers"), F.col("product_id")]
+    numbered = scan_in_order(shelved, [], shelf_order, totals={"slot": F.lit(1)})
+    shelves = numbered.groupBy("shelf").agg(
+        F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.sum("buyers").alias("shelf_buyers")
+    )
+    return numbered.join(shelves, "shelf").select(
+        "slot",
         "product_id",
+        *SHELF,
         (F.col("buyers") / F.col("shelf_buyers")).alias("shelf_share"),
         (F.col("buyers") / purchases.count()).alias("shop_share"),
     )

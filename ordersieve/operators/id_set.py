@@ -1,8 +1,10 @@
-"""Test many rows for membership in a large set of ids."""
+"""Count the ids of a large table, and test many rows for membership in them."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordersieve.functions.bitmaps import bitmap_of, block_of, holds
 from ordersieve.operators.lookup import Lookup
@@ -10,6 +12,26 @@ from ordersieve.plans.sizing import fits_broadcast, is_tiny
 from ordersieve.sources.workspace import stage
 
 
+class IdCounts(NamedTuple):
+    """The ``rows`` of a table and its ``distinct`` ids, null being one id."""
+
+    rows: int
+    distinct: int
+
+    @property
+    def repeats(self) -> int:
+        """The rows beyond the first of each id."""
+        return self.rows - self.distinct
+
+
+def count_ids(table: DataFrame, key: str) -> IdCounts:
+    """Count rows and ids exactly, in one pass over the id column."""
+    ids = F.coalesce(F.bit_count(bitmap_of(key)), F.lit(1))
+    blocks = table.groupBy(block_of(key)).agg(F.count("*").alias("rows"), ids.alias("ids"))
+    rows, distinct = blocks.agg(F.sum("rows"), F.sum("ids")).first()
+    return IdCounts(rows or 0, distinct or 0)
+
+
 class IdSet:
     """The non-null ids in one column of a table, held as bitmaps.
 

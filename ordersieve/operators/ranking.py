@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.operators.skew import find_hot_keys
+from ordersieve.settings import shuffle_partitions
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int) -> DataFrame:
@@ -44,10 +45,14 @@ def flag_repeats(
         return frame.withColumn("repeated", loses(key))
     is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
     ordinary = frame.join(F.broadcast(hot_keys), is_hot, "left_anti").withColumn("repeated", loses(key))
+    # Copies compress so well that adaptive execution would merge their partitions, unless the number is fixed.
+    tasks = shuffle_partitions(frame.sparkSession)
     hot = (
         frame.join(F.broadcast(hot_keys), is_hot, "left_semi")
         .withColumn("_source", F.spark_partition_id())
+        .repartition(tasks, key, "_source")
         .withColumn("_lost_in", F.when(loses(key, "_source"), F.col("_source")))
+        .repartition(tasks, key, "_lost_in")
         .withColumn("repeated", F.col("_lost_in").isNotNull() | loses(key, "_lost_in"))
     )
     return ordinary.unionByName(hot.drop("_source", "_lost_in"))

@@ -8,7 +8,7 @@ where rows are processed, so a poor estimate can cost time but never changes a r
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.settings import MIN_SLICE_ROWS
+from ordersieve.settings import MIN_SLICE_ROWS, shuffle_partitions
 from ordersieve.sources.workspace import pin
 
 SLICES_PER_PARTITION = 4
@@ -24,8 +24,7 @@ def layout_sample(frame: DataFrame) -> DataFrame | None:
     None if the whole frame is no more than a slice.
     """
     spark, rows = frame.sparkSession, frame.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(partitions * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)
+    slices = min(max(shuffle_partitions(spark) * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)
     slice_rows = max(rows / slices, MIN_SLICE_ROWS.value(spark), SAMPLE_ROWS_PER_SLICE)
     return frame.sample(fraction=SAMPLE_ROWS_PER_SLICE / slice_rows, seed=SAMPLE_SEED) if rows > slice_rows else None
 

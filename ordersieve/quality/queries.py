@@ -44,7 +44,8 @@ def conflicting_order_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's share of rejected rows against the four weeks before, to spot when the source broke."""
-    return rejects.daily_rates(Shop.from_parquet(spark, data_dir).tagged_orders)
+    shop = Shop.from_parquet(spark, data_dir)
+    return rejects.daily_rates(shop.raw_orders, shop.clean_orders)
 
 
 def missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.orders import CLEAN, VALUE_COLUMNS
+from ordersieve.cleaning.orders import VALUE_COLUMNS
 from ordersieve.functions.money import ratio, total
 from ordersieve.functions.times import parse_timestamp, utc_date
 from ordersieve.operators.sieve import sift
@@ -30,15 +30,17 @@ def conflicting_copies(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def daily_rates(tagged_orders: DataFrame) -> DataFrame:
+def daily_rates(raw_orders: DataFrame, clean_orders: DataFrame) -> DataFrame:
     """Each day's share of rejected rows, next to that of the 28 days before it.
 
-    Rows with an unreadable time share the null date. Every day passes its two counts on to the
-    days that follow, so the comparison needs no window over the whole calendar.
+    A day's rejects are its raw rows less its clean orders, and rows with an unreadable time share the
+    null date. Every day passes its counts on to the days that follow, so the comparison needs no
+    window over the whole calendar.
     """
-    daily = tagged_orders.groupBy(utc_date(parse_timestamp(F.col("ts"))).alias("day")).agg(
-        F.count("*").alias("rows"), F.count_if(F.col("outcome") != CLEAN).alias("rejects")
-    )
+    rows = F.count("*")
+    delivered = raw_orders.groupBy(utc_date(parse_timestamp(F.col("ts")))).agg(rows, rows)
+    accepted = clean_orders.groupBy(utc_date(F.col("ts"))).agg(F.lit(0), -rows)
+    daily = delivered.union(accepted).toDF("day", "rows", "rejects")
     is_own = F.col("days_later") == 0
 
     def summed(name: str, condition: Column) -> Column:

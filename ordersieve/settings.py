@@ -1,4 +1,4 @@
-"""The library's own Spark settings. They change how work is spread, and never a result."""
+"""The Spark settings that operators consult. They change how work is spread, and never a result."""
 
 from dataclasses import dataclass
 
@@ -20,4 +20,9 @@ class Setting:
 # A key or group with no more rows than this is left to one task.
 MIN_SLICE_ROWS = Setting("spark.ordersieve.minSliceRows", 100_000)
 # A smaller table is read by too few tasks to fill the cores, so shuffling all of its rows does good.
-SIEVE_MIN_BYTES = Setting("spark.ordersieve.sieveMinBytes", 32 * 1024 * 1024)
+SIEVE_MIN_BYTES = Setting("spark.ordersieve.sieveMinBytes", 16 * 1024 * 1024)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

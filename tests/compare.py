@@ -1,12 +1,14 @@
 """Compare Spark results with plain rows and with the SQL definitions."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordersieve.sources.schemas import TABLES
 
@@ -42,6 +44,12 @@ def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert_rows(actual, rows_of(wanted))
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in rows_of(frame.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
+
+
 def _without_zones(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning import accounting, orders
 from ordersieve.cleaning.accounting import OrderCounts
 from ordersieve.cleaning.customers import latest_records
+from ordersieve.cleaning.shop import Shop
 from ordersieve.errors import ReconciliationError
-from tests.compare import assert_rows, assert_same
+from ordersieve.plans.costs import shuffle_cost
+from ordersieve.session import scoped_settings
+from ordersieve.sources.schemas import ORDERS
+from tests.compare import assert_rows, assert_same, largest_task_share
 from tests.shops import customer, order, shop_of
 
 
@@ -80,10 +84,31 @@ def test_counts_that_do_not_add_up_are_refused():
         replace(counts, valid=10).reconcile()
 
 
-def test_a_lost_row_fails_the_accounting(spark):
-    shop = shop_of(spark, [order(1), order(2)])
-    lossy = shop.tagged_orders.where("order_id = 1")
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_lost_or_multiplied_order_fails_the_accounting(spark, copies):
+    shop = shop_of(spark, [order(1), order(2), order(2)])
+    times = F.when(F.col("order_id") == 2, copies).otherwise(1)
+    faulty = shop.judged_orders.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
     with pytest.raises(ReconciliationError):
-        accounting.count_orders(shop.raw_orders, lossy)
-    with pytest.raises(ReconciliationError, match="1 rows out of 2"):
-        accounting.require_sum(accounting.waterfall(lossy, "country"), F.col("row_count"), 2, "the waterfall")
+        accounting.count_orders(shop.raw_orders, faulty)
+    with pytest.raises(ReconciliationError, match="rows=3, distinct=2"):
+        accounting.waterfall(shop.raw_orders, faulty, "country")
+
+
+@pytest.fixture
+def flooded_shop(spark):
+    """Half of the rows are copies of one order."""
+    order_id = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 40_000, numPartitions=80).select(order_id, order_id % 50_021, *map(F.lit, order(0)[2:]))
+    return Shop.from_frames(raw_orders=rows.toDF(*ORDERS.names), raw_customers=spark.range(30_000).toDF("customer_id"))
+
+
+def test_judging_does_not_shuffle_a_flood_of_copies(flooded_shop):
+    counts = flooded_shop.judged_orders.groupBy("outcome").count()
+    assert dict(counts.collect()) == {"clean": 15_001, "orphan": 5_000}
+    assert shuffle_cost([counts]).rows < 21_000
+
+
+def test_tagging_spreads_a_flood_of_copies(spark, flooded_shop, no_broadcast):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert largest_task_share(flooded_shop.tagged_orders) < 0.2

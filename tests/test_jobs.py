@@ -39,8 +39,8 @@ def test_the_report_writes_every_answer_and_a_rerun_replaces_it(spark, small_dir
 
 
 def test_nothing_is_published_unless_the_counts_reconcile(spark, tiny_dir, tmp_path, monkeypatch):
-    tag = Shop.tagged_orders.func
-    monkeypatch.setattr(Shop, "tagged_orders", property(lambda shop: tag(shop).where("outcome != 'orphan'")))
+    judge = Shop.judged_orders.func
+    monkeypatch.setattr(Shop, "judged_orders", property(lambda shop: judge(shop).where("outcome != 'orphan'")))
     Shop.from_parquet(spark, tiny_dir).to_csv(str(tmp_path / "in"))
     with pytest.raises(ReconciliationError, match=OrderCounts.__name__):
         run_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))

@@ -31,7 +31,7 @@ from ordersieve.session import scoped_settings
 from ordersieve.settings import MIN_SLICE_ROWS
 from ordersieve.sources.literals import frame_of
 from tests.brute_force import clipped, pagerank_scores
-from tests.compare import assert_rows, assert_same, rows_of
+from tests.compare import assert_rows, assert_same, largest_task_share, rows_of
 
 ROWS = 60_000
 
@@ -44,11 +44,6 @@ def skewed(spark):
         yield spark.range(0, ROWS, numPartitions=40).select("id", key.alias("key"), (F.col("id") % 7).alias("value"))
 
 
-def largest_task_share(frame):
-    sizes = Counter(row[0] for row in rows_of(frame.select(F.spark_partition_id(), "*")))
-    return max(sizes.values()) / sizes.total()
-
-
 def test_hot_keys_are_found_and_even_keys_are_not(skewed):
     assert {row.hot_key for row in find_hot_keys(skewed, "key").collect()} == {0, None}
     assert find_hot_keys(skewed, "id") is None
