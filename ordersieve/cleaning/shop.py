@@ -39,7 +39,7 @@ class Shop:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, export_dir: str, multi_line: bool = False) -> Self:
-        """A shop over ``orders.csv``, ``customers.csv`` and ``products.csv`` in ``export_dir``."""
+        """A shop over ``orders.csv``, ``customers.csv`` and ``products.csv`` in ``export_dir``. See ``staged``."""
         return cls(lambda name: read_export(spark, f"{export_dir}/{EXPORT_NAMES[name]}", TABLES[name], multi_line))
 
     def to_csv(self, export_dir: str) -> None:

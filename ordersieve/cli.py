@@ -36,6 +36,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = run_report(spark, args.export_dir, args.output_dir, args.year, args.multi_line)
     for name, figure in report.figures.items():
         print(f"{name:<24}{figure:>18,}")
+    for name, rows in report.folders.items():
+        print(f"\n{name}")
+        _show(rows)
     _show(report.control_totals())
 
 

@@ -13,13 +13,12 @@ IDS_PER_BLOCK = 2**BLOCK_BITS
 
 def block_of(key: str) -> Column:
     """The block that holds the id in column ``key``."""
-    return F.shiftright(key, BLOCK_BITS)
+    return F.expr(f"`{key}` >> {BLOCK_BITS}")
 
 
 def bit_of(key: str) -> Column:
     """The bitmap that holds nothing but the id in column ``key``."""
-    offset = F.col(key).bitwiseAND(IDS_PER_BLOCK - 1).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+    return F.expr(f"1L << {_position(key)}")
 
 
 def bitmap_of(key: str) -> Column:
@@ -29,4 +28,8 @@ def bitmap_of(key: str) -> Column:
 
 def holds(bitmap: str, key: str) -> Column:
     """Whether a block's bitmap holds the id. False if either is null."""
-    return F.coalesce(F.col(bitmap).bitwiseAND(bit_of(key)) != 0, F.lit(False))
+    return F.expr(f"getbit(`{bitmap}`, {_position(key)}) <=> 1")
+
+
+def _position(key: str) -> str:
+    return f"CAST(`{key}` & {IDS_PER_BLOCK - 1} AS INT)"

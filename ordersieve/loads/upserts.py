@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning.customers import latest_records
 from ordersieve.cleaning.shop import Shop
 from ordersieve.loads.feed import DEFAULT_LOADS, merge_in_loads
+from ordersieve.operators.id_set import IdSet
 from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources import schemas
 from ordersieve.sources.stored_table import STARTING_VERSION, StoredTable
@@ -35,14 +36,20 @@ def upsert_customers(shop: Shop, customer_feed: DataFrame, output_dir: str, load
 
 
 def with_status(table: StoredTable) -> DataFrame:
-    """A table's rows, each ``inserted``, ``updated`` or ``unchanged`` since its start. None may be deleted."""
+    """A table's rows, each ``inserted``, ``updated`` or ``unchanged`` since its start.
+
+    Only the starting rows whose id a load has written are compared. Loads must not have deleted
+    rows or written a null id.
+    """
     (key,) = table.key
-    before = table.read(STARTING_VERSION).select(F.struct("*").alias("before"))
-    after = table.read_changes().select(F.struct("*").alias("after"))
+    written = table.read_changes()
+    starting = IdSet(written, key).flag(table.read(STARTING_VERSION), "rewritten", spread_by=key)
+    untouched = starting.where(~F.col("rewritten")).select(*written.columns, F.lit("unchanged").alias("status"))
+
+    before = starting.where("rewritten").select(key, F.struct(*written.columns).alias("before"))
     status = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") != F.col("after"), "updated")
+        .when(F.col("before") != F.struct(*written.columns), "updated")
         .otherwise("unchanged")
     )
-    paired = before.join(after, F.col("before")[key].eqNullSafe(F.col("after")[key]), "full")
-    return paired.select(F.coalesce("after", "before").alias("row"), status.alias("status")).select("row.*", "status")
+    return untouched.union(written.join(before, key, "left").select(*written.columns, status))

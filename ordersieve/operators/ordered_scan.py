@@ -34,7 +34,7 @@ def scan_in_order(
     """
     totals, previous = totals or {}, previous or {}
     # The whole frame is one group, but a plain constant could not serve as the key of a hash join.
-    group, rank = _tuple(keys or [F.hash(*order_by) * 0]).alias("_group"), _tuple(order_by).alias("_rank")
+    group, rank = _tuple(keys or [F.hash(*order_by) % 1]).alias("_group"), _tuple(order_by).alias("_rank")
     cuts, most_cuts = _cut_points((frame if shaped_like is None else shaped_like).select(group, rank))
     if most_cuts == 0:
         return frame.withColumns(_scanned(Window.partitionBy(*keys).orderBy(*order_by), totals, previous))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersieve.operators.ranking import first_per_key
+from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.storage import glob
 
@@ -75,7 +76,8 @@ class StoredTable:
             return rows
         if self.key:
             changed = self._scan(CHANGES, later).select(*[F.col(name).alias(f"_{name}") for name in self.key])
-            rows = rows.join(changed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key], "left_anti")
+            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
+            rows = rows.join(broadcast_if_small(changed), same_key, "left_anti")
         return rows.unionByName(self._merged(later))
 
     def read_changes(self, after: int = STARTING_VERSION, through: int | None = None) -> DataFrame:

@@ -1,12 +1,13 @@
 """Live revenue figures."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.customers import known, latest_records
 from ordersieve.cleaning.orders import validate
 from ordersieve.functions.times import utc_hour
 from ordersieve.reports.revenue import order_count, revenue
+from ordersieve.sources.literals import frame_of
 from ordersieve.sources.stored_table import StoredTable, add_to_totals
 from ordersieve.streaming.runner import StreamJob, first_deliveries
 
@@ -36,7 +37,7 @@ class TopCustomers(StreamJob):
     """Keeps the ``count`` customers with the most revenue in ``leaders``.
 
     Spark's state holds a total per customer, and each batch brings the totals that changed. Totals
-    never fall, so the new leaders are among those and the earlier leaders.
+    never fall, so the new leaders are among those and the earlier leaders. Only their names are read.
     """
 
     def __init__(self, raw_customers: DataFrame, output_dir: str, count: int = 10) -> None:
@@ -49,14 +50,14 @@ class TopCustomers(StreamJob):
         return orders.groupBy("customer_id").agg(revenue())
 
     def store(self, batch: DataFrame, version: int) -> None:
-        best_first = [F.desc("revenue"), F.asc("customer_id")]
-        named = latest_records(self.raw_customers).select("customer_id", "name").join(batch, "customer_id")
-        leaders = (
-            named.orderBy(*best_first)
-            .limit(self.count)
-            .unionByName(self.leaders.read(version - 1).drop("place"))
-            .groupBy("customer_id")
-            .agg(F.max_by("name", "revenue").alias("name"), F.max("revenue").alias("revenue"))
-            .withColumn("place", F.row_number().over(Window.orderBy(*best_first)))
-        )
-        self.leaders.write_snapshot(version, leaders.where(F.col("place") <= self.count))
+        risers = self._best(known(self.known_customers.flag(batch, spread_by="customer_id")))
+        earlier = self.leaders.read(version - 1).select(*risers.columns)
+        leaders = self._best(risers.union(earlier).groupBy("customer_id").agg(F.max("revenue").alias("revenue")))
+        revenues = dict(leaders.collect())
+        records = latest_records(self.raw_customers.where(F.col("customer_id").isin(list(revenues))))
+        names = dict(records.select("customer_id", "name").collect())
+        rows = [(place, customer, names[customer], revenues[customer]) for place, customer in enumerate(revenues, 1)]
+        self.leaders.write_snapshot(version, frame_of(self.spark, rows, LEADERS))
+
+    def _best(self, totals: DataFrame) -> DataFrame:
+        return totals.orderBy(F.desc("revenue"), "customer_id").limit(self.count)

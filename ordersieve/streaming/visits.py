@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.customers import customer_ids
+from ordersieve.cleaning.customers import known
 from ordersieve.cleaning.orders import validate
 from ordersieve.plans.reuse import reused
 from ordersieve.plans.sizing import broadcast_if_small
@@ -34,7 +34,8 @@ class CustomerVisits(StreamJob):
         ids = batch.select("customer_id")
         touched = broadcast_if_small(ids.distinct(), no_larger_than=ids)
         stored = self.visits.read(version - 1).join(touched, "customer_id", "left_semi")
-        pieces = stored.withColumn("is_new", F.lit(False)).unionByName(self._pieces_of(batch))
+        new = self._pieces_of(known(self.known_customers.flag(batch)))
+        pieces = stored.withColumn("is_new", F.lit(False)).unionByName(new)
         with reused(pieces.withColumn("visit_start", self._visit_start())) as assigned:
             visits = assigned.groupBy("customer_id", F.col("visit_start").alias("first_ts")).agg(
                 F.max("last_ts").alias("last_ts"),
@@ -47,12 +48,10 @@ class CustomerVisits(StreamJob):
 
     def _pieces_of(self, orders: DataFrame) -> DataFrame:
         slot = F.floor(F.unix_seconds("ts") / (self.gap_seconds + 1)).alias("slot")
-        return (
-            orders.groupBy("customer_id", slot)
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), order_count(), revenue())
-            .join(customer_ids(self.raw_customers), "customer_id")
-            .select(*self.visits.schema.names, F.lit(True).alias("is_new"))
+        pieces = orders.groupBy("customer_id", slot).agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), order_count(), revenue()
         )
+        return pieces.drop("slot").withColumn("is_new", F.lit(True))
 
     def _visit_start(self) -> Column:
         in_time = Window.partitionBy("customer_id").orderBy("first_ts")

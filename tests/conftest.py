@@ -7,7 +7,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.session import build_session, scoped_settings
 from ordersieve.settings import MIN_SLICE_ROWS, SIEVE_MIN_BYTES
@@ -72,6 +72,17 @@ def always_sift(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """The text of a frame's physical plan."""
+
+    def explain(frame: DataFrame) -> str:
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def stop_at_write() -> Callable[[int], AbstractContextManager]:
     """A block that must fail, because its n-th write to a stored table stops halfway."""

@@ -128,7 +128,7 @@ def test_flagging_spreads_even_exact_copies(skewed):
 
 
 @pytest.mark.parametrize("keys", [["key"], ["key", "value"], []])
-def test_scanning_in_slices_equals_one_window_per_group(skewed, keys):
+def test_scanning_in_slices_equals_one_window_per_group(skewed, plan_of, keys):
     order_by, sparse = [F.col("value"), -F.col("id")], F.nullif("value", F.lit(3))
     window = Window.partitionBy(*keys).orderBy(*order_by)
     expected = skewed.withColumns(
@@ -137,6 +137,7 @@ def test_scanning_in_slices_equals_one_window_per_group(skewed, keys):
     scanned = scan_in_order(skewed, keys, order_by, totals={"sum": sparse}, previous={"before": F.col("id")})
     assert_same(scanned, expected)
     assert largest_task_share(scanned) < 0.2
+    assert "NestedLoop" not in plan_of(scanned)
 
 
 def test_scanning_in_slices_shuffles_the_rows_once(spark, skewed):

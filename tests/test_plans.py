@@ -13,15 +13,6 @@ from ordersieve.session import scoped_settings
 from ordersieve.sources.workspace import stage
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def shop(spark, small_dir):
     return Shop.from_parquet(spark, small_dir)
