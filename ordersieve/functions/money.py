@@ -13,6 +13,8 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(18, 2)
 MONEY_LIMIT = 1e16
 CENT = Decimal("0.01")
+# A double tells all numbers of fifteen digits apart.
+CENTS_EXACT_BELOW = 1e13
 
 
 def is_payable(amount: Column) -> Column:
@@ -22,7 +24,10 @@ def is_payable(amount: Column) -> Column:
 
 def to_money(amount: Column) -> Column:
     """Round to cents, halves away from zero. Null where the value does not fit."""
-    return amount.try_cast(MONEY)
+    # The cast goes by way of text. Nearly all amounts are whole cents already, and are spared it.
+    cents = F.rint(amount * 100)
+    is_whole = (cents / 100 == amount) & (F.abs(amount) < CENTS_EXACT_BELOW)
+    return F.when(is_whole, from_cents(cents.cast("long"))).otherwise(amount.try_cast(MONEY))
 
 
 def to_cents(money: Column) -> Column:

@@ -1,8 +1,9 @@
 """The cleaning rules, on rows whose outcome can be worked out by hand."""
 
+import random
 from dataclasses import replace
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 from math import inf, nan
 
 import pytest
@@ -13,8 +14,10 @@ from ordersieve.cleaning.accounting import OrderCounts
 from ordersieve.cleaning.customers import latest_records
 from ordersieve.cleaning.shop import Shop
 from ordersieve.errors import ReconciliationError
+from ordersieve.functions.money import CENT, to_money
 from ordersieve.plans.costs import shuffle_cost
 from ordersieve.session import scoped_settings
+from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import ORDERS
 from tests.compare import assert_rows, assert_same, largest_task_share
 from tests.shops import customer, order, shop_of
@@ -58,6 +61,13 @@ def test_amounts_are_tested_first_and_rounded_half_up_afterwards(spark):
     assert_rows(shop.clean_orders.select("amount"), [(Decimal(text),) for text in good.values()])
 
 
+def test_amounts_of_any_size_are_rounded_as_they_are_written(spark):
+    pick = random.Random(8)
+    amounts = [round(pick.uniform(-1, 1) * 10 ** pick.randrange(16), pick.randrange(5)) for _ in range(20_000)]
+    money = frame_of(spark, enumerate(amounts), "n long, amount double").select("n", to_money(F.col("amount")))
+    assert_rows(money, enumerate(Decimal(str(amount)).quantize(CENT, ROUND_HALF_UP) for amount in amounts))
+
+
 def test_only_real_times_in_the_exact_spelling_pass(spark):
     good = ["0001-01-01 00:00:00", "1582-10-10 08:00:00", "2024-02-29 23:59:59", "2025-03-09 02:30:00"]
     bad = [None, "", "2025-02-01", "2025-02-29 00:00:00", "2025-02-01 24:00:00", "2025-02-01 23:59:60"]
