@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning import orders
 from ordersieve.cleaning.customers import KnownCustomers, known, latest_records, unknown
 from ordersieve.operators.lookup import JoinKind, Lookup
+from ordersieve.operators.skew import origin
 from ordersieve.plans.together import run_together
-from ordersieve.sources.csv_files import EXPORT_NAMES, read_export, write_rows
+from ordersieve.sources.csv_files import EXPORT_NAMES, read_export, write_export
 from ordersieve.sources.schemas import RAW_TABLES, TABLES
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import stage
@@ -43,8 +44,8 @@ class Shop:
         return cls(lambda name: read_export(spark, f"{export_dir}/{EXPORT_NAMES[name]}", TABLES[name], multi_line))
 
     def to_csv(self, export_dir: str) -> None:
-        """Write the raw tables as the three CSV folders that ``from_csv`` reads."""
-        self._for_each(RAW_TABLES, lambda table, name: write_rows(table, f"{export_dir}/{EXPORT_NAMES[name]}"))
+        """Write the raw tables as the three new CSV folders that ``from_csv`` reads."""
+        self._for_each(RAW_TABLES, lambda table, name: write_export(table, f"{export_dir}/{EXPORT_NAMES[name]}"))
 
     def staged(self, names: Sequence[str] = RAW_TABLES) -> Self:
         """The same shop over Parquet copies of the named raw tables, so that text is parsed only once."""
@@ -114,9 +115,8 @@ class Shop:
     @cached_property
     def tagged_orders(self) -> DataFrame:
         """Every raw order row, unchanged, with its ``outcome``."""
-        # Exact copies differ in nothing that could spread them, except the partition that they were read in.
-        placed = self.raw_orders.withColumn("origin", F.xxhash64("order_id", F.spark_partition_id()))
-        flagged = self.known_customers.flag(orders.flag_duplicates(placed), "origin", shaped_like=self.raw_orders)
+        rows = orders.flag_duplicates(self.raw_orders.select("*", origin("order_id")))
+        flagged = self.known_customers.flag(rows, spread_by="origin", shaped_like=self.raw_orders)
         return flagged.select(*self.raw_orders.columns, orders.outcome(F.col("repeated"), F.col("known_customer")))
 
     @cached_property

@@ -94,4 +94,4 @@ def _with_figures(counts: DataFrame, figures: Mapping[Hashable, tuple], columns:
     """The counts of the groups in ``figures``, each with its group's figures as ``columns``."""
     schema = f"_key {counts.schema['key'].dataType.simpleString()}, {columns}"
     per_group = frame_of(counts.sparkSession, [(group, *values) for group, values in figures.items()], schema)
-    return counts.join(per_group, F.expr("key <=> _key"))
+    return counts.join(F.broadcast(per_group), F.expr("key <=> _key"))

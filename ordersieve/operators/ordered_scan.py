@@ -93,7 +93,9 @@ def _with_slice(with_cuts: DataFrame, most_cuts: int) -> DataFrame:
     for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         reaches_cut = F.get("_cuts", passed + (step - 1)) <= F.col("_rank")
         searched = searched.withColumn("_slice", passed + F.when(reaches_cut, step).otherwise(0))
-    return searched
+    # The optimizer cannot see through an explode. Without one it would inline the steps into every
+    # later filter and join key, doubling the expression with each step.
+    return searched.withColumn("_slice", F.explode(F.array(passed)))
 
 
 def _carried_into_slices(sliced: DataFrame, totals: Mapping[str, Column], previous: Mapping[str, Column]) -> DataFrame:

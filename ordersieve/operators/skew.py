@@ -5,7 +5,7 @@ more than one slice of rows is hot. The estimates come from a sample of fixed si
 where rows are processed, so a poor estimate can cost time but never changes a result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.settings import MIN_SLICE_ROWS, shuffle_partitions
@@ -41,3 +41,11 @@ def find_hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     slices = F.ceil(F.count("*") / SAMPLE_ROWS_PER_SLICE).cast("int").alias("slices")
     hot = pin(sample.groupBy("hot_key").agg(slices).where(F.col("slices") > 1))
     return None if hot.isEmpty() else hot
+
+
+def origin(row_id: str) -> Column:
+    """The column ``origin``, by which to spread rows that may be exact copies of each other.
+
+    Copies differ in nothing but the partition that they were read in, which is the same on a retry.
+    """
+    return F.xxhash64(row_id, F.spark_partition_id()).alias("origin")

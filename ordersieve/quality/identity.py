@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.lookup import Lookup, look_up
+from ordersieve.operators.skew import origin
 from ordersieve.sources.workspace import stage
 
 REGISTRATION_DETAILS = ("name", "country", "signup_date")
@@ -36,4 +37,6 @@ def _links(rows: DataFrame) -> DataFrame:
         .where(F.col("least_id") < F.col("greatest_id"))
         .drop("greatest_id")
     )
-    return look_up(registrations, stage(shared, "shared-details"), "details", "inner", "customer_id").drop("details")
+    spread = registrations.select("*", origin("customer_id"))
+    linked = look_up(spread, stage(shared, "shared-details"), "details", "inner", spread_by="origin")
+    return linked.select("customer_id", "least_id")

@@ -25,6 +25,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType, multi_line:
     return spark.read.options(**FILE_OPTIONS).csv(path, schema=schema, mode="PERMISSIVE", multiLine=multi_line)
 
 
+def write_export(frame: DataFrame, path: str) -> None:
+    """Write one table of a new export. Fails if the path exists, because it may hold a real one."""
+    frame.write.options(**FILE_OPTIONS).csv(path, mode="errorifexists")
+
+
 def write_rows(frame: DataFrame, folder: str) -> None:
     """Write a frame of any size, one file per task, in place of the folder's earlier content."""
     frame.write.options(**FILE_OPTIONS).csv(folder, mode="overwrite")

@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ordersieve.catalog import all_queries
@@ -105,6 +106,13 @@ def test_the_generated_export_holds_the_returned_orders(spark, tiny_dir, tmp_pat
     assert orders.agg(F.max("order_id")).first()[0] == Shop.from_parquet(spark, tiny_dir).raw_orders.count()
 
 
+def test_generating_leaves_a_real_export_alone(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("order_id\n1\n")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        generate.messy_shop(spark, 10).to_csv(str(tmp_path))
+    assert (tmp_path / "orders.csv").read_text() == "order_id\n1\n"
+
+
 def test_tuning_shows_its_savings_and_restores_the_session(spark, small_dir):
     settings = spark.conf.getAll
     result = {(row.comparison, row.variant): row for row in queries.tuning_comparison(spark, small_dir).collect()}

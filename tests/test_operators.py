@@ -147,6 +147,12 @@ def test_scanning_in_slices_shuffles_the_rows_once(spark, skewed):
     assert ROWS <= shuffle_cost([scanned]).rows < 1.1 * ROWS
 
 
+def test_the_plan_of_a_scan_stays_small_with_the_slices_of_a_cluster(spark, plan_of):
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 1_000}):
+        scanned = scan_in_order(spark.range(400_000), [], [F.col("id")], totals={"number": F.lit(1)})
+        assert len(plan_of(scanned)) < 20_000
+
+
 def test_misleading_cut_points_do_not_change_a_scan(skewed):
     few = skewed.where("id % 997 < 2")
     scanned = scan_in_order(few, ["key"], [F.col("id")], previous={"before": F.col("id")}, shaped_like=skewed)

@@ -77,6 +77,13 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(cluster)
 
 
+def test_the_folder_that_a_cluster_names_is_used():
+    folders = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=context)
+    assert new_folder(cluster, "numbers").startswith("hdfs:///scratch/numbers-")
+
+
 def test_settings_and_caches_are_released_after_a_failure(spark):
     before, frame = spark.conf.getAll, spark.range(3)
     changes = {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}
