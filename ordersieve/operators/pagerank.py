@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.operators.lookup import Lookup
 from ordersieve.plans.reuse import reused
+from ordersieve.plans.sizing import partitions_for
 from ordersieve.sources.workspace import pin, stage
 
 STEPS_PER_CHECKPOINT = 5
@@ -30,9 +31,11 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = F.coalesce(F.try_divide("weight", "outgoing"), F.lit(0)) * damping
     shares = lookup.join(links, outgoing, "inner", "target").select("source", "target", share.alias("share"))
-    # Scores that fit a broadcast also bound the links into any node. Those can then lie together,
-    # and a step needs no shuffle.
-    with reused(shares.repartition("target") if lookup.broadcast else shares) as cached:
+    if lookup.broadcast:
+        # Scores that fit a broadcast also bound the links into any node. Those can then lie together,
+        # and a step needs no shuffle.
+        shares = shares.repartition(partitions_for(links), "target")
+    with reused(shares) as cached:
         return _fixed_point(scores, cached, lookup, tolerance)
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ordersieve.settings import MIN_SLICE_ROWS, shuffle_partitions
+
 MIB = 1024 * 1024
 BROADCAST_LIMIT_BYTES = 64 * MIB
 # Files this small stay within the limit even if they are compressed 64-fold.
@@ -40,6 +42,12 @@ def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None
     return F.broadcast(frame) if fits_broadcast(frame if no_larger_than is None else no_larger_than) else frame
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """How many partitions suit a stored frame's rows in a cache, where Spark does not merge small ones."""
+    spark = frame.sparkSession
+    return min(frame.count() // max(MIN_SLICE_ROWS.value(spark), 1) + 1, shuffle_partitions(spark))
+
+
 def _measured_bytes(frame: DataFrame) -> int:
     row_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns)).cast("long")
     for field in frame.schema:
