@@ -1,14 +1,13 @@
 """Size checks. No operator broadcasts data that grows with its input unless it passes one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ordersieve.settings import MIN_SLICE_ROWS, shuffle_partitions
 
 MIB = 1024 * 1024
 BROADCAST_LIMIT_BYTES = 64 * MIB
-# Files this small stay within the limit even if they are compressed 64-fold.
 TINY_FILE_BYTES = MIB
 ROW_OVERHEAD_BYTES = 16
 FIELD_BYTES = 8
@@ -20,7 +19,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def is_tiny(frame: DataFrame) -> bool:
-    """Whether a frame comes from files so small that it need not be measured."""
+    """Whether a frame comes from files so small that computing it twice costs less than storing it."""
     return estimated_bytes(frame) <= TINY_FILE_BYTES and bool(frame.inputFiles())
 
 
@@ -30,8 +29,11 @@ def may_broadcast(spark: SparkSession) -> bool:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a flat frame may be broadcast: uncompressed, it stays within ``BROADCAST_LIMIT_BYTES``."""
-    return may_broadcast(frame.sparkSession) and (is_tiny(frame) or _measured_bytes(frame) <= BROADCAST_LIMIT_BYTES)
+    """Whether a frame may be broadcast: uncompressed, it stays within ``BROADCAST_LIMIT_BYTES``.
+
+    It is always measured, because a file's size says nothing: Parquet can shrink repeated values a thousandfold.
+    """
+    return may_broadcast(frame.sparkSession) and measured_bytes(frame) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame, no_larger_than: DataFrame | None = None) -> DataFrame:
@@ -48,9 +50,18 @@ def partitions_for(frame: DataFrame) -> int:
     return min(frame.count() // max(MIN_SLICE_ROWS.value(spark), 1) + 1, shuffle_partitions(spark))
 
 
-def _measured_bytes(frame: DataFrame) -> int:
-    row_bytes = F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns)).cast("long")
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+def measured_bytes(frame: DataFrame) -> int:
+    """The uncompressed size of a frame without map columns, from one pass over its columns of varying width."""
+    sizes = [_value_bytes(frame[field.name], field.dataType) for field in frame.schema]
+    return frame.agg(F.sum(sum(sizes, F.lit(ROW_OVERHEAD_BYTES)))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    content = nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _value_bytes(item, kind.elementType))
+    return F.coalesce(content, nothing) + FIELD_BYTES
