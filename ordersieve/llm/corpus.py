@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ordersieve.operators.ranking import first_per_key
 from ordersieve.plans.sizing import broadcast_if_small
@@ -33,14 +34,12 @@ def body(column: Column | str = "text") -> Column:
 
 def only_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in the one column of ``ids``, which should be cheap to read twice."""
-    wanted = broadcast_if_small(ids.toDF("doc_id"))
-    return documents.where(F.col("doc_id").isNotNull()).join(wanted, "doc_id", "left_semi").to(documents.schema)
+    return _matched(documents, ids, "left_semi")
 
 
 def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that have a ``doc_id`` which is not in the one column of ``ids``."""
-    unwanted = broadcast_if_small(ids.toDF("doc_id"))
-    return documents.where(F.col("doc_id").isNotNull()).join(unwanted, "doc_id", "left_anti").to(documents.schema)
+    return _matched(documents, ids, "left_anti")
 
 
 def anonymous(documents: DataFrame) -> DataFrame:
@@ -54,5 +53,26 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     repeated = stage(named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return named
-    chosen = first_per_key(only_ids(named, repeated).select(F.struct("*").alias("row")), ["row.doc_id"], [body("row.text")])
+    rivals = only_ids(named, repeated).select("doc_id", body().alias("text"), F.struct("*").alias("row"))
+    chosen = first_per_key(rivals, ["doc_id"], [F.col("text"), F.col("row").cast("string")])
     return without_ids(named, repeated).unionByName(chosen.select("row.*"))
+
+
+def with_new_texts(changes: DataFrame) -> DataFrame:
+    """Documents from two columns: a whole row as a struct, and its new text, or null to leave it as it is.
+
+    A column ``n_chars`` follows the new text.
+    """
+    named = changes.toDF("row", "text")
+    updates = {"text": F.col("text"), "n_chars": F.length("text")}
+
+    def value_of(field: StructField) -> Column:
+        old = F.col("row")[field.name]
+        return F.coalesce(updates[field.name].cast(field.dataType), old) if field.name in updates else old
+
+    return named.select(*[value_of(field).alias(field.name) for field in named.schema["row"].dataType])
+
+
+def _matched(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    listed = broadcast_if_small(ids.toDF("listed_id"))
+    return documents.where(F.col("doc_id").isNotNull()).join(listed, F.col("doc_id") == listed["listed_id"], how)

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.llm.circulant import Similarity
 from ordersieve.llm.corpus import read_corpus_table, tokenizer_file
+from ordersieve.llm.decontamination import find_leaks
 from ordersieve.llm.host_quality import judge_quality
+from ordersieve.llm.near_duplicates import near_duplicate_classes
 from ordersieve.llm.pieces import load_pieces
+from ordersieve.llm.repeated_passages import find_repeated_passages
+from ordersieve.llm.secret_examples import starter_findings
+from ordersieve.llm.secret_scan import find_secrets, fit_secret_filter
 from ordersieve.llm.token_counts import count_tokens
 from ordersieve.llm.token_store import write_token_store
 from ordersieve.llm.toxicity import fit_severity_from_flags, score_severity
@@ -38,15 +44,35 @@ def addressable_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that gives away an item of ``benchmark``, with the item and how much of it the document has."""
+    return find_leaks(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it exceeds a context of 4,096."""
     return count_tokens(_documents(spark, data_dir), load_pieces(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every string that looks like a credential, with the forest's verdict. A document's source is its path."""
+    return find_secrets(_documents(spark, data_dir), fit_secret_filter(starter_findings(spark)), path="source")
+
+
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it and its source pass the quality rules."""
     return judge_quality(_documents(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats an earlier document, verbatim or lightly edited."""
+    return find_repeated_passages(_documents(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by four-word shingles and a Jaccard index of 0.8."""
+    return near_duplicate_classes(_documents(spark, data_dir), Similarity(shingle_words=4, percent=80))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
