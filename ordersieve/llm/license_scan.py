@@ -20,6 +20,8 @@ MIN_COSINE = 0.5
 UNRECOGNISED = "NOASSERTION"
 # Stems of the words without which no sentence of a licence header gets by.
 LEGAL_WORD = "(?i:licen[sc]|copyright|rights reserved|public domain|permission|warrant|distribut|terms of)"
+SENTENCE_END = r"\.\s|\n[^\w\n]*+\n"
+NOTICE_END = r"\n|\. +(?=\p{Lu})"
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:[-_][\w.-]+|\.(?:md|txt|rst|lesser))?$"
 # A licence's full text opens with its title and version, within about this many characters.
 TITLE_CHARACTERS = 200
@@ -43,15 +45,13 @@ def scan_licenses(
     path, notices = _normal_path(F.col("path")), F.col("notices")
     is_license_file = F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
     listed = stage(
-        files.select("doc_id", "path", "text", _legal_sentences(F.col("text")).alias("sentences"))
-        .select(
+        files.select(
             "doc_id",
             "path",
             F.regexp_replace(path, "(?:^|/)[^/]*$", "").alias("directory"),
             is_license_file.alias("is_license_file"),
-            _notices(F.col("text"), F.col("sentences"), is_license_file).alias("notices"),
-        )
-        .withColumn("wording", F.when(F.size(notices) > 0, F.md5(F.array_join(notices, "\0")))),
+            _notices(F.col("text"), is_license_file).alias("notices"),
+        ).withColumn("wording", F.when(F.size(notices) > 0, F.md5(F.array_join(notices, "\0")))),
         "notices",
     )
     wordings = listed.where(F.col("wording").isNotNull()).select("wording", notices).dropDuplicates(["wording"])
@@ -75,17 +75,21 @@ def _normal_path(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, r"[\\/]+", "/"), r"^/|(?<![^/])\./", "")
 
 
-def _legal_sentences(text: Column) -> Column:
-    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?md)^.*?{LEGAL_WORD}.*"), 0)
-    sentences = F.split(F.array_join(lines, "\n"), r"\n|(?<=\.)\W+(?=\p{Lu})")
-    return F.filter(sentences, lambda sentence: sentence.rlike(LEGAL_WORD))
+def _legal_parts(text: Column, separator: str) -> Column:
+    return F.filter(F.split(text, separator), lambda part: part.rlike(LEGAL_WORD))
 
 
-def _notices(text: Column, sentences: Column, is_license_file: Column) -> Column:
-    """What is matched of a file: each legal sentence, all of them together, and a licence file's title and text."""
+def _header(text: Column) -> Column:
+    """All legal sentences of a text, however its lines are wrapped."""
+    return F.array_join(_legal_parts(text, SENTENCE_END), "\n")
+
+
+def _notices(text: Column, is_license_file: Column) -> Column:
+    """What is matched of a file: each one-line notice, its header, and a licence file's title and whole text."""
     title = F.left(F.regexp_replace(text, r"\s+", " "), F.lit(TITLE_CHARACTERS))
     whole = F.when(is_license_file, F.array(title, text)).otherwise(F.array())
-    views = F.concat(sentences, F.array(F.array_join(sentences, "\n")), whole)
+    legal = F.array_append(_legal_parts(text, NOTICE_END), _header(text))
+    views = F.concat(F.when(text.rlike(LEGAL_WORD), legal).otherwise(F.array()), whole)
     return F.array_distinct(F.filter(views, lambda view: view != ""))
 
 
@@ -107,7 +111,7 @@ def _unit_length(weight: Column, *keys: str) -> Column:
 
 def _template_vectors(templates: DataFrame, licenses: int) -> DataFrame:
     """Each template, whole and as its legal sentences, with terms weighed by how few licences use them."""
-    views = F.array_distinct(F.array("text", F.array_join(_legal_sentences(F.col("text")), "\n")))
+    views = F.array_distinct(F.array("text", _header(F.col("text"))))
     texts = templates.select("license", F.explode(views).alias("text")).withColumn("template", F.xxhash64("text"))
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     return (

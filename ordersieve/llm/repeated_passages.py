@@ -68,7 +68,8 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
 
     ``start`` and ``end`` count characters of the copy from 0, the rest counts words. Words are split at
     ASCII white space, with A to Z in lower case. The source is the first document with the passage's
-    seeds. Passages from different sources may overlap, and repeats within one document are not reported.
+    seeds, so a passage may stop short, by less than a ``window``, of words that only a later one shares.
+    Passages from different sources may overlap, and repeats within one document are not reported.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows with the same
     id count once by their least text, and other columns are ignored.
@@ -117,8 +118,10 @@ def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     while width < rule.window:
         step = min(width, rule.window - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    places = least[rows[: len(least)] == rows[rule.window - 1 :]] & 0xFFFFFFFF
-    places = places[opens_run(places)]
+    # A text's first and last k-mers are seeds too, so that a copy of a whole text is matched up to its ends.
+    is_seed = opens_run(rows) | opens_run(rows[::-1])[::-1]
+    is_seed[least[rows[: len(least)] == rows[rule.window - 1 :]] & 0xFFFFFFFF] = True
+    places = np.flatnonzero(is_seed)
     seeds, rows = hashes.view(np.int64)[places], rows[places]
     order, is_first = np.argsort(seeds, kind="stable"), np.zeros(len(seeds), bool)
     is_first[order] = opens_run(seeds[order]) | opens_run(rows[order])

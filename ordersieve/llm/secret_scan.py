@@ -7,6 +7,7 @@ between kinds of characters, how much of it a dictionary covers, the file's path
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersieve.llm.corpus import with_new_texts
 from ordersieve.llm.forest import Forest, fit_forest
 from ordersieve.sources.workspace import stage
 

@@ -13,7 +13,7 @@ from operator import add, and_
 
 import numpy as np
 
-from ordersieve.llm.pieces import CODE_POINTS, Pieces, utf8_lengths
+from ordersieve.llm.pieces import CODE_POINTS, WHITESPACE_MARKER, Pieces, utf8_lengths
 from ordersieve.llm.words import MULTIPLIER
 
 START = 0
@@ -34,6 +34,7 @@ class CountingTransducer:
         self._characters = [""] * FIRST_CHARACTER + pieces.alphabet()
         self._symbols = utf8_lengths(np.arange(CODE_POINTS)).astype(np.int32)
         self._symbols[list(map(ord, pieces.alphabet()))] = np.arange(FIRST_CHARACTER, len(self._characters))
+        self._symbols[ord(WHITESPACE_MARKER)] = self._symbols[ord(" ")]
         pairs = {piece[place : place + 2] for piece in pieces.spellings for place in range(len(piece) - 1)}
         self._joinable = _keys(*[self._symbols[[ord(pair[side]) for pair in pairs]] for side in (0, 1)])
         self._forget()
