@@ -21,7 +21,7 @@ CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\s\S]{16,16384}?-----END [A-Z ]{0,24}PRIVATE KEY-----",
         r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,256}+(?=@)",
-        r"""(?<=[=:"' ])(?<=[=:] ?["']?)(?!/)[^\s"'=:,;&()]{6,}+={0,2}""",
+        r"""(?<=[=:"' ])(?<=[=:] ?["']?)(?!/)[^\s"'=:,;&()]{6,}(?<!\.)={0,2}""",
         r"(?<![\w+/.-])(?=[A-Za-z_+/.-]*+\d)[\w+/.-]{15,}[\w+/]={0,2}",
     ]
 )

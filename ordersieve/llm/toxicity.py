@@ -1,15 +1,17 @@
 """Severity of toxic language, by cumulative-link ordinal regression on sparse word features.
 
 The model is McCullagh's proportional odds (1980): ``P(grade > k) = sigmoid(score - thresholds[k])``.
-All grades share the one ``score``, a weighted sum of the square roots of a text's word counts. Counts
-are not divided by the text's length, so abuse cannot hide in a long text, and an L1 penalty keeps the
-weights of ordinary words at zero, so length alone does not add up to a verdict.
+All grades share the one ``score``, a weighted sum of the square roots of a text's counts of words and
+of word stems, which carry over to unseen inflections. Counts are not divided by the text's length, so
+abuse cannot hide in a long text, and an L1 penalty keeps the weights of ordinary words at zero, so
+length alone does not add up to a verdict.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,10 @@ from ordersieve.sources.workspace import stage
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 2_000
+STEM_LETTERS = 5
 # The chi-squared value, at one degree of freedom, that chance exceeds once in a thousand times.
 MIN_ASSOCIATION = 10.83
-# A flagged text is graded mild (1), moderate (2) from the first of these counts of abusive words, severe (3) from
-# the second.
+# A flagged text is mild (1), or from these counts of abusive terms on, moderate (2) or severe (3).
 ABUSE_COUNTS = (5, 12)
 SEVERITY = "toxic boolean, toxic_probability double, expected_severity double, grade int"
 
@@ -44,8 +46,7 @@ class SeverityModel:
         return vectorised(self._predict, SEVERITY)(body(text))
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        words = split_into_terms(texts)
-        rows, terms, counts = count_per_text(words.numbers_in(self.terms), words.bounds)
+        rows, terms, counts = _count_known(texts, self.terms)
         scores = SparseRows(rows, terms, np.sqrt(counts), (len(texts), len(self.terms))).times(self.weights)
         above = sigmoid(scores[:, None] - self.thresholds)
         grades = (above > 0.5).sum(axis=1, dtype=np.int32)
@@ -77,7 +78,7 @@ def fit_severity(
     """Fit on ``grades`` (``doc_id``, ``grade`` from 0 for harmless upwards).
 
     At most ``max_examples`` labelled documents are drawn, by a hash of their id, and at most
-    ``max_terms`` words are chosen from them. Only the counts of those words in those documents reach
+    ``max_terms`` terms are chosen from them. Only the counts of those terms in those documents reach
     the optimiser. Null and negative grades are ignored, a document's highest grade counts, and so does
     that of equal texts. Without examples of a grade above 0 the model calls nothing toxic.
     """
@@ -90,7 +91,7 @@ def fit_severity_from_flags(
 ) -> SeverityModel:
     """Like ``fit_severity``, for ``labels`` that only say whether a document is ``toxic`` (0 or 1).
 
-    A first fit on the flags finds the abusive words. Each flagged example is then graded by how many
+    A first fit on the flags finds the abusive terms. Each flagged example is then graded by how many
     of them it holds (``ABUSE_COUNTS``), and the model is fitted on those grades.
     """
     flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
@@ -125,8 +126,7 @@ def _training_set(
     terms = _telling_terms(examples, max_terms)
 
     def known_words(texts: pa.Array) -> pa.Array:
-        words = split_into_terms(texts)
-        rows, numbers, counts = count_per_text(words.numbers_in(terms), words.bounds)
+        rows, numbers, counts = _count_known(texts, terms)
         bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
         return records(terms=lists(numbers.astype(np.int32), bounds), counts=lists(counts.astype(np.int32), bounds))
 
@@ -138,7 +138,7 @@ def _training_set(
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words that toxic examples hold more often than chance would have it, by Pearson's chi-squared."""
+    """The terms that toxic examples hold more often than chance would have it, by Pearson's chi-squared."""
     is_toxic = F.col("grade") > 0
     total, toxic = examples.agg(F.count("*"), F.count_if(is_toxic)).first()
     if toxic in (0, total):
@@ -158,7 +158,22 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     return pa.array([row.term for row in chosen.collect()], pa.string())
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, the places among them of each word and of its stem (``stupi-``), and the texts' bounds."""
     words = split_into_terms(texts)
-    rows, codes, _ = count_per_text(words.codes, words.bounds)
-    return lists(words.distinct.cast(pa.string()).take(codes), bounds_of(np.bincount(rows, minlength=len(texts))))
+    spellings = words.distinct.cast(pa.string())
+    stems = pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS).dictionary_encode()
+    terms = pa.concat_arrays([spellings, pc.binary_join_element_wise(stems.dictionary, "-", "")])
+    places = np.column_stack([words.codes, len(spellings) + stems.indices.to_numpy()[words.codes]])
+    return terms, places.ravel(), 2 * words.bounds
+
+
+def _count_known(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms, places, bounds = _terms(texts)
+    return count_per_text(pc.index_in(terms, known).fill_null(-1).to_numpy()[places], bounds)
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    terms, places, bounds = _terms(texts)
+    rows, distinct, _ = count_per_text(places, bounds)
+    return lists(terms.take(distinct), bounds_of(np.bincount(rows, minlength=len(texts))))
