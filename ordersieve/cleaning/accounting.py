@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning.orders import BAD_AMOUNT, BAD_TIMESTAMP, CLEAN, DUPLICATE, ORPHAN, OUTCOMES
 from ordersieve.cleaning.shop import Shop
 from ordersieve.errors import ReconciliationError
-from ordersieve.functions.money import to_money, total
+from ordersieve.functions.money import MONEY, to_money, wide_total
 from ordersieve.operators.id_set import count_ids
 from ordersieve.plans.together import run_together
 from ordersieve.sources.workspace import pin
 
+FIGURES = "item string, n long"
+
 
 @dataclass(frozen=True)
 class OrderCounts:
@@ -109,7 +111,7 @@ def waterfall(raw_orders: DataFrame, judged_orders: DataFrame, group: str) -> Da
             F.lit(index + 1).alias("step"),
             _rows_with(*OUTCOMES[index:]).alias("rows_in"),
             _rows_with(outcome).alias("row_count"),
-            total(F.when(F.col("outcome") == outcome, F.col("amount"))).alias("amount"),
+            wide_total(F.when(F.col("outcome") == outcome, F.col("amount"))).cast(MONEY).alias("amount"),
         )
         for index, outcome in enumerate(OUTCOMES)
     ]
@@ -124,7 +126,7 @@ def _tallies(raw_orders: DataFrame, judged_orders: DataFrame, group: str) -> Dat
     """Bookings of rows and money: all raw rows go to the duplicates, and kept rows move on to their outcome."""
 
     def booked(orders: DataFrame) -> DataFrame:
-        money = total(to_money(F.col("amount"))).alias("amount")
+        money = wide_total(to_money(F.col("amount"))).alias("amount")
         return orders.groupBy(group, "outcome").agg(F.count("*").alias("rows"), money)
 
     arrives = F.col("sign") == 1

@@ -50,6 +50,11 @@ def total(money: Column | str) -> Column:
     return from_cents(F.coalesce(F.sum(to_cents(column)), F.lit(0)))
 
 
+def wide_total(money: Column | str) -> Column:
+    """Aggregate: like ``total``, for a sum on the way to a result, which need not itself fit ``MONEY``."""
+    return or_zero(F.sum(money))
+
+
 def or_zero(money: Column) -> Column:
     """The value, or 0.00 in place of null."""
     return F.coalesce(money, F.lit(0).cast(MONEY))

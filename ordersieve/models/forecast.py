@@ -1,73 +1,86 @@
-"""Forecast each category's daily revenue for one month.
+"""Forecast each category's daily revenue for one month, from all earlier days.
 
 A single category's days are too noisy to show the calendar's rhythm. So weekday, season and trend
 are fitted once, to the logarithm of the whole shop's daily revenue, and each category scales that
-curve to its own recent sales.
+curve to its own sales. No day is left out: a day's weight halves with its age, which is also what
+keeps orders from unset clocks out of the trend.
 """
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.money import or_zero
+from ordersieve.functions.money import MONEY, or_zero, wide_total
 from ordersieve.functions.times import utc_date
 from ordersieve.models.features import feature_vector
-from ordersieve.reports.revenue import revenue
 from ordersieve.sources.workspace import pin
 
-# The curve is fitted to this much history, which also keeps orders from unset clocks out of the trend.
-CURVE_HISTORY = timedelta(days=4 * 365)
-LEVEL_HISTORY = timedelta(weeks=26)
+HALF_LIFE_DAYS = 540
+# In a category's level, the days of the forecast's own month in earlier years count this many times.
+SAME_MONTH_WEIGHT = 3
 DAYS_PER_YEAR = 365.25
 YEARLY_HARMONICS = (1, 2)
 RIDGE = 0.001
+EPOCH = date(1970, 1, 1)
 
 
-def forecast_month(catalogued_orders: DataFrame, first_day: date) -> DataFrame:
+def forecast_month(catalogued_orders: DataFrame, first_day: date, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """The ``forecast`` and the actual ``revenue`` per category, from ``first_day`` to the end of its month."""
-    day = F.col("order_date")
-    daily = pin(catalogued_orders.groupBy("category", utc_date(F.col("ts")).alias("order_date")).agg(revenue()))
+    day, revenue = F.col("order_date"), wide_total("amount").alias("revenue")
+    daily = pin(catalogued_orders.groupBy("category", utc_date(F.col("ts")).alias("order_date")).agg(revenue))
     history = daily.where(day < first_day)
-    opened = history.agg(F.min(day)).first()[0] or first_day
-    level_start = max(opened, first_day - LEVEL_HISTORY)
-    curve = _demand_curve(history, _days_until_month_end(level_start, first_day), first_day)
+    curve = _demand_curve(history, first_day, half_life_days)
 
-    recent_revenue = F.sum(F.when(day >= level_start, F.col("revenue")).otherwise(0)).alias("recent_revenue")
-    recent_demand = curve.where(day < first_day).agg(F.sum("demand")).scalar()
-    forecast = F.round(F.col("recent_revenue") * F.col("demand") / recent_demand, 2)
+    in_season = F.when(F.month(day) == first_day.month, SAME_MONTH_WEIGHT).otherwise(1)
+    weight = in_season * _decay((first_day - EPOCH).days, half_life_days)
+    past_demand = curve.where(day < first_day).agg(F.sum(weight * F.col("demand"))).scalar()
     forecasts = (
         history.groupBy("category")
-        .agg(recent_revenue)
-        .withColumn("order_date", F.explode(_days_until_month_end(first_day, first_day)))
+        .agg(F.sum(weight * F.col("revenue")).alias("past_revenue"))
+        .withColumn("order_date", F.explode(_days_until_month_end(F.lit(first_day), first_day)))
         .join(curve, "order_date")
-        .select("category", day, forecast.alias("forecast"))
+        .select("category", day, F.round(F.col("past_revenue") * F.col("demand") / past_demand, 2).alias("forecast"))
     )
     return (
         forecasts.unionByName(daily.where(day >= first_day), allowMissingColumns=True)
         .groupBy("category", day)
-        .agg(or_zero(F.max("revenue")).alias("revenue"), F.max("forecast").alias("forecast"))
+        .agg(F.max("revenue").alias("revenue"), F.max("forecast").alias("forecast"))
         .where(F.col("forecast").isNotNull())
+        .withColumn("revenue", or_zero(F.col("revenue").cast(MONEY)))
     )
 
 
-def _days_until_month_end(start: date, month: date) -> Column:
-    return F.sequence(F.lit(start), F.last_day(F.lit(month)))
+def _decay(today: int, half_life_days: float) -> Column:
+    return F.pow(0.5, (today - F.unix_date("order_date")) / half_life_days)
 
 
-def _demand_curve(history: DataFrame, days: Column, first_day: date) -> DataFrame:
-    """The shop's expected ``demand`` on each of ``days``; flat if there is nothing to learn from."""
+def _days_until_month_end(start: Column, month: date) -> Column:
+    return F.sequence(start, F.last_day(F.lit(month)))
+
+
+def _demand_curve(history: DataFrame, first_day: date, half_life_days: float) -> DataFrame:
+    """The shop's expected ``demand`` on every day from its first order on; flat if there is nothing to learn from.
+
+    Days reach Python as numbers, because an order's date may lie beyond Python's calendar.
+    """
+    day, label = F.unix_date("order_date"), F.col("label")
+    totals = history.groupBy("order_date").agg(F.log(F.sum("revenue")).alias("label"))
+    opened, latest, least, most = totals.agg(
+        F.min(day), F.max(F.when(label.isNotNull(), day)), F.min(label), F.max(label)
+    ).first()
+    days = _days_until_month_end(F.least(F.date_from_unix_date(F.lit(opened)), F.lit(first_day)), first_day)
     calendar = history.sparkSession.range(0, 1, numPartitions=1).select(F.explode(days).alias("order_date"))
-    in_reach = history.where(F.col("order_date") >= first_day - CURVE_HISTORY)
-    totals = in_reach.groupBy("order_date").agg(revenue("revenue"))
-    features = _calendar_features(first_day)
-    examples = totals.where(F.col("revenue") > 0).select(features, F.log("revenue").alias("label"))
-    if examples.isEmpty():
+    if latest is None:
         return calendar.withColumn("demand", F.lit(1.0))
-    model = LinearRegression(solver="normal", regParam=RIDGE, standardization=False).fit(examples)
-    return model.transform(calendar.select("*", features)).select("order_date", F.exp("prediction").alias("demand"))
+    features = _calendar_features(first_day)
+    learner = LinearRegression(solver="normal", regParam=RIDGE, standardization=False, weightCol="weight")
+    model = learner.fit(totals.dropna().select(features, label, _decay(latest, half_life_days).alias("weight")))
+    # A trend that is carried over centuries would overflow, so the curve stays within what the shop has seen.
+    demand = F.exp(F.least(F.greatest("prediction", F.lit(least)), F.lit(most)))
+    return model.transform(calendar.select("*", features)).select("order_date", demand.alias("demand"))
 
 
 def _calendar_features(first_day: date) -> Column:

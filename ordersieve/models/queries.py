@@ -9,7 +9,7 @@ from ordersieve.models.amounts import estimate_amounts
 from ordersieve.models.forecast import forecast_month
 from ordersieve.models.recommendations import recommend
 from ordersieve.models.repeat_purchase import predict_repeat_purchase
-from ordersieve.models.segments import segment_buyers
+from ordersieve.models.segments import MAX_ITERATIONS, segment_buyers
 from ordersieve.reports.buyers import buyer_totals
 
 TRAINING_CUTOFF = date(2026, 1, 1)
@@ -21,10 +21,12 @@ def impute_missing_amounts(spark: SparkSession, data_dir: str, cutoff: date = TR
     return estimate_amounts(Shop.from_parquet(spark, data_dir), cutoff)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, segments: int = 5, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Cluster buyers by how recently, how often and how much they buy."""
     shop = Shop.from_parquet(spark, data_dir)
-    return segment_buyers(buyer_totals(shop.valid_orders, shop.raw_customers), segments)
+    return segment_buyers(buyer_totals(shop.valid_orders, shop.raw_customers), segments, max_iterations=max_iterations)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

@@ -1,5 +1,7 @@
 """Customer segments by k-means on recency, frequency and revenue."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,14 @@ SETTLED = 0.005
 MAX_ITERATIONS = 200
 
 
-def segment_buyers(buyers: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
+def segment_buyers(
+    buyers: DataFrame, segments: int = 5, seed: int = 42, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add a ``segment`` to ``buyer_totals``, numbered from the lowest revenue to the highest.
 
     The measures are clustered as standardised logarithms, so that a few huge accounts do not take
-    whole segments for themselves.
+    whole segments for themselves. If the centres still move after ``max_iterations`` passes over the
+    buyers, training stops with a ``RuntimeWarning`` and every buyer gets the nearest centre so far.
     """
     logs = [F.log1p(name) for name in MEASURES]
     summary = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
@@ -29,8 +34,10 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, seed: int = 42) -> Data
     ]
     features = feature_vector(standardised)
     # The default block solver fails when there are fewer customers than segments.
-    kmeans = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS, solver="row")
+    kmeans = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=max_iterations, solver="row")
     model = kmeans.fit(in_fixed_layout(buyers, count).select(features))
+    if model.summary.numIter >= max_iterations:
+        warnings.warn(f"k-means was stopped after {max_iterations} iterations", RuntimeWarning, stacklevel=2)
 
     wealth = [(centre[MEASURES.index("revenue")], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(wealth).index(entry) for entry in wealth])

@@ -12,7 +12,7 @@ from ordersieve.functions.times import utc_date
 from ordersieve.operators.ordered_scan import scan_in_order
 from ordersieve.operators.quantiles import exact_quantiles
 from ordersieve.operators.ranking import top_per_group
-from ordersieve.reports.revenue import order_count, revenue
+from ordersieve.reports.revenue import narrowed, order_count, wide_revenue
 from ordersieve.sources.workspace import stage
 
 TOP_SCORE = 5
@@ -23,9 +23,10 @@ def buyer_totals(valid_orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Recency runs from the buyer's last order date to the last order date of all known buyers.
     """
-    totals = valid_orders.groupBy("customer_id").agg(utc_date(F.max("ts")).alias("last_day"), order_count(), revenue())
-    buyers = stage(totals.join(customer_ids(customers), "customer_id"), "buyers")
-    recency = F.datediff(F.lit(buyers.agg(F.max("last_day")).first()[0]), "last_day")
+    last_day = F.unix_date(utc_date(F.max("ts"))).alias("last_day")
+    totals = valid_orders.groupBy("customer_id").agg(last_day, order_count(), wide_revenue())
+    buyers = stage(narrowed(totals.join(customer_ids(customers), "customer_id")), "buyers")
+    recency = (buyers.agg(F.max("last_day")).first()[0] or 0) - F.col("last_day")
     return buyers.select("customer_id", recency.alias("recency_days"), "orders", "revenue")
 
 
@@ -63,10 +64,10 @@ def concentration(buyers: DataFrame) -> DataFrame:
 def top_per_country(valid_orders: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` customers with the most revenue in each year and order country."""
     order_year = F.year(utc_date(F.col("ts"))).alias("order_year")
-    totals = valid_orders.groupBy(order_year, "country", "customer_id").agg(revenue())
+    totals = valid_orders.groupBy(order_year, "country", "customer_id").agg(wide_revenue())
     named = totals.join(customers.select("customer_id", "name"), "customer_id")
     best = top_per_group(named, ["order_year", "country"], [F.desc("revenue"), F.asc("customer_id")], count)
-    return best.select("order_year", "country", "place", "customer_id", "name", "revenue")
+    return narrowed(best).select("order_year", "country", "place", "customer_id", "name", "revenue")
 
 
 def lifetime_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -75,13 +76,13 @@ def lifetime_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     per_category = (
         orders.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
         .groupBy("customer_id", "category")
-        .agg(order_count(), revenue(), *span)
+        .agg(order_count(), wide_revenue(), *span)
     )
     standing = F.when(F.col("category").isNotNull(), F.struct(-F.col("revenue"), "category"))
     lifetime = per_category.groupBy("customer_id").agg(
-        F.sum("orders").alias("orders"), revenue("revenue"), *span, F.min(standing).category.alias("top_category")
+        F.sum("orders").alias("orders"), wide_revenue("revenue"), *span, F.min(standing).category.alias("top_category")
     )
-    return (
+    return narrowed(
         customer_ids(customers)
         .join(lifetime, "customer_id", "left")
         .withColumns({"orders": F.coalesce("orders", F.lit(0)), "revenue": or_zero(F.col("revenue"))})

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.money import rounded_mean, total
+from ordersieve.functions.money import MONEY, rounded_mean, total, wide_total
 from ordersieve.functions.times import parse_date, utc_date, utc_midnight, utc_month
 from ordersieve.operators.ranking import first_per_key
 
@@ -25,6 +25,16 @@ def revenue(amount: Column | str = "amount") -> Column:
     return total(amount).alias("revenue")
 
 
+def wide_revenue(amount: str = "amount") -> Column:
+    """Aggregate: like ``revenue``, for groups of which some may never reach a result. See ``narrowed``."""
+    return wide_total(amount).alias("revenue")
+
+
+def narrowed(totals: DataFrame) -> DataFrame:
+    """The rows of a result with their ``wide_revenue`` as money."""
+    return totals.withColumn("revenue", F.col("revenue").cast(MONEY))
+
+
 def order_count() -> Column:
     """Aggregate: the number of rows, named ``orders``."""
     return F.count("*").alias("orders")
@@ -62,14 +72,15 @@ def per_buyer(valid_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The record of each customer who has ordered, with their ``revenue`` and ``orders``.
 
     The orders are totalled before the join, so a busy account costs one row. The join drops orphans,
-    which therefore need not be removed first.
+    which therefore need not be removed first. The revenue is not yet ``narrowed``.
     """
-    return valid_orders.groupBy("customer_id").agg(revenue(), order_count()).join(customers, "customer_id")
+    return valid_orders.groupBy("customer_id").agg(wide_revenue(), order_count()).join(customers, "customer_id")
 
 
 def top_customers(buyers: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` rows of ``per_buyer`` with the most revenue. Ties go to the smaller id."""
-    return buyers.select("customer_id", "name", "revenue").orderBy(F.desc("revenue"), "customer_id").limit(count)
+    best = buyers.select("customer_id", "name", "revenue").orderBy(F.desc("revenue"), "customer_id").limit(count)
+    return narrowed(best)
 
 
 def by_customer_country(buyers: DataFrame) -> DataFrame:

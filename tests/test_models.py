@@ -169,3 +169,8 @@ def test_models_cope_with_a_shop_that_has_just_opened(spark, tmp_path, buyers):
     assert queries.impute_missing_amounts(spark, data_dir).first().estimate == pytest.approx(10, rel=0.01)
     assert queries.product_recommendations(spark, data_dir).isEmpty()
     assert as_pandas(queries.revenue_forecast(spark, data_dir)).forecast.between(0, 1).sum() == 30
+
+
+def test_segments_say_when_training_was_cut_short(spark, tiny_dir):
+    with pytest.warns(RuntimeWarning, match="stopped after 1 iterations"):
+        assert not queries.customer_segments(spark, tiny_dir, max_iterations=1).isEmpty()
