@@ -49,7 +49,11 @@ def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     shop = Shop.from_csv(spark, args.export_dir, args.multi_line).staged()
-    _show(revenue.run_sql(shop.clean_orders, args.statement))
+    result = revenue.run_sql(shop.clean_orders, args.statement)
+    if args.output_dir is None:
+        _show(result)
+    else:
+        result.write.parquet(args.output_dir)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,11 +91,12 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(run=_report)
 
     tune = commands.add_parser("tune", parents=[export], help="compare five tuning choices on an export")
-    tune.add_argument("--runs", type=int, default=2, help="report the fastest of this many runs")
+    tune.add_argument("--runs", type=int, default=1, help="report the fastest of this many warm runs")
     tune.set_defaults(run=_tune)
 
     sql = commands.add_parser("sql", parents=[export], help="run SQL over the view clean_orders")
     sql.add_argument("statement")
+    sql.add_argument("--output-dir", help="store the whole result in this new folder instead of showing its first rows")
     sql.set_defaults(run=_sql)
 
     query = commands.add_parser("query", help="run a named query on Parquet tables")

@@ -1,7 +1,9 @@
 """CSV files with a header and RFC 4180 quoting."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ordersieve.sources.csv_lines import convert_cells, parse_records
 
 FILE_OPTIONS = {
     "header": "true",
@@ -12,17 +14,26 @@ FILE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
 }
+# No line holds a line break, so with these as separator and quote each is one cell. Unlike the text
+# source, the CSV source then still skips each file's header, however the files are split.
+WHOLE_LINES = {"header": "true", "sep": "\n", "quote": "\r"}
+MAX_CELLS = 1_000_000
 
 # The file or folder that holds each table in a CSV export.
 EXPORT_NAMES = {"raw_orders": "orders.csv", "raw_customers": "customers.csv", "products": "products.csv"}
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
-    """Read delivered CSV. Empty, missing and unconvertible cells are null, and no line is dropped.
+    """Read delivered CSV by the rules of ``parse_records``: no damaged line stops the job or is dropped.
 
-    Set ``multi_line`` only if quoted cells hold line breaks: Spark cannot split such files.
+    Set ``multi_line`` only if quoted cells hold line breaks: Spark cannot split such files, and has
+    to find their cells itself, up to ``MAX_CELLS`` to a record.
     """
-    return spark.read.options(**FILE_OPTIONS).csv(path, schema=schema, mode="PERMISSIVE", multiLine=multi_line)
+    if not multi_line:
+        return parse_records(spark.read.options(**WHOLE_LINES).csv(path, schema="line_text string"), schema)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    reader = spark.read.options(**FILE_OPTIONS, maxColumns=MAX_CELLS)
+    return convert_cells(reader.csv(path, schema=as_text, mode="PERMISSIVE", multiLine=True), schema)
 
 
 def write_export(frame: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Typed rows from CSV text that was delivered as a table with one row per line."""
+"""Typed rows from lines of CSV text, whether they come from files or from a table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,12 @@ def cell_count(line: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row of ``schema`` per line, apart from blank lines and each file's first line.
+    """The records of a table of numbered lines, without each file's first line."""
+    return parse_records(lines.where(F.col("line_no") != 1), schema)
+
+
+def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row of ``schema`` for each ``line_text`` that is not blank.
 
     Cells are taken by position. Extra cells are ignored, and a cell that is empty, missing or not
     of its column's type becomes null without harming the rest of the record. ``from_csv`` is no
@@ -36,12 +41,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     text = F.col("line_text")
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL))
     cells = F.when(text.contains('"'), quote_aware).otherwise(F.split(text, ",", len(schema) + 1))
-    return (
-        lines.where((F.col("line_no") != 1) & ~is_blank(text))
-        .select(cells.alias("cells"))
-        .select(*[_unquote(F.get("cells", index)).alias(name) for index, name in enumerate(schema.names)])
-        .select(*[_convert(F.col(field.name), field.dataType).alias(field.name) for field in schema])
-    )
+    split = lines.where(~is_blank(text)).select(cells.alias("cells"))
+    texts = [_unquote(F.get("cells", index)).alias(name) for index, name in enumerate(schema.names)]
+    return convert_cells(split.select(texts), schema)
+
+
+def convert_cells(cells: DataFrame, schema: StructType) -> DataFrame:
+    """Columns of text as the types of ``schema``, null where a cell is empty or not of its type."""
+    return cells.select(*[_convert(F.col(field.name), field.dataType).alias(field.name) for field in schema])
 
 
 def _unquote(cell: Column) -> Column:

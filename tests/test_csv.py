@@ -9,6 +9,8 @@ import pytest
 
 from ordersieve.cleaning import queries
 from ordersieve.definitions import definition
+from ordersieve.jobs.report import run_report
+from ordersieve.session import scoped_settings
 from ordersieve.sources import schemas
 from ordersieve.sources.csv_files import read_back, read_export, write_rows
 from ordersieve.sources.csv_lines import parse_lines
@@ -100,3 +102,27 @@ def test_an_export_file_keeps_its_damaged_lines(spark, tmp_path):
     path.write_bytes(f"{header}\r\n1,1,1,abc,{NOON},XA\r\n2,1\r\n3,1,1,,, XA ,extra\r\n".encode())
     expected = [(1, 1, 1, None, NOON, "XA"), (2, 1, None, None, None, None), (3, 1, 1, None, None, " XA ")]
     assert_rows(read_export(spark, str(path), schemas.ORDERS), expected)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_files_and_tables_of_lines_get_the_same_accounting(spark, tmp_path, multi_line):
+    amounts = ["12d", "0x1p3", "5f", "infinity", '"12,5"', " 7.5 ", "1e1"]
+    orders = [f"{n},1,1,{amount},{NOON},XA" for n, amount in enumerate(amounts)] + [f"8,2,1,3,{NOON}" + ",x" * 30_000]
+    files = {"orders": [*orders, orders[-2], ""], "customers": ['1,"Ann, ""A""",XA'], "products": []}
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(["header", *lines]))
+    numbered = {f"{name[:-1]}_csv_lines": list(enumerate(files[name], 2)) for name in ("orders", "customers")}
+    write_tables(tmp_path, **{name: [(n, "a.csv", n, line) for n, line in lines] for name, lines in numbered.items()})
+
+    from_files = run_report(spark, str(tmp_path), str(tmp_path / "out"), multi_line=multi_line).figures
+    from_tables = queries.csv_quality_report(spark, str(tmp_path)).collect()
+    assert list(from_files.values())[:9] == [row.n for row in from_tables] == [9, 1, 5, 0, 1, 2, 1, 0, 1]
+
+
+def test_an_export_file_is_split_and_loses_only_its_first_line(spark, tmp_path):
+    header = ",".join(schemas.CUSTOMERS.names)
+    (tmp_path / "customers.csv").write_text("\n".join([header, *[f'"{n}",\0"a\\,XA' for n in range(500)], header]))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        customers = read_export(spark, str(tmp_path / "customers.csv"), schemas.CUSTOMERS)
+        assert customers.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert_rows(customers, [*[(n, '\0"a\\', "XA", None) for n in range(500)], (None, *header.split(",")[1:])])
