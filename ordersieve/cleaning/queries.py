@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning import accounting, customers, orders
 from ordersieve.cleaning.quarantine import quarantine_orphans
 from ordersieve.cleaning.shop import Shop
+from ordersieve.functions.times import utc_date
+from ordersieve.operators.as_of import join_as_of
 from ordersieve.operators.id_set import count_ids
 from ordersieve.plans.together import run_together
 from ordersieve.sources import schemas
@@ -61,6 +63,15 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.history(read_table(spark, data_dir, "raw_customers"))
 
 
+def customer_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean order with the customer details that held on its day, so that a later signup rewrites nothing."""
+    shop = Shop.from_parquet(spark, data_dir)
+    home = F.col("country").alias("customer_country")
+    versions = customers.history(shop.raw_customers).select("customer_id", "valid_from", "name", home)
+    facts = shop.clean_orders.select("order_id", "customer_id", "amount", "ts")
+    return join_as_of(facts, versions, "customer_id", utc_date(F.col("ts")), "order_id", shaped_like=shop.raw_orders)
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the rows in, removed and left. Fails unless they add up."""
     shop = Shop.from_parquet(spark, data_dir)

@@ -49,7 +49,8 @@ class Shop:
 
     def staged(self, names: Sequence[str] = RAW_TABLES) -> Self:
         """The same shop over Parquet copies of the named raw tables, so that text is parsed only once."""
-        return self.from_frames(**dict(zip(names, self._for_each(names, stage), strict=True)))
+        copies = dict(zip(names, self._for_each(names, stage), strict=True))
+        return type(self)(lambda name: copies[name] if name in copies else self._read(name))
 
     @cached_property
     def raw_orders(self) -> DataFrame:

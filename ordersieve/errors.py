@@ -3,3 +3,11 @@
 
 class ReconciliationError(RuntimeError):
     """Figures that must agree do not, so the output they describe cannot be trusted."""
+
+
+class UnfinishedPurgeError(RuntimeError):
+    """The tables are purged, but ``folders`` of earlier runs, which no version needs, may still hold erased rows."""
+
+    def __init__(self, folders: list[str]) -> None:
+        super().__init__(f"to finish the purge, delete these folders of earlier runs: {', '.join(folders)}")
+        self.folders = folders

@@ -1,11 +1,14 @@
 """Jobs that start from the Parquet tables in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersieve.cleaning.shop import Shop
 from ordersieve.jobs.generate import DEFAULT_SEED, messy_shop
+from ordersieve.jobs.relief import RELIEF_TASKS, CustomerMatch, measure_relief
 from ordersieve.jobs.tuning import standard_comparisons
 from ordersieve.plans.comparison import compare
+from ordersieve.reports.publish import publish
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import new_folder
 
@@ -22,3 +25,17 @@ def generate_messy_dataset(
 def tuning_comparison(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Measure five tuning choices on the clean orders, and show that none changes an answer."""
     return compare(spark, standard_comparisons(Shop.from_parquet(spark, data_dir)), runs)
+
+
+def hot_customer_relief(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tasks: int = RELIEF_TASKS
+) -> DataFrame:
+    """Measure the rows per task when orders are matched to customers, before and after spreading busy accounts.
+
+    The CSV file that it writes also has the time that preparing the clean orders took, once for both runs.
+    """
+    match = CustomerMatch.prepare(Shop.from_parquet(spark, data_dir))
+    runs = measure_relief(match, tasks)
+    with_preparation = runs.withColumn("preparation_seconds", F.lit(match.preparation_seconds))
+    publish("hot_customer_relief", with_preparation, output_dir or new_folder(spark, "answers"))
+    return runs

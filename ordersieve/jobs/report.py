@@ -1,6 +1,5 @@
 """The order report: from a CSV export to a quarantine, reconciled counts and every standard answer."""
 
-import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,16 +11,14 @@ from ordersieve.cleaning.orders import CLEAN, ORPHAN, typed, with_outcome
 from ordersieve.cleaning.quarantine import ORPHAN_FOLDER, quarantine_orphans
 from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.money import to_money, total
-from ordersieve.plans.reuse import reused
 from ordersieve.plans.together import run_together
 from ordersieve.reports import revenue
-from ordersieve.reports.publish import publish
+from ordersieve.reports.publish import ACCOUNTING_FOLDER, publish, publish_standard_answers
+from ordersieve.sources.literals import frame_of
 from ordersieve.sources.workspace import stage
 
 MONEY_COLUMNS = {"amount", "revenue", "avg_order_value"}
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Report:
@@ -40,33 +37,20 @@ def run_report(
 ) -> Report:
     """Run the whole job on the CSV export in ``input_dir``, replacing its own folders in ``output_dir``.
 
-    The text is parsed once and the orders are judged and typed once; every count and answer reads
-    that stored table. Nothing is published unless the counts reconcile.
+    The orders are judged and typed once, into the only copy that the job keeps, partitioned by outcome.
+    A second pass over the text counts their ids, as an independent check. Nothing is published unless
+    the counts reconcile, and they are then stored beside the answers in ``ACCOUNTING_FOLDER``.
     """
-    shop = Shop.from_csv(spark, input_dir, multi_line).staged()
-    judged = stage(typed(shop.judged_orders), "judged-orders")
+    shop = Shop.from_csv(spark, input_dir, multi_line).staged(["raw_customers", "products"])
+    judged = stage(typed(shop.judged_orders), "judged-orders", partition_by="outcome")
     figures = accounting.quality_figures(shop, judged)
-    logger.info("cleaning reconciled: %s", figures)
-
-    clean = with_outcome(judged, CLEAN)
-    with reused(revenue.per_buyer(clean, shop.customers)) as buyers:
-        writes = {ORPHAN_FOLDER: partial(quarantine_orphans, with_outcome(judged, ORPHAN), output_dir)}
-        for name, answer in _standard_answers(shop, clean, buyers, year).items():
-            writes[name] = partial(publish, name, answer, output_dir)
-        return Report(figures, dict(zip(writes, run_together(spark, *writes.values()), strict=True)))
-
-
-def _standard_answers(shop: Shop, clean: DataFrame, buyers: DataFrame, year: int) -> dict[str, DataFrame]:
-    catalogued = shop.join_products(clean, "inner", "category")
-    return {
-        "revenue_by_country": revenue.by_country(clean),
-        "revenue_by_country_sql": revenue.run_sql(clean, revenue.REVENUE_BY_COUNTRY_STATEMENT),
-        "top_ten_customers": revenue.top_customers(buyers),
-        "revenue_by_category": revenue.by_category(catalogued),
-        "aov_by_signup_year": revenue.order_value_by_signup_year(buyers),
-        "monthly_revenue": revenue.by_month(clean, year),
-        "best_category_per_country": revenue.best_category_per_country(catalogued),
-    }
+    orphans, answers, _ = run_together(
+        spark,
+        partial(quarantine_orphans, with_outcome(judged, ORPHAN), output_dir),
+        partial(publish_standard_answers, with_outcome(judged, CLEAN), shop.customers, shop.products, output_dir, year),
+        partial(publish, ACCOUNTING_FOLDER, frame_of(spark, figures.items(), accounting.FIGURES), output_dir),
+    )
+    return Report(figures, {ORPHAN_FOLDER: orphans} | answers)
 
 
 def _control_total(folder: str, rows: DataFrame) -> DataFrame:

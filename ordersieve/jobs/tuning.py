@@ -1,83 +1,84 @@
-"""Five tuning choices to compare on a shop's orders: joining, partition count, skew, reuse and custom code."""
+"""Five tuning choices to compare on a shop's orders: joining, partition count, skew, reuse and custom code.
+
+The same variants are compared at every size. Only the numbers of tasks follow the input.
+"""
 
 from pyspark.sql import DataFrame
 
 from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.labels import size_rule
+from ordersieve.jobs.relief import CustomerMatch, fixed_shuffle
 from ordersieve.operators.lookup import Lookup
 from ordersieve.plans.comparison import Variant
 from ordersieve.plans.sizing import fits_broadcast
 from ordersieve.reports import revenue, sizes
-from ordersieve.sources.workspace import stage
 
-ADAPTIVE = "spark.sql.adaptive.enabled"
-PARTITIONS = "spark.sql.shuffle.partitions"
-BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
-UNTUNED = {ADAPTIVE: False, PARTITIONS: 200}
-PARTITIONS_PER_CORE = 2
+ORDERS_PER_TASK = 2_000_000
+# The partition count that is too high has this many times the tasks that the input needs.
+OVERPARTITIONING = 8
 
-Pair = tuple[Variant, Variant]
+Variants = dict[str, Variant]
 
 
-def standard_comparisons(shop: Shop) -> dict[str, Pair]:
-    """The variants before and after each choice.
+def standard_comparisons(shop: Shop) -> dict[str, Variants]:
+    """The variants ``before`` and ``after`` each choice, and for joining also a ``broadcast``.
 
-    The clean orders are stored first, so that cleaning does not drown the differences. Only the
-    comparison of reuse starts from the raw tables, because repeated cleaning is what reuse saves.
+    Only the comparison of reuse starts from the raw tables, because repeated cleaning is what reuse saves.
     """
-    orders = stage(shop.clean_orders.drop("product_id", "ts"), "clean-orders")
-    customers = stage(shop.customers.select("customer_id", "country"), "customers")
-    shuffled_join, better_join = _joining(orders, customers)
+    match = CustomerMatch.prepare(shop)
+    tasks = max(match.orders.sparkSession.sparkContext.defaultParallelism, match.orders.count() // ORDERS_PER_TASK)
+    joins = match.plain_and_spread(tasks * OVERPARTITIONING)
+    totals_first = revenue.by_customer_country(revenue.per_buyer(match.orders, match.homes.toDF("customer_id", "country")))
     return {
-        "joining": (shuffled_join, better_join),
-        "partition_count": _partition_count(*better_join.answers),
-        "skew": _skew(orders),
+        "joining": _joining(match, joins["after"], totals_first, tasks),
+        "partition_count": _partition_count(totals_first, tasks),
+        "skew": _skew(joins, tasks * OVERPARTITIONING),
         "reuse": _reuse(shop),
-        "custom_code": _custom_code(orders),
+        "custom_code": _custom_code(match.orders),
     }
 
 
-def _joining(orders: DataFrame, customers: DataFrame) -> Pair:
-    homes = customers.withColumnRenamed("country", "customer_country")
+def _by_home_country(matched: DataFrame) -> list[DataFrame]:
+    return [matched.groupBy("customer_country").agg(revenue.revenue())]
 
-    def by_home_country(lookup: Lookup) -> list[DataFrame]:
-        return [lookup.join(orders, homes, "inner", "order_id").groupBy("customer_country").agg(revenue.revenue())]
 
-    salted = Lookup.shuffled(orders, "customer_id")
-    before = Variant("sort-merge join of every order", by_home_country(salted), {BROADCAST_THRESHOLD: -1})
-    if fits_broadcast(homes):
-        return before, Variant("broadcast join", by_home_country(Lookup("customer_id", broadcast=True)))
-    totals_first = [revenue.by_customer_country(revenue.per_buyer(orders, customers))]
-    return before, Variant("join of totals per customer, who cannot be broadcast", totals_first)
+def _joining(match: CustomerMatch, salted: DataFrame, totals_first: DataFrame, tasks: int) -> Variants:
+    settings, broadcast = fixed_shuffle(tasks), _by_home_country(match.joined(Lookup("customer_id", broadcast=True)))
+    return {
+        "before": Variant("salted sort-merge join of every order", _by_home_country(salted), settings),
+        "after": Variant("sort-merge join of totals per customer", [totals_first], settings),
+        "broadcast": Variant("broadcast join of every order", broadcast if fits_broadcast(match.homes) else [], settings),
+    }
 
 
-def _partition_count(answer: DataFrame) -> Pair:
-    fitted = answer.sparkSession.sparkContext.defaultParallelism * PARTITIONS_PER_CORE
-    return (
-        Variant(f"{UNTUNED[PARTITIONS]} shuffle partitions", [answer], UNTUNED),
-        Variant(f"{fitted} shuffle partitions, to fit the cores", [answer], UNTUNED | {PARTITIONS: fitted}),
-    )
+def _partition_count(answer: DataFrame, tasks: int) -> Variants:
+    too_many = tasks * OVERPARTITIONING
+    return {
+        "before": Variant(f"{too_many} shuffle partitions", [answer], fixed_shuffle(too_many)),
+        "after": Variant(f"{tasks} shuffle partitions, to fit the input and the cores", [answer], fixed_shuffle(tasks)),
+    }
 
 
-def _skew(orders: DataFrame) -> Pair:
-    by_country = [revenue.by_country(orders)]
-    return (
-        Variant("total by a skewed key, adaptive execution off", by_country, UNTUNED),
-        Variant("total by a skewed key, adaptive execution on", by_country, UNTUNED | {ADAPTIVE: True}),
-    )
+def _skew(joins: dict[str, DataFrame], tasks: int) -> Variants:
+    setups = {"before": "each customer's orders in one task", "after": "the busiest accounts salted over many tasks"}
+    return {
+        side: Variant(setups[side], _by_home_country(matched), fixed_shuffle(tasks), shuffled=matched)
+        for side, matched in joins.items()
+    }
 
 
-def _reuse(shop: Shop) -> Pair:
+def _reuse(shop: Shop) -> Variants:
     recent = revenue.since(shop.catalogued_orders).select("category", "ts", "amount")
     answers = [revenue.by_category(recent), revenue.count_by_month(recent)]
-    return (
-        Variant("two answers, each cleaning the orders", answers),
-        Variant("two answers from one cache, its filling included", answers, cached=recent),
-    )
+    return {
+        "before": Variant("two answers, each cleaning the orders", answers),
+        "after": Variant("two answers from one cache", answers, cached=recent),
+    }
 
 
-def _custom_code(orders: DataFrame) -> Pair:
-    return (
-        Variant("size labels from a Python rule", [sizes.label_orders(orders, size_rule()).groupBy("size").count()]),
-        Variant("size labels from a built-in expression", [sizes.count_sizes(orders)]),
-    )
+def _custom_code(orders: DataFrame) -> Variants:
+    labelled = sizes.label_orders(orders, size_rule())
+    return {
+        "before": Variant("size labels from a Python rule", [labelled.groupBy("size").count()]),
+        "after": Variant("size labels from a built-in expression", [sizes.count_sizes(orders)]),
+    }

@@ -1,70 +1,52 @@
-"""Append new deliveries to the clean orders, with the accounting of every load day."""
+"""Append new deliveries to the stored orders, with the accounting of every load day."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.accounting import outcome_counts
 from ordersieve.cleaning.customers import KnownCustomers
-from ordersieve.cleaning.orders import CLEAN, ORPHAN, outcome, typed, with_outcome
+from ordersieve.cleaning.orders import CLEAN, ORPHAN, outcome, typed
 from ordersieve.cleaning.shop import Shop
-from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import to_money, total
-from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, Load, due_loads
+from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, due_loads
+from ordersieve.loads.store import ShopStore
 from ordersieve.operators.id_set import IdSet
 from ordersieve.plans.reuse import reused
-from ordersieve.plans.together import run_together
-from ordersieve.sources.literals import frame_of
-from ordersieve.sources.partitioned import replace_partitions
-from ordersieve.sources.stored_table import StoredTable
+from ordersieve.sources.workspace import pin
 
 OUTCOME_COLUMNS = ("duplicates", "bad_amounts", "bad_timestamps", "orphans", "appended")
 LEDGER = ", ".join([LOADED_DAYS, *[f"{name} long" for name in OUTCOME_COLUMNS], "appended_revenue decimal(18,2)"])
-FOLDERS = {CLEAN: "appended_orders", ORPHAN: "appended_orphans"}
 
 
-def append_feed(shop: Shop, order_feed: DataFrame, output_dir: str, loads: int = DEFAULT_LOADS) -> DataFrame:
+def append_feed(shop: Shop, order_feed: DataFrame, store: ShopStore, loads: int = DEFAULT_LOADS) -> DataFrame:
     """Load the due days of the feed, and return the ledger of all days loaded so far.
 
-    Accepted orders and orphans go to two tables with a partition per load day. All copies of an
+    Accepted orders join the store's clean orders, and orphans its quarantine. All copies of an
     order share their ``sent_at``, so a day can be judged, and written again, apart from all others.
     Of the shop's history only the order ids are read, once for all loads.
     """
-    ledger = StoredTable(order_feed.sparkSession, f"{output_dir}/ledger", LEDGER, key=["load_date"])
+    ledger = store.side_table("append_ledger", LEDGER, "load_date")
     due = due_loads(order_feed, ledger, loads)
     if not due:
         return ledger.read()
     exported = IdSet(shop.raw_orders, "order_id")
     for load in due:
         with reused(_tag(load.rows, exported, shop.known_customers)) as tagged:
-            lines = _ledger_lines(tagged)
-            reconcile(load, lines)
-            run_together(ledger.spark, *[partial(_store, tagged, kept, output_dir) for kept in FOLDERS])
-        ledger.write_changes(ledger.version() + 1, frame_of(ledger.spark, lines, ledger.schema))
+            lines = pin(_ledger_lines(tagged))
+            load.reconcile(lines, *OUTCOME_COLUMNS)
+            store.merge_orders(typed(tagged.where(F.col("outcome").isin(CLEAN, ORPHAN))))
+        ledger.write_changes(ledger.version() + 1, lines)
     return ledger.read()
 
 
-def reconcile(load: Load, lines: list[Row]) -> None:
-    """Raise ``ReconciliationError`` unless each day's outcomes add up to the rows counted in the feed."""
-    accounted = {line.load_date: sum(line[name] for name in OUTCOME_COLUMNS) for line in lines}
-    if accounted != load.rows_per_day:
-        raise ReconciliationError(f"the feed holds {load.rows_per_day}, but the load accounts for {accounted}")
-
-
 def _tag(rows: DataFrame, exported: IdSet, customers: KnownCustomers) -> DataFrame:
     """Each distinct row with its number of ``copies`` and the ``outcome`` of the first of them."""
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     flagged = customers.flag(exported.flag(distinct, "exported", "order_id", shaped_like=rows), shaped_like=rows)
-    return flagged.select(*distinct.columns, outcome(F.col("exported"), F.col("known_customer")))
-
-
-def _store(tagged: DataFrame, kept: str, output_dir: str) -> None:
-    orders = typed(with_outcome(tagged, kept)).drop("copies")
-    replace_partitions(orders, f"{output_dir}/{FOLDERS[kept]}", "load_date")
+    return flagged.select("*", outcome(F.col("exported"), F.col("known_customer")))
 
 
-def _ledger_lines(tagged: DataFrame) -> list[Row]:
+def _ledger_lines(tagged: DataFrame) -> DataFrame:
     appended_amount = F.when(F.col("outcome") == CLEAN, to_money(F.col("amount")))
     per_day = tagged.groupBy("load_date").agg(
         F.sum("copies").alias("rows_in"),
@@ -72,4 +54,4 @@ def _ledger_lines(tagged: DataFrame) -> list[Row]:
         total(appended_amount).alias("appended_revenue"),
         F.sum(F.col("copies") - 1).alias("redeliveries"),
     )
-    return per_day.withColumn("duplicates", F.col("duplicates") + F.col("redeliveries")).drop("redeliveries").collect()
+    return per_day.withColumn("duplicates", F.col("duplicates") + F.col("redeliveries")).drop("redeliveries")

@@ -3,22 +3,25 @@
 A ledger records how many rows each day had when it was loaded, and is written last. A day is due
 whenever the feed disagrees with the ledger: it is new, it has grown, or its load was stopped. Since
 loading a day twice is harmless, every row takes effect exactly once.
+
+In Python a day is its number since 1970, because a feed's dates may lie beyond Python's calendar.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.times import utc_date, utc_midnight
+from ordersieve.errors import ReconciliationError
+from ordersieve.functions.times import SECONDS_PER_DAY, utc_date
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.stored_table import StoredTable
 
 DEFAULT_LOADS = 3
 LOADED_DAYS = "load_date date, rows_in long"
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 @dataclass(frozen=True)
@@ -26,32 +29,41 @@ class Load:
     """The feed ``rows`` of some days, with their ``load_date``, and the number of rows on each day."""
 
     rows: DataFrame
-    rows_per_day: dict[date, int]
+    rows_per_day: dict[int, int]
+
+    def reconcile(self, lines: DataFrame, *outcomes: str) -> None:
+        """Raise ``ReconciliationError`` unless each day's ``outcomes`` in ``lines`` add up to its rows in the feed."""
+        accounted = dict(lines.select(F.unix_date("load_date"), sum(map(F.col, outcomes))).collect())
+        if accounted != self.rows_per_day:
+            raise ReconciliationError(f"the feed holds {self.rows_per_day}, but the load accounts for {accounted}")
 
 
 def due_loads(feed: DataFrame, ledger: StoredTable, loads: int) -> list[Load]:
     """The days that are due, oldest first, in at most ``loads`` loads."""
     if loads < 1:
         raise ValueError("a feed needs at least one load")
-    arrived = feed.groupBy(utc_date(F.col("sent_at"))).count()
-    due = sorted(arrived.exceptAll(ledger.read().select("load_date", "rows_in")).collect())
+    arrived = feed.groupBy(F.unix_date(utc_date(F.col("sent_at")))).count()
+    due = sorted(arrived.exceptAll(ledger.read().select(F.unix_date("load_date"), "rows_in")).collect())
     days_per_load = max(math.ceil(len(due) / loads), 1)
     groups = [dict(due[first : first + days_per_load]) for first in range(0, len(due), days_per_load)]
     return [Load(sent_on(feed, list(group)), group) for group in groups]
 
 
-def sent_on(feed: DataFrame, days: list[date]) -> DataFrame:
+def sent_on(feed: DataFrame, days: list[int]) -> DataFrame:
     """The feed rows of the given days, with ``load_date``. The scan skips files outside their span."""
-    sent_at = F.col("sent_at")
-    span = feed.where((sent_at >= utc_midnight(min(days))) & (sent_at < utc_midnight(max(days) + timedelta(days=1))))
-    return span.withColumn("load_date", utc_date(sent_at)).where(F.col("load_date").isin(days))
+    first, last = _instant(min(days) * MICROS_PER_DAY), _instant((max(days) + 1) * MICROS_PER_DAY - 1)
+    span = feed.where(F.col("sent_at").between(first, last)).withColumn("load_date", utc_date(F.col("sent_at")))
+    return span.where(F.unix_date("load_date").isin(days))
 
 
-def merge_in_loads(
-    feed: DataFrame, table: StoredTable, changes_from: Callable[[DataFrame], DataFrame], loads: int
-) -> None:
-    """Write ``changes_from(rows)`` to a keyed table for each due load, with a ledger beside the table."""
+def merge_in_loads(feed: DataFrame, table: StoredTable, merge: Callable[[DataFrame], None], loads: int) -> None:
+    """Call ``merge(rows)`` for each due load, with a ledger beside the table that it changes."""
     ledger = StoredTable(table.spark, f"{table.folder}_loaded_days", LOADED_DAYS, key=["load_date"])
     for load in due_loads(feed, ledger, loads):
-        table.write_changes(table.version() + 1, changes_from(load.rows))
-        ledger.write_changes(ledger.version() + 1, frame_of(table.spark, load.rows_per_day.items(), ledger.schema))
+        merge(load.rows)
+        days = frame_of(table.spark, load.rows_per_day.items(), "day int, rows_in long")
+        ledger.write_changes(ledger.version() + 1, days.withColumn("load_date", F.date_from_unix_date("day")))
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(min(max(micros, -(2**63)), 2**63 - 1)))

@@ -1,56 +1,99 @@
 """Loads over the Parquet tables in ``data_dir``.
 
-Each keeps its tables under ``output_dir`` and resumes from them when it is given the same folder
-again. Without one it starts afresh in a new folder in shared storage.
+All keep the same ``ShopStore`` under ``output_dir``, and resume from it when given that folder
+again. Without one they start afresh in a new folder in shared storage.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.cleaning.shop import Shop
-from ordersieve.loads import restate, upserts
+from ordersieve.loads import restate, retention, upserts
 from ordersieve.loads.append import append_feed
+from ordersieve.loads.daily import DailyRefresh
 from ordersieve.loads.feed import DEFAULT_LOADS
-from ordersieve.loads.recover import OrphanRecovery
+from ordersieve.loads.store import ShopStore
+from ordersieve.reports.publish import ACCOUNTING_FOLDER, publish, publish_standard_answers
+from ordersieve.reports.revenue import REPORT_YEAR
 from ordersieve.sources.tables import read_table
 from ordersieve.sources.workspace import new_folder
 
+ACTIVE_SINCE = date(2024, 7, 1)
+
 
 def append_order_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Add new deliveries without cleaning the history again, and return the accounting per load day."""
-    shop, feed = Shop.from_parquet(spark, data_dir), read_table(spark, data_dir, "order_feed")
-    return append_feed(shop, feed, output_dir or new_folder(spark, "tables"), loads)
+    shop, store = _open(spark, data_dir, output_dir)
+    return append_feed(shop, read_table(spark, data_dir, "order_feed"), store, loads)
 
 
 def upsert_order_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Merge new and corrected orders into the stored clean orders, and return them with their status."""
-    shop, feed = Shop.from_parquet(spark, data_dir), read_table(spark, data_dir, "order_feed")
-    return upserts.with_status(upserts.upsert_orders(shop, feed, output_dir or new_folder(spark, "tables"), loads))
+    shop, store = _open(spark, data_dir, output_dir)
+    upserts.upsert_orders(shop, read_table(spark, data_dir, "order_feed"), store, loads)
+    return upserts.order_status(store)
 
 
 def upsert_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
     """Keep the stored customers current as new, repeated and stale rows arrive; the latest signup wins."""
-    shop, feed = Shop.from_parquet(spark, data_dir), read_table(spark, data_dir, "customer_feed")
-    return upserts.with_status(upserts.upsert_customers(shop, feed, output_dir or new_folder(spark, "tables"), loads))
+    shop, store = _open(spark, data_dir, output_dir)
+    upserts.upsert_customers(shop, read_table(spark, data_dir, "customer_feed"), store, loads)
+    return upserts.customer_status(store)
 
 
 def recover_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Release quarantined orders whose customer has arrived, and return every orphan with its status."""
-    recovery = OrphanRecovery(spark, output_dir or new_folder(spark, "tables"))
-    recovery.start_from(Shop.from_parquet(spark, data_dir))
-    recovery.release(read_table(spark, data_dir, "customer_feed"))
-    return recovery.orphan_status()
+    shop, store = _open(spark, data_dir, output_dir)
+    store.start_orders(shop)
+    store.release(read_table(spark, data_dir, "customer_feed"))
+    return store.orphan_status()
 
 
 def restate_monthly_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 1
 ) -> DataFrame:
     """Update stored monthly revenue for late and corrected orders, and show which figures changed."""
-    shop, feed = Shop.from_parquet(spark, data_dir), read_table(spark, data_dir, "order_feed")
-    folder = output_dir or new_folder(spark, "tables")
-    return restate.restatement(restate.update_monthly_figures(upserts.upsert_orders(shop, feed, folder, loads), folder))
+    shop, store = _open(spark, data_dir, output_dir)
+    upserts.upsert_orders(shop, read_table(spark, data_dir, "order_feed"), store, loads)
+    return restate.restatement(restate.update_monthly_figures(store))
+
+
+def daily_refresh_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loads: int = DEFAULT_LOADS,
+    year: int = REPORT_YEAR,
+) -> DataFrame:
+    """Keep the store current from both feeds, publish the standard answers from it and account for every day."""
+    shop, store = _open(spark, data_dir, output_dir)
+    refresh = DailyRefresh(store)
+    refresh.start_from(shop)
+    refresh.catch_up(read_table(spark, data_dir, "order_feed"), read_table(spark, data_dir, "customer_feed"), loads)
+    days, answers = refresh.days(), f"{store.folder}/answers"
+    publish_standard_answers(store.clean_orders(), store.customers.read(), shop.products, answers, year)
+    publish(ACCOUNTING_FOLDER, refresh.export_figures.read(), answers)
+    publish("daily_accounting", days, answers)
+    return days
+
+
+def purge_inactive_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, active_since: date = ACTIVE_SINCE
+) -> DataFrame:
+    """Erase long-inactive customers from the store, and total the orders of those who remain and of nobody."""
+    shop, store = _open(spark, data_dir, output_dir)
+    store.start_orders(shop)
+    store.customers.create(shop.customers)
+    retention.purge_inactive(store, shop.raw_customers, active_since)
+    return retention.totals_per_customer(store)
+
+
+def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Shop, ShopStore]:
+    return Shop.from_parquet(spark, data_dir), ShopStore(spark, output_dir or new_folder(spark, "tables"))

@@ -3,28 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.money import total
+from ordersieve.cleaning.customers import known
+from ordersieve.functions.money import total, wide_total
 from ordersieve.functions.times import utc_month
-from ordersieve.plans.sizing import broadcast_if_small
+from ordersieve.loads.store import ShopStore
 from ordersieve.sources.stored_table import STARTING_VERSION, StoredTable, add_to_totals
 
 MONTH_KEY = ("order_month", "country")
 MONTHLY_FIGURES = "order_month date, country string, orders long, revenue decimal(18,2)"
 
 
-def update_monthly_figures(orders: StoredTable, output_dir: str) -> StoredTable:
-    """Bring the stored orders and revenue per month and country up to the version of ``orders``.
+def update_monthly_figures(store: ShopStore) -> StoredTable:
+    """Bring the stored orders and revenue per month and country up to the version of the store's orders.
 
-    Each version takes out the orders that it replaced and adds those that it wrote. Other months
-    are not written again, and an order that is merged twice cancels itself out.
+    The orders written since the last update are added, and those that they replaced are looked up and
+    taken out. Other months are not written again, and an order that is merged twice cancels itself out.
+    Figures so old that the store has merged their version away are counted afresh.
     """
-    figures = StoredTable(orders.spark, f"{output_dir}/monthly_figures", MONTHLY_FIGURES, key=MONTH_KEY)
+    orders, figures = store.orders, store.side_table("monthly_figures", MONTHLY_FIGURES, *MONTH_KEY)
     figures.create(_monthly(orders.read(STARTING_VERSION), sign=1))
-    for version in range(figures.version() + 1, orders.version() + 1):
-        written = orders.read_changes(after=version - 1, through=version)
-        written_ids = broadcast_if_small(written.select("order_id"))
-        replaced = orders.read(version - 1).join(written_ids, "order_id", "left_semi")
-        add_to_totals(figures, version, _monthly(written, sign=1).unionByName(_monthly(replaced, sign=-1)))
+    counted, latest = figures.version(), orders.version()
+    if counted == latest:
+        return figures
+    if orders.has_version(counted):
+        written = orders.read_changes(after=counted)
+        taken_out = _monthly(orders.read(counted, matching=written), sign=-1)
+    else:
+        written = orders.read()
+        taken_out = figures.read().withColumns({"orders": -F.col("orders"), "revenue": -F.col("revenue")})
+    add_to_totals(figures, latest, _monthly(written, sign=1).unionByName(taken_out))
     return figures
 
 
@@ -49,6 +56,6 @@ def restatement(figures: StoredTable) -> DataFrame:
 
 
 def _monthly(orders: DataFrame, sign: int) -> DataFrame:
-    return orders.groupBy(utc_month(F.col("ts")).alias("order_month"), "country").agg(
-        (F.count("*") * sign).alias("orders"), (total("amount") * sign).alias("revenue")
+    return known(orders).groupBy(utc_month(F.col("ts")).alias("order_month"), "country").agg(
+        (F.count("*") * sign).alias("orders"), (wide_total("amount") * sign).alias("revenue")
     )

@@ -1,55 +1,53 @@
-"""Merge the feeds into stored order and customer tables. A load writes only the rows it brings."""
+"""Merge the feeds into the stored orders and customers. A load reads and writes only the rows it touches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.customers import latest_records
 from ordersieve.cleaning.shop import Shop
 from ordersieve.loads.feed import DEFAULT_LOADS, merge_in_loads
+from ordersieve.loads.store import ShopStore
 from ordersieve.operators.id_set import IdSet
-from ordersieve.plans.sizing import broadcast_if_small
-from ordersieve.sources import schemas
+from ordersieve.sources.schemas import CLEAN_ORDERS
 from ordersieve.sources.stored_table import STARTING_VERSION, StoredTable
 
 
-def upsert_orders(shop: Shop, order_feed: DataFrame, output_dir: str, loads: int = DEFAULT_LOADS) -> StoredTable:
-    """Store the shop's clean orders; then let each clean feed order replace the row of its id, or join them."""
-    table = StoredTable(order_feed.sparkSession, f"{output_dir}/orders", schemas.CLEAN_ORDERS, key=["order_id"])
-    if not table.exists():
-        table.create(shop.clean_orders)
-    merge_in_loads(order_feed, table, shop.clean_deliveries, loads)
-    return table
+def upsert_orders(shop: Shop, order_feed: DataFrame, store: ShopStore, loads: int = DEFAULT_LOADS) -> None:
+    """Store the shop's orders; then let each clean feed order replace the row of its id, or join them."""
 
+    def merge(rows: DataFrame) -> None:
+        store.merge_orders(shop.clean_deliveries(rows).withColumn("known_customer", F.lit(True)))
 
-def upsert_customers(shop: Shop, customer_feed: DataFrame, output_dir: str, loads: int = DEFAULT_LOADS) -> StoredTable:
+    store.start_orders(shop)
+    merge_in_loads(order_feed, store.orders, merge, loads)
+
+
+def upsert_customers(shop: Shop, customer_feed: DataFrame, store: ShopStore, loads: int = DEFAULT_LOADS) -> None:
     """Store the shop's customers; then let each feed row that beats the stored record replace it."""
-    table = StoredTable(customer_feed.sparkSession, f"{output_dir}/customers", schemas.CUSTOMERS, key=["customer_id"])
-    table.create(shop.customers)
+    store.customers.create(shop.customers)
+    merge_in_loads(customer_feed, store.customers, store.merge_customers, loads)
+
 
-    def winning_rows(rows: DataFrame) -> DataFrame:
-        ids = rows.select("customer_id")
-        stored = table.read().join(broadcast_if_small(ids.distinct(), no_larger_than=ids), "customer_id", "left_semi")
-        return latest_records(stored.unionByName(rows.select(*stored.columns)))
+def order_status(store: ShopStore) -> DataFrame:
+    """The clean orders, each ``inserted``, ``updated`` or ``unchanged`` since the export."""
+    return _with_status(store.orders, CLEAN_ORDERS.names, among="known_customer")
 
-    merge_in_loads(customer_feed, table, winning_rows, loads)
-    return table
 
+def customer_status(store: ShopStore) -> DataFrame:
+    """The customers, each ``inserted``, ``updated`` or ``unchanged`` since the export."""
+    return _with_status(store.customers, store.customers.schema.names, among="true")
 
-def with_status(table: StoredTable) -> DataFrame:
-    """A table's rows, each ``inserted``, ``updated`` or ``unchanged`` since its start.
 
-    Only the starting rows whose id a load has written are compared. Loads must not have deleted
-    rows or written a null id.
-    """
+def _with_status(table: StoredTable, columns: list[str], among: str) -> DataFrame:
+    """Only the starting rows whose id a load has written are compared. Loads never delete rows."""
     (key,) = table.key
     written = table.read_changes()
-    starting = IdSet(written, key).flag(table.read(STARTING_VERSION), "rewritten", spread_by=key)
-    untouched = starting.where(~F.col("rewritten")).select(*written.columns, F.lit("unchanged").alias("status"))
+    starting = IdSet(written, key).flag(table.read(STARTING_VERSION).where(among), "rewritten", spread_by=key)
+    untouched = starting.where(~F.col("rewritten")).select(*columns, F.lit("unchanged").alias("status"))
 
-    before = starting.where("rewritten").select(key, F.struct(*written.columns).alias("before"))
+    before = starting.where("rewritten").select(key, F.struct(*columns).alias("before"))
     status = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") != F.struct(*written.columns), "updated")
+        .when(F.col("before") != F.struct(*columns), "updated")
         .otherwise("unchanged")
     )
-    return untouched.union(written.join(before, key, "left").select(*written.columns, status))
+    return untouched.union(written.where(among).join(before, key, "left").select(*columns, status))

@@ -6,12 +6,12 @@ derived from them exactly, so a value right on a limit is never lost to rounding
 """
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Collection, Hashable, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.sources.literals import frame_of
@@ -48,7 +48,8 @@ def sigma_clip(frame: DataFrame, key: str, value: str, deviations: float = 3) ->
     """
     if deviations < 1:
         raise ValueError("with less than one deviation a group could lose all of its values")
-    counts = _with_powers(stage(frame.groupBy(key, value).count().toDF("key", "value", "count"), "value-counts"))
+    by_value = frame.groupBy(key, value).count().toDF("key", "value", "count").sortWithinPartitions("value")
+    counts = _with_powers(stage(by_value, "value-counts"))
     inside = F.col("value").between(F.col("low"), F.col("high"))
     leaving = ~inside & F.col("value").between(F.col("earlier_low"), F.col("earlier_high"))
 
@@ -57,7 +58,8 @@ def sigma_clip(frame: DataFrame, key: str, value: str, deviations: float = 3) ->
     while unsettled:
         narrowed = {group: kept[group].narrow(intervals[group], Fraction(str(deviations))) for group in unsettled}
         limits = {group: (*intervals[group], *narrowed[group]) for group in unsettled}
-        limited = _with_figures(counts, limits, "earlier_low long, earlier_high long, low long, high long")
+        tails = counts.where(_in_any_tail(limits.values()))
+        limited = _with_figures(tails, limits, "earlier_low long, earlier_high long, low long, high long")
         dropped = _moments(limited.where(leaving))
         kept |= {group: kept[group] - moments for group, moments in dropped.items()}
         intervals |= narrowed
@@ -75,6 +77,16 @@ def sigma_clip(frame: DataFrame, key: str, value: str, deviations: float = 3) ->
     )
 
 
+def _in_any_tail(limits: Collection[tuple[int, int, int, int]]) -> Column:
+    """Literal bounds around all that leaves the intervals, so that the scan of the sorted counts skips the rest."""
+    value, tails = F.col("value"), F.lit(False)
+    lower, upper = [(old, new - 1) for old, _, new, _ in limits], [(new + 1, old) for _, old, _, new in limits]
+    for spans in (lower, upper):
+        if spans := [(first, last) for first, last in spans if first <= last]:
+            tails |= value.between(min(first for first, _ in spans), max(last for _, last in spans))
+    return tails
+
+
 def _with_powers(counts: DataFrame) -> DataFrame:
     value, count = F.col("value"), F.col("count").cast("decimal(19,0)")
     upper, lower = F.call_function("div", value, F.lit(HALF)), value % HALF

@@ -1,5 +1,6 @@
-"""Compare two ways to compute an answer: what each costs, and whether the answer is the same."""
+"""Compare ways to compute an answer: what each costs, and whether the answer is the same."""
 
+import statistics
 import time
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
@@ -10,59 +11,86 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.errors import ReconciliationError
-from ordersieve.plans.costs import ShuffleCost, shuffle_cost
+from ordersieve.plans.costs import shuffle_cost
 from ordersieve.plans.reuse import reused
 from ordersieve.session import job_label, scoped_settings
+from ordersieve.settings import shuffle_partitions
 from ordersieve.sources.literals import frame_of
 
 RESULT_SCHEMA = (
-    "comparison string, variant string, setup string, seconds double, shuffle_tasks long, shuffle_rows long, "
-    "shuffle_bytes long, answer_rows long, answer_checksum string, same_answer boolean"
+    "comparison string, variant string, setup string, applicable boolean, seconds double, cache_fill_seconds double, "
+    "shuffle_tasks long, shuffle_rows long, shuffle_bytes long, median_task_rows double, max_task_rows long, "
+    "answer_rows long, answer_checksum string, same_answer boolean"
 )
 
 
 @dataclass(frozen=True)
 class Variant:
-    """One way to compute some ``answers``: under these ``settings``, and with ``cached`` held in memory."""
+    """One way to compute some ``answers``: under these ``settings``, and with ``cached`` held in memory.
+
+    Without answers the way is not applicable. ``shuffled`` is a step whose rows are to be counted per task.
+    """
 
     setup: str
     answers: Sequence[DataFrame]
     settings: Mapping[str, int | bool] = field(default_factory=dict)
     cached: DataFrame | None = None
+    shuffled: DataFrame | None = None
 
 
 class Measurement(NamedTuple):
-    """The cost of one run, and a fingerprint of its answers that does not depend on row order."""
+    """The cost of a variant, and a fingerprint of its answers that does not depend on row order."""
 
-    seconds: float
-    cost: ShuffleCost
-    fingerprint: tuple[int, str]
+    seconds: float | None = None
+    cache_fill_seconds: float | None = None
+    shuffle_tasks: int | None = None
+    shuffle_rows: int | None = None
+    shuffle_bytes: int | None = None
+    median_task_rows: float | None = None
+    max_task_rows: int | None = None
+    answer_rows: int | None = None
+    answer_checksum: str | None = None
 
 
-def compare(spark: SparkSession, comparisons: Mapping[str, tuple[Variant, Variant]], runs: int = 1) -> DataFrame:
-    """Two rows per comparison, each the fastest of ``runs``. Fails if a pair's answers differ."""
+def compare(spark: SparkSession, comparisons: Mapping[str, Mapping[str, Variant]], runs: int = 1) -> DataFrame:
+    """A row for each variant, timed by the fastest of ``runs`` warm runs. Fails if a comparison's answers differ."""
     rows = []
-    for name, (before, after) in comparisons.items():
-        sides = {"before": before, "after": after}
-        best = {side: min(measure(spark, sides[side], f"{name}, {side}") for _ in range(runs)) for side in sides}
-        if best["before"].fingerprint != best["after"].fingerprint:
-            raise ReconciliationError(f"{name}: '{after.setup}' does not give the answer of '{before.setup}'")
-        for side, (seconds, cost, fingerprint) in best.items():
-            rows.append((name, side, sides[side].setup, round(seconds, 3), *cost, *fingerprint, True))
+    for name, variants in comparisons.items():
+        fingerprints = set()
+        for side, variant in variants.items():
+            applicable = bool(variant.answers)
+            result = measure(spark, variant, f"{name}, {side}", runs) if applicable else Measurement()
+            fingerprints |= {(result.answer_rows, result.answer_checksum)} if applicable else set()
+            if len(fingerprints) > 1:
+                raise ReconciliationError(f"{name}: '{variant.setup}' changes the answer")
+            rows.append((name, side, variant.setup, applicable, *result, applicable or None))
     return frame_of(spark, rows, RESULT_SCHEMA)
 
 
-def measure(spark: SparkSession, variant: Variant, label: str) -> Measurement:
-    """Compute a variant's answers in full. The session is left as it was found."""
+def measure(spark: SparkSession, variant: Variant, label: str, runs: int = 1) -> Measurement:
+    """Compute a variant's answers in full, once to warm up and then ``runs`` times. The session is left as found."""
     with job_label(spark, label), scoped_settings(spark, variant.settings):
-        started = time.perf_counter()
+        started, seconds = time.perf_counter(), []
         with nullcontext() if variant.cached is None else reused(variant.cached):
-            digests = [_digest(answer) for answer in variant.answers]
-            results = [digest.collect()[0] for digest in digests]
-            seconds = time.perf_counter() - started
+            filling = None if variant.cached is None else round(time.perf_counter() - started, 3)
+            for _ in range(1 + runs):
+                started, digests = time.perf_counter(), [_digest(answer) for answer in variant.answers]
+                results = [digest.collect()[0] for digest in digests]
+                seconds.append(time.perf_counter() - started)
             cost = shuffle_cost(digests)
+        spread = None, None
+        if variant.shuffled is not None:
+            spread = task_spread(variant.shuffled.groupBy(F.spark_partition_id()).count(), shuffle_partitions(spark))
     checksum = "-".join(f"{int(result.checksum or 0) % 2**64:016x}" for result in results)
-    return Measurement(seconds, cost, (sum(result.rows for result in results), checksum))
+    rows = sum(result.rows for result in results)
+    return Measurement(round(min(seconds[1:]), 3), filling, *cost, *spread, rows, checksum)
+
+
+def task_spread(rows_per_task: DataFrame, tasks: int) -> tuple[float, int]:
+    """The median and the largest number of rows in ``tasks`` tasks, from a task and its count for each busy one."""
+    counts = [count for _, count in rows_per_task.collect()]
+    counts += [0] * (tasks - len(counts))
+    return float(statistics.median(counts)), max(counts)
 
 
 def _digest(answer: DataFrame) -> DataFrame:

@@ -20,6 +20,17 @@ def shuffle_cost(collected: Iterable[DataFrame]) -> ShuffleCost:
     return ShuffleCost(*map(sum, zip(ShuffleCost(0, 0, 0), *shuffles.values(), strict=True)))
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows that were read from files for a frame on which ``collect`` has been called."""
+
+    def below(node: Any) -> int:
+        name = node.nodeName()
+        own = node.metrics().apply("numOutputRows").value() if name.startswith("Scan ") else 0
+        return own + sum(map(below, _inputs(node, name)))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _shuffles(node: Any, coalesced_to: int | None = None) -> Iterator[tuple[int, ShuffleCost]]:
     def metric(name: str) -> int:
         return node.metrics().apply(name).value()

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersieve.cleaning.orders import deduplicate, with_bad_timestamp
 from ordersieve.cleaning.shop import Shop
 from ordersieve.operators.frequent import frequent_values
-from ordersieve.quality import anomalies, identity, lateness, profiles, rejects, repairs
+from ordersieve.quality import anomalies, drift, gate, identity, lateness, profiles, rejects, repairs
 from ordersieve.sources import schemas
 from ordersieve.sources.tables import read_table
+from ordersieve.sources.workspace import new_folder
 
 MATCH_KEYS = ("customer_id", "product_id", "country")
 
@@ -101,3 +102,17 @@ def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the feed's revenue has arrived after each wait, to tell when a figure can be published."""
     feed = read_table(spark, data_dir, "order_feed")
     return lateness.completeness(Shop.from_parquet(spark, data_dir).clean_deliveries(feed))
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the amounts, products and countries of each day's deliveries have moved from those of the export."""
+    return drift.drift_report(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "order_feed"))
+
+
+def input_quality_gate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: list[gate.Rule] | None = None
+) -> DataFrame:
+    """Check the export against the caller's rules or the standard ones, and store the verdict with its evidence."""
+    tables = {name: read_table(spark, data_dir, name) for name in schemas.RAW_TABLES}
+    keeper = gate.QualityGate(spark, output_dir or new_folder(spark, "gate"))
+    return keeper.check(data_dir, tables, gate.standard_rules() if rules is None else rules)

@@ -1,10 +1,19 @@
 """Hand the standard answers over as CSV: one folder with one sorted file each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordersieve.functions.money import wide_total
+from ordersieve.functions.times import SECONDS_PER_DAY, utc_month
+from ordersieve.operators.lookup import look_up
+from ordersieve.plans.together import run_together
+from ordersieve.reports import revenue
 from ordersieve.sources.csv_files import read_back, write_sorted_file
+from ordersieve.sources.workspace import pin, stage
 
+ACCOUNTING_FOLDER = "cleaning_accounting"
 # These answers are league tables, best first. All others are sorted by their first column.
 RANKED_BY_REVENUE = {"revenue_by_country", "revenue_by_country_sql", "top_ten_customers", "revenue_by_category"}
 
@@ -15,3 +24,42 @@ def publish(name: str, answer: DataFrame, output_dir: str) -> DataFrame:
     ranking = [F.desc("revenue")] if name in RANKED_BY_REVENUE else []
     write_sorted_file(answer, folder, *ranking, F.asc(answer.columns[0]))
     return read_back(answer.sparkSession, folder, answer.schema)
+
+
+def publish_standard_answers(
+    clean_orders: DataFrame, customers: DataFrame, products: DataFrame, output_dir: str, year: int
+) -> dict[str, DataFrame]:
+    """Publish all seven answers, and return them by name. The orders should be stored: they are read three times.
+
+    One pass totals them by month, country and category for four of the answers, one by customer for
+    two more, and the third belongs to the SQL statement, which has to see the orders themselves.
+    """
+    spark = clean_orders.sparkSession
+    totals, buyers = run_together(
+        spark,
+        partial(pin, _monthly_totals(clean_orders, products)),
+        partial(stage, revenue.per_buyer(clean_orders, customers), "buyers"),
+    )
+    catalogued = totals.where("catalogued")
+    answers = {
+        "revenue_by_country": totals.groupBy("country").agg(revenue.revenue(), F.sum("orders").alias("orders")),
+        "revenue_by_country_sql": revenue.run_sql(clean_orders, revenue.REVENUE_BY_COUNTRY_STATEMENT),
+        "top_ten_customers": revenue.top_customers(buyers),
+        "revenue_by_category": revenue.by_category(catalogued),
+        "aov_by_signup_year": revenue.order_value_by_signup_year(buyers),
+        "monthly_revenue": revenue.by_month(totals, year),
+        "best_category_per_country": revenue.best_category_per_country(catalogued),
+    }
+    stored = run_together(spark, *[partial(publish, name, answer, output_dir) for name, answer in answers.items()])
+    return dict(zip(answers, stored, strict=True))
+
+
+def _monthly_totals(clean_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The orders of each month, country and category as if they were one, placed when the month began."""
+    catalogue = products.select("product_id", "category", F.lit(True).alias("catalogued"))
+    month_start = F.timestamp_seconds(F.unix_date(utc_month(F.col("ts"))).cast("long") * SECONDS_PER_DAY)
+    return (
+        look_up(clean_orders, catalogue, "product_id", "left", spread_by="order_id")
+        .groupBy(month_start.alias("ts"), "country", "category", "catalogued")
+        .agg(wide_total("amount").alias("amount"), revenue.order_count())
+    )

@@ -19,6 +19,6 @@ def label_orders(orders: DataFrame, rule: LabelRule) -> DataFrame:
 
 def require_standard_counts(labelled: DataFrame) -> None:
     """Raise ``ReconciliationError`` unless the labels occur exactly as often as the standard sizes."""
-    # Both sides count the same rows, so a difference in one direction shows in the other as well.
-    if not labelled.groupBy("size").count().exceptAll(count_sizes(labelled)).isEmpty():
+    both = F.stack(F.lit(2), F.col("size"), F.lit(1), size_label(F.col("amount")), F.lit(-1)).alias("size", "surplus")
+    if not labelled.select(both).groupBy("size").agg(F.sum("surplus").alias("surplus")).where("surplus != 0").isEmpty():
         raise ReconciliationError("the rule's labels do not add up to the standard size counts")

@@ -19,8 +19,6 @@ class Setting:
 
 # A key or group with no more rows than this is left to one task.
 MIN_SLICE_ROWS = Setting("spark.ordersieve.minSliceRows", 100_000)
-# A smaller table is read by too few tasks to fill the cores, so shuffling all of its rows does good.
-SIEVE_MIN_BYTES = Setting("spark.ordersieve.sieveMinBytes", 16 * 1024 * 1024)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -5,15 +5,6 @@ from pyspark.sql import DataFrame
 
 def replace_table(frame: DataFrame, folder: str, column: str) -> None:
     """Write the table anew, partitioned by ``column``."""
-    _write(frame, folder, column, "static")
-
-
-def replace_partitions(frame: DataFrame, folder: str, column: str) -> None:
-    """Write the partitions that ``frame`` has rows for and keep the others. Safe to repeat."""
-    _write(frame, folder, column, "dynamic")
-
-
-def _write(frame: DataFrame, folder: str, column: str, overwrite_mode: str) -> None:
     # Rebalancing gathers a partition's rows into few files, yet splits a huge partition over many tasks.
-    writer = frame.hint("rebalance", column).write.option("partitionOverwriteMode", overwrite_mode)
+    writer = frame.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite", partitionBy=column)

@@ -1,9 +1,22 @@
-"""The two things that PySpark cannot do with shared storage, through Hadoop's file system API."""
+"""What PySpark cannot do with shared storage, through Hadoop's file system API.
 
+The library removes only folders that it has named and made itself since the program started.
+"""
+
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_own_names: set[str] = set()
+
+
+def fresh_folder(prefix: str) -> str:
+    """A path that starts with ``prefix`` and that nothing else uses. Only such folders can be discarded."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    _own_names.add(_name_of(folder))
+    return folder
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern with wildcards, sorted."""
@@ -11,10 +24,29 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path))
 
 
-def discard_on_exit(spark: SparkSession, folder: str) -> None:
-    """Have a folder that this application has made removed when the application ends."""
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
     file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    return file_system.getContentSummary(path).getLength()
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if it came from ``fresh_folder`` in this run. Any other is left alone."""
+    if _name_of(folder) in _own_names:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        _own_names.remove(_name_of(folder))
+
+
+def discard_on_exit(spark: SparkSession, folder: str) -> None:
+    """Like ``discard``, but only when the application ends."""
+    if _name_of(folder) in _own_names:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+
+
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:

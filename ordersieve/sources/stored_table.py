@@ -1,113 +1,176 @@
-"""Parquet tables that loads and streams can change safely.
+"""Parquet tables that loads and streams can change safely, at a cost that follows the change.
 
-A table only ever gains folders::
+A table is a few folders ``layer=FIRST-LAST-...``, each with the rows that its span of versions adds,
+replaces or deletes, sorted by key. A layer counts once Spark has marked it with ``_SUCCESS``, so a
+write that is stopped leaves the earlier table readable, and a version that is written again is skipped.
 
-    snapshots/version=N/attempt=X    every row as of version N
-    changes/version=N/attempt=X      the rows that version N adds, replaces or deletes
-
-An attempt counts once Spark has marked it with ``_SUCCESS``. A write that is stopped therefore
-leaves the earlier table readable, and a version that is written again is skipped.
+Layers are merged when the newer ones outweigh an older one, so their number, and the number of times
+that a row is rewritten, grow only with the logarithm of the table's size.
 """
 
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordersieve.operators.id_ranges import near_ids
 from ordersieve.operators.ranking import first_per_key
 from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.literals import frame_of
-from ordersieve.sources.storage import glob
+from ordersieve.sources.storage import discard, fresh_folder, glob, stored_bytes
 
-SNAPSHOTS = "snapshots"
-CHANGES = "changes"
-EITHER_KIND = "*"
 STARTING_VERSION = 0
-CHANGES_PER_SNAPSHOT = 20
+# A layer is merged with all newer ones once they are this many times its size.
+MERGE_RATIO = 3
 
 
-class StoredTable:
-    """A table with one writer. With a ``key``, a later row replaces the earlier one; without, rows add up."""
+class Layer(NamedTuple):
+    """The ``folder`` with the changes of the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str] = ()) -> None:
+class StoredTable:
+    """A table with one writer. With a ``key``, a later row replaces the earlier one; without, rows add up.
+
+    The starting version and the last two can always be read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.key = list(key)
+        self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
-        """Whether any version has been written to the end."""
-        return bool(self._finished(EITHER_KIND))
+        """Whether the starting rows have been stored."""
+        return any(layer.first == STARTING_VERSION for layer in self._layers())
 
     def version(self) -> int:
         """The latest finished version, or ``STARTING_VERSION`` if there is none."""
-        return max(self._finished(EITHER_KIND), default=STARTING_VERSION)
+        return max((layer.last for layer in self._layers()), default=STARTING_VERSION)
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run has done so."""
-        self.write_snapshot(STARTING_VERSION, rows)
+    def has_version(self, version: int) -> bool:
+        """Whether a version has been written, and not yet merged with a later one."""
+        return any(layer.last == version for layer in self._layers())
 
-    def write_snapshot(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table as of ``version``."""
-        self._write(SNAPSHOTS, version, rows.to(self.schema.toNullable()))
+    def create(self, rows: DataFrame) -> None:
+        """Store the starting rows, beneath any changes, unless an earlier run has done so."""
+        self._write(STARTING_VERSION, STARTING_VERSION, self._kept(rows))
 
     def write_changes(self, version: int, rows: DataFrame | None = None, deleted: DataFrame | None = None) -> None:
-        """Add or replace ``rows`` and remove the keys of ``deleted``, at a cost that follows only their size.
+        """Add or replace ``rows`` and remove the keys of ``deleted``.
 
-        A keyed table also takes a snapshot now and then, so that a reader has few changes to merge.
+        Layers that this run has made and merged are removed one write later, when no frame reads them any more.
         """
-        parts = [] if rows is None else [rows.to(self.schema.toNullable()).withColumn("deleted", F.lit(False))]
+        parts = [] if rows is None else [self._kept(rows)]
         parts += [] if deleted is None else [deleted.select(*self.key, F.lit(True).alias("deleted"))]
-        self._write(CHANGES, version, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
-        if self.key and version % CHANGES_PER_SNAPSHOT == 0:
-            self.write_snapshot(version, self.read(version))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version``, by default the latest."""
-        version = self.version() if version is None else version
-        snapshots = self._between(SNAPSHOTS, STARTING_VERSION - 1, version)
-        base = max(snapshots, default=STARTING_VERSION)
-        rows = self._scan(SNAPSHOTS, [snapshots[base]] if snapshots else []).select(*self.schema.names)
-        later = self._between(CHANGES, base, version).values()
-        if not later:
-            return rows
-        if self.key:
-            changed = self._scan(CHANGES, later).select(*[F.col(name).alias(f"_{name}") for name in self.key])
-            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-            rows = rows.join(broadcast_if_small(changed), same_key, "left_anti")
-        return rows.unionByName(self._merged(later))
+        self._write(version, version, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+        self.discard_superseded()
+        self._merge_before(version)
+
+    def start_anew(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table and its starting rows, in one step that supersedes all versions so far."""
+        self._write(STARTING_VERSION, self.version() + 1, self._kept(rows))
+
+    def discard_superseded(self) -> list[str]:
+        """Remove the folders of this run that no version needs. Those of earlier runs stay, and are returned."""
+        needed, pattern = {layer.folder for layer in self._layers()}, f"{self.folder}/layer=*"
+        for folder in set(glob(self.spark, pattern)) - needed:
+            discard(self.spark, folder)
+        return [folder for folder in glob(self.spark, pattern) if folder not in needed]
+
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest.
+
+        With ``matching``, only the rows whose first key column, an id, has a value that occurs in the
+        column of that name there. The scan then skips the parts of the files that hold no such id.
+        """
+        layers = self._through(version)
+        if matching is None or not layers:
+            return self._combined(layers, F.lit(True))
+        ids = matching.select(self.key[0])
+        nearby = self._combined(layers, near_ids(ids, self.key[0]))
+        return nearby.join(broadcast_if_small(ids.distinct(), no_larger_than=ids), self.key[0], "left_semi").to(self.schema)
 
     def read_changes(self, after: int = STARTING_VERSION, through: int | None = None) -> DataFrame:
         """The rows written after one version that still stand at another, by default the latest."""
-        return self._merged(self._between(CHANGES, after, self.version() if through is None else through).values())
+        return self._combined(self._through(through)[len(self._through(after)) :], F.lit(True))
 
-    def _merged(self, folders: Collection[str]) -> DataFrame:
-        changes = self._scan(CHANGES, folders)
-        if self.key and len(folders) > 1:
-            changes = first_per_key(changes, self.key, [F.desc("version")])
-        return changes.where(~F.col("deleted")).select(*self.schema.names)
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema).withColumn("deleted", F.lit(False))
 
-    def _scan(self, kind: str, folders: Collection[str]) -> DataFrame:
-        schema = StructType(list(self.schema.fields)).add("deleted", "boolean").add("version", "long")
-        if not folders:
+    def _combined(self, layers: list[Layer], wanted: Column) -> DataFrame:
+        """The oldest layer, which is the large one, is not shuffled as long as the changed keys fit a broadcast."""
+        if self.key and len(layers) > 1:
+            changed = self._scan(layers[1:]).where(wanted).select([F.col(name).alias(f"_{name}") for name in self.key])
+            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
+            unchanged = self._scan(layers[:1]).join(broadcast_if_small(changed), same_key, "left_anti")
+            rows = unchanged.unionByName(self._latest(layers[1:]))
+        else:
+            rows = self._scan(layers)
+        return rows.where(wanted & ~F.col("deleted")).select(*self.schema.names)
+
+    def _latest(self, layers: list[Layer]) -> DataFrame:
+        rows, first_version = self._scan(layers), F.substring_index("layer", "-", 1).cast("long")
+        return first_per_key(rows, self.key, [first_version.desc()]) if self.key and len(layers) > 1 else rows
+
+    def _scan(self, layers: list[Layer]) -> DataFrame:
+        schema = StructType(list(self.schema.fields)).add("deleted", "boolean").add("layer", "string")
+        if not layers:
             return frame_of(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.folder}/{kind}").parquet(*folders)
-
-    def _between(self, kind: str, after: int, through: int) -> dict[int, str]:
-        return {version: folder for version, folder in self._finished(kind).items() if after < version <= through}
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        if not self._finished(kind, version):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.folder}/{kind}/version={version}/attempt={uuid.uuid4()}")
-
-    def _finished(self, kind: str, version: int | str = "*") -> dict[int, str]:
-        """The folder of each version that has been written to the end."""
-        markers = glob(self.spark, f"{self.folder}/{kind}/version={version}/attempt=*/_SUCCESS")
-        return {int(marker.split("/")[-3].partition("=")[2]): marker.rpartition("/")[0] for marker in markers}
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*[layer.folder for layer in layers])
+
+    def _merge_before(self, version: int) -> None:
+        settled = [layer for layer in self._layers() if layer.first > STARTING_VERSION and layer.last < version]
+        if len(settled) > MERGE_RATIO:
+            sizes = [stored_bytes(self.spark, layer.folder) for layer in settled]
+            for oldest in range(len(settled) - 1):
+                if MERGE_RATIO * sizes[oldest] <= sum(sizes[oldest + 1 :]):
+                    self._write(settled[oldest].first, settled[-1].last, self._latest(settled[oldest:]).drop("layer"))
+                    break
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
+        if any(layer.first <= first and last <= layer.last for layer in self._layers()):
+            return
+        if self.key:
+            # The files of a lasting layer get key ranges of their own. A single change is just sorted where it is.
+            lasting = first == STARTING_VERSION or first < last
+            rows = rows.repartitionByRange(*self.key) if lasting else rows
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(fresh_folder(f"{self.folder}/layer={first}-{last}"), partitionBy=self.partition_by)
+
+    def _through(self, version: int | None) -> list[Layer]:
+        layers = [layer for layer in self._layers() if version is None or layer.first <= version]
+        if version not in (None, STARTING_VERSION) and layers and layers[-1].last > version:
+            raise ValueError(f"version {version} of {self.folder} has been merged with later ones")
+        return layers
+
+    def _layers(self) -> list[Layer]:
+        """The finished layers that no wider one supersedes, oldest first."""
+        finished, live = [], []
+        for marker in glob(self.spark, f"{self.folder}/layer=*/_SUCCESS"):
+            first, last, _ = marker.rpartition("layer=")[2].split("-")
+            finished.append(Layer(int(first), int(last), marker.removesuffix("/_SUCCESS")))
+        for layer in sorted(finished, key=lambda layer: (layer.first, -layer.last)):
+            if not live or layer.first > live[-1].last:
+                live.append(layer)
+        return live
 
 
 def add_to_totals(table: StoredTable, version: int, increments: DataFrame) -> None:

@@ -1,12 +1,11 @@
 """Intermediate results, kept in shared storage so that they outlive a lost executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.session import is_local
-from ordersieve.sources.storage import discard_on_exit
+from ordersieve.sources.storage import discard_on_exit, fresh_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -27,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder in shared storage that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return fresh_folder(f"{shared_folder(spark)}/{purpose}")
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -36,13 +35,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
+def stage(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute a frame now as a Parquet table that lasts as long as the application.
 
     Unlike a checkpoint, it can be pruned by its readers, and Spark knows its size.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
-    frame.write.parquet(folder, mode="errorifexists")
+    frame.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
     discard_on_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -15,6 +15,9 @@ from ordersieve.sources.stored_table import StoredTable
 from ordersieve.streaming.runner import StreamJob
 
 HELD_ORDERS = with_times(CLEAN_ORDERS, "sent_at", "held_until")
+RELEASED_ORDERS = with_times(HELD_ORDERS, "released_at")
+# Held orders are stored by customer, so that a batch reads only those of the customers whom it announces.
+BY_CUSTOMER = ("customer_id", "order_id")
 ARRIVALS = "customer_id long, arrived_at timestamp"
 
 
@@ -30,10 +33,8 @@ class AwaitCustomers(StreamJob):
         super().__init__(raw_customers, output_dir)
         self.wait_seconds = wait_hours * SECONDS_PER_HOUR
         self.arrivals = StoredTable(self.spark, f"{output_dir}/arrivals", ARRIVALS, key=["customer_id"])
-        self.quarantine = StoredTable(self.spark, f"{output_dir}/quarantine", HELD_ORDERS, key=["order_id"])
-        self.released = StoredTable(
-            self.spark, f"{output_dir}/released", with_times(HELD_ORDERS, "released_at"), key=["order_id"]
-        )
+        self.quarantine = StoredTable(self.spark, f"{output_dir}/quarantine", HELD_ORDERS, BY_CUSTOMER)
+        self.released = StoredTable(self.spark, f"{output_dir}/released", RELEASED_ORDERS, BY_CUSTOMER)
 
     def prepare(self, order_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
         """Both feeds as one stream, in which a row without ``order_id`` announces a customer."""
@@ -43,7 +44,8 @@ class AwaitCustomers(StreamJob):
         self._record_arrivals(batch.where(F.col("order_id").isNull()), version)
         in_time = F.coalesce(F.col("arrived_at") <= F.col("held_until"), F.lit(False))
         with reused(self._to_judge(batch.where(F.col("order_id").isNotNull()), version)) as orders:
-            judged = look_up(orders, self.arrivals.read(version), "customer_id", "left", spread_by="order_id")
+            arrivals = self.arrivals.read(version, matching=orders)
+            judged = look_up(orders, arrivals, "customer_id", "left", spread_by="order_id")
             released = judged.where(in_time).withColumn("released_at", F.greatest("sent_at", "arrived_at"))
             self.released.write_changes(version, released)
             self.quarantine.write_changes(
@@ -63,15 +65,15 @@ class AwaitCustomers(StreamJob):
 
     def _record_arrivals(self, announcements: DataFrame, version: int) -> None:
         earliest = announcements.groupBy("customer_id").agg(F.min("sent_at").alias("arrived_at"))
-        stored = self.arrivals.read(version - 1).withColumnRenamed("arrived_at", "stored_at")
+        stored = self.arrivals.read(version - 1, matching=announcements).withColumnRenamed("arrived_at", "stored_at")
         is_earlier = F.col("stored_at").isNull() | (F.col("arrived_at") < F.col("stored_at"))
         self.arrivals.write_changes(version, earliest.join(stored, "customer_id", "left").where(is_earlier))
 
     def _to_judge(self, orders: DataFrame, version: int) -> DataFrame:
         """The batch's orders of unknown customers, and the stored ones whose customer's arrival just moved."""
         new = unknown(self.known_customers.flag(orders.distinct(), shaped_like=orders))
-        stored = self.quarantine.read(version - 1).unionByName(self.released.read(version - 1).drop("released_at"))
-        moved = self.arrivals.read_changes(version - 1, version).select("customer_id")
-        reopened = look_up(stored, moved, "customer_id", "left_semi", spread_by="order_id")
+        moved = self.arrivals.read_changes(version - 1, version)
+        held, released = (table.read(version - 1, matching=moved) for table in (self.quarantine, self.released))
+        reopened = held.unionByName(released.drop("released_at"))
         held_until = seconds_later(F.col("sent_at"), self.wait_seconds)
         return new.withColumn("held_until", held_until).unionByName(reopened).distinct()

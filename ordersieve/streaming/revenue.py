@@ -43,7 +43,7 @@ class TopCustomers(StreamJob):
     def __init__(self, raw_customers: DataFrame, output_dir: str, count: int = 10) -> None:
         super().__init__(raw_customers, output_dir)
         self.count = count
-        self.leaders = StoredTable(self.spark, f"{output_dir}/top_customers", LEADERS)
+        self.leaders = StoredTable(self.spark, f"{output_dir}/top_customers", LEADERS, key=["place"])
 
     def prepare(self, order_feed: DataFrame) -> DataFrame:
         orders = first_deliveries(validate(order_feed).select("order_id", "customer_id", "amount"))
@@ -57,7 +57,7 @@ class TopCustomers(StreamJob):
         records = latest_records(self.raw_customers.where(F.col("customer_id").isin(list(revenues))))
         names = dict(records.select("customer_id", "name").collect())
         rows = [(place, customer, names[customer], revenues[customer]) for place, customer in enumerate(revenues, 1)]
-        self.leaders.write_snapshot(version, frame_of(self.spark, rows, LEADERS))
+        self.leaders.write_changes(version, frame_of(self.spark, rows, LEADERS))
 
     def _best(self, totals: DataFrame) -> DataFrame:
         return totals.orderBy(F.desc("revenue"), "customer_id").limit(self.count)

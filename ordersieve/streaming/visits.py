@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ordersieve.cleaning.customers import known
 from ordersieve.cleaning.orders import validate
 from ordersieve.plans.reuse import reused
-from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.reports.revenue import order_count, revenue
 from ordersieve.sources.stored_table import StoredTable
 from ordersieve.streaming.runner import StreamJob, first_deliveries
@@ -31,9 +30,7 @@ class CustomerVisits(StreamJob):
         return first_deliveries(validate(order_feed).select("order_id", "customer_id", "ts", "amount"))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        ids = batch.select("customer_id")
-        touched = broadcast_if_small(ids.distinct(), no_larger_than=ids)
-        stored = self.visits.read(version - 1).join(touched, "customer_id", "left_semi")
+        stored = self.visits.read(version - 1, matching=batch)
         new = self._pieces_of(known(self.known_customers.flag(batch)))
         pieces = stored.withColumn("is_new", F.lit(False)).unionByName(new)
         with reused(pieces.withColumn("visit_start", self._visit_start())) as assigned:

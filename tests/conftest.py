@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.session import build_session, scoped_settings
-from ordersieve.settings import MIN_SLICE_ROWS, SIEVE_MIN_BYTES
+from ordersieve.settings import MIN_SLICE_ROWS
 from ordersieve.sources.schemas import TABLES
+from ordersieve.sources.storage import fresh_folder
 from ordersieve.sources.stored_table import StoredTable
 from tests.shops import awkward_tables, write_tables
 
@@ -33,19 +34,25 @@ def spark() -> SparkSession:
     return session
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -65,13 +72,6 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture
-def always_sift(spark: SparkSession) -> Iterator[None]:
-    """Look for repeated ids ahead of the shuffle, however small the table."""
-    with scoped_settings(spark, {SIEVE_MIN_BYTES.name: 0}):
-        yield
-
-
 @pytest.fixture
 def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
     """The text of a frame's physical plan."""
@@ -91,10 +91,10 @@ def stop_at_write() -> Callable[[int], AbstractContextManager]:
     def stopping(number: int) -> Iterator[None]:
         write, numbers = StoredTable._write, count(1)
 
-        def write_or_stop(table, kind, version, rows):
+        def write_or_stop(table, first, last, rows):
             if next(numbers) != number:
-                return write(table, kind, version, rows)
-            folder = Path(table.folder, kind, f"version={version}", "attempt=stopped")
+                return write(table, first, last, rows)
+            folder = Path(fresh_folder(f"{table.folder}/layer={first}-{last}"))
             folder.mkdir(parents=True, exist_ok=True)
             # A corrupt file, made up for the test.
             (folder / "part-00000.parquet").write_text("cut short")

@@ -15,7 +15,7 @@ DEFINED = {
     for name in queries_of(package)
     if files(f"ordersieve.{package}").joinpath("sql", f"{name}.sql").is_file()
 }
-ROWS_WITHOUT_INPUT = {"csv_quality_report": 9, "tuning_comparison": 10}
+ROWS_WITHOUT_INPUT = {"csv_quality_report": 9, "tuning_comparison": 11, "hot_customer_relief": 2}
 
 
 def check(spark, data_dir, name):
@@ -33,9 +33,8 @@ def test_on_an_awkward_shop_with_shuffled_joins(spark, awkward_dir, name):
     check(spark, awkward_dir, name)
 
 
-@pytest.mark.usefixtures("always_sift")
 @pytest.mark.parametrize("name", ["dedup_orders", "tag_orders", "conflicting_order_copies", "customer_order_sequence"])
-def test_on_an_awkward_shop_with_sifted_orders(spark, awkward_dir, name):
+def test_on_an_awkward_shop_with_broadcast_joins(spark, awkward_dir, name):
     check(spark, awkward_dir, name)
 
 

@@ -1,22 +1,27 @@
 """The report job, the generator, the tuning comparison and the command line."""
 
 import math
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ordersieve.catalog import all_queries
-from ordersieve.cleaning.accounting import OrderCounts
+from ordersieve.cleaning.accounting import FIGURES, OrderCounts
 from ordersieve.cleaning.shop import Shop
 from ordersieve.cli import main
-from ordersieve.definitions import definition
+from ordersieve.definitions import definition, with_cleaning_steps
 from ordersieve.errors import ReconciliationError
 from ordersieve.jobs import generate, queries
 from ordersieve.jobs.report import run_report
+from ordersieve.jobs.tuning import standard_comparisons
 from ordersieve.plans.comparison import Variant, compare
+from ordersieve.reports.publish import ACCOUNTING_FOLDER
 from ordersieve.session import scoped_settings
+from ordersieve.sources.workspace import shared_folder
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
 
 
@@ -31,6 +36,8 @@ def test_the_report_writes_every_answer_and_a_rerun_replaces_it(spark, small_dir
 
     (figures,) = run_sql(small_dir, definition("cleaning", "data_quality_report")).to_pylist()
     assert report.figures | {"reconciled": True} == figures
+    stored_figures = spark.read.csv(str(tmp_path / "out" / ACCOUNTING_FOLDER), FIGURES, header=True)
+    assert_rows(stored_figures, report.figures.items())
     assert len(report.folders) == 8 and (tmp_path / "out" / "notes.txt").exists()
     for name, rows in report.folders.items():
         package = "cleaning" if name == "orphan_orders" else "reports"
@@ -39,6 +46,16 @@ def test_the_report_writes_every_answer_and_a_rerun_replaces_it(spark, small_dir
     assert_rows(run_report(spark, str(tmp_path / "in"), str(tmp_path / "out")).control_totals(), totals)
 
 
+def test_the_report_keeps_one_copy_of_the_orders_and_answers_read_only_its_clean_part(spark, tiny_dir, tmp_path, plan_of):
+    Shop.from_parquet(spark, tiny_dir).to_csv(str(tmp_path / "in"))
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.iterdir())
+    run_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    tables = {folder.name.rpartition("-")[0] for folder in set(scratch.iterdir()) - earlier}
+    assert tables - {"rdd"} == {"raw_customers", "products", "buyers", "judged-orders"}
+    assert re.search(r"PartitionFilters: .*outcome#\d+ = clean", plan_of(spark.table("clean_orders")))
+
+
 def test_nothing_is_published_unless_the_counts_reconcile(spark, tiny_dir, tmp_path, monkeypatch):
     judge = Shop.judged_orders.func
     monkeypatch.setattr(Shop, "judged_orders", property(lambda shop: judge(shop).where("outcome != 'orphan'")))
@@ -117,25 +134,39 @@ def test_tuning_shows_its_savings_and_restores_the_session(spark, small_dir):
     settings = spark.conf.getAll
     result = {(row.comparison, row.variant): row for row in queries.tuning_comparison(spark, small_dir).collect()}
     assert spark.conf.getAll == settings
-    assert len(result) == 10 and all(row.same_answer and row.answer_rows > 0 for row in result.values())
+    assert len(result) == 11 and all(row.same_answer and row.answer_rows > 0 for row in result.values())
     savings = {
         "joining": "shuffle_bytes",
         "partition_count": "shuffle_tasks",
-        "skew": "shuffle_tasks",
+        "skew": "max_task_rows",
         "reuse": "shuffle_rows",
     }
     for comparison, cost in savings.items():
         assert 0 < result[comparison, "after"][cost] < result[comparison, "before"][cost], comparison
+    assert result["reuse", "after"].cache_fill_seconds > 0 and result["skew", "after"].median_task_rows > 0
+
+
+def test_tuning_compares_the_same_variants_when_customers_cannot_be_broadcast(spark, awkward_dir):
+    planned = standard_comparisons(Shop.from_parquet(spark, awkward_dir))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = queries.tuning_comparison(spark, awkward_dir).select("comparison", "variant", "setup", "applicable")
+    variants = [(name, side, variant) for name in planned for side, variant in planned[name].items()]
+    assert_rows(result, [(name, side, variant.setup, side != "broadcast") for name, side, variant in variants])
 
 
-def test_tuning_does_not_broadcast_customers_who_do_not_fit(spark, awkward_dir, no_broadcast):
-    result = queries.tuning_comparison(spark, awkward_dir).collect()
-    setups = {(row.comparison, row.variant): row.setup for row in result}
-    assert "totals per customer" in setups["joining", "after"]
+def test_spreading_the_busiest_accounts_halves_the_largest_task(spark, small_dir, tmp_path):
+    totals = "SELECT count(*) AS n, sum(amount) AS paid FROM clean_orders GROUP BY customer_id"
+    expected = run_sql(small_dir, with_cleaning_steps(f"SELECT sum(n), sum(paid), max(n) FROM ({totals})"))
+    ((orders, paid, busiest),) = rows_of(expected)
+    before, after = queries.hot_customer_relief(spark, small_dir, str(tmp_path)).collect()
+    assert [before[:3], after[:3]] == [("before", orders, paid), ("after", orders, paid)]
+    assert 0 < before.median_rows < after.median_rows < after.max_rows <= busiest / 2 <= before.max_rows / 2
+    stored = spark.read.csv(str(tmp_path / "hot_customer_relief"), header=True, inferSchema=True)
+    assert stored.where("seconds > 0 AND preparation_seconds > 0").count() == 2
 
 
 def test_a_choice_that_changes_the_answer_is_refused(spark):
-    pair = Variant("right", [spark.range(3)]), Variant("wrong", [spark.range(1, 4)])
+    pair = {"before": Variant("right", [spark.range(3)]), "after": Variant("wrong", [spark.range(1, 4)])}
     with pytest.raises(ReconciliationError, match="wrong"):
         compare(spark, {"made up": pair})
 
@@ -147,6 +178,8 @@ def test_the_command_line_generates_reports_and_answers_sql(spark, tmp_path, cap
     main(["sql", export, "SELECT count(DISTINCT country) AS countries FROM clean_orders"], spark)
     shown = capsys.readouterr().out
     assert "orphans_set_aside" in shown and "best_category_per_country" in shown and "|8        |" in shown
+    main(["sql", export, "SELECT * FROM clean_orders", "--output-dir", str(tmp_path / "rows")], spark)
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == spark.table("clean_orders").count() > 1_900
 
 
 def test_the_command_line_lists_and_stores_queries(spark, tiny_dir, tmp_path, capsys):

@@ -2,23 +2,28 @@
 
 from datetime import date
 
+import duckdb
 import pytest
-from pyspark.sql import Row
 
 from ordersieve.catalog import queries_of
 from ordersieve.definitions import definition, with_cleaning_steps
-from ordersieve.errors import ReconciliationError
-from ordersieve.loads import append, queries
+from ordersieve.errors import ReconciliationError, UnfinishedPurgeError
+from ordersieve.loads import queries
 from ordersieve.loads.feed import Load
-from ordersieve.loads.recover import OrphanRecovery
+from ordersieve.loads.store import ShopStore
+from ordersieve.reports import revenue
+from ordersieve.sources import storage
+from ordersieve.sources.literals import frame_of
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.shops import awkward_tables, customer, order, sent, write_tables
 
 LOADS = queries_of("loads")
+FEED_LOADS = [name for name in LOADS if name not in ("recover_orphans", "purge_inactive_customers")]
+# The writes at which each load is stopped, where those are not its first three.
+STOPS = {"recover_orphans": [1, 2], "purge_inactive_customers": [3, 4], "daily_refresh_job": [8, 10]}
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
-@pytest.mark.parametrize("name", LOADS)
+@pytest.mark.parametrize(("name", "write"), [(name, n) for name in LOADS for n in STOPS.get(name, [1, 2, 3])])
 def test_a_load_resumes_after_a_stop_and_can_be_repeated(spark, awkward_dir, tmp_path, stop_at_write, name, write):
     with stop_at_write(write):
         LOADS[name](spark, awkward_dir, str(tmp_path))
@@ -26,7 +31,7 @@ def test_a_load_resumes_after_a_stop_and_can_be_repeated(spark, awkward_dir, tmp
         assert_same(LOADS[name](spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, definition("loads", name)))
 
 
-@pytest.mark.parametrize("name", [name for name in LOADS if name != "recover_orphans"])
+@pytest.mark.parametrize("name", FEED_LOADS)
 def test_rows_that_arrive_for_days_already_loaded_are_picked_up(spark, tmp_path, name):
     tables = awkward_tables()
     feeds = {feed: tables.pop(feed) for feed in ("order_feed", "customer_feed")}
@@ -41,31 +46,99 @@ def test_appended_orders_and_orphans_are_stored_once(spark, awkward_dir, tmp_pat
     with stop_at_write(2):
         queries.append_order_feed(spark, awkward_dir, str(tmp_path))
     queries.append_order_feed(spark, awkward_dir, str(tmp_path), loads=1)
-    for outcome, folder in append.FOLDERS.items():
+    store = ShopStore(spark, str(tmp_path))
+    for outcome, stored in {"clean": store.clean_orders(), "orphan": store.quarantine()}.items():
         expected = f"""
-            SELECT * EXCLUDE (outcome), CAST(sent_at AS DATE) AS load_date
+            SELECT * EXCLUDE (outcome, sent_at)
             FROM tagged_feed ANTI JOIN raw_orders USING (order_id) WHERE outcome = '{outcome}'
         """
-        assert_same(spark.read.parquet(str(tmp_path / folder)), run_sql(awkward_dir, with_cleaning_steps(expected)))
+        assert_same(stored, run_sql(awkward_dir, with_cleaning_steps(expected)))
 
 
-def test_a_load_that_loses_rows_is_refused():
-    day = date(2026, 7, 1)
-    line = Row(load_date=day, duplicates=1, bad_amounts=1, bad_timestamps=1, orphans=1, appended=1)
-    append.reconcile(Load(None, {day: 5}), [line])
+def test_a_load_that_loses_rows_is_refused(spark):
+    lines = frame_of(spark, [(date(1970, 1, 8), 2, 3)], "load_date date, kept long, dropped long")
+    Load(None, {7: 5}).reconcile(lines, "kept", "dropped")
     with pytest.raises(ReconciliationError):
-        append.reconcile(Load(None, {day: 6}), [line])
+        Load(None, {7: 6}).reconcile(lines, "kept", "dropped")
 
 
-def test_a_release_stopped_between_its_two_tables_is_finished(spark, awkward_dir, tmp_path, stop_at_write):
-    with stop_at_write(4):
-        queries.recover_orphans(spark, awkward_dir, str(tmp_path))
-    stored = OrphanRecovery(spark, str(tmp_path))
-    assert stored.clean.version() > stored.quarantine.version()
-
-    queries.recover_orphans(spark, awkward_dir, str(tmp_path))
+def test_each_order_is_clean_or_quarantined_before_and_after_a_stopped_release(spark, awkward_dir, tmp_path, stop_at_write):
+    store = ShopStore(spark, str(tmp_path))
     valid = run_sql(awkward_dir, with_cleaning_steps("FROM clean_orders UNION ALL FROM orphan_orders"))
-    assert_same(stored.clean.read().drop("recovered_at").unionByName(stored.quarantine.read()), valid)
+    with stop_at_write(2):
+        queries.recover_orphans(spark, awkward_dir, store.folder)
+    assert_same(store.clean_orders().union(store.quarantine()), valid)
+    queries.recover_orphans(spark, awkward_dir, store.folder)
+    assert_same(store.clean_orders().union(store.quarantine()), valid)
+
+
+@pytest.fixture
+def three_orders(tmp_path):
+    """Order 1 is corrected, 2 waits for its customer and 3 is new, the last two sent on a sentinel date."""
+    return write_tables(
+        tmp_path / "data",
+        raw_orders=[order(1), order(2, 7, amount=20.0, country="XB")],
+        raw_customers=[customer(1)],
+        products=[(1, "audio", 1.0)],
+        order_feed=[sent(order(1, amount=11.0), "2026-07-01"), sent(order(3, amount=4.0), "9999-12-31 23:59:59")],
+        customer_feed=[sent(customer(7), "9999-12-31")],
+    )
+
+
+def test_all_loads_share_one_table_of_orders_even_on_the_last_day_of_the_calendar(spark, tmp_path, three_orders):
+    def run(name):
+        return LOADS[name](spark, three_orders, str(tmp_path))
+
+    appended = run("append_order_feed").select("load_date", "appended")
+    assert_rows(appended, [(date(2026, 7, 1), 0), (date.max, 1)])
+    assert_rows(run("upsert_order_corrections").select("order_id", "status"), [(1, "updated"), (3, "inserted")])
+    assert_rows(run("restate_monthly_revenue").select("revenue_before", "revenue_after"), [(10, 15)])
+    assert_rows(run("upsert_customers").select("customer_id", "status"), [(1, "unchanged"), (7, "inserted")])
+    assert_rows(run("recover_orphans").select("order_id", "status"), [(2, "recovered")])
+
+    clean = ShopStore(spark, str(tmp_path)).clean_orders()
+    assert_rows(clean.select("order_id"), [(1,), (2,), (3,)])
+    assert_rows(revenue.by_country(clean), [("XA", 15, 2), ("XB", 20, 1)])
+
+
+def test_figures_that_have_fallen_behind_merged_versions_are_counted_afresh(spark, tmp_path, three_orders):
+    store = ShopStore(spark, str(tmp_path))
+    queries.restate_monthly_revenue(spark, three_orders, store.folder)
+    while store.orders.has_version(1):
+        store.merge_orders(store.orders.read().selectExpr("* EXCEPT (known_customer)", "true AS known_customer"))
+    restated = queries.restate_monthly_revenue(spark, three_orders, store.folder)
+    assert_rows(restated.select("country", "revenue_before", "revenue_after"), [("XA", 10, 15), ("XB", 0, 20)])
+
+
+def test_the_daily_job_publishes_answers_and_accounting_from_the_final_store(spark, tmp_path, three_orders):
+    def published(name):
+        (file,) = (tmp_path / "answers" / name).glob("*.csv")
+        return file.read_text().splitlines()
+
+    queries.daily_refresh_job(spark, three_orders, str(tmp_path))
+    assert published("daily_accounting")[1:] == ["2026-07-01,1,0,0,1,1,1,1,11.00", "9999-12-31,1,0,0,1,2,3,0,35.00"]
+    assert published("revenue_by_country") == ["country,revenue,orders", "XB,20.00,1", "XA,15.00,2"]
+    assert published("top_ten_customers")[1:] == ["7,Ann,20.00", "1,Ann,15.00"]
+    assert "orphans_set_aside,1" in published("cleaning_accounting") and len(list(tmp_path.glob("answers/*"))) == 9
+
+
+def test_a_purge_leaves_no_erased_id_in_any_file_or_says_where_one_may_be(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_orders=[order(1, 7, ts="2024-06-30 23:59:59"), order(2, 8, ts="2024-07-01 00:00:00")],
+        raw_customers=[*map(customer, [7, 8, None]), *[customer(9, signup_date=day) for day in ("2024-07-01", "x")]],
+    )
+    purged = queries.purge_inactive_customers(spark, data_dir, str(tmp_path / "store"))
+    assert_rows(purged, [(None, 1, 10), (8, 1, 10), (9, 0, 0)])
+    on_disk = duckdb.sql(f"SELECT DISTINCT customer_id FROM '{tmp_path}/store/**/*.parquet'").fetchall()
+    assert set(on_disk) == {(None,), (8,), (9,)}
+
+    earlier_run = {f"file:{folder}" for folder in tmp_path.glob("store/*/*")}
+    monkeypatch.setattr(storage, "_own_names", set())
+    with pytest.raises(UnfinishedPurgeError) as failure:
+        queries.purge_inactive_customers(spark, data_dir, str(tmp_path / "store"), active_since=date(2025, 1, 1))
+    assert set(failure.value.folders) == earlier_run
+    assert ShopStore(spark, str(tmp_path / "store")).customers.read().isEmpty()
 
 
 def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, tmp_path):
@@ -80,5 +153,5 @@ def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, tmp_p
         queries.restate_monthly_revenue(spark, data_dir, str(tmp_path)),
         [(january, "XA", 1, 1, 10, 10, False), (february, "XA", 1, 0, 10, 0, True), (march, "XA", 0, 1, 0, 7, True)],
     )
-    written = spark.read.parquet(str(tmp_path / "monthly_figures" / "changes"))
+    written = spark.read.parquet(str(tmp_path / "monthly_figures" / "layer=1-*"))
     assert_rows(written.select("order_month"), [(february,), (march,)])

@@ -23,7 +23,6 @@ from ordersieve.operators.pagerank import pagerank
 from ordersieve.operators.quantiles import exact_quantiles
 from ordersieve.operators.ranking import first_per_key, flag_repeats, top_per_group
 from ordersieve.operators.sampling import stratified_sample
-from ordersieve.operators.sieve import SLOTS, sift
 from ordersieve.operators.skew import find_hot_keys
 from ordersieve.plans.costs import shuffle_cost
 from ordersieve.plans.sizing import fits_broadcast
@@ -90,22 +89,6 @@ def test_an_id_set_that_is_not_broadcast_spreads_hot_ids(spark, skewed, no_broad
     assert largest_task_share(ids.flag(skewed, "held", spread_by="id")) < 0.2
 
 
-def test_the_sieve_never_takes_a_repeated_id_for_unique(spark, always_sift):
-    pick = random.Random(6)
-    starts = [-(2**63), -100, 64 * SLOTS - 100, 2**63 - 200]
-    copies = {start + n: pick.choice([1] * 60 + [2] * 4 + [3, 4]) for start in starts for n in range(200)} | {None: 1}
-    rows = [(key,) for key, count in copies.items() for _ in range(count)]
-    unique, suspects = sift(frame_of(spark, rows, "key long").repartition(5), "key")
-    assert_rows(unique.union(suspects), rows)
-    assert {copies[key] for (key,) in rows_of(unique)} == {1}
-    assert (None,) in rows_of(suspects)
-
-
-def test_the_sieve_keeps_only_the_copies_of_sequential_ids(spark, always_sift):
-    copied = spark.range(0, ROWS, 50)
-    assert_same(sift(spark.range(ROWS).union(copied), "id").suspects, copied.union(copied))
-
-
 def test_a_hot_key_shrinks_before_its_first_row_is_picked(skewed):
     firsts = first_per_key(skewed.where("key = 0"), ["key"], [F.desc("id")])
     assert [row.id for row in firsts.collect()] == [ROWS - 3]

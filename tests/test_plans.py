@@ -8,9 +8,12 @@ from ordersieve.cleaning.shop import Shop
 from ordersieve.jobs.tuning import standard_comparisons
 from ordersieve.plans.costs import shuffle_cost
 from ordersieve.plans.reuse import reused
+from ordersieve.plans.sizing import fits_broadcast, is_tiny
 from ordersieve.reports import revenue
+from ordersieve.reports.enriched import enrich
 from ordersieve.session import scoped_settings
 from ordersieve.sources.workspace import stage
+from tests.shops import customer, order, write_tables
 
 
 @pytest.fixture
@@ -25,10 +28,15 @@ def test_cleaning_shuffles_the_orders_once_and_reads_only_the_ids_of_customers(s
     assert shuffle_cost([answer]).rows <= shop.raw_orders.count()
 
 
-def test_sifted_cleaning_shuffles_few_of_the_orders(shop, always_sift):
-    answer = revenue.by_country(shop.clean_orders)
-    answer.collect()
-    assert shuffle_cost([answer]).rows < shop.raw_orders.count() / 5
+def test_a_small_file_of_huge_repeated_names_is_not_broadcast(spark, tmp_path):
+    name = "x" * 40_000
+    customers = [customer(n, name) for n in range(2_000)]
+    data_dir = write_tables(tmp_path, raw_orders=[order(1)], raw_customers=customers, products=[])
+    compressed = Shop.from_parquet(spark, data_dir)
+    assert is_tiny(compressed.raw_customers) and not fits_broadcast(compressed.raw_customers)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        plan = enrich(compressed)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [customer_id" in plan and "BroadcastHashJoin [customer_id" not in plan
 
 
 def test_answers_by_customer_join_totals_rather_than_orders(shop, no_broadcast, plan_of):
@@ -49,11 +57,11 @@ def test_tuning_variants_run_the_way_they_claim(spark, shop, plan_of):
             return plan_of(variant.answers[0].select("*"))
 
     comparisons = standard_comparisons(shop)
-    shuffled, broadcast = map(plan_under_settings, comparisons["joining"])
-    assert "SortMergeJoin" in shuffled and "SortMergeJoin" not in broadcast
-    python, built_in = map(plan_under_settings, comparisons["custom_code"])
+    shuffled, totals, broadcast = map(plan_under_settings, comparisons["joining"].values())
+    assert "SortMergeJoin" in shuffled and "SortMergeJoin" in totals and "SortMergeJoin" not in broadcast
+    python, built_in = map(plan_under_settings, comparisons["custom_code"].values())
     assert "ArrowEvalPython" in python and "Python" not in built_in
-    uncached, cached = comparisons["reuse"]
+    uncached, cached = comparisons["reuse"].values()
     assert "InMemoryTableScan" not in plan_under_settings(uncached)
     with reused(cached.cached):
         assert "InMemoryTableScan" in plan_under_settings(cached)

@@ -4,10 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from ordersieve.plans.costs import rows_scanned
 from ordersieve.plans.reuse import reused
 from ordersieve.session import scoped_settings
+from ordersieve.sources import storage
 from ordersieve.sources.literals import frame_of
-from ordersieve.sources.stored_table import CHANGES_PER_SNAPSHOT, StoredTable, add_to_totals
+from ordersieve.sources.stored_table import StoredTable, add_to_totals
 from ordersieve.sources.workspace import new_folder, shared_folder, stage
 from tests.compare import assert_rows
 
@@ -50,11 +52,40 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, table, stop_at_write):
     assert_rows(table.read(), [("a", 2), ("b", 1), (None, 1)])
 
 
-def test_a_snapshot_spares_readers_the_older_changes(spark, table):
-    table.write_changes(1, deleted=rows(spark, ("a", 0)))
-    table.write_changes(CHANGES_PER_SNAPSHOT, rows(spark, ("b", 2)))
-    assert_rows(table.read(), [("b", 2), (None, 1)])
-    assert all(f"snapshots/version={CHANGES_PER_SNAPSHOT}" in file for file in table.read().inputFiles())
+def test_fifty_batches_leave_few_folders_and_never_rewrite_the_starting_rows(spark, table, tmp_path):
+    (start,), expected = tmp_path.iterdir(), {"a": 1, "b": 1, None: 1}
+    for version in range(1, 51):
+        before, gone = dict(expected), f"k{version - 7}" if version % 2 else "a"
+        table.write_changes(version, rows(spark, (f"k{version}", 1), (None, version)), deleted=rows(spark, (gone, 0)))
+        expected = {name: n for name, n in before.items() if name != gone} | {f"k{version}": 1, None: version}
+        assert len(list(tmp_path.iterdir())) <= 16
+    assert start.exists()
+    assert_rows(table.read(), expected.items())
+    assert_rows(table.read(49), before.items())
+    with pytest.raises(ValueError, match="merged"):
+        table.read(2)
+
+
+def test_a_lookup_reads_no_more_of_a_table_ten_times_the_size(spark, tmp_path):
+    def rows_read(size):
+        stored = StoredTable(spark, str(tmp_path / str(size)), "id long, n long", key=["id"])
+        stored.create(spark.range(size).selectExpr(f"id * 7919 % {size} AS id", "1 AS n"))
+        stored.write_changes(1, frame_of(spark, [(5, 2), (-1, 2)], stored.schema))
+        found = stored.read(matching=frame_of(spark, [(5,), (5,), (150_000,), (None,), (-(2**63),)], "id long"))
+        assert sorted(map(tuple, found.collect())) == [(5, 2), (150_000, 1)]
+        return rows_scanned(found)
+
+    assert rows_read(2_000_000) <= 1.5 * rows_read(200_000) < 100_000
+
+
+def test_only_folders_made_in_this_run_are_removed(spark, table, tmp_path, monkeypatch):
+    (earlier,) = tmp_path.iterdir()
+    monkeypatch.setattr(storage, "_own_names", set())
+    for n in (2, 3):
+        table.start_anew(rows(spark, ("a", n)))
+    storage.discard(spark, str(tmp_path))
+    assert table.discard_superseded() == [f"file:{earlier}"] and len(list(tmp_path.iterdir())) == 2
+    assert_rows(table.read(0), [("a", 3)])
 
 
 def test_totals_count_a_repeated_version_once_and_write_only_what_it_touches(spark, table):
