@@ -23,7 +23,7 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """One whole row per key: the first under ``order_by``."""
-    return top_per_group(frame, keys, order_by, 1).drop("place")
+    return _top(frame, keys, order_by, 1, "_place").drop("_place")
 
 
 def flag_repeats(
@@ -58,6 +58,8 @@ def flag_repeats(
     return ordinary.unionByName(hot.drop("_source", "_lost_in"))
 
 
-def _top(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int) -> DataFrame:
+def _top(
+    frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int, name: str = "place"
+) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return frame.withColumn("place", place).where(F.col("place") <= count)
+    return frame.withColumn(name, place).where(F.col(name) <= count)
