@@ -19,7 +19,9 @@ from ordersieve.sources.workspace import stage
 MIN_COSINE = 0.5
 UNRECOGNISED = "NOASSERTION"
 # Stems of the words without which no sentence of a licence header gets by.
-LEGAL_WORD = "(?i:licen[sc]|copyright|rights reserved|public domain|permission|warrant|distribut|released under|terms of)"
+LEGAL_WORD = (
+    "(?i)licen[sc]|copyright|rights reserved|public domain|permission|warrant|distribut|released under|terms of"
+)
 SENTENCE_END = r"\.\s|\n[^\w\n]*+\n"
 NOTICE_END = r"\n|\. +(?=\p{Lu})"
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying|copyright)(?:[-_][\w.-]+|\.(?:md|txt|rst|lesser))?$"

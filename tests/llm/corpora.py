@@ -21,7 +21,8 @@ ODD_TEXTS = [
 # Names that the operators give to columns of their own.
 CLASHING_NAMES = """
     anchors bucket candidate carried chains component count directory gaps grade host kept leader license listed_id
-    n_tokens n_words notices place result row score sentences severity shingles sketch statistics tail toxic values votes
+    n_tokens n_words notices place result row score sentences severity shingles sketch statistics tail
+    toxic values votes
 """.split()
 
 

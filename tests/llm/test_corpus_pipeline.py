@@ -27,7 +27,7 @@ def write_corpus(spark, tmp_path):
     return write
 
 
-def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, write_corpus, monkeypatch):
+def test_each_stage_takes_effect_though_executors_are_lost(spark, write_corpus, monkeypatch, losses):
     clean = {n: " ".join(prose(n, 120)) for n in range(60)} | {60: None, 61: ""}
     item, schemas = prose("item", 24), []
     faulty = {100 + n: [*prose(100 + n, 80), "zorkk", "grumpf"] for n in range(20)}
@@ -46,6 +46,7 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, write
     expected = [(n, text or "") for n, text in clean.items()] + [(400, f"use password={REDACTION} today")]
     assert_rows(result.select("doc_id", decoded("ids", load_codec(tokenizer_file(PIECE_MODEL)))), expected)
     assert schemas[:-1] == [read_corpus_table(spark, data_dir, "documents").dtypes] * 4
+    assert losses
 
 
 def test_an_empty_corpus_stays_empty(spark, write_corpus):

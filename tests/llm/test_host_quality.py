@@ -45,11 +45,11 @@ def test_statistics_and_limits_by_hand(spark):
 def test_a_large_bad_host_loses_its_good_pages_but_a_small_one_does_not(spark, no_broadcast):
     pages = {f"good{n}.org": (20, n % 4) for n in range(30)} | {"spam.com": (300, 225), "tiny.net": (4, 3)}
     rows = [
-        (f"https://{'WWW.' * (n % 2)}{host}/{n}", "short" if n < failures else " ".join(prose(n, 60)))
+        (n, f"https://{'WWW.' * (n % 2)}{host}/{n}", "short" if n < failures else " ".join(prose(n, 60)))
         for host, (count, failures) in pages.items()
         for n in range(count)
     ]
-    judged = judge_quality(frame_of(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, text string"))
+    judged = judge_quality(frame_of(spark, rows, "doc_id long, source string, text string"))
     verdicts = judged.where("NOT base_failed").select("host", "kept").distinct()
     assert_rows(verdicts, [(host, host != "spam.com") for host in pages])
 

@@ -72,4 +72,5 @@ def test_no_step_runs_python(spark, plan_of, monkeypatch, rows):
     monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     scanned = scan_licenses(files_of(spark, rows))
     assert scanned.count() == len(rows)
-    assert plans and not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans) + plan_of(scanned))
+    assert plans
+    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans) + plan_of(scanned))

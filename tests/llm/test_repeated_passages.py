@@ -79,8 +79,8 @@ def test_a_passage_in_most_documents_links_each_to_the_first_though_an_earlier_o
 
 def test_overlapping_passages_are_cut_out_and_nothing_else(spark):
     documents = documents_of(spark, [(1, "ab🛒defghij"), (2, "all"), (3, None), (None, "as it is")])
-    spans = frame_of(spark, [(1, 1, 5), (1, 2, 3), (1, 4, 6), (1, 8, 9), (2, 0, 3)], "doc_id long, start long, end long")
-    cut = remove_passages(documents, spans)
+    spans = [(1, 1, 5), (1, 2, 3), (1, 4, 6), (1, 8, 9), (2, 0, 3)]
+    cut = remove_passages(documents, frame_of(spark, spans, "doc_id long, start long, end long"))
     assert cut.dtypes == documents.dtypes
     assert_rows(cut.select("doc_id", "text"), [(1, "aghj"), (2, ""), (3, None), (None, "as it is")])
 
@@ -90,7 +90,8 @@ def test_an_empty_table_has_no_passages(spark):
 
 
 def test_every_fifty_words_that_an_earlier_document_has_are_covered(spark, small_dir):
-    texts = {n: text.encode().lower().split() for n, text in sorted(table_rows(small_dir, "documents", "doc_id", "text"))}
+    documents = sorted(table_rows(small_dir, "documents", "doc_id", "text"))
+    texts = {doc_id: text.encode().lower().split() for doc_id, text in documents}
     covered, first_holders, repeats = defaultdict(set), {}, 0
     for row in queries.repeated_passages(spark, small_dir).collect():
         covered[row.doc_id].update(range(row.first_word, row.first_word + row.n_words))

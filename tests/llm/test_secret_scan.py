@@ -61,7 +61,8 @@ def test_secrets_are_located_and_lookalikes_are_let_through(spark, forest):
 
 def test_redaction_changes_only_the_secrets_and_needs_no_python_or_shuffle(spark, forest, plan_of, tiny_dir):
     unchanged = odd_rows() + list(enumerate(HARMLESS, 200))
-    documents = documents_of(spark, [*unchanged, (300, "\n".join(map("".join, LEAKS)))]).withColumn("n_chars", F.lit(-1))
+    documents = documents_of(spark, [*unchanged, (300, "\n".join(map("".join, LEAKS)))])
+    documents = documents.withColumn("n_chars", F.lit(-1))
     redacted, hidden = redact_secrets(documents, forest, "source"), "\n".join(a + REDACTION + b for a, _, b in LEAKS)
     assert redacted.dtypes == documents.dtypes
     expected = [(*row, -1, "theirs") for row in unchanged] + [(300, hidden, len(hidden), "theirs")]
