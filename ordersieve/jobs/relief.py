@@ -71,7 +71,8 @@ def measure_relief(match: CustomerMatch, tasks: int = RELIEF_TASKS) -> DataFrame
     """
     spark, rows, answers = match.orders.sparkSession, [], []
     for run, matched in match.plain_and_spread(tasks).items():
-        by_task = matched.groupBy(F.spark_partition_id().alias("task"), "customer_country").agg(order_count(), revenue())
+        task = F.spark_partition_id().alias("task")
+        by_task = matched.groupBy(task, "customer_country").agg(order_count(), revenue())
         with job_label(spark, f"relief, {run}"), scoped_settings(spark, fixed_shuffle(tasks)):
             by_task.write.format("noop").mode("append").save()
             started = time.perf_counter()

@@ -28,7 +28,8 @@ def standard_comparisons(shop: Shop) -> dict[str, Variants]:
     match = CustomerMatch.prepare(shop)
     tasks = max(match.orders.sparkSession.sparkContext.defaultParallelism, match.orders.count() // ORDERS_PER_TASK)
     joins = match.plain_and_spread(tasks * OVERPARTITIONING)
-    totals_first = revenue.by_customer_country(revenue.per_buyer(match.orders, match.homes.toDF("customer_id", "country")))
+    buyers = revenue.per_buyer(match.orders, match.homes.withColumnRenamed("customer_country", "country"))
+    totals_first = revenue.by_customer_country(buyers)
     return {
         "joining": _joining(match, joins["after"], totals_first, tasks),
         "partition_count": _partition_count(totals_first, tasks),
@@ -43,11 +44,12 @@ def _by_home_country(matched: DataFrame) -> list[DataFrame]:
 
 
 def _joining(match: CustomerMatch, salted: DataFrame, totals_first: DataFrame, tasks: int) -> Variants:
-    settings, broadcast = fixed_shuffle(tasks), _by_home_country(match.joined(Lookup("customer_id", broadcast=True)))
+    settings, unshuffled = fixed_shuffle(tasks), match.joined(Lookup("customer_id", broadcast=True))
+    broadcast = _by_home_country(unshuffled) if fits_broadcast(match.homes) else []
     return {
         "before": Variant("salted sort-merge join of every order", _by_home_country(salted), settings),
         "after": Variant("sort-merge join of totals per customer", [totals_first], settings),
-        "broadcast": Variant("broadcast join of every order", broadcast if fits_broadcast(match.homes) else [], settings),
+        "broadcast": Variant("broadcast join of every order", broadcast, settings),
     }
 
 

@@ -64,10 +64,11 @@ class DailyRefresh:
 
     def days(self) -> DataFrame:
         """Each day's outcomes and the size of the store after it. Fails unless the last day describes the store."""
-        so_far = Window.orderBy("load_date")
-        customers, stored, clean, revenue = (F.sum(name).over(so_far) for name in ("new", "stored", "clean", "revenue"))
+        # The window holds one row for each day.
+        so_far, running = Window.orderBy("load_date"), ("new", "stored", "clean", "revenue")
+        customers, stored, clean, revenue = (F.sum(name).over(so_far) for name in running)
         changes = self._bookings().unionByName(self.ledger.read(), allowMissingColumns=True).groupBy("load_date")
-        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*OUTCOMES, "new", "stored", "clean", "revenue")]
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*OUTCOMES, *running)]
         days = pin(
             changes.agg(*sums).select(
                 "load_date",

@@ -53,7 +53,8 @@ def _column_drift(baseline: DataFrame, feed: DataFrame, name: str) -> DataFrame:
     else:
         compared = seen.dropna().join(expected, "value", "left").fillna({"expected": 0})
         gap = F.sum(F.greatest(here - there, F.lit(0)))
-    gaps = look_up(stage(compared, "drift"), days, "load_date", "inner", "value").groupBy("load_date").agg(gap.alias("gap"))
+    with_totals = look_up(stage(compared, "drift"), days, "load_date", "inner", spread_by="value")
+    gaps = with_totals.groupBy("load_date").agg(gap.alias("gap"))
     return days.join(gaps, "load_date", "left").select(
         "load_date",
         F.lit(name).alias("column_name"),

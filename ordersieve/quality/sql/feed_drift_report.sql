@@ -29,6 +29,7 @@ gaps AS (
     WINDOW whole AS (PARTITION BY load_date, column_name)
 )
 SELECT load_date, column_name, CAST(sum(seen) AS BIGINT) AS n_values, CAST(sum(expected) AS BIGINT) AS baseline_values,
-    if(column_name = 'amount', max(abs(running_gap)), sum(abs(gap)) / 2) / nullif(sum(seen) * sum(expected), 0) AS distance
+    if(column_name = 'amount', max(abs(running_gap)), sum(abs(gap)) / 2)
+        / nullif(sum(seen) * sum(expected), 0) AS distance
 FROM (SELECT *, sum(gap) OVER (PARTITION BY load_date, column_name ORDER BY number) AS running_gap FROM gaps)
 GROUP BY load_date, column_name

@@ -5,7 +5,8 @@ WITH tallies(rule, rows_checked, violations) AS (
     UNION ALL
     SELECT 'ts_valid', count(*), count(*) - count(instant) FROM judged_orders
     UNION ALL
-    SELECT 'customer_known', count(*), count(*) - count(*) FILTER (customer_id IN (SELECT customer_id FROM raw_customers))
+    SELECT 'customer_known', count(*),
+        count(*) - count(*) FILTER (customer_id IN (SELECT customer_id FROM raw_customers))
     FROM raw_orders
     UNION ALL
     SELECT 'product_known', count(*), count(*) - count(*) FILTER (product_id IN (SELECT product_id FROM products))

@@ -104,7 +104,8 @@ class StoredTable:
             return self._combined(layers, F.lit(True))
         ids = matching.select(self.key[0])
         nearby = self._combined(layers, near_ids(ids, self.key[0]))
-        return nearby.join(broadcast_if_small(ids.distinct(), no_larger_than=ids), self.key[0], "left_semi").to(self.schema)
+        wanted = broadcast_if_small(ids.distinct(), no_larger_than=ids)
+        return nearby.join(wanted, self.key[0], "left_semi").select(*self.schema.names)
 
     def read_changes(self, after: int = STARTING_VERSION, through: int | None = None) -> DataFrame:
         """The rows written after one version that still stand at another, by default the latest."""

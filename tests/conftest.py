@@ -105,3 +105,25 @@ def stop_at_write() -> Callable[[int], AbstractContextManager]:
             yield
 
     return stopping
+
+
+@pytest.fixture
+def losses(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Forget all that the executor holds after each count, measurement and checkpoint, and list those steps."""
+    context, frame_type, hit = spark.sparkContext._jsc, type(spark.range(1)), []
+    environment = context.sc().env()
+
+    def followed_by_loss(action):
+        def run(*args, **kwargs):
+            result = action(*args, **kwargs)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, True)
+            hit.append(action.__name__)
+            return result
+
+        return run
+
+    for name in ("count", "first", "checkpoint"):
+        monkeypatch.setattr(frame_type, name, followed_by_loss(getattr(frame_type, name)))
+    return hit

@@ -30,7 +30,8 @@ def on(day, order_id, **values):
 
 
 def test_customer_history_and_the_version_at_order_time(shop):
-    rows = [("Bo", "XB", "2024-01-01"), ("Al", None, "2024-01-01"), ("Al", "XC", "2024-03-01"), ("Cy", "XD", "2024-2-1")]
+    rows = [("Bo", "XB", "2024-01-01"), ("Al", None, "2024-01-01"), ("Al", "XC", "2024-03-01")]
+    rows += [("Cy", "XD", "2024-2-1")]
     ask = shop(
         raw_customers=[*[customer(1, *row) for row in rows], customer(None), customer(2, signup_date=None)],
         raw_orders=[on("2023-12-31", 1), on("2024-02-29", 2), on("2024-03-01", 3), order(4, 2), order(5, 9)],
@@ -63,7 +64,7 @@ def test_an_orphans_huge_total_harms_no_answer_by_customer(shop):
 
 def test_column_and_skew_profiles(shop):
     values = [(10, 0.0, "🛒é"), (10, -0.0, ""), (9, nan, None), (9, nan, None), (None, None, None)]
-    ask = shop(raw_orders=[order(n, buyer, amount=amount, country=code) for n, (buyer, amount, code) in enumerate(values)])
+    ask = shop(raw_orders=[order(n, who, amount=paid, country=code) for n, (who, paid, code) in enumerate(values)])
     profile = ask("column_profile").where("table_name = 'raw_orders' AND column_name IN ('amount', 'country')")
     assert_rows(profile.drop("table_name"), [("amount", 5, 1, 2, None), ("country", 5, 3, 2, 2)])
     assert_rows(
@@ -82,11 +83,13 @@ def test_the_file_audit(shop):
     texts = [header, '1,"a,b",XA,', "2,b", "3,c,XA,2020-01-01,x", "  ", None, header]
     lines = [(n, "c.csv", n, text) for n, text in enumerate(texts, 1)]
     ask = shop(customer_csv_lines=lines, order_csv_lines=[(1, "o.csv", 1, header)])
-    assert_rows(ask("csv_file_audit"), [("customers", "c.csv", True, 4, 2, 1, 1, 1), ("orders", "o.csv", False, *[0] * 5)])
+    expected = [("customers", "c.csv", True, 4, 2, 1, 1, 1), ("orders", "o.csv", False, 0, 0, 0, 0, 0)]
+    assert_rows(ask("csv_file_audit"), expected)
 
 
 def test_reject_rates_look_back_exactly_four_weeks(shop):
-    january = [on("2025-01-01", 1), on("2025-01-01", 2, amount=0.0), on("2025-01-29", 3), on("2025-01-30", 4, amount=None)]
+    january = [on("2025-01-01", 1), on("2025-01-01", 2, amount=0.0)]
+    january += [on("2025-01-29", 3), on("2025-01-30", 4, amount=None)]
     assert_rows(
         shop(raw_orders=[*january, order(5, ts=None)])("daily_reject_rates"),
         [
@@ -111,7 +114,8 @@ def test_orders_before_signup_and_cohorts(shop):
 
 def test_cross_border_revenue_and_country_spellings(shop):
     ask = shop(raw_orders=[order(1, amount=30.0), order(2, country=" xa"), order(3, country=None)])
-    assert_rows(ask("cross_border_revenue"), [("XA", "XA", 1, 30, 0.6), ("XA", " xa", 1, 10, 0.2), ("XA", None, 1, 10, 0.2)])
+    pairs = [("XA", "XA", 1, 30, 0.6), ("XA", " xa", 1, 10, 0.2), ("XA", None, 1, 10, 0.2)]
+    assert_rows(ask("cross_border_revenue"), pairs)
     assert_rows(ask("country_spellings"), [(" xa", "XA", 1, 10, 0.25)])
 
 

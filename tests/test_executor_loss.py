@@ -7,28 +7,6 @@ from ordersieve.definitions import definition
 from tests.compare import assert_same, run_sql
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Forget all that the executor holds after each count and checkpoint, and list the steps that this hit."""
-    context, frame_type, hit = spark.sparkContext._jsc, type(spark.range(1)), []
-    environment = context.sc().env()
-
-    def followed_by_loss(action):
-        def run(*args, **kwargs):
-            result = action(*args, **kwargs)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(rdd_id, True)
-            hit.append(action.__name__)
-            return result
-
-        return run
-
-    for name in ("count", "checkpoint"):
-        monkeypatch.setattr(frame_type, name, followed_by_loss(getattr(frame_type, name)))
-    return hit
-
-
 @pytest.mark.parametrize(
     ("package", "name"),
     [

@@ -46,7 +46,7 @@ def test_the_report_writes_every_answer_and_a_rerun_replaces_it(spark, small_dir
     assert_rows(run_report(spark, str(tmp_path / "in"), str(tmp_path / "out")).control_totals(), totals)
 
 
-def test_the_report_keeps_one_copy_of_the_orders_and_answers_read_only_its_clean_part(spark, tiny_dir, tmp_path, plan_of):
+def test_the_report_keeps_one_copy_of_the_orders_and_reads_its_clean_part(spark, tiny_dir, tmp_path, plan_of):
     Shop.from_parquet(spark, tiny_dir).to_csv(str(tmp_path / "in"))
     scratch = Path(shared_folder(spark).removeprefix("file:"))
     earlier = set(scratch.iterdir())

@@ -62,7 +62,7 @@ def test_a_load_that_loses_rows_is_refused(spark):
         Load(None, {7: 6}).reconcile(lines, "kept", "dropped")
 
 
-def test_each_order_is_clean_or_quarantined_before_and_after_a_stopped_release(spark, awkward_dir, tmp_path, stop_at_write):
+def test_each_order_is_stored_once_before_and_after_a_stopped_release(spark, awkward_dir, tmp_path, stop_at_write):
     store = ShopStore(spark, str(tmp_path))
     valid = run_sql(awkward_dir, with_cleaning_steps("FROM clean_orders UNION ALL FROM orphan_orders"))
     with stop_at_write(2):
