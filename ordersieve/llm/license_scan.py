@@ -87,10 +87,10 @@ def _header(text: Column) -> Column:
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """What is matched of a file: each one-line notice, its header, and a licence file's title and whole text."""
+    """What is matched of a file: each legal line and sentence, its header, and a licence file's title and text."""
     title = F.left(F.regexp_replace(text, r"\s+", " "), F.lit(TITLE_CHARACTERS))
     whole = F.when(is_license_file, F.array(title, text)).otherwise(F.array())
-    legal = F.array_append(_legal_parts(text, NOTICE_END), _header(text))
+    legal = F.concat(_legal_parts(text, NOTICE_END), _legal_parts(text, SENTENCE_END), F.array(_header(text)))
     views = F.concat(F.when(text.rlike(LEGAL_WORD), legal).otherwise(F.array()), whole)
     return F.array_distinct(F.filter(views, lambda view: view != ""))
 
