@@ -3,7 +3,10 @@
 A store is a folder with two Parquet tables, which Spark writes and commits on any file system::
 
     segments    runs of whole documents in ascending doc_id order, their ids as directly addressable codes
-    index       for each segment, the position of its first token in the whole corpus
+    index       for each part (the segments that one task wrote), the position of its first token in the corpus
+
+A segment knows its ``offset`` within its part. The index has only a row for each task, so reading a
+store of any size needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -13,7 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,13 +26,12 @@ from ordersieve.llm.arrays import binaries, bounds_of
 from ordersieve.llm.batches import PORTION_BYTES, portioned, share_library
 from ordersieve.llm.byte_bpe import encoder_of
 from ordersieve.llm.corpus import body
-from ordersieve.operators.ordered_scan import scan_in_order
 from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.workspace import stage
 
-SEGMENTS = f"segment long, n_tokens long, doc_ids array<long>, lengths array<long>, levels array<{LEVEL}>"
-INDEX = "segment long, start long, n_tokens long"
-# Small row groups keep a reader's batch small, and let it skip the segments that it does not need.
+SEGMENTS = f"part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, levels array<{LEVEL}>"
+INDEX = "part int, part_start long"
+# Small row groups keep a reader's batch small, although each row is a whole segment.
 ROW_GROUP_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 POSITIONS_PER_CELL = 1 << 18
 
@@ -46,8 +48,7 @@ class TokenStore:
 
         ``ids`` is binary: little-endian unsigned 32-bit integers, the end id included.
         """
-        segments = self._segments().join(broadcast_if_small(self._index().drop("n_tokens")), "segment")
-        return segments.mapInArrow(_unpack_segments, "doc_id long, start long, n_tokens long, ids binary")
+        return self._segments().mapInArrow(_unpack_segments, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position`` of the corpus. Null or outside positions give no row."""
@@ -56,21 +57,20 @@ class TokenStore:
         wanted = stage(
             positions.select(position.cast("long"), F.floor(position / POSITIONS_PER_CELL).alias("cell"))
             .distinct()
-            .join(self._index().withColumn("cell", F.explode(cells)), "cell")
+            .join(self._segments().select(start, "n_tokens", F.explode(cells).alias("cell")), "cell")
             .where((start <= position) & (position < end))
-            .groupBy("segment", "start")
+            .groupBy(start)
             .agg(F.collect_list("position").alias("positions")),
             "token-positions",
         )
-        segments = self._segments().select("segment", "levels").join(broadcast_if_small(wanted), "segment")
+        segments = self._segments().select(start, "levels").join(broadcast_if_small(wanted), "start")
         return segments.mapInArrow(_access_segments, "position long, token_id long")
 
     def _segments(self) -> DataFrame:
         share_library(self.spark)
-        return self.spark.read.schema(SEGMENTS).parquet(f"{self.folder}/segments")
-
-    def _index(self) -> DataFrame:
-        return self.spark.read.schema(INDEX).parquet(f"{self.folder}/index")
+        index = broadcast_if_small(self.spark.read.schema(INDEX).parquet(f"{self.folder}/index"))
+        segments = self.spark.read.schema(SEGMENTS).parquet(f"{self.folder}/segments").join(index, "part")
+        return segments.withColumn("start", F.col("part_start") + F.col("offset"))
 
 
 def write_token_store(
@@ -87,12 +87,13 @@ def write_token_store(
     schema = to_arrow_schema(StructType.fromDDL(SEGMENTS))
 
     def pack_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_number = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(portioned(batches, "text", segment_bytes), first_number):
+        part, offset = TaskContext.get().partitionId(), 0
+        for batch in portioned(batches, "text", segment_bytes):
             ids, bounds = encoder_of(definition.value).encode(batch["text"])
-            levels = pack(np.insert(ids, bounds[1:], end_id))
-            row = [number, len(ids) + len(batch), batch["doc_id"].to_pylist(), np.diff(bounds) + 1, levels]
+            ended = np.insert(ids, bounds[1:], end_id)
+            row = [part, offset, len(ended), batch["doc_id"].to_pylist(), np.diff(bounds) + 1, pack(ended)]
             yield pa.record_batch([[value] for value in row], schema)
+            offset += len(ended)
 
     share_library(store.spark)
     texts = documents.select(F.col("doc_id").cast("long"), body().alias("text"))
@@ -100,9 +101,10 @@ def write_token_store(
     writer = ordered.mapInArrow(pack_segments, SEGMENTS).write.options(**ROW_GROUP_OPTIONS)
     writer.parquet(f"{folder}/segments", compression="none")
 
-    sizes = store.spark.read.schema("segment long, n_tokens long").parquet(f"{folder}/segments")
-    ends = scan_in_order(sizes, [], [F.col("segment")], totals={"end": F.col("n_tokens")})
-    ends.select("segment", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens").write.parquet(f"{folder}/index")
+    segments = store.spark.read.schema(SEGMENTS).parquet(f"{folder}/segments")
+    sizes = segments.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    sizes.select("part", part_start.alias("part_start")).write.parquet(f"{folder}/index")
     return store
 
 
