@@ -60,7 +60,7 @@ def _classes(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> tu
     followers = _followers(distinct.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
 
     pairs = stage(followers.select("doc_id", "leader").distinct(), "candidates")
-    involved = only_ids(texts, pairs.select(F.explode(F.array("doc_id", "leader"))))
+    involved = only_ids(texts, pairs.select(F.explode(F.array("doc_id", "leader"))).distinct())
     shingles = vectorised(similarity.shingle_sets, "array<long>")(body()).alias("shingles")
     sets = stage(involved.select("doc_id", shingles), "shingle-sets")
     components = stage(connected_components(_verified(pairs, sets, similarity)), "components")

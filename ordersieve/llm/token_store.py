@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from ordersieve.llm.addressable_codes import LEVEL, Level, access, pack, unpack
 from ordersieve.llm.arrays import binaries, bounds_of
-from ordersieve.llm.batches import PORTION_BYTES, portioned, share_library
+from ordersieve.llm.batches import portioned, share_library
 from ordersieve.llm.byte_bpe import encoder_of
 from ordersieve.llm.corpus import body
 from ordersieve.plans.sizing import broadcast_if_small
@@ -33,6 +33,7 @@ SEGMENTS = f"part int, offset long, n_tokens long, doc_ids array<long>, lengths
 INDEX = "part int, part_start long"
 # Small row groups keep a reader's batch small, although each row is a whole segment.
 ROW_GROUP_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+SEGMENT_BYTES = 1 << 21
 POSITIONS_PER_CELL = 1 << 18
 
 
@@ -74,13 +75,13 @@ class TokenStore:
 
 
 def write_token_store(
-    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int, segment_bytes: int = PORTION_BYTES
+    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int, segment_bytes: int = SEGMENT_BYTES
 ) -> TokenStore:
     """Encode each whole text, append ``end_id``, and write a store into ``folder``, which must not hold one.
 
     A segment holds about ``segment_bytes`` of text, or one longer document. The index is written last,
     so a store that has one is complete. A null text is empty and gets only the end id. Every row is
-    stored: null ids come first, and rows with the same id go by their text. Other columns are ignored.
+    stored: null ids come first, and rows with the same id go by their text's CRC-32. Other columns are ignored.
     """
     store = TokenStore(documents.sparkSession, folder)
     definition = store.spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -97,7 +98,9 @@ def write_token_store(
 
     share_library(store.spark)
     texts = documents.select(F.col("doc_id").cast("long"), body().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # With the last two keys, a flood of rows with one id is spread over tasks too, even if they are equal.
+    keys = {"doc_id": F.col("doc_id"), "checksum": F.crc32("text"), "origin": F.spark_partition_id()}
+    ordered = texts.withColumns(keys).repartitionByRange(*keys).sortWithinPartitions(*keys, "text")
     writer = ordered.mapInArrow(pack_segments, SEGMENTS).write.options(**ROW_GROUP_OPTIONS)
     writer.parquet(f"{folder}/segments", compression="none")
 

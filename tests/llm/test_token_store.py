@@ -36,9 +36,9 @@ def library(path):
 
 
 def stored_rows(library, rows):
-    start = 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1])):
-        ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
+    start, texts = 0, [(doc_id, text or "") for doc_id, text in rows]
+    for doc_id, text in sorted(texts, key=lambda row: (row[0] is not None, row[0], zlib.crc32(row[1].encode()))):
+        ids = [*library.encode(text, add_special_tokens=False).ids, 2]
         yield doc_id, start, len(ids), np.array(ids, "<u4").tobytes()
         start += len(ids)
 
@@ -76,7 +76,7 @@ def test_another_kind_of_tokenizer_is_given_whole_texts():
 
 
 def test_odd_rows_are_stored_in_order_and_any_token_can_be_fetched(spark, tmp_path, path, library, no_broadcast):
-    rows = odd_rows() + [(3, "another text of this id")] + [(n, f"text {n}") for n in range(100, 400)]
+    rows = odd_rows() + [(3, "another text of this id")] * 200 + [(n, f"text {n}") for n in range(100, 400)]
     store = write_token_store(documents_of(spark, rows), str(tmp_path), path, end_id=2, segment_bytes=300)
     expected = list(stored_rows(library, rows))
     assert_rows(store.documents(), expected)
