@@ -8,6 +8,7 @@ from ordersieve.cleaning.shop import Shop
 from ordersieve.operators.lookup import Lookup
 from ordersieve.sources.schemas import CLEAN_ORDERS, CUSTOMERS, with_times
 from ordersieve.sources.stored_table import StoredTable
+from ordersieve.sources.workspace import pin
 
 STORED_ORDERS = with_times(CLEAN_ORDERS, "recovered_at").add("known_customer", "boolean")
 
@@ -53,10 +54,16 @@ class ShopStore:
         self.customers.write_changes(self.customers.version() + 1, winners)
 
     def release(self, customer_rows: DataFrame) -> None:
-        """Move the orders of these customers out of the quarantine, as of each one's earliest ``sent_at``."""
-        waiting, announcements = self.quarantine(), customer_rows.select("customer_id", "sent_at")
+        """Move the orders of these customers out of the quarantine, as of each one's earliest ``sent_at``.
+
+        Of the clean orders, only the pages around the orders concerned are read.
+        """
+        once_held, announcements = unknown(self.orders.read_unmerged()), customer_rows.select("customer_id", "sent_at")
         arrivals = announcements.groupBy("customer_id").agg(F.min("sent_at").alias("recovered_at"))
-        recovered = Lookup.measure(waiting, announcements, "customer_id").join(waiting, arrivals, "inner", "order_id")
+        lookup = Lookup.measure(once_held, announcements, "customer_id")
+        concerned = pin(lookup.join(once_held, arrivals, "left_semi", "order_id").select("order_id"))
+        waiting = unknown(self.orders.read(matching=concerned)).drop("recovered_at")
+        recovered = lookup.join(waiting, arrivals, "inner", "order_id")
         self.orders.write_changes(self.orders.version() + 1, recovered.withColumn("known_customer", F.lit(True)))
 
     def orphan_status(self) -> DataFrame:

@@ -7,14 +7,16 @@ MAX_RANGES = 128
 
 
 def near_ids(ids: DataFrame, column: str) -> Column:
-    """True for all non-null whole numbers in ``column`` of ``ids``, and for few others.
+    """True for all whole numbers in ``column`` of ``ids``, null included, and for few others.
 
     It consists of at most ``MAX_RANGES`` literal ranges, which are widened until that many suffice.
     """
     # Shifted by 58 bits, an id has only 64 values, so the last step always ends the search.
     for shift in range(10, 64, 6):
-        blocks = ids.dropna(subset=column).groupBy(F.shiftright(column, shift))
+        blocks = ids.groupBy(F.shiftright(column, shift))
         ranges = blocks.agg(F.min(column), F.max(column)).limit(MAX_RANGES + 1).collect()
         if len(ranges) <= MAX_RANGES:
             break
-    return F.expr(" OR ".join(["false", *[f"`{column}` >= {low} AND `{column}` <= {high}" for _, low, high in ranges]]))
+    name = f"`{column}`"
+    tests = [f"{name} IS NULL" if low is None else f"{name} >= {low} AND {name} <= {high}" for _, low, high in ranges]
+    return F.expr(" OR ".join(["false", *tests]))

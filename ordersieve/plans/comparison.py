@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersieve.errors import ReconciliationError
-from ordersieve.plans.costs import shuffle_cost
+from ordersieve.plans.costs import rows_scanned, shuffle_cost
 from ordersieve.plans.reuse import reused
 from ordersieve.session import job_label, scoped_settings
 from ordersieve.settings import shuffle_partitions
@@ -19,8 +19,8 @@ from ordersieve.sources.literals import frame_of
 
 RESULT_SCHEMA = (
     "comparison string, variant string, setup string, applicable boolean, seconds double, cache_fill_seconds double, "
-    "shuffle_tasks long, shuffle_rows long, shuffle_bytes long, median_task_rows double, max_task_rows long, "
-    "answer_rows long, answer_checksum string, same_answer boolean"
+    "scanned_rows long, shuffle_tasks long, shuffle_rows long, shuffle_bytes long, median_task_rows double, "
+    "max_task_rows long, answer_rows long, answer_checksum string, same_answer boolean"
 )
 
 
@@ -43,6 +43,7 @@ class Measurement(NamedTuple):
 
     seconds: float | None = None
     cache_fill_seconds: float | None = None
+    scanned_rows: int | None = None
     shuffle_tasks: int | None = None
     shuffle_rows: int | None = None
     shuffle_bytes: int | None = None
@@ -77,7 +78,7 @@ def measure(spark: SparkSession, variant: Variant, label: str, runs: int = 1) ->
                 started, digests = time.perf_counter(), [_digest(answer) for answer in variant.answers]
                 results = [digest.collect()[0] for digest in digests]
                 seconds.append(time.perf_counter() - started)
-            cost = shuffle_cost(digests)
+            cost = rows_scanned(digests), *shuffle_cost(digests)
         spread = None, None
         if variant.shuffled is not None:
             spread = task_spread(variant.shuffled.groupBy(F.spark_partition_id()).count(), shuffle_partitions(spark))

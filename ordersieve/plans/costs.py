@@ -20,15 +20,18 @@ def shuffle_cost(collected: Iterable[DataFrame]) -> ShuffleCost:
     return ShuffleCost(*map(sum, zip(ShuffleCost(0, 0, 0), *shuffles.values(), strict=True)))
 
 
-def rows_scanned(collected: DataFrame) -> int:
-    """The rows that were read from files for a frame on which ``collect`` has been called."""
+def rows_scanned(collected: Iterable[DataFrame]) -> int:
+    """The rows read from files for frames on which ``collect`` has been called. A shared scan counts once."""
+    plans = [frame._jdf.queryExecution().executedPlan() for frame in collected]
+    return sum(dict(pair for plan in plans for pair in _scans(plan)).values())
 
-    def below(node: Any) -> int:
-        name = node.nodeName()
-        own = node.metrics().apply("numOutputRows").value() if name.startswith("Scan ") else 0
-        return own + sum(map(below, _inputs(node, name)))
 
-    return below(collected._jdf.queryExecution().executedPlan())
+def _scans(node: Any) -> Iterator[tuple[int, int]]:
+    name = node.nodeName()
+    if name.startswith(("Scan parquet", "Scan csv")):
+        yield node.id(), node.metrics().apply("numOutputRows").value()
+    for child in _inputs(node, name):
+        yield from _scans(child)
 
 
 def _shuffles(node: Any, coalesced_to: int | None = None) -> Iterator[tuple[int, ShuffleCost]]:

@@ -69,7 +69,8 @@ class StoredTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, beneath any changes, unless an earlier run has done so."""
-        self._write(STARTING_VERSION, STARTING_VERSION, self._kept(rows))
+        if not self.exists():
+            self._write(STARTING_VERSION, STARTING_VERSION, self._kept(rows))
 
     def write_changes(self, version: int, rows: DataFrame | None = None, deleted: DataFrame | None = None) -> None:
         """Add or replace ``rows`` and remove the keys of ``deleted``.
@@ -104,8 +105,12 @@ class StoredTable:
             return self._combined(layers, F.lit(True))
         ids = matching.select(self.key[0])
         nearby = self._combined(layers, near_ids(ids, self.key[0]))
-        wanted = broadcast_if_small(ids.distinct(), no_larger_than=ids)
-        return nearby.join(wanted, self.key[0], "left_semi").select(*self.schema.names)
+        wanted = broadcast_if_small(ids.distinct().toDF("_wanted"), no_larger_than=ids)
+        return nearby.join(wanted, F.col(self.key[0]).eqNullSafe(F.col("_wanted")), "left_semi")
+
+    def read_unmerged(self) -> DataFrame:
+        """All rows on disk, also replaced ones. Any filter reaches this scan, so it finds keys to ``read`` cheaply."""
+        return self._scan(self._layers()).where(~F.col("deleted")).select(*self.schema.names)
 
     def read_changes(self, after: int = STARTING_VERSION, through: int | None = None) -> DataFrame:
         """The rows written after one version that still stand at another, by default the latest."""

@@ -143,6 +143,7 @@ def test_tuning_shows_its_savings_and_restores_the_session(spark, small_dir):
     }
     for comparison, cost in savings.items():
         assert 0 < result[comparison, "after"][cost] < result[comparison, "before"][cost], comparison
+    assert 0 < result["reuse", "after"].scanned_rows < result["reuse", "before"].scanned_rows
     assert result["reuse", "after"].cache_fill_seconds > 0 and result["skew", "after"].median_task_rows > 0
 
 

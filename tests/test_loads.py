@@ -10,10 +10,14 @@ from ordersieve.definitions import definition, with_cleaning_steps
 from ordersieve.errors import ReconciliationError, UnfinishedPurgeError
 from ordersieve.loads import queries
 from ordersieve.loads.feed import Load
+from ordersieve.loads.restate import update_monthly_figures
 from ordersieve.loads.store import ShopStore
+from ordersieve.plans.costs import rows_scanned
 from ordersieve.reports import revenue
 from ordersieve.sources import storage
 from ordersieve.sources.literals import frame_of
+from ordersieve.sources.schemas import TABLES
+from ordersieve.sources.stored_table import StoredTable
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.shops import awkward_tables, customer, order, sent, write_tables
 
@@ -72,6 +76,33 @@ def test_each_order_is_stored_once_before_and_after_a_stopped_release(spark, awk
     assert_same(store.clean_orders().union(store.quarantine()), valid)
 
 
+def test_a_small_batch_costs_no_more_in_a_store_ten_times_the_size(spark, tmp_path):
+    def cost_of_a_batch(size):
+        store, write, costs = ShopStore(spark, str(tmp_path / str(size))), StoredTable._write, []
+        rows = spark.range(size).selectExpr(
+            *["id AS order_id", "id AS customer_id", "id != 7 AS known_customer", "1 AS amount", "'XA' AS country"],
+            "timestamp_seconds(0) AS ts",
+        )
+        store.orders.create(rows)
+        store.customers.create(rows)
+        update_monthly_figures(store)
+
+        def measure_and_write(table, first, last, changes):
+            costs.append((len(changes.collect()), rows_scanned([changes])))
+            write(table, first, last, changes)
+
+        batch = frame_of(spark, [sent(customer(7), "2026-07-01")], TABLES["customer_feed"])
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(StoredTable, "_write", measure_and_write)
+            store.merge_customers(batch)
+            store.release(batch)
+            update_monthly_figures(store)
+        return tuple(map(sum, zip(*costs, strict=True)))
+
+    (written, read), (written_in_large, read_in_large) = cost_of_a_batch(200_000), cost_of_a_batch(2_000_000)
+    assert written == written_in_large == 3 and 0 < read_in_large <= 1.5 * read < 150_000
+
+
 @pytest.fixture
 def three_orders(tmp_path):
     """Order 1 is corrected, 2 waits for its customer and 3 is new, the last two sent on a sentinel date."""

@@ -73,7 +73,7 @@ def test_a_lookup_reads_no_more_of_a_table_ten_times_the_size(spark, tmp_path):
         stored.write_changes(1, frame_of(spark, [(5, 2), (-1, 2)], stored.schema))
         found = stored.read(matching=frame_of(spark, [(5,), (5,), (150_000,), (None,), (-(2**63),)], "id long"))
         assert sorted(map(tuple, found.collect())) == [(5, 2), (150_000, 1)]
-        return rows_scanned(found)
+        return rows_scanned([found])
 
     assert rows_read(2_000_000) <= 1.5 * rows_read(200_000) < 100_000
 
