@@ -1,7 +1,11 @@
 """From raw documents to token ids, in five stages that each work on all that the one before has kept.
 
 A stage takes the session, the documents and the data folder, which holds ``labels`` and ``benchmark``.
-All but the last return the columns of ``documents``.
+All but the last return the columns that they were given, extra ones included.
+
+A null or empty text passes every stage and gets no tokens. Rows with the same ``doc_id`` become one
+when near duplicates go; rows without an id skip that stage, and are treated like any other by the rest.
+Nulls in other columns do not matter, texts are read whole however long, and no rows in means no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
