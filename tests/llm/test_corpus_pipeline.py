@@ -28,13 +28,15 @@ def write_corpus(spark, tmp_path):
 
 
 def test_each_stage_takes_effect_though_executors_are_lost(spark, write_corpus, monkeypatch, losses):
-    clean = {n: " ".join(prose(n, 120)) for n in range(60)} | {60: None, 61: ""}
+    clean = {n: " ".join(prose(n, 120)) for n in range(60)} | {60: None, 61: "", None: "without an id"}
+    clean[62] = " ".join(prose("long", 40_000))
     item, schemas = prose("item", 24), []
     faulty = {100 + n: [*prose(100 + n, 80), "zorkk", "grumpf"] for n in range(20)}
     faulty |= {200: prose(1, 120), 201: edited(prose(2, 120), [60]), 300: prose(300, 90) + item}
     texts = clean | {n: " ".join(words) for n, words in faulty.items()} | {400: f"use password={PASSWORD} today"}
+    rows = [(n, text, "en", "web", len(text or "")) for n, text in texts.items()]
     data_dir = write_corpus(
-        documents=[(n, text, "en", "web", len(text or "")) for n, text in texts.items()],
+        documents=[*rows, rows[3], (4, clean[4], None, None, None)],
         labels=[(n, 1, int(n >= 100)) for n in [*range(40), *range(100, 112)]],
         benchmark=[(1, " ".join(item))],
     )
