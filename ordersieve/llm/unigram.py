@@ -5,8 +5,12 @@ sum. A character that no piece covers becomes the pieces of its UTF-8 bytes. Tha
 literal whitespace marker, so that decoding gives back every text exactly.
 """
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import count
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,8 @@ from ordersieve.llm.words import cut_before
 FALLBACK_PENALTY = 10.0
 # Lattice entries besides the pieces' numbers. They index the last two scores.
 FALLBACK, NO_PIECE = -2, -1
+# With fewer stretches left than this, a plain loop over each is faster than numpy over all.
+FEW_STRETCHES = 8
 ENCODED = "ids array<int>, n_tokens long, n_byte_tokens long, round_trips boolean"
 
 
@@ -151,15 +157,18 @@ def encode_documents(documents: DataFrame, codec: UnigramCodec) -> DataFrame:
 
 
 def _best_path(lattice: np.ndarray, scores: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Where the pieces of the best path end. All stretches between ``cuts`` advance together."""
+    """Where the pieces of the best path end. The stretches between ``cuts``, bar the longest, advance together."""
     order = np.argsort(np.diff(cuts))
     starts, sizes = cuts[order], np.diff(cuts)[order]
     best, last_length = np.zeros(lattice.shape[1]), np.zeros(lattice.shape[1], np.int16)
-    for step in range(1, sizes.max(initial=0) + 1):
+    for step in range(1, sizes[:-FEW_STRETCHES].max(initial=0) + 1):
         ends = starts[np.searchsorted(sizes, step) :] + step
         lengths = np.arange(min(step, len(lattice)), 0, -1)[:, None]
         totals = scores[lattice[lengths - 1, ends]] + np.where(lengths < step, best[ends - lengths], 0)
         best[ends], last_length[ends] = totals.max(axis=0), len(lengths) - totals.argmax(axis=0)
+    for start, size in zip(starts[-FEW_STRETCHES:], sizes[-FEW_STRETCHES:], strict=True):
+        stretch = slice(start + 1, start + size + 1)
+        last_length[stretch] = np.fromiter(_last_lengths(lattice[:, stretch], scores), np.int16)
 
     on_path, ends = np.zeros(lattice.shape[1], bool), starts + sizes
     while len(ends):
@@ -167,3 +176,12 @@ def _best_path(lattice: np.ndarray, scores: np.ndarray, cuts: np.ndarray) -> np.
         ends = ends - last_length[ends]
         starts, ends = starts[ends > starts], ends[ends > starts]
     return np.flatnonzero(on_path)
+
+
+def _last_lengths(lattice: np.ndarray, scores: np.ndarray) -> Iterator[int]:
+    """For each end within one stretch, the length of the last piece on the best path to it."""
+    best_before = deque([0.0], maxlen=len(lattice))
+    for pieces in lattice.T:
+        total, length = max(zip(map(add, scores.take(pieces).tolist(), best_before), count(1)))
+        best_before.appendleft(total)
+        yield length
