@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordersieve.llm.arrays import portions
 from ordersieve.session import is_local
 
-PORTION_BYTES = 1 << 21
+PORTION_BYTES = 1 << 20
 # What a row counts for besides its content, so that many empty texts also fill a portion.
 ROW_BYTES = 128
 
@@ -30,11 +30,13 @@ def vectorised(
 ) -> Callable[[Column], Column]:
     """A column function that applies ``work`` to portions of texts or lists, which must not be null.
 
-    A task's memory follows the portion or its longest value, whichever is larger, and not the batch.
+    A task's memory follows the portion or its longest value, whichever is larger, and each result is
+    sent on at once.
     """
 
-    def in_portions(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(values[rows]) for rows in portions(_sizes(values), portion_bytes)])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for portion in portioned((pa.record_batch({"values": values}) for values in batches), "values", portion_bytes):
+            yield work(portion["values"])
 
     share_library(SparkSession.active())
     return F.arrow_udf(in_portions, returns)
@@ -45,6 +47,8 @@ def portioned(batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTI
     for batch in batches:
         for rows in portions(_sizes(batch[column]), limit):
             yield batch[rows]
+        # Workers are reused, and Arrow's allocator would hold on to the most that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def _sizes(values: pa.Array) -> np.ndarray:

@@ -30,6 +30,11 @@ class SparseRows:
         """The matrix with rows and columns exchanged."""
         return replace(self, rows=self.columns, columns=self.rows, shape=self.shape[::-1])
 
+    def only(self, wanted_columns: np.ndarray) -> Self:
+        """The matrix with zeros in the columns that are not wanted."""
+        kept = wanted_columns[self.columns]
+        return replace(self, rows=self.rows[kept], columns=self.columns[kept], values=self.values[kept])
+
     def map(self, function: Callable[[np.ndarray], np.ndarray]) -> Self:
         """The matrix with ``function`` applied to the values that are not zero."""
         return replace(self, values=function(self.values))

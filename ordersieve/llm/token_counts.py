@@ -23,6 +23,7 @@ from ordersieve.llm.transducer import END, START, CountingTransducer, transducer
 
 CONTEXT_TOKENS = 4096
 CHUNK_CHARACTERS = 256
+CHUNKS_AT_ONCE = 8192
 # Runs of a chunk from different entry states soon reach the same state, and go on as one from here.
 MERGE_AFTER = 12
 FIRST_LOOKBEHIND = 32
@@ -39,7 +40,11 @@ class StateMaps:
 def token_count(text: Column | str, pieces: Pieces) -> Column:
     """The number of tokens that SentencePiece gives for a whole text under the BPE model ``pieces``."""
     shared = SparkSession.active().sparkContext.broadcast(pieces)
-    return vectorised(lambda texts: pa.array(count_batch(texts, transducer_of(shared.value))), "long")(body(text))
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(count_batch(texts, transducer_of(shared.value)))
+
+    return vectorised(count, "long", CHUNKS_AT_ONCE * CHUNK_CHARACTERS)(body(text))
 
 
 def count_tokens(documents: DataFrame, pieces: Pieces, limit: int = CONTEXT_TOKENS) -> DataFrame:

@@ -92,13 +92,13 @@ def fit_severity_from_flags(
     """Like ``fit_severity``, for ``labels`` that only say whether a document is ``toxic`` (0 or 1).
 
     A first fit on the flags finds the abusive terms. Each flagged example is then graded by how many
-    of them it holds (``ABUSE_COUNTS``), and the model is fitted on those grades.
+    of them it holds (``ABUSE_COUNTS``), and the terms of the first fit are weighed anew for those grades.
     """
     flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
     terms, counts, flagged = _training_set(documents, flags, max_examples, max_terms)
     weights, _ = fit_cumulative_logit(counts.map(np.sqrt), flagged)
     abuse = counts.times((weights > weights.max(initial=0) / 4).astype(float))
-    return _fitted(terms, counts, flagged * (1 + np.searchsorted(ABUSE_COUNTS, abuse, "right")))
+    return _fitted(terms, counts.only(weights > 0), flagged * (1 + np.searchsorted(ABUSE_COUNTS, abuse, "right")))
 
 
 def _fitted(terms: pa.Array, counts: SparseRows, grades: np.ndarray) -> SeverityModel:
