@@ -23,7 +23,7 @@ from ordersieve.plans.together import run_together
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import ORDERS
 from ordersieve.sources.stored_table import STARTING_VERSION
-from ordersieve.sources.workspace import pin
+from ordersieve.sources.workspace import pin, stage
 
 OUTCOMES = ("duplicates", "rejected", "accepted")
 LEDGER = f"{LOADED_DAYS}, duplicates long, rejected long, accepted long, customer_rows long, load long"
@@ -93,14 +93,21 @@ class DailyRefresh:
         with reused(load.rows.where(is_order).groupBy(*ORDERS.names, "load_date").count()) as orders:
             lines = pin(_ledger_lines(orders, customer_rows))
             load.reconcile(lines, *OUTCOMES, "customer_rows")
-            self.store.merge_customers(customer_rows)
-            self._record_arrivals(customer_rows)
-            accepted = validate(orders)
-            self.store.merge_orders(KnownCustomers(self.store.customers.read(matching=accepted)).flag(accepted))
-            self.store.release(customer_rows)
-            self.journal.write_changes(number, _entries(self._movements(accepted), number))
+            accepted, together = validate(orders), partial(run_together, self.store.spark)
+            together(partial(self.store.merge_customers, customer_rows), partial(self._record_arrivals, customer_rows))
+            together(partial(self._store_orders, accepted, customer_rows), partial(self._book, accepted, number))
         self.ledger.write_changes(self.ledger.version() + 1, lines.withColumn("load", F.lit(number)))
 
+    def _store_orders(self, accepted: DataFrame, customer_rows: DataFrame) -> None:
+        self.store.merge_orders(self._known_among(accepted).flag(accepted))
+        self.store.release(customer_rows)
+
+    def _book(self, accepted: DataFrame, number: int) -> None:
+        self.journal.write_changes(number, _entries(self._movements(accepted), number))
+
+    def _known_among(self, rows: DataFrame) -> KnownCustomers:
+        return KnownCustomers(stage(self.store.customers.read(matching=rows).select("customer_id"), "known-customers"))
+
     def _record_arrivals(self, customer_rows: DataFrame) -> None:
         exported = self.store.customers.read(STARTING_VERSION, matching=customer_rows)
         seen = customer_rows.select("customer_id", "load_date").union(self.arrivals.read(matching=customer_rows))
@@ -113,7 +120,7 @@ class DailyRefresh:
         replaced = exported.join(accepted.select("order_id", "load_date"), "order_id")
         movements = _moved(accepted, 1).unionByName(_moved(replaced, -1), allowMissingColumns=True)
         totals = pin(_totalled(movements, "load_date", "customer_id"))
-        flagged = KnownCustomers(self.store.customers.read(matching=totals)).flag(totals, spread_by="load_date")
+        flagged = self._known_among(totals).flag(totals, spread_by="load_date")
         in_time = F.coalesce(F.col("arrived_on") <= F.col("load_date"), F.col("known_customer"))
         arrivals = self.arrivals.read(matching=totals)
         return flagged.join(arrivals, "customer_id", "left").withColumn("known_customer", in_time)
