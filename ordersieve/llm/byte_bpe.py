@@ -19,9 +19,9 @@ WORDS_PER_CALL = 512
 class WordCachingEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A plain byte-level tokenizer never joins a space to a visible character before it. For such a
-    tokenizer, texts are cut there and the ids of the first ``MAX_REMEMBERED_WORDS`` distinct words are
-    remembered. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never joins white space to a visible character before it, or punctuation
+    to a letter. For such a tokenizer, texts are cut there and the ids of the first ``MAX_REMEMBERED_WORDS``
+    distinct words are remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -39,10 +39,7 @@ class WordCachingEncoder:
         if not self._by_word:
             return self._ask_library(texts.to_pylist(), is_pretokenized=False)
         data, bounds = raw_bytes(texts)
-        # No white space is printable ASCII, or has a two-byte form that starts with C3 to DF.
-        last, lead = np.roll(data, 1), np.roll(data, 2)
-        after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-        words = cut_before(data, bounds, (data == ord(" ")) & after_visible)
+        words = cut_before(data, bounds, _sure_boundaries(data))
         packed, offsets = raw_bytes(self._packed_ids(words.spellings().tolist()).take(words.codes))
         return packed.view(np.uint32), offsets[words.bounds] // 4
 
@@ -72,6 +69,15 @@ def encoder_of(definition: str) -> WordCachingEncoder:
     return WordCachingEncoder(definition)
 
 
+def _sure_boundaries(data: np.ndarray) -> np.ndarray:
+    last, lead = np.roll(data, 1), np.roll(data, 2)
+    # No white space is printable ASCII, or has a two-byte form that starts with C3 to DF.
+    after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_blank, is_stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(".")) | (data == ord(","))
+    return (is_blank & after_visible) | (is_stop & after_letter)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
@@ -81,7 +87,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(definition["model"].get, ["unk_token", "continuing_subword_prefix", "end_of_word_suffix"]))
         and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+            set(token["content"]).isdisjoint(" \n.,") and not any(map(token.get, ["lstrip", "rstrip", "single_word"]))
             for token in definition["added_tokens"]
         )
     )
