@@ -28,7 +28,8 @@ from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.workspace import stage
 
 SEEDS = "seed long, doc_id long, place int, is_first boolean"
-CHAINS = "doc_id long, source_doc_id long, places array<int>, source_places array<int>"
+# Text that repeats itself meets the same places of a source again and again. Such chains share a row and an excerpt.
+CHAINS = "doc_id long, source_doc_id long, source_places array<int>, placings array<array<int>>"
 PASSAGES = (
     "doc_id long, source_doc_id long, start long, end long, first_word long, n_words long, "
     "source_first_word long, source_words long, edits long"
@@ -77,7 +78,7 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
     share_library(documents.sparkSession)
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), body().alias("text")))
     chains = stage(_chained(_anchors(texts, rule), rule), "chains")
-    copies = only_ids(texts, chains.select("doc_id"))
+    copies = only_ids(texts, chains.select("doc_id").distinct())
     return _aligned(copies.join(_with_excerpts(chains, texts), "doc_id"), rule)
 
 
@@ -156,12 +157,12 @@ def _chained(anchors: DataFrame, rule: PassageRule) -> DataFrame:
 
     def chain_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (doc_id, source, *map(np.array, zip(*chain, strict=True)))
-                for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["anchors"], strict=True)
-                for source, chain in _promising_chains(*(field.to_numpy() for field in found.values.flatten()), rule)
-            ]
-            yield _as_batch(rows, schema)
+            placings = defaultdict(list)
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["anchors"], strict=True):
+                for source, chain in _promising_chains(*(field.to_numpy() for field in found.values.flatten()), rule):
+                    places, source_places = zip(*chain, strict=True)
+                    placings[doc_id, source, source_places].append(places)
+            yield _as_batch([(*key, places) for key, places in placings.items()], schema)
 
     return anchors.mapInArrow(chain_documents, CHAINS)
 
@@ -203,13 +204,13 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
         words = _words(batch)
         return binaries(words.hashes().astype(f"<u{WORD_BYTES}"), words.bounds)
 
-    sources = only_ids(texts, chains.select("source_doc_id")).select(
+    sources = only_ids(texts, chains.select("source_doc_id").distinct()).select(
         F.col("doc_id").alias("source_doc_id"), vectorised(packed_words, "binary")(F.col("text")).alias("words")
     )
     offset = F.greatest(F.array_min("source_places") - MAX_GAP_WORDS, F.lit(0))
     size = F.array_max("source_places") + MAX_GAP_WORDS - offset
     excerpt = F.substring("words", offset * WORD_BYTES + 1, size * WORD_BYTES)
-    chain = F.struct("source_doc_id", "places", "source_places", offset.alias("offset"), excerpt.alias("excerpt"))
+    chain = F.struct("source_doc_id", "source_places", "placings", offset.alias("offset"), excerpt.alias("excerpt"))
     return (
         Lookup.shuffled(chains, "source_doc_id")
         .join(chains, sources, "inner", spread_by="doc_id")
@@ -229,8 +230,9 @@ def _aligned(copies: DataFrame, rule: PassageRule) -> DataFrame:
             hashes, continuations = words.hashes().astype(f"<u{WORD_BYTES}"), np.flatnonzero(data & 0xC0 == 0x80)
             for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
                 own = slice(words.bounds[row], words.bounds[row + 1])
+                starts, ends = words.starts[own], words.ends[own]
                 for source, found in _passages(hashes[own].tolist(), batch["chains"][row].as_py(), rule):
-                    offsets = np.array([text_bounds[row], words.starts[own][found.start], words.ends[own][found.end - 1]])
+                    offsets = np.array([text_bounds[row], starts[found.start], ends[found.end - 1]])
                     origin, start, end = offsets - np.searchsorted(continuations, offsets)
                     in_copy = start - origin, end - origin, found.start, found.end - found.start
                     in_source = found.source_start, found.source_end - found.source_start
@@ -241,12 +243,10 @@ def _aligned(copies: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _passages(copy: list[int], chains: list[dict], rule: PassageRule) -> Iterator[tuple[int, Alignment]]:
-    """Align one document's chains, longest first, skipping what earlier passages already cover."""
+    """Align one document's chains, and keep the passages that add to what earlier ones cover."""
     covered = np.zeros(len(copy), bool)
-    for chain in sorted(chains, key=lambda chain: (-len(chain["places"]), chain["places"][0])):
-        places, offset = chain["places"], chain["offset"]
-        if covered[places[0] : places[-1] + rule.seed_words].all():
-            continue
+    for places, chain in _still_useful(chains, covered, rule):
+        offset = chain["offset"]
         anchors = [(place, other - offset) for place, other in zip(places, chain["source_places"], strict=True)]
         source = np.frombuffer(chain["excerpt"], f"<u{WORD_BYTES}").tolist()
         for start, end, source_start, source_end, edits in align_chain(copy, source, anchors, rule.max_edit_rate):
@@ -255,5 +255,16 @@ def _passages(copy: list[int], chains: list[dict], rule: PassageRule) -> Iterato
                 yield chain["source_doc_id"], Alignment(start, end, offset + source_start, offset + source_end, edits)
 
 
+def _still_useful(chains: list[dict], covered: np.ndarray, rule: PassageRule) -> Iterator[tuple[list[int], dict]]:
+    """Chains, longest first, that ``covered`` does not hold by then; last, those held that may reach a remnant."""
+    placed, held = [(places, chain) for chain in chains for places in chain["placings"]], []
+    for places, chain in sorted(placed, key=lambda entry: (-len(entry[0]), entry[0][0])):
+        if covered[places[0] : places[-1] + rule.seed_words].all():
+            held.append((places, chain))
+        else:
+            yield places, chain
+    yield from ((places, chain) for places, chain in held if not covered[places[0] : places[0] + rule.min_words].all())
+
+
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -77,6 +77,13 @@ def test_a_passage_in_most_documents_links_each_to_the_first_though_an_earlier_o
     assert_rows(found.select("doc_id", "source_doc_id", "n_words"), [(n, 1, 55) for n in range(2, 400)])
 
 
+def test_copies_of_text_that_repeats_itself_are_cut_out_whole(spark):
+    texts = {period: [f"r{period}x{n % period}" for n in range(1_500)] for period in (1, 2, 3, 7, 12, 40)}
+    documents = documents_of(spark, [*texts.items(), *[(100 + period, text) for period, text in texts.items()]])
+    left = remove_passages(documents, find_repeated_passages(documents)).collect()
+    assert {row.doc_id: row.text.split() for row in left} == texts | {100 + period: [] for period in texts}
+
+
 def test_overlapping_passages_are_cut_out_and_nothing_else(spark):
     documents = documents_of(spark, [(1, "ab🛒defghij"), (2, "all"), (3, None), (None, "as it is")])
     spans = [(1, 1, 5), (1, 2, 3), (1, 4, 6), (1, 8, 9), (2, 0, 3)]
