@@ -11,8 +11,7 @@ from ordersieve.functions.money import to_money, total
 from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, due_loads
 from ordersieve.loads.store import ShopStore
 from ordersieve.operators.id_set import IdSet
-from ordersieve.plans.reuse import reused
-from ordersieve.sources.workspace import pin
+from ordersieve.sources.workspace import pin, stage
 
 OUTCOME_COLUMNS = ("duplicates", "bad_amounts", "bad_timestamps", "orphans", "appended")
 LEDGER = ", ".join([LOADED_DAYS, *[f"{name} long" for name in OUTCOME_COLUMNS], "appended_revenue decimal(18,2)"])
@@ -31,10 +30,10 @@ def append_feed(shop: Shop, order_feed: DataFrame, store: ShopStore, loads: int
         return ledger.read()
     exported = IdSet(shop.raw_orders, "order_id")
     for load in due:
-        with reused(_tag(load.rows, exported, shop.known_customers)) as tagged:
-            lines = pin(_ledger_lines(tagged))
-            load.reconcile(lines, *OUTCOME_COLUMNS)
-            store.merge_orders(typed(tagged.where(F.col("outcome").isin(CLEAN, ORPHAN))))
+        tagged = stage(_tag(load.rows, exported, shop.known_customers), "deliveries")
+        lines = pin(_ledger_lines(tagged))
+        load.reconcile(lines, *OUTCOME_COLUMNS)
+        store.merge_orders(typed(tagged.where(F.col("outcome").isin(CLEAN, ORPHAN))))
         ledger.write_changes(ledger.version() + 1, lines)
     return ledger.read()
 

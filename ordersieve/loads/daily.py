@@ -18,7 +18,6 @@ from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import MONEY, wide_total
 from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, Load, due_loads
 from ordersieve.loads.store import ShopStore
-from ordersieve.plans.reuse import reused
 from ordersieve.plans.together import run_together
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import ORDERS
@@ -90,12 +89,12 @@ class DailyRefresh:
     def _apply(self, load: Load) -> None:
         is_order = F.col("order_id").isNotNull()
         customer_rows, number = load.rows.where(~is_order), self.journal.version() + 1
-        with reused(load.rows.where(is_order).groupBy(*ORDERS.names, "load_date").count()) as orders:
-            lines = pin(_ledger_lines(orders, customer_rows))
-            load.reconcile(lines, *OUTCOMES, "customer_rows")
-            accepted, together = validate(orders), partial(run_together, self.store.spark)
-            together(partial(self.store.merge_customers, customer_rows), partial(self._record_arrivals, customer_rows))
-            together(partial(self._store_orders, accepted, customer_rows), partial(self._book, accepted, number))
+        orders = stage(load.rows.where(is_order).groupBy(*ORDERS.names, "load_date").count(), "deliveries")
+        lines = pin(_ledger_lines(orders, customer_rows))
+        load.reconcile(lines, *OUTCOMES, "customer_rows")
+        accepted, together = validate(orders), partial(run_together, self.store.spark)
+        together(partial(self.store.merge_customers, customer_rows), partial(self._record_arrivals, customer_rows))
+        together(partial(self._store_orders, accepted, customer_rows), partial(self._book, accepted, number))
         self.ledger.write_changes(self.ledger.version() + 1, lines.withColumn("load", F.lit(number)))
 
     def _store_orders(self, accepted: DataFrame, customer_rows: DataFrame) -> None:
