@@ -6,8 +6,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from ordersieve.llm.arrays import portions
 from ordersieve.session import is_local
@@ -42,6 +44,16 @@ def vectorised(
     return F.arrow_udf(in_portions, returns)
 
 
+def map_to_rows(frame: DataFrame, work: Callable[[pa.RecordBatch], Iterable[tuple]], returns: str) -> DataFrame:
+    """The tuples that ``work`` makes of each batch, as rows with the columns ``returns``."""
+    row_type = to_arrow_type(StructType.fromDDL(returns))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_struct_array(pa.array(list(work(batch)), row_type)) for batch in batches)
+
+    return frame.mapInArrow(in_batches, returns)
+
+
 def portioned(batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``limit`` bytes of ``column`` at most."""
     for batch in batches:

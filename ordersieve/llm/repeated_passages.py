@@ -1,66 +1,39 @@
 """Find passages that repeat an earlier document, also with edits: seed, chain, align.
 
-Seeds are the winnowed minimizers (Schleimer, Wilkerson and Aiken, 2003) of a text's word k-mers. Each
-seed is joined only to its first occurrence in the corpus, so a passage in a million documents makes a
-million matches and not their square. A document's matches with each source are chained, and every chain
-is aligned word by word against just the excerpt of the source that it needs.
+A document's seed matches with each source are chained, and every chain is aligned word by word against
+just the excerpt of the source that it needs. An exact check then adds what is left of verbatim repeats.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ordersieve.llm.arrays import binaries, opens_run, owners_of, raw_bytes
-from ordersieve.llm.batches import portioned, share_library, vectorised
+from ordersieve.llm.arrays import binaries
+from ordersieve.llm.batches import map_to_rows, portioned, share_library, vectorised
 from ordersieve.llm.chaining import MAX_GAP_WORDS, Alignment, Anchor, align_chain, collinear_chains
 from ordersieve.llm.corpus import anonymous, body, one_row_per_id, only_ids, with_new_texts
-from ordersieve.llm.words import Words, ngram_hashes, split_at_blanks
+from ordersieve.llm.passage_remnants import find_remnants
+from ordersieve.llm.passage_seeds import (
+    PASSAGES,
+    PassageRule,
+    anchors_of,
+    character_spans,
+    in_text_order,
+    minimizer_seeds,
+    passage_words,
+)
 from ordersieve.operators.lookup import Lookup
 from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.workspace import stage
 
-SEEDS = "seed long, doc_id long, place int, is_first boolean"
 # Text that repeats itself meets the same places of a source again and again. Such chains share a row and an excerpt.
 CHAINS = "doc_id long, source_doc_id long, source_places array<int>, placings array<array<int>>"
-PASSAGES = (
-    "doc_id long, source_doc_id long, start long, end long, first_word long, n_words long, "
-    "source_first_word long, source_words long, edits long"
-)
 # For alignment a word is known by this many bytes of its hash.
 WORD_BYTES = 4
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """A repeat has ``min_words`` words or more, and at most ``max_edit_rate`` word edits for each of them."""
-
-    min_words: int = 50
-    max_edit_rate: float = 0.2
-    seed_words: int = 8
-
-    def __post_init__(self) -> None:
-        if not 0 < self.seed_words <= self.window:
-            raise ValueError("a passage must be at least three seeds long")
-
-    @property
-    def window(self) -> int:
-        """Of so many consecutive k-mers, one is a seed."""
-        return self.min_words // 3
-
-    @property
-    def least_seeded_words(self) -> int:
-        """The seeds of a verbatim repeat stretch over at least so many words."""
-        return self.min_words - 2 * (self.window - 1)
-
-
 STANDARD_RULE = PassageRule()
 
 
@@ -68,18 +41,21 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
     """A row with the fields of ``PASSAGES`` for each passage that a document with a smaller id also has.
 
     ``start`` and ``end`` count characters of the copy from 0, the rest counts words. Words are split at
-    ASCII white space, with A to Z in lower case. The source is the first document with the passage's
-    seeds, so a passage may stop short, by less than a ``window``, of words that only a later one shares.
-    Passages from different sources may overlap, and repeats within one document are not reported.
+    ASCII white space, with A to Z in lower case. Any ``min_words`` consecutive words that an earlier
+    document has verbatim are covered whole. An edited passage is aligned with the first document that
+    has its seeds. Passages may overlap, and repeats within one document are not reported.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows with the same
     id count once by their least text, and other columns are ignored.
     """
     share_library(documents.sparkSession)
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), body().alias("text")))
-    chains = stage(_chained(_anchors(texts, rule), rule), "chains")
+    seeds = stage(minimizer_seeds(texts, rule), "seeds")
+    anchors = stage(anchors_of(seeds).where(F.size("anchors") > 1), "anchors")
+    chains = stage(_chained(anchors, rule), "chains")
     copies = only_ids(texts, chains.select("doc_id").distinct())
-    return _aligned(copies.join(_with_excerpts(chains, texts), "doc_id"), rule)
+    passages = stage(_aligned(copies.join(_with_excerpts(chains, texts), "doc_id"), rule), "passages")
+    return passages.unionByName(find_remnants(texts, seeds, anchors, passages, rule))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -106,65 +82,16 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return with_new_texts(changed).unionByName(anonymous(documents))
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_at_blanks(pc.ascii_lower(texts))
-
-
-def _seeds(batch: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    words = _words(batch["text"])
-    hashes, bounds = ngram_hashes(words.hashes(), words.bounds, rule.seed_words)
-    rows = owners_of(bounds)
-    # With its place in the low bits, a window's least key also says where it is.
-    least, width = hashes.view(np.int64) >> 32 << 32 | np.arange(len(hashes)), 1
-    while width < rule.window:
-        step = min(width, rule.window - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    # A text's first and last k-mers are seeds too, so that a copy of a whole text is matched up to its ends.
-    is_seed = opens_run(rows) | opens_run(rows[::-1])[::-1]
-    is_seed[least[rows[: len(least)] == rows[rule.window - 1 :]] & 0xFFFFFFFF] = True
-    places = np.flatnonzero(is_seed)
-    seeds, rows = hashes.view(np.int64)[places], rows[places]
-    order, is_first = np.argsort(seeds, kind="stable"), np.zeros(len(seeds), bool)
-    is_first[order] = opens_run(seeds[order]) | opens_run(rows[order])
-    place = (places - bounds[rows]).astype(np.int32)
-    return pa.record_batch({"seed": seeds, "doc_id": batch["doc_id"].take(rows), "place": place, "is_first": is_first})
-
-
-def _anchors(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each document, its seeds that an earlier one has: their ``place``, ``source_doc_id`` and ``source_place``."""
-    seeds = texts.mapInArrow(lambda batches: (_seeds(batch, rule) for batch in portioned(batches, "text")), SEEDS)
-    seeds = stage(seeds, "seeds")
-    firsts = (
-        seeds.where("is_first")
-        .groupBy("seed")
-        .agg(F.min("doc_id"), F.min_by("place", "doc_id"), F.count("*"))
-        .toDF("seed", "source_doc_id", "source_place", "holders")
-        .where(F.col("holders") > 1)
-    )
-    return (
-        Lookup.shuffled(seeds, "seed")
-        .join(seeds.drop("is_first"), firsts, "inner", spread_by="doc_id")
-        .where(F.col("source_doc_id") < F.col("doc_id"))
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("place", "source_doc_id", "source_place")).alias("anchors"))
-        .where(F.size("anchors") > 1)
-    )
-
-
 def _chained(anchors: DataFrame, rule: PassageRule) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(CHAINS))
-
-    def chain_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            placings = defaultdict(list)
-            for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["anchors"], strict=True):
-                for source, chain in _promising_chains(*(field.to_numpy() for field in found.values.flatten()), rule):
-                    places, source_places = zip(*chain, strict=True)
-                    placings[doc_id, source, source_places].append(places)
-            yield _as_batch([(*key, places) for key, places in placings.items()], schema)
+    def chain_documents(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["anchors"], strict=True):
+            placings, fields = defaultdict(list), in_text_order(found, "place", "source_doc_id", "source_place")
+            for source, chain in _promising_chains(*fields, rule):
+                places, source_places = zip(*chain, strict=True)
+                placings[source, source_places].append(places)
+            yield from ((doc_id, *key, places) for key, places in placings.items())
 
-    return anchors.mapInArrow(chain_documents, CHAINS)
+    return map_to_rows(anchors, chain_documents, CHAINS)
 
 
 def _promising_chains(
@@ -175,11 +102,10 @@ def _promising_chains(
     A short chain counts too if it lies in a long run of matched seeds that no long chain spans:
     the rest of its passage's seeds may have first occurred in yet other documents.
     """
-    order, by_source, reach = np.argsort(places), defaultdict(list), rule.least_seeded_words - rule.seed_words
-    places = places[order]
+    by_source, reach = defaultdict(list), rule.least_seeded_words - rule.seed_words
     if places[-1] - places[0] < reach:
         return []
-    for place, source, source_place in np.column_stack([places, sources[order], source_places[order]]).tolist():
+    for place, source, source_place in np.column_stack([places, sources, source_places]).tolist():
         by_source[source].append((place, source_place))
     chains = [(source, chain) for source, anchors in by_source.items() for chain in collinear_chains(anchors)]
 
@@ -201,7 +127,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's ``chains``, each with the words of its source from ``offset`` on that alignment may reach."""
 
     def packed_words(batch: pa.Array) -> pa.Array:
-        words = _words(batch)
+        words = passage_words(batch)
         return binaries(words.hashes().astype(f"<u{WORD_BYTES}"), words.bounds)
 
     sources = only_ids(texts, chains.select("source_doc_id").distinct()).select(
@@ -222,24 +148,18 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _aligned(copies: DataFrame, rule: PassageRule) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(PASSAGES))
-
-    def align_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portioned(batches, "text"):
-            words, (data, text_bounds), rows = _words(batch["text"]), raw_bytes(batch["text"]), []
-            hashes, continuations = words.hashes().astype(f"<u{WORD_BYTES}"), np.flatnonzero(data & 0xC0 == 0x80)
+    def align_documents(whole: pa.RecordBatch) -> Iterator[tuple]:
+        for batch in portioned([whole], "text"):
+            words = passage_words(batch["text"])
+            hashes, (starts, ends) = words.hashes().astype(f"<u{WORD_BYTES}"), character_spans(batch["text"], words)
             for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
                 own = slice(words.bounds[row], words.bounds[row + 1])
-                starts, ends = words.starts[own], words.ends[own]
                 for source, found in _passages(hashes[own].tolist(), batch["chains"][row].as_py(), rule):
-                    offsets = np.array([text_bounds[row], starts[found.start], ends[found.end - 1]])
-                    origin, start, end = offsets - np.searchsorted(continuations, offsets)
-                    in_copy = start - origin, end - origin, found.start, found.end - found.start
+                    in_copy = starts[own][found.start], ends[own][found.end - 1], found.start, found.end - found.start
                     in_source = found.source_start, found.source_end - found.source_start
-                    rows.append((doc_id, source, *in_copy, *in_source, found.edits))
-            yield _as_batch(rows, schema)
+                    yield doc_id, source, *in_copy, *in_source, found.edits
 
-    return copies.mapInArrow(align_documents, PASSAGES)
+    return map_to_rows(copies, align_documents, PASSAGES)
 
 
 def _passages(copy: list[int], chains: list[dict], rule: PassageRule) -> Iterator[tuple[int, Alignment]]:
@@ -264,7 +184,3 @@ def _still_useful(chains: list[dict], covered: np.ndarray, rule: PassageRule) ->
         else:
             yield places, chain
     yield from ((places, chain) for places, chain in held if not covered[places[0] : places[0] + rule.min_words].all())
-
-
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

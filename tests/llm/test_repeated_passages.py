@@ -7,6 +7,7 @@ import pytest
 
 from ordersieve.llm import queries
 from ordersieve.llm.chaining import GAP_COST, align_chain, chain_scores, collinear_chains
+from ordersieve.llm.passage_seeds import PassageRule
 from ordersieve.llm.repeated_passages import find_repeated_passages, remove_passages
 from ordersieve.sources.literals import frame_of
 from tests.compare import assert_rows
@@ -84,6 +85,26 @@ def test_copies_of_text_that_repeats_itself_are_cut_out_whole(spark):
     assert {row.doc_id: row.text.split() for row in left} == texts | {100 + period: [] for period in texts}
 
 
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(min_words=13, seed_words=3)])
+def test_no_verbatim_repeat_hides_behind_earlier_holders_of_its_seeds(spark, no_broadcast, rule):
+    pick, size = random.Random(8), rule.min_words
+    phrases = [prose(seed, pick.randint(1, size // 2)) for seed in range(5)]
+    texts = [*phrases, ["é🛒"] * (size - 1), ["é🛒"] * size, ["new", *["é🛒"] * (7 * size + 3)]]
+    texts += [sum(pick.choices(phrases, k=pick.randint(1, 14)), []) for _ in range(150)]
+    covered, first_holders = defaultdict(set), {}
+    for row in find_repeated_passages(documents_of(spark, enumerate(texts)), rule).collect():
+        copy = texts[row.doc_id][row.first_word :][: row.n_words]
+        source = texts[row.source_doc_id][row.source_first_word :][: row.source_words]
+        assert row.source_doc_id < row.doc_id and len(copy) == row.n_words >= size
+        assert " ".join(texts[row.doc_id])[row.start : row.end] == " ".join(copy)
+        assert edit_distance(copy, source) <= row.edits <= rule.max_edit_rate * row.n_words
+        covered[row.doc_id].update(range(row.first_word, row.first_word + row.n_words))
+    for doc_id, words in enumerate(texts):
+        for place in range(len(words) - size + 1):
+            if first_holders.setdefault(tuple(words[place : place + size]), doc_id) < doc_id:
+                assert covered[doc_id].issuperset(range(place, place + size)), (doc_id, place)
+
+
 def test_overlapping_passages_are_cut_out_and_nothing_else(spark):
     documents = documents_of(spark, [(1, "ab🛒defghij"), (2, "all"), (3, None), (None, "as it is")])
     spans = [(1, 1, 5), (1, 2, 3), (1, 4, 6), (1, 8, 9), (2, 0, 3)]
