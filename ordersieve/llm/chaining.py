@@ -2,10 +2,12 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from math import inf
 from typing import NamedTuple
 
+import numpy as np
+
 # The places, in words, at which a seed starts in the copy and in its source.
 Anchor = tuple[int, int]
 
@@ -15,6 +17,8 @@ GAP_COST = 1 / (2 * MAX_GAP_WORDS)
 MAX_GAP_EDITS = 24
 # An extension gives up after this many edits that bring no gain.
 PATIENCE = 6
+# Bounds are compared with this much slack, so that rounding never hides a passage.
+SLACK = 1e-9
 
 
 class Alignment(NamedTuple):
@@ -100,6 +104,67 @@ def align_chain(copy: list[int], source: list[int], chain: Sequence[Anchor], edi
         yield Alignment(start - back, end + on, source_start - source_back, source_end + source_on, total)
 
 
+def best_cores(copy: list[int], source: list[int], chain: Sequence[Anchor], edit_rate: float) -> Iterator[Alignment]:
+    """For each anchor, the stretch of the chain through it that gains most over ``edit_rate``."""
+    edits = [_distance(copy[a:b], source[c:d]) for (a, c), (b, d) in pairwise(chain)]
+
+    def far_ends(anchors: Sequence[Anchor], gaps: list[float]) -> list[tuple[Anchor, int]]:
+        ends = [(anchors[0], 0)]
+        for anchor, gap in zip(anchors[1:], gaps, strict=True):
+            far, total = ends[-1][0], ends[-1][1] + gap
+            ends.append((far, total) if total <= edit_rate * abs(anchor[0] - far[0]) else (anchor, 0))
+        return ends
+
+    firsts, lasts = far_ends(chain, edits), far_ends(chain[::-1], edits[::-1])[::-1]
+    for (first, before), (last, after) in zip(firsts, lasts, strict=True):
+        yield Alignment(first[0], last[0], first[1], last[1], before + after)
+
+
+def whole_core(copy: list[int], source: list[int], chain: Sequence[Anchor]) -> Alignment:
+    """The stretch from a chain's first anchor to its last, however many edits it takes."""
+    edits = sum(_distance(copy[a:b], source[c:d]) for (a, c), (b, d) in pairwise(chain))
+    return Alignment(chain[0][0], chain[-1][0], chain[0][1], chain[-1][1], edits)
+
+
+def align_around(
+    copy: list[int], source: list[int], core: Alignment, edit_rate: float, min_words: int, reach: int
+) -> Iterator[Alignment]:
+    """The best alignment of ``min_words`` or more through ``core``, if ``reach`` words on each side hold any.
+
+    It begins and ends with equal words. Only the whole must keep to ``edit_rate``, so one part may pay for another.
+    """
+    start, end, source_start, source_end, inside = core
+    behind = copy[max(start - reach, 0) : start][::-1], source[max(source_start - reach, 0) : source_start][::-1]
+    ahead = copy[end : end + reach], source[source_end : source_end + reach]
+    backward, forward = (list(_matched_prefixes(*side, int(edit_rate * reach))) for side in (behind, ahead))
+    good = [
+        Alignment(start - back, end + on, source_start - source_back, source_end + source_on, before + inside + after)
+        for (back, source_back, before), (on, source_on, after) in product(backward, forward)
+        if (size := back + end - start + on) >= min_words and before + inside + after <= edit_rate * size
+    ]
+    if good:
+        yield max(good, key=lambda found: (edit_rate + SLACK) * (found.end - found.start) - found.edits)
+
+
+def may_align(copy: list[int], source: list[int], edit_rate: float, min_words: int) -> bool:
+    """Whether ``source`` has, in any order, enough of the words of some ``min_words`` or more of ``copy``."""
+    missing = ~np.fromiter(map(set(source).__contains__, copy), bool, len(copy))
+    gains = np.append(0, np.cumsum(edit_rate - missing))
+    return bool((gains[min_words:] >= np.minimum.accumulate(gains)[:-min_words] - SLACK).any())
+
+
+def _matched_prefixes(left: list[int], right: list[int], max_edits: int) -> Iterator[tuple[int, int, int]]:
+    """The lengths of ever longer pairs of prefixes that end in the same word, and the edits between them."""
+    longest = -1
+    for edits, reached in enumerate(islice(_wavefronts(left, right), max_edits + 1)):
+        for shift, place in reached.items():
+            while place > max(longest, -shift, 0) and left[place - 1] != right[place + shift - 1]:
+                place -= 1
+            if edits == 0 or place > max(longest, -shift):
+                longest = place
+                yield place, place + shift, edits
+
+
 def _gap(earlier: Anchor, later: Anchor) -> int:
     return max(later[0] - earlier[0], later[1] - earlier[1])
 

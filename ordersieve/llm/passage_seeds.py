@@ -6,6 +6,7 @@ million matches and not their square.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ class PassageRule:
     def __post_init__(self) -> None:
         if not 0 < self.seed_words <= self.window:
             raise ValueError("a passage must be at least three seeds long")
+        if not 0 <= self.max_edit_rate < 1:
+            raise ValueError("the edit rate must be at least 0 and less than 1")
 
     @property
     def window(self) -> int:
@@ -47,6 +50,17 @@ class PassageRule:
         """The seeds of a verbatim repeat stretch over at least so many words."""
         return self.min_words - 2 * (self.window - 1)
 
+    @property
+    def run_words(self) -> int:
+        """Every passage has so many consecutive words of its source, as its edits leave only one run more."""
+        edits = {size: int(self.max_edit_rate * size) for size in range(self.min_words, 3 * self.min_words)}
+        return min(self.seed_words, *(ceil((size - most) / (most + 1)) for size, most in edits.items()))
+
+    @property
+    def reach(self) -> int:
+        """The words that two repeats of ``min_words`` span with all the edits that they allow between them."""
+        return ceil(2 * self.min_words / (1 - self.max_edit_rate))
+
 
 def passage_words(texts: pa.Array) -> Words:
     """The words by which passages are compared."""

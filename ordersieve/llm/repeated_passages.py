@@ -2,10 +2,12 @@
 
 A document's seed matches with each source are chained, and every chain is aligned word by word against
 just the excerpt of the source that it needs. An exact check then adds what is left of verbatim repeats.
+Sparse seeds settle most of a corpus this way. What they leave uncovered is chained and aligned again, from
+seeds dense enough for the rule's edit rate.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,19 @@ from pyspark.sql import functions as F
 
 from ordersieve.llm.arrays import binaries
 from ordersieve.llm.batches import map_to_rows, portioned, share_library, vectorised
-from ordersieve.llm.chaining import MAX_GAP_WORDS, Alignment, Anchor, align_chain, collinear_chains
+from ordersieve.llm.chaining import (
+    MAX_GAP_WORDS,
+    Alignment,
+    Anchor,
+    align_around,
+    align_chain,
+    best_cores,
+    collinear_chains,
+    may_align,
+    whole_core,
+)
 from ordersieve.llm.corpus import anonymous, body, one_row_per_id, only_ids, with_new_texts
+from ordersieve.llm.passage_edges import edge_seeds, outside, with_spans
 from ordersieve.llm.passage_remnants import find_remnants
 from ordersieve.llm.passage_seeds import (
     PASSAGES,
@@ -42,8 +55,9 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
 
     ``start`` and ``end`` count characters of the copy from 0, the rest counts words. Words are split at
     ASCII white space, with A to Z in lower case. Any ``min_words`` consecutive words that an earlier
-    document has verbatim are covered whole. An edited passage is aligned with the first document that
-    has its seeds. Passages may overlap, and repeats within one document are not reported.
+    document has verbatim are covered whole. An edited passage always shares a seed with its source, and
+    is aligned with the first document that has the seed.
+    Passages may overlap, and repeats within one document are not reported.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows with the same
     id count once by their least text, and other columns are ignored.
@@ -54,8 +68,11 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
     anchors = stage(anchors_of(seeds).where(F.size("anchors") > 1), "anchors")
     chains = stage(_chained(anchors, rule), "chains")
     copies = only_ids(texts, chains.select("doc_id").distinct())
-    passages = stage(_aligned(copies.join(_with_excerpts(chains, texts), "doc_id"), rule), "passages")
-    return passages.unionByName(find_remnants(texts, seeds, anchors, passages, rule))
+    excerpts = _with_excerpts(chains, texts, MAX_GAP_WORDS)
+    passages = stage(_aligned(copies.join(excerpts, "doc_id"), _passages, rule), "passages")
+    passages = passages.unionByName(stage(find_remnants(texts, seeds, anchors, passages, rule), "remnants"))
+    edges = stage(anchors_of(stage(edge_seeds(texts, rule), "edges")), "edge-anchors")
+    return _completed(passages, edges, texts, rule)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -82,18 +99,49 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return with_new_texts(changed).unionByName(anonymous(documents))
 
 
+def _completed(passages: DataFrame, anchors: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """``passages``, and more through the ``anchors`` that they leave uncovered, also those that stand alone."""
+
+    def chain_documents(batch: pa.RecordBatch) -> Iterator[tuple]:
+        documents = zip(batch["doc_id"].to_pylist(), batch["anchors"], batch["spans"].to_pylist(), strict=True)
+        for doc_id, found, spans in documents:
+            fields = np.column_stack(in_text_order(found, "place", "source_doc_id", "source_place"))
+            places, sources, _ = fields[outside(fields[:, 0], spans, rule)].T
+            if uncovered := set(places.tolist()):
+                chains = _chains_by_source(fields[np.isin(fields[:, 1], sources)])
+                yield from _chain_rows(doc_id, [one for one in chains if any(at in uncovered for at, _ in one[1])])
+
+    chains = stage(map_to_rows(with_spans(anchors, passages), chain_documents, CHAINS), "open-chains")
+    copies = only_ids(texts, chains.select("doc_id").distinct())
+    excerpts = with_spans(_with_excerpts(chains, texts, max(rule.reach, MAX_GAP_WORDS)), passages)
+    return passages.unionByName(stage(_aligned(copies.join(excerpts, "doc_id"), _more_passages, rule), "passages"))
+
+
 def _chained(anchors: DataFrame, rule: PassageRule) -> DataFrame:
     def chain_documents(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, found in zip(batch["doc_id"].to_pylist(), batch["anchors"], strict=True):
-            placings, fields = defaultdict(list), in_text_order(found, "place", "source_doc_id", "source_place")
-            for source, chain in _promising_chains(*fields, rule):
-                places, source_places = zip(*chain, strict=True)
-                placings[source, source_places].append(places)
-            yield from ((doc_id, *key, places) for key, places in placings.items())
+            fields = in_text_order(found, "place", "source_doc_id", "source_place")
+            yield from _chain_rows(doc_id, _promising_chains(*fields, rule))
 
     return map_to_rows(anchors, chain_documents, CHAINS)
 
 
+def _chain_rows(doc_id: int, chains: list[tuple[int, list[Anchor]]]) -> Iterator[tuple]:
+    placings = defaultdict(list)
+    for source, chain in chains:
+        places, source_places = zip(*chain, strict=True)
+        placings[source, source_places].append(places)
+    return ((doc_id, *key, places) for key, places in placings.items())
+
+
+def _chains_by_source(matches: np.ndarray) -> list[tuple[int, list[Anchor]]]:
+    """All chains among rows of a place, a source and a place in that source."""
+    by_source = defaultdict(list)
+    for place, source, source_place in matches.tolist():
+        by_source[source].append((place, source_place))
+    return [(source, chain) for source, anchors in by_source.items() for chain in collinear_chains(sorted(anchors))]
+
+
 def _promising_chains(
     places: np.ndarray, sources: np.ndarray, source_places: np.ndarray, rule: PassageRule
 ) -> list[tuple[int, list[Anchor]]]:
@@ -102,12 +150,10 @@ def _promising_chains(
     A short chain counts too if it lies in a long run of matched seeds that no long chain spans:
     the rest of its passage's seeds may have first occurred in yet other documents.
     """
-    by_source, reach = defaultdict(list), rule.least_seeded_words - rule.seed_words
+    reach = rule.least_seeded_words - rule.seed_words
     if places[-1] - places[0] < reach:
         return []
-    for place, source, source_place in np.column_stack([places, sources, source_places]).tolist():
-        by_source[source].append((place, source_place))
-    chains = [(source, chain) for source, anchors in by_source.items() for chain in collinear_chains(anchors)]
+    chains = _chains_by_source(np.column_stack([places, sources, source_places]))
 
     unexplained, breaks = np.zeros(places[-1] + 1, bool), np.diff(places) > rule.window
     for first, last in zip(places[np.append(True, breaks)], places[np.append(breaks, True)], strict=True):
@@ -123,7 +169,7 @@ def _promising_chains(
     ]
 
 
-def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_excerpts(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     """Each document's ``chains``, each with the words of its source from ``offset`` on that alignment may reach."""
 
     def packed_words(batch: pa.Array) -> pa.Array:
@@ -133,8 +179,8 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     sources = only_ids(texts, chains.select("source_doc_id").distinct()).select(
         F.col("doc_id").alias("source_doc_id"), vectorised(packed_words, "binary")(F.col("text")).alias("words")
     )
-    offset = F.greatest(F.array_min("source_places") - MAX_GAP_WORDS, F.lit(0))
-    size = F.array_max("source_places") + MAX_GAP_WORDS - offset
+    offset = F.greatest(F.array_min("source_places") - margin, F.lit(0))
+    size = F.array_max("source_places") + margin - offset
     excerpt = F.substring("words", offset * WORD_BYTES + 1, size * WORD_BYTES)
     chain = F.struct("source_doc_id", "source_places", "placings", offset.alias("offset"), excerpt.alias("excerpt"))
     return (
@@ -147,14 +193,18 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _aligned(copies: DataFrame, rule: PassageRule) -> DataFrame:
+def _aligned(copies: DataFrame, align: Callable[..., Iterator[tuple[int, Alignment]]], rule: PassageRule) -> DataFrame:
+    """The ``PASSAGES`` that ``align`` finds in the words of each text. It gets the other columns by name."""
+    others = [name for name in copies.columns if name not in ("doc_id", "text")]
+
     def align_documents(whole: pa.RecordBatch) -> Iterator[tuple]:
         for batch in portioned([whole], "text"):
             words = passage_words(batch["text"])
             hashes, (starts, ends) = words.hashes().astype(f"<u{WORD_BYTES}"), character_spans(batch["text"], words)
             for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
                 own = slice(words.bounds[row], words.bounds[row + 1])
-                for source, found in _passages(hashes[own].tolist(), batch["chains"][row].as_py(), rule):
+                given = {name: batch[name][row].as_py() for name in others}
+                for source, found in align(hashes[own].tolist(), rule=rule, **given):
                     in_copy = starts[own][found.start], ends[own][found.end - 1], found.start, found.end - found.start
                     in_source = found.source_start, found.source_end - found.source_start
                     yield doc_id, source, *in_copy, *in_source, found.edits
@@ -175,6 +225,41 @@ def _passages(copy: list[int], chains: list[dict], rule: PassageRule) -> Iterato
                 yield chain["source_doc_id"], Alignment(start, end, offset + source_start, offset + source_end, edits)
 
 
+def _more_passages(
+    copy: list[int], chains: list[dict], spans: list[list[int]], rule: PassageRule
+) -> Iterator[tuple[int, Alignment]]:
+    """Align one document's chains, longest first, and keep the passages that add to ``spans`` and to each other."""
+    covered = np.zeros(len(copy), bool)
+    for first, size in spans:
+        covered[first : first + size] = True
+    placed = [(places, chain) for chain in chains for places in chain["placings"]]
+    placed.sort(key=lambda entry: (-len(entry[0]), entry[0], entry[1]["source_doc_id"], entry[1]["source_places"]))
+    for places, chain in placed:
+        offset = chain["offset"]
+        anchors = [(place, other - offset) for place, other in zip(places, chain["source_places"], strict=True)]
+        source = np.frombuffer(chain["excerpt"], f"<u{WORD_BYTES}").tolist()
+        for start, end, source_start, source_end, edits in _attempts(copy, source, anchors, covered, rule):
+            if end - start >= rule.min_words and not covered[start:end].all():
+                covered[start:end] = True
+                yield chain["source_doc_id"], Alignment(start, end, offset + source_start, offset + source_end, edits)
+
+
+def _attempts(
+    copy: list[int], source: list[int], chain: list[Anchor], covered: np.ndarray, rule: PassageRule
+) -> Iterator[Alignment]:
+    """Alignments along a chain, and then around each of its anchors that ``covered`` does not hold by then."""
+    (first, _), (last, _) = chain[0], chain[-1]
+    near = copy[max(first - rule.reach, 0) : last + rule.reach]
+    if not covered[first : last + rule.run_words].all() and may_align(near, source, rule.max_edit_rate, rule.min_words):
+        yield from align_chain(copy, source, chain, rule.max_edit_rate)
+        tried, whole = set(), whole_core(copy, source, chain)
+        for (place, other), best in zip(chain, best_cores(copy, source, chain, rule.max_edit_rate), strict=True):
+            for core in (best, Alignment(place, place, other, other, 0), whole):
+                if core not in tried and not covered[place : place + rule.run_words].all():
+                    tried.add(core)
+                    yield from align_around(copy, source, core, rule.max_edit_rate, rule.min_words, rule.reach)
+
+
 def _still_useful(chains: list[dict], covered: np.ndarray, rule: PassageRule) -> Iterator[tuple[list[int], dict]]:
     """Chains, longest first, that ``covered`` does not hold by then; last, those held that may reach a remnant."""
     placed, held = [(places, chain) for chain in chains for places in chain["placings"]], []

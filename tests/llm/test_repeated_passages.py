@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -25,6 +26,19 @@ def edit_distance(left, right):
     return row[-1]
 
 
+def checked_coverage(spark, texts):
+    """The places of each text that its passages cover, each of which must keep to the standard rule."""
+    covered = defaultdict(set)
+    for row in find_repeated_passages(documents_of(spark, enumerate(texts))).collect():
+        copy = texts[row.doc_id][row.first_word :][: row.n_words]
+        source = texts[row.source_doc_id][row.source_first_word :][: row.source_words]
+        assert row.source_doc_id < row.doc_id and len(copy) == row.n_words >= 50
+        assert " ".join(texts[row.doc_id])[row.start : row.end] == " ".join(copy)
+        assert edit_distance(copy, source) <= row.edits <= 0.2 * row.n_words
+        covered[row.doc_id].update(range(row.first_word, row.first_word + row.n_words))
+    return covered
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_the_fenwick_tree_gives_the_scores_of_comparing_all_anchors(seed):
     pick = random.Random(seed)
@@ -105,6 +119,27 @@ def test_no_verbatim_repeat_hides_behind_earlier_holders_of_its_seeds(spark, no_
                 assert covered[doc_id].issuperset(range(place, place + size)), (doc_id, place)
 
 
+def test_edited_passages_are_found_up_to_the_edit_rate_wherever_the_edits_fall(spark):
+    pick, texts, planted = random.Random(2), [], {}
+    cases = [(50, [2]), (50, range(1, 41, 4)), (50, range(20, 30))]
+    for size, percent in product([50, 60, 100, 200], [5, 10, 15, 20]):
+        edits = size * percent // 100
+        cases += [(size, [(2 * n + 1) * size // (2 * edits) for n in range(edits)])]
+        cases += [(size, pick.sample(range(1, size - 1), edits)) for _ in range(10)]
+    # The copies are made up: words are changed, added or left out on purpose.
+    for number, ((size, places), kind) in enumerate(product(cases, ["changed", "added", "left out"])):
+        copy = [f"c{number}x{n}" for n in range(size)]
+        originals = {n: {"changed": ["old"], "added": [], "left out": ["old", copy[n]]}[kind] for n in places}
+        source = [old for n, word in enumerate(copy) for old in originals.get(n, [word])]
+        for words in (source, copy):
+            texts.append([f"a{len(texts)}"] * 30 + words + [f"b{len(texts)}"] * 30)
+        runs = [range(n, n + 4) for n in range(size - 3) if set(places).isdisjoint(range(n, n + 4))]
+        planted[len(texts) - 1] = {30 + n for run in runs for n in run}
+    covered = checked_coverage(spark, texts)
+    assert set(covered) == set(planted)
+    assert all(covered[doc_id] >= places for doc_id, places in planted.items())
+
+
 def test_overlapping_passages_are_cut_out_and_nothing_else(spark):
     documents = documents_of(spark, [(1, "ab🛒defghij"), (2, "all"), (3, None), (None, "as it is")])
     spans = [(1, 1, 5), (1, 2, 3), (1, 4, 6), (1, 8, 9), (2, 0, 3)]
