@@ -3,7 +3,7 @@
 A document's seed matches with each source are chained, and every chain is aligned word by word against
 just the excerpt of the source that it needs. An exact check then adds what is left of verbatim repeats.
 Sparse seeds settle most of a corpus this way. What they leave uncovered is chained and aligned again, from
-seeds dense enough for the rule's edit rate.
+seeds dense enough for the rule's edit rate: against their first holders, and then against the others.
 """
 
 from collections import defaultdict
@@ -29,6 +29,7 @@ from ordersieve.llm.chaining import (
 )
 from ordersieve.llm.corpus import anonymous, body, one_row_per_id, only_ids, with_new_texts
 from ordersieve.llm.passage_edges import edge_seeds, outside, with_spans
+from ordersieve.llm.passage_holders import further_anchors
 from ordersieve.llm.passage_remnants import find_remnants
 from ordersieve.llm.passage_seeds import (
     PASSAGES,
@@ -56,7 +57,8 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
     ``start`` and ``end`` count characters of the copy from 0, the rest counts words. Words are split at
     ASCII white space, with A to Z in lower case. Any ``min_words`` consecutive words that an earlier
     document has verbatim are covered whole. An edited passage always shares a seed with its source, and
-    is aligned with the first document that has the seed.
+    is aligned with the first document that has the seed. What stays uncovered is aligned with every
+    earlier document that shares two seeds which span ``min_words`` to ``reach`` similar words.
     Passages may overlap, and repeats within one document are not reported.
 
     Null, empty and short texts have no passages. Rows without an id are left out, rows with the same
@@ -72,7 +74,8 @@ def find_repeated_passages(documents: DataFrame, rule: PassageRule = STANDARD_RU
     passages = stage(_aligned(copies.join(excerpts, "doc_id"), _passages, rule), "passages")
     passages = passages.unionByName(stage(find_remnants(texts, seeds, anchors, passages, rule), "remnants"))
     edges = stage(anchors_of(stage(edge_seeds(texts, rule), "edges")), "edge-anchors")
-    return _completed(passages, edges, texts, rule)
+    passages = _completed(passages, edges, texts, rule)
+    return _completed(passages, further_anchors(texts, edges, passages, rule), texts, rule)
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:

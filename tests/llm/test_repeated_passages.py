@@ -140,6 +140,17 @@ def test_edited_passages_are_found_up_to_the_edit_rate_wherever_the_edits_fall(s
     assert all(covered[doc_id] >= places for doc_id, places in planted.items())
 
 
+def test_an_edited_copy_finds_the_whole_passage_behind_earlier_holders_of_its_parts(spark, no_broadcast):
+    short, long = PASSAGE[:70], [f"q{n}" for n in range(230)]
+    texts = [short[:49], short[21:], short, edited(short, [35])]
+    texts += [long[:200], long[195:], long, edited(long, [205])]
+    framed = PASSAGE[100:170]
+    lookalikes = [framed[:10] + [f"d{number}x{n}" for n in range(50)] + framed[60:] for number in range(40)]
+    texts += [*lookalikes, framed[:49], framed[21:], framed, edited(framed, range(5, 65, 5))]
+    covered = checked_coverage(spark, texts)
+    assert covered == {3: set(range(70)), 6: set(range(200)), 7: set(range(230)), 51: set(range(70))}
+
+
 def test_overlapping_passages_are_cut_out_and_nothing_else(spark):
     documents = documents_of(spark, [(1, "ab🛒defghij"), (2, "all"), (3, None), (None, "as it is")])
     spans = [(1, 1, 5), (1, 2, 3), (1, 4, 6), (1, 8, 9), (2, 0, 3)]
