@@ -42,6 +42,7 @@ class LeakRule:
     It must reach ``min_score`` times the BM25 score that an entry of the item has against itself, and
     hold ``min_question`` of the question's words in matching trigrams. It must also hold ``min_answer``
     of the answer, unless there is none or ``telling_words`` of the question match, which is no accident.
+    With that score, ``telling_words`` consecutive words of the item are a leak whatever share of it they are.
     """
 
     min_score: float = 0.55
@@ -49,11 +50,11 @@ class LeakRule:
     min_answer: float = 0.5
     telling_words: int = 13
 
-    def is_leak(self, question_words: int, question_overlap: float, answer_overlap: float | None) -> bool:
-        """The verdict on a retrieved item. An overlap equal to its limit counts."""
+    def is_leak(self, question_words: int, question_overlap: float, answer_overlap: float | None, quoted: bool) -> bool:
+        """The verdict on a retrieved item, ``quoted`` if by a telling run. An overlap equal to its limit counts."""
         answered = answer_overlap is None or answer_overlap >= self.min_answer
         telling = round(question_overlap * question_words) >= self.telling_words
-        return question_overlap >= self.min_question and (answered or telling)
+        return quoted or (question_overlap >= self.min_question and (answered or telling))
 
 
 STANDARD_RULE = LeakRule()
@@ -89,7 +90,8 @@ class _Shard:
             reach = len(question) + len(answer)
             near = text[max(start - reach, 0) : start + 2 * ENTRY_WORDS + reach].tolist()
             overlaps = _overlap(question, near), _overlap(answer, near)
-            if rule.is_leak(len(question), *overlaps):
+            quoted = not set(_grams(question + answer, rule.telling_words)).isdisjoint(_grams(near, rule.telling_words))
+            if rule.is_leak(len(question), *overlaps, quoted):
                 best[row][item] = max(best[row].get(item, ()), (*overlaps, round(score, 6)))
         return [
             [(self.item_ids[item].as_py(), score, *overlaps) for item, (*overlaps, score) in found.items()]
@@ -213,7 +215,10 @@ def _overlap(part: list[int], text: list[int]) -> float | None:
     if not part:
         return None
     size = min(MATCH_WORDS, len(part))
-    own, other = (zip(*(words[shift:] for shift in range(size)), strict=False) for words in (part, text))
-    present = set(other)
+    own, present = _grams(part, size), set(_grams(text, size))
     covered = {place + shift for place, gram in enumerate(own) if gram in present for shift in range(size)}
     return len(covered) / len(part)
+
+
+def _grams(words: list[int], size: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[shift:] for shift in range(size)), strict=False)

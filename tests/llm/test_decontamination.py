@@ -66,6 +66,15 @@ def test_leaks_are_found_anywhere_and_lookalikes_are_not(spark, shard_words):
     assert_rows(leaks.drop("score"), whole + partial)
 
 
+def test_a_long_verbatim_part_of_an_item_is_a_leak(spark):
+    words = [f"w{n}" for n in range(59)]
+    items = items_of(spark, [*ITEMS, (5, " ".join(words[:45]), " ".join(words[45:]))])
+    rows = [(1, words[14:]), (2, prose(3, 77) + LONG_QUESTION[50:250])]
+    # All words of the item, of which only 13 and 12 are in order, across the end of the question.
+    rows += [(size, words[:38][::-1] + words[38 : 38 + size] + words[38 + size :][::-1]) for size in (13, 12)]
+    assert_rows(find_leaks(documents_of(spark, rows), items).select("doc_id", "item_id"), [(1, 5), (2, 3), (13, 5)])
+
+
 def test_only_the_leaking_rows_are_dropped_whatever_their_ids(spark, no_broadcast):
     clean = [(1, "clean"), (1, "clean"), (None, "also clean"), (2, None)]
     documents = documents_of(spark, [*clean, (1, QUESTION + ANSWER), (None, QUESTION + ANSWER)])
