@@ -16,15 +16,6 @@ MIN_VOTES = 0.5
 CONTEXT_CHARACTERS = 48
 REDACTION = "[SECRET]"
 
-# What may be a credential: a private key, the password in a URL, an assigned value, a long token with a digit.
-CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\s\S]{16,16384}?-----END [A-Z ]{0,24}PRIVATE KEY-----",
-        r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,256}+(?=@)",
-        r"""(?<=[=:"' ])(?<=[=:] ?["']?)(?!/)[^\s"'=:,;&()]{6,}(?<!\.)={0,2}""",
-        r"(?<![\w+/.-])(?=[A-Za-z_+/.-]*+\d)[\w+/.-]{15,}[\w+/]={0,2}",
-    ]
-)
 # Words of identifiers and placeholders. A real key is rarely made of them.
 DICTIONARY = """
     access account admin api application auth build cache change client config connection content controller data
@@ -48,6 +39,31 @@ PATH_KINDS = (
     r"(?:[.-]lock(?:\.json)?|\.sum|\.svg|\.map|\.min\.js)$",
 )
 
+KNOWN_PREFIX = rf"(?<![A-Za-z\d])(?={'|'.join(KEY_PREFIXES)})"
+WITH_DIGIT = r"(?<![\w+/.-])(?=[A-Za-z_+/.-]*+\d)"
+LONG_TOKEN = r"[\w+/.-]{15,}[\w+/]={0,2}"
+URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,256}+(?=@)"
+# A quoted text with a credential of its own further in is not taken whole, or the rest could outweigh that.
+NESTED = rf"""(?<!["'])(?:{KNOWN_PREFIX}|(?<=\s){WITH_DIGIT}){LONG_TOKEN}|-----BEGIN|{URL_PASSWORD}"""
+NESTED += rf"|(?i:{SECRET_NAME})[\w-]{{0,13}}\W{{0,2}}[=:]"
+# Only a value that is named as a secret may hold anything, blanks too.
+QUOTED_VALUES = [
+    rf"(?<={quote})(?<={name}[=:] ?{quote})(?:(?!{NESTED})(?:\\.|[^{quote}\\{barred}])){{6,}}+(?={quote})"
+    for name, barred in [(rf"""(?i:{SECRET_NAME})(?:[_-]\w{{1,12}})?["']? {{0,8}}""", r"\r\n"), ("", r"\s=:")]
+    for quote in "\"'"
+]
+# What may be a credential: a private key, the password in a URL, an assigned value, whole if it is quoted,
+# and a long token with a digit or a known prefix.
+CANDIDATE = "|".join(
+    [
+        r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\s\S]{16,16384}?-----END [A-Z ]{0,24}PRIVATE KEY-----",
+        URL_PASSWORD,
+        rf"""(?<=["'])(?!/[\w/.-]*+["'])(?:{"|".join(QUOTED_VALUES)})""",
+        r"""(?<=[=:"' ])(?<=[=:] ?["']?)(?!/)[^\s"'=:,;&()]{6,}(?<!\.)={0,2}""",
+        f"(?:{WITH_DIGIT}|{KNOWN_PREFIX}){LONG_TOKEN}",
+    ]
+)
+
 
 def candidate_features(path: Column, before: Column, value: Column, after: Column) -> Column:
     """The array of doubles by which the forest judges a non-empty ``value`` between ``before`` and ``after``."""

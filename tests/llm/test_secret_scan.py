@@ -71,6 +71,23 @@ def test_redaction_changes_only_the_secrets_and_needs_no_python_or_shuffle(spark
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_keys_without_a_digit_and_quoted_values_with_marks_are_redacted_whole(spark, forest):
+    # These keys and passwords are made up for the test.
+    leaks = [
+        ("left in a chat ", "AKIA" + re.sub(r"\d", "", MIXED).upper()[:16], " yesterday"),
+        ("see ", "ghp_" + re.sub(r"\d", "", MIXED), "."),
+        ('password="', "Xk29&fjq81Lm", '"'),
+        *[("password = '", f"{MIXED[:10]}{mark}{MIXED[10:18]}", "', next") for mark in ',;&():=" '],
+        ('{"api_key": "', f'{MIXED[:10]}\\"{MIXED[10:18]}', '", "port": 80}'),
+        ('link="mysql://root:', f"{MIXED[:9]}!7", '@db.internal/shop"'),
+        ('credentials="user=me;password=', HEX[:18], ';port=80"'),
+        ('secret: "ask the admin for ', f"ghp_{MIXED}", ' please"'),
+    ]
+    documents = documents_of(spark, enumerate(map("".join, leaks)))
+    expected = [(n, before + REDACTION + after) for n, (before, _, after) in enumerate(leaks)]
+    assert_rows(redact_secrets(documents, forest, "source").select("doc_id", "text"), expected)
+
+
 def test_an_empty_table_has_no_findings(spark, forest):
     empty = documents_of(spark, [])
     assert find_secrets(empty, forest, "source").collect() == redact_secrets(empty, forest, "source").collect() == []
