@@ -23,16 +23,21 @@ from ordersieve.sources.workspace import pin, stage
 SHELF = ("whole_shop", "first_slot", "last_slot")
 # The whole shop's taste weighs as much as this many of the customer's own products.
 PRIOR_PRODUCTS = 2
+CANDIDATES_PER_TASK = 2_000_000
 
 
 def recommend(catalogued_orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The ``count`` best products that each customer had not bought before ``cutoff``, learned until then."""
     earlier = catalogued_orders.where(F.col("ts") < utc_midnight(cutoff))
     purchases = stage(earlier.select("customer_id", "product_id", "category").distinct(), "purchases")
-    slots = stage(_slots(purchases), "shelf-slots")
+    total = purchases.count()
+    slots = stage(_slots(purchases, total), "shelf-slots")
 
+    # A purchase brings up to ``count`` candidates from each of two shelves, but only after the shuffle.
+    # Adaptive execution would size the tasks by the purchases alone, so their number is fixed here.
+    tasks = max(2 * count * total // CANDIDATES_PER_TASK + 1, purchases.sparkSession.sparkContext.defaultParallelism)
     # The catalogue bounds a customer's distinct products, so all later steps can share one partitioning.
-    placed = look_up(purchases, slots, "product_id", "inner", spread_by="customer_id").repartition("customer_id")
+    placed = look_up(purchases, slots, "product_id", "inner", spread_by="customer_id").repartition(tasks, "customer_id")
     visited = placed.groupBy("customer_id", *SHELF).agg(F.collect_list("slot").alias("bought"))
     bought = F.size("bought")
     weight = F.when(F.col("whole_shop"), PRIOR_PRODUCTS).otherwise(bought)
@@ -55,7 +60,7 @@ def recommend(catalogued_orders: DataFrame, cutoff: date, count: int = 10) -> Da
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _slots(purchases: DataFrame) -> DataFrame:
+def _slots(purchases: DataFrame, total: int) -> DataFrame:
     """Each bought product twice: on its category's shelf and on the whole shop's. One numbering runs through all."""
     products = purchases.groupBy("product_id", "category").agg(F.count("*").alias("buyers"))
     twice = products.withColumn("whole_shop", F.explode(F.lit([False, True])))
@@ -70,5 +75,5 @@ def _slots(purchases: DataFrame) -> DataFrame:
         "product_id",
         *SHELF,
         (F.col("buyers") / F.col("shelf_buyers")).alias("shelf_share"),
-        (F.col("buyers") / purchases.count()).alias("shop_share"),
+        (F.col("buyers") / total).alias("shop_share"),
     )

@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ordersieve.definitions import with_cleaning_steps
-from ordersieve.models import queries
+from ordersieve.models import queries, recommendations
 from ordersieve.session import scoped_settings
 from tests.compare import assert_same, run_sql
 from tests.shops import customer, order, write_tables
@@ -119,6 +120,21 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, request, folde
         np.testing.assert_allclose(rows.score, unbought[rows.product_id])
 
 
+def test_more_customers_make_more_recommendation_tasks_and_not_larger_ones(spark, monkeypatch):
+    def largest_task(customers):
+        orders = spark.range(3 * customers).selectExpr(
+            "id div 3 AS customer_id", "id % 40 AS product_id", "id % 2 AS category", "timestamp_seconds(0) AS ts"
+        )
+        advice = recommendations.recommend(orders, CUTOFF)
+        sizes = [size for _, size in advice.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 10 * customers
+        return max(sizes)
+
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 30_000, raising=False)
+    customers = 500 * spark.sparkContext.defaultParallelism
+    assert largest_task(4 * customers) < 1.5 * largest_task(customers)
+
+
 def test_recommendations_beat_the_bestsellers(spark, small_dir):
     bought, _ = purchase_matrix(small_dir)
     popularity = (1 - bought) * bought.sum()
