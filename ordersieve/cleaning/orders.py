@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordersieve.functions.money import is_payable, to_money
 from ordersieve.functions.times import is_timestamp, read_as_utc
 from ordersieve.operators.ranking import first_per_key, flag_repeats
+from ordersieve.operators.repeats import split_off_repeats
 
 DUPLICATE = "duplicate"
 BAD_AMOUNT = "bad_amount"
@@ -32,6 +33,12 @@ def deduplicate(raw_orders: DataFrame) -> DataFrame:
     return first_per_key(raw_orders, ["order_id"], _copy_preference())
 
 
+def deduplicate_stored(raw_orders: DataFrame) -> DataFrame:
+    """The rows of ``deduplicate``, for a table that is cheap to scan again. Only possible copies are shuffled."""
+    single, others = split_off_repeats(raw_orders, "order_id")
+    return single.unionByName(deduplicate(others))
+
+
 def flag_duplicates(raw_orders: DataFrame) -> DataFrame:
     """Every row, with ``repeated`` true on those that ``deduplicate`` drops."""
     return flag_repeats(raw_orders, "order_id", _copy_preference())

@@ -77,6 +77,11 @@ class Shop:
         """The customer ids that an order can match."""
         return KnownCustomers(self.raw_customers)
 
+    @cached_property
+    def kept_orders(self) -> DataFrame:
+        """One unchanged row for each order."""
+        return orders.deduplicate(self.raw_orders)
+
     @cached_property
     def valid_orders(self) -> DataFrame:
         """Typed orders that pass the first three rules: the clean orders and the orphans.
@@ -84,7 +89,7 @@ class Shop:
         A job that totals by customer starts here and matches the totals to ``customers``, which
         drops the orphans without a join of single orders.
         """
-        return orders.validate(orders.deduplicate(self.raw_orders))
+        return orders.validate(self.kept_orders)
 
     @cached_property
     def flagged_orders(self) -> DataFrame:
@@ -109,7 +114,7 @@ class Shop:
     @cached_property
     def judged_orders(self) -> DataFrame:
         """The kept row of each order, unchanged, with its ``outcome`` and whether it is ``valid``."""
-        kept = orders.deduplicate(self.raw_orders).withColumn("valid", orders.is_sound())
+        kept = self.kept_orders.withColumn("valid", orders.is_sound())
         flagged = self.known_customers.flag(kept, shaped_like=self.raw_orders)
         return flagged.select(*kept.columns, orders.outcome(F.lit(False), F.col("known_customer")))
 
@@ -147,3 +152,12 @@ class Shop:
         tables = [self._read(name) for name in names]
         actions = [partial(action, table, name) for table, name in zip(tables, names, strict=True)]
         return run_together(tables[0].sparkSession, *actions)
+
+
+class StoredShop(Shop):
+    """A shop over columnar files, which looks up the repeated order ids first and leaves other orders unshuffled."""
+
+    @cached_property
+    def kept_orders(self) -> DataFrame:
+        """One unchanged row for each order."""
+        return orders.deduplicate_stored(self.raw_orders)

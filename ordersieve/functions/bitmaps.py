@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 BLOCK_BITS = 6
 IDS_PER_BLOCK = 2**BLOCK_BITS
+# The first block beyond those of all 64-bit ids.
+NULL_BLOCK = 2 ** (63 - BLOCK_BITS)
 
 
 def block_of(key: str) -> Column:
@@ -21,6 +23,11 @@ def bit_of(key: str) -> Column:
     return F.expr(f"1L << {_position(key)}")
 
 
+def block_and_bit(key: str) -> tuple[Column, Column]:
+    """``block_of`` and ``bit_of`` for sets in which null is an id like any other."""
+    return F.coalesce(block_of(key), F.lit(NULL_BLOCK)), F.coalesce(bit_of(key), F.lit(1))
+
+
 def bitmap_of(key: str) -> Column:
     """Aggregate over the rows of one block: the bitmap of their ids."""
     return F.bit_or(bit_of(key))

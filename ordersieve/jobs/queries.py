@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersieve.cleaning.shop import Shop
+from ordersieve.cleaning.shop import Shop, StoredShop
 from ordersieve.jobs.generate import DEFAULT_SEED, messy_shop
 from ordersieve.jobs.relief import RELIEF_TASKS, CustomerMatch, measure_relief
-from ordersieve.jobs.tuning import standard_comparisons
+from ordersieve.jobs.tuning import standard_comparisons, warm_up_comparisons
 from ordersieve.plans.comparison import compare
 from ordersieve.reports.publish import publish
 from ordersieve.sources.tables import read_table
@@ -24,7 +24,8 @@ def generate_messy_dataset(
 
 def tuning_comparison(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Measure five tuning choices on the clean orders, and show that none changes an answer."""
-    return compare(spark, standard_comparisons(Shop.from_parquet(spark, data_dir)), runs)
+    shop = StoredShop.from_parquet(spark, data_dir)
+    return compare(spark, standard_comparisons(shop), runs, warm_up_comparisons(shop))
 
 
 def hot_customer_relief(

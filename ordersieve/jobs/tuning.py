@@ -9,13 +9,17 @@ from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.labels import size_rule
 from ordersieve.jobs.relief import CustomerMatch, fixed_shuffle
 from ordersieve.operators.lookup import Lookup
+from ordersieve.operators.skew import SAMPLE_SEED
 from ordersieve.plans.comparison import Variant
 from ordersieve.plans.sizing import fits_broadcast
 from ordersieve.reports import revenue, sizes
+from ordersieve.sources.workspace import stage
 
 ORDERS_PER_TASK = 2_000_000
 # The partition count that is too high has this many times the tasks that the input needs.
 OVERPARTITIONING = 8
+# Compiling a variant's code takes no more orders than this, however large the shop is.
+WARM_UP_ORDERS = 600_000
 
 Variants = dict[str, Variant]
 
@@ -39,6 +43,16 @@ def standard_comparisons(shop: Shop) -> dict[str, Variants]:
     }
 
 
+def warm_up_comparisons(shop: Shop) -> dict[str, Variants] | None:
+    """The same variants over about ``WARM_UP_ORDERS`` orders, for untimed runs only. None if the shop has no more."""
+    rows = shop.raw_orders.count()
+    if rows <= WARM_UP_ORDERS:
+        return None
+    orders = stage(shop.raw_orders.sample(fraction=WARM_UP_ORDERS / rows, seed=SAMPLE_SEED), "warm-up-orders")
+    customers = stage(shop.raw_customers.join(orders, "customer_id", "left_semi"), "warm-up-customers")
+    return standard_comparisons(shop.from_frames(raw_orders=orders, raw_customers=customers, products=shop.products))
+
+
 def _by_home_country(matched: DataFrame) -> list[DataFrame]:
     return [matched.groupBy("customer_country").agg(revenue.revenue())]
 

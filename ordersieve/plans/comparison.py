@@ -3,7 +3,7 @@
 import statistics
 import time
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -53,14 +53,22 @@ class Measurement(NamedTuple):
     answer_checksum: str | None = None
 
 
-def compare(spark: SparkSession, comparisons: Mapping[str, Mapping[str, Variant]], runs: int = 1) -> DataFrame:
-    """A row for each variant, timed by the fastest of ``runs`` warm runs. Fails if a comparison's answers differ."""
+Comparisons = Mapping[str, Mapping[str, Variant]]
+
+
+def compare(
+    spark: SparkSession, comparisons: Comparisons, runs: int = 1, warm_ups: Comparisons | None = None
+) -> DataFrame:
+    """A row for each variant, timed by the fastest of ``runs`` warm runs. Fails if a comparison's answers differ.
+
+    ``warm_ups`` are the same comparisons over fewer rows. Without them, each variant warms up on all its rows.
+    """
     rows = []
     for name, variants in comparisons.items():
         fingerprints = set()
         for side, variant in variants.items():
-            applicable = bool(variant.answers)
-            result = measure(spark, variant, f"{name}, {side}", runs) if applicable else Measurement()
+            applicable, warm_up = bool(variant.answers), warm_ups[name][side] if warm_ups else None
+            result = measure(spark, variant, f"{name}, {side}", runs, warm_up) if applicable else Measurement()
             fingerprints |= {(result.answer_rows, result.answer_checksum)} if applicable else set()
             if len(fingerprints) > 1:
                 raise ReconciliationError(f"{name}: '{variant.setup}' changes the answer")
@@ -68,13 +76,23 @@ def compare(spark: SparkSession, comparisons: Mapping[str, Mapping[str, Variant]
     return frame_of(spark, rows, RESULT_SCHEMA)
 
 
-def measure(spark: SparkSession, variant: Variant, label: str, runs: int = 1) -> Measurement:
-    """Compute a variant's answers in full, once to warm up and then ``runs`` times. The session is left as found."""
+def measure(
+    spark: SparkSession, variant: Variant, label: str, runs: int = 1, warm_up: Variant | None = None
+) -> Measurement:
+    """Compute a variant's answers in full ``runs`` times. The session is left as found.
+
+    An untimed run comes first, to compile code and start workers: of ``warm_up``, or else of the variant itself.
+    """
     with job_label(spark, label), scoped_settings(spark, variant.settings):
+        if warm_up is not None:
+            with _cache_of(warm_up):
+                _run_untimed(warm_up)
         started, seconds = time.perf_counter(), []
-        with nullcontext() if variant.cached is None else reused(variant.cached):
+        with _cache_of(variant):
             filling = None if variant.cached is None else round(time.perf_counter() - started, 3)
-            for _ in range(1 + runs):
+            if warm_up is None:
+                _run_untimed(variant)
+            for _ in range(runs):
                 started, digests = time.perf_counter(), [_digest(answer) for answer in variant.answers]
                 results = [digest.collect()[0] for digest in digests]
                 seconds.append(time.perf_counter() - started)
@@ -84,7 +102,7 @@ def measure(spark: SparkSession, variant: Variant, label: str, runs: int = 1) ->
             spread = task_spread(variant.shuffled.groupBy(F.spark_partition_id()).count(), shuffle_partitions(spark))
     checksum = "-".join(f"{int(result.checksum or 0) % 2**64:016x}" for result in results)
     rows = sum(result.rows for result in results)
-    return Measurement(round(min(seconds[1:]), 3), filling, *cost, *spread, rows, checksum)
+    return Measurement(round(min(seconds), 3), filling, *cost, *spread, rows, checksum)
 
 
 def task_spread(rows_per_task: DataFrame, tasks: int) -> tuple[float, int]:
@@ -94,6 +112,15 @@ def task_spread(rows_per_task: DataFrame, tasks: int) -> tuple[float, int]:
     return float(statistics.median(counts)), max(counts)
 
 
+def _cache_of(variant: Variant) -> AbstractContextManager:
+    return nullcontext() if variant.cached is None else reused(variant.cached)
+
+
+def _run_untimed(variant: Variant) -> None:
+    for answer in variant.answers:
+        _digest(answer).collect()
+
+
 def _digest(answer: DataFrame) -> DataFrame:
     row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
     return answer.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum"))

@@ -15,14 +15,16 @@ from ordersieve.cleaning.shop import Shop
 from ordersieve.cli import main
 from ordersieve.definitions import definition, with_cleaning_steps
 from ordersieve.errors import ReconciliationError
-from ordersieve.jobs import generate, queries
+from ordersieve.jobs import generate, queries, tuning
 from ordersieve.jobs.report import run_report
 from ordersieve.jobs.tuning import standard_comparisons
+from ordersieve.plans import comparison as measuring
 from ordersieve.plans.comparison import Variant, compare
 from ordersieve.reports.publish import ACCOUNTING_FOLDER
 from ordersieve.session import scoped_settings
 from ordersieve.sources.workspace import shared_folder
 from tests.compare import assert_rows, assert_same, rows_of, run_sql
+from tests.shops import customer, order, write_tables
 
 
 def test_the_report_writes_every_answer_and_a_rerun_replaces_it(spark, small_dir, tmp_path):
@@ -147,6 +149,26 @@ def test_tuning_shows_its_savings_and_restores_the_session(spark, small_dir):
     assert result["reuse", "after"].cache_fill_seconds > 0 and result["skew", "after"].median_task_rows > 0
 
 
+def test_tuning_computes_each_answer_of_a_large_shop_in_full_just_once(spark, tmp_path, monkeypatch):
+    orders = [order(n, n % 50, amount=1.0 + n % 300, ts="2025-03-01 12:00:00") for n in range(2_000)]
+    customers, products = [customer(n) for n in range(50)], [(1, "audio", 1.0)]
+    data_dir = write_tables(tmp_path, raw_orders=orders + orders[:9], raw_customers=customers, products=products)
+    plain = standard_comparisons(Shop.from_parquet(spark, data_dir))
+    expected = {name: measuring.measure(spark, plain[name]["after"], name).answer_checksum for name in plain}
+    digest, from_export = measuring._digest, []
+
+    def noting_digest(answer):
+        from_export.append(any("raw_orders.parquet" in path for path in answer.inputFiles()))
+        return digest(answer)
+
+    monkeypatch.setattr(measuring, "_digest", noting_digest)
+    monkeypatch.setattr(tuning, "WARM_UP_ORDERS", 200, raising=False)
+    result = queries.tuning_comparison(spark, data_dir).collect()
+    assert len(result) == 11 and all(row.answer_checksum == expected[row.comparison] for row in result)
+    # Thirteen answers are warmed up and timed. Only the four timed ones of reuse start from the export.
+    assert (len(from_export), sum(from_export)) == (26, 4)
+
+
 def test_tuning_compares_the_same_variants_when_customers_cannot_be_broadcast(spark, awkward_dir):
     planned = standard_comparisons(Shop.from_parquet(spark, awkward_dir))
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
