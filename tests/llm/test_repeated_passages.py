@@ -4,10 +4,11 @@ import random
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 
-from ordersieve.llm import queries
-from ordersieve.llm.chaining import GAP_COST, align_chain, chain_scores, collinear_chains
+from ordersieve.llm import chaining, queries
+from ordersieve.llm.chaining import GAP_COST, Alignment, align_around, align_chain, chain_scores, collinear_chains
 from ordersieve.llm.passage_seeds import PassageRule
 from ordersieve.llm.repeated_passages import find_repeated_passages, remove_passages
 from ordersieve.sources.literals import frame_of
@@ -63,6 +64,36 @@ def test_an_alignment_reports_the_edit_distance_of_its_spans(seed):
     assert found.edits == edit_distance(copy[found.start : found.end], source[found.source_start : found.source_end])
 
 
+def test_the_same_words_in_another_order_are_turned_down_without_aligning_them(monkeypatch):
+    pick = random.Random(5)
+    copy, source = (pick.choices(range(40), k=150) + [0, 1, 2, 3] + pick.choices(range(40), k=150) for _ in range(2))
+    monkeypatch.setattr(chaining, "_wavefronts", lambda *_: pytest.fail("a hopeless match was aligned"))
+    assert list(align_around(copy, source, Alignment(150, 150, 150, 150, 0), 0.2, 50, 125)) == []
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(13, 0.4, 3), PassageRule(13, 0, 3)])
+def test_turning_down_hopeless_matches_loses_no_alignment(monkeypatch, rule):
+    pick, cases = random.Random(6), []
+
+    def side(words, percent):
+        source = pick.choices(range(words), k=pick.randrange(pick.choice([1, rule.min_words, 2 * rule.reach])))
+        options = [[[word], [], [-1], [word, pick.randrange(words)]] for word in source]
+        return [new for one in options for new in pick.choices(one, [300 - 3 * percent, *[percent] * 3])[0]], source
+
+    for words, percent, _ in product([3, 30, 1_000], [0, 15, 22, 30, 50], range(25)):
+        (before, source_before), (after, source_after) = side(words, percent), side(words, percent)
+        size = pick.choice([0, 5, 70])
+        core = Alignment(len(before), len(before) + size, len(source_before), len(source_before) + size, size // 4)
+        cases.append((before + [0] * size + after, source_before + [0] * size + source_after, core))
+
+    def aligned():
+        return [list(align_around(*case, rule.max_edit_rate, rule.min_words, rule.reach)) for case in cases]
+
+    found = aligned()
+    monkeypatch.setattr(chaining, "_gain_bounds", lambda left, *_: np.full(len(left) + 1, 1e9))
+    assert found == aligned() and any(found) and not all(found)
+
+
 def test_verbatim_edited_and_reordered_repeats_are_found_with_their_spans(spark):
     rows = [
         (100, prose(0, 30) + PASSAGE + prose(1, 30)),
