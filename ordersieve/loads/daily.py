@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.cleaning.accounting import FIGURES, quality_figures
 from ordersieve.cleaning.customers import KnownCustomers
-from ordersieve.cleaning.orders import is_sound, validate
+from ordersieve.cleaning.orders import CLEAN, is_sound, typed, validate
 from ordersieve.cleaning.shop import Shop
 from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import MONEY, wide_total
@@ -22,7 +22,7 @@ from ordersieve.plans.together import run_together
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import ORDERS
 from ordersieve.sources.stored_table import STARTING_VERSION
-from ordersieve.sources.workspace import pin, stage
+from ordersieve.sources.workspace import pin, stage, staged_briefly
 
 OUTCOMES = ("duplicates", "rejected", "accepted")
 LEDGER = f"{LOADED_DAYS}, duplicates long, rejected long, accepted long, customer_rows long, load long"
@@ -46,12 +46,14 @@ class DailyRefresh:
         """Clean and store the export with its reconciled counts, unless an earlier run has done so."""
         if self.export_figures.exists():
             return
-        figures, *_ = run_together(
-            self.store.spark,
-            partial(quality_figures, shop, shop.judged_orders),
-            partial(self.store.start_orders, shop),
-            partial(self.store.customers.create, shop.customers),
-        )
+        with staged_briefly(typed(shop.judged_orders), "judged-orders") as judged:
+            flagged = judged.where("valid").withColumn("known_customer", F.col("outcome") == CLEAN)
+            figures, *_ = run_together(
+                self.store.spark,
+                partial(quality_figures, shop, judged),
+                partial(self.store.create_orders, flagged),
+                partial(self.store.customers.create, shop.customers),
+            )
         exported = self.store.orders.read(STARTING_VERSION).withColumn("load_date", F.lit(None).cast("date"))
         self.journal.create(_entries(_moved(exported, 1), STARTING_VERSION))
         self.export_figures.create(frame_of(self.store.spark, figures.items(), FIGURES))

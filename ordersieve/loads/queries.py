@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordersieve.cleaning.shop import Shop
+from ordersieve.cleaning.shop import Shop, StoredShop
 from ordersieve.loads import restate, retention, upserts
 from ordersieve.loads.append import append_feed
 from ordersieve.loads.daily import DailyRefresh
@@ -96,4 +96,4 @@ def purge_inactive_customers(
 
 
 def _open(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Shop, ShopStore]:
-    return Shop.from_parquet(spark, data_dir), ShopStore(spark, output_dir or new_folder(spark, "tables"))
+    return StoredShop.from_parquet(spark, data_dir), ShopStore(spark, output_dir or new_folder(spark, "tables"))

@@ -8,7 +8,7 @@ from ordersieve.cleaning.shop import Shop
 from ordersieve.operators.lookup import Lookup
 from ordersieve.sources.schemas import CLEAN_ORDERS, CUSTOMERS, with_times
 from ordersieve.sources.stored_table import StoredTable
-from ordersieve.sources.workspace import pin
+from ordersieve.sources.workspace import pin, staged_briefly
 
 STORED_ORDERS = with_times(CLEAN_ORDERS, "recovered_at").add("known_customer", "boolean")
 
@@ -41,7 +41,12 @@ class ShopStore:
     def start_orders(self, shop: Shop) -> None:
         """Store the export's clean orders and orphans in one pass, unless an earlier run has done so."""
         if not self.orders.exists():
-            self.orders.create(shop.flagged_orders.withColumn("recovered_at", F.lit(None)))
+            with staged_briefly(shop.flagged_orders, "flagged-orders") as flagged:
+                self.create_orders(flagged)
+
+    def create_orders(self, flagged_orders: DataFrame) -> None:
+        """Start with these orders. They should be stored, as the files' key ranges take a pass of their own."""
+        self.orders.create(flagged_orders.withColumn("recovered_at", F.lit(None)))
 
     def merge_orders(self, flagged_orders: DataFrame) -> None:
         """Let valid, distinct orders with ``known_customer`` replace the stored ones of their ids, or join them."""

@@ -1,14 +1,14 @@
 """Count the ids of a large table, and test many rows for membership in them."""
 
 from functools import cached_property
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.bitmaps import bitmap_of, block_of, holds
+from ordersieve.functions.bitmaps import bitmap_of, block_and_bit, block_of, holds
 from ordersieve.operators.lookup import Lookup
-from ordersieve.plans.sizing import fits_broadcast, is_tiny
+from ordersieve.plans.sizing import broadcast_if_small, fits_broadcast, is_tiny
 from ordersieve.sources.workspace import stage
 
 
@@ -32,6 +32,17 @@ def count_ids(table: DataFrame, key: str) -> IdCounts:
     return IdCounts(rows or 0, distinct or 0)
 
 
+def match_ids(rows: DataFrame, ids: DataFrame, key: str, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    """Of rows with distinct ids, those whose id ``ids`` has, or those whose id it lacks. Null matches null.
+
+    The ids travel as bitmaps, so far more of them fit a broadcast and leave ``rows`` unshuffled.
+    """
+    block, bit = block_and_bit(key)
+    bitmaps = ids.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bitmap"))
+    listed = (block == F.col("_block")) & (bit.bitwiseAND(F.col("_bitmap")) != 0)
+    return rows.join(broadcast_if_small(bitmaps), listed, how)
+
+
 class IdSet:
     """The non-null ids in one column of a table, held as bitmaps.
 

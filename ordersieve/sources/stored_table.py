@@ -14,9 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from ordersieve.operators.id_ranges import near_ids
+from ordersieve.operators.id_set import match_ids
 from ordersieve.operators.ranking import first_per_key
 from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.literals import frame_of
@@ -105,8 +106,7 @@ class StoredTable:
             return self._combined(layers, F.lit(True))
         ids = matching.select(self.key[0])
         nearby = self._combined(layers, near_ids(ids, self.key[0]))
-        wanted = broadcast_if_small(ids.distinct().toDF("_wanted"), no_larger_than=ids)
-        return nearby.join(wanted, F.col(self.key[0]).eqNullSafe(F.col("_wanted")), "left_semi")
+        return match_ids(nearby, ids, self.key[0], "left_semi")
 
     def read_unmerged(self) -> DataFrame:
         """All rows on disk, also replaced ones. Any filter reaches this scan, so it finds keys to ``read`` cheaply."""
@@ -122,14 +122,19 @@ class StoredTable:
     def _combined(self, layers: list[Layer], wanted: Column) -> DataFrame:
         """The oldest layer, which is the large one, is not shuffled as long as the changed keys fit a broadcast."""
         if self.key and len(layers) > 1:
-            changed = self._scan(layers[1:]).where(wanted).select([F.col(name).alias(f"_{name}") for name in self.key])
-            same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-            unchanged = self._scan(layers[:1]).join(broadcast_if_small(changed), same_key, "left_anti")
+            unchanged = self._without(self._scan(layers[:1]), self._scan(layers[1:]).where(wanted))
             rows = unchanged.unionByName(self._latest(layers[1:]))
         else:
             rows = self._scan(layers)
         return rows.where(wanted & ~F.col("deleted")).select(*self.schema.names)
 
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        if [self.schema[name].dataType for name in self.key] == [LongType()]:
+            return match_ids(rows, changes, self.key[0], "left_anti")
+        changed = changes.select([F.col(name).alias(f"_{name}") for name in self.key])
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
+        return rows.join(broadcast_if_small(changed), same_key, "left_anti")
+
     def _latest(self, layers: list[Layer]) -> DataFrame:
         rows, first_version = self._scan(layers), F.substring_index("layer", "-", 1).cast("long")
         return first_per_key(rows, self.key, [first_version.desc()]) if self.key and len(layers) > 1 else rows

@@ -1,11 +1,13 @@
 """Intermediate results, kept in shared storage so that they outlive a lost executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.session import is_local
-from ordersieve.sources.storage import discard_on_exit, fresh_folder
+from ordersieve.sources.storage import discard, discard_on_exit, fresh_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +47,15 @@ def stage(frame: DataFrame, purpose: str, partition_by: str | None = None) -> Da
     frame.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
     discard_on_exit(spark, folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def staged_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``stage``, for a large table that only the block reads. Its files are removed afterwards."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    try:
+        frame.write.parquet(folder, mode="errorifexists")
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        discard(spark, folder)

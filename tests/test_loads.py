@@ -4,11 +4,14 @@ from datetime import date
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ordersieve.catalog import queries_of
+from ordersieve.cleaning.shop import Shop
 from ordersieve.definitions import definition, with_cleaning_steps
 from ordersieve.errors import ReconciliationError, UnfinishedPurgeError
 from ordersieve.loads import queries
+from ordersieve.loads.daily import DailyRefresh
 from ordersieve.loads.feed import Load
 from ordersieve.loads.restate import update_monthly_figures
 from ordersieve.loads.store import ShopStore
@@ -153,6 +156,21 @@ def test_the_daily_job_publishes_answers_and_accounting_from_the_final_store(spa
     assert "orphans_set_aside,1" in published("cleaning_accounting") and len(list(tmp_path.glob("answers/*"))) == 9
 
 
+def test_the_daily_job_cleans_the_export_once_for_its_counts_and_its_store(spark, tmp_path, three_orders):
+    export, reads = Shop.from_parquet(spark, three_orders), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(amount):
+        reads.add(1)
+        return amount
+
+    orders, store = export.raw_orders.withColumn("amount", counted("amount")), ShopStore(spark, str(tmp_path))
+    shop = Shop.from_frames(raw_orders=orders, raw_customers=export.raw_customers, products=export.products)
+    DailyRefresh(store).start_from(shop)
+    assert reads.value == 2
+    assert_rows(store.orders.read().select("order_id", "known_customer"), [(1, True), (2, False)])
+
+
 def test_a_purge_leaves_no_erased_id_in_any_file_or_says_where_one_may_be(spark, tmp_path, monkeypatch):
     data_dir = write_tables(
         tmp_path / "data",

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from ordersieve.plans.costs import rows_scanned
+from ordersieve.plans import sizing
+from ordersieve.plans.costs import rows_scanned, shuffle_cost
 from ordersieve.plans.reuse import reused
 from ordersieve.session import scoped_settings
 from ordersieve.sources import storage
@@ -122,3 +123,20 @@ def test_settings_and_caches_are_released_after_a_failure(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3" and frame.storageLevel.useMemory
         raise InterruptedError
     assert spark.conf.getAll == before and not frame.storageLevel.useMemory
+
+
+def test_stored_rows_stay_in_place_when_a_plain_list_of_changed_ids_outgrows_a_broadcast(spark, tmp_path, monkeypatch):
+    schema, odd = "id long, n long", [None, -(2**63), 2**63 - 1]
+    stored = dict.fromkeys([*range(-5_000, 5_000), *odd], 0)
+    changes = dict.fromkeys([*range(-5_001, 5_000, 5), *odd[:2]], 1)
+    table, changed = StoredTable(spark, str(tmp_path), schema, key=["id"]), frame_of(spark, changes.items(), schema)
+    table.create(frame_of(spark, stored.items(), schema))
+    table.write_changes(1, changed)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 10_000)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        latest, replaced = table.read(), table.read(0, matching=changed)
+        latest.collect()
+        replaced.collect()
+    assert shuffle_cost([latest, replaced]).rows < len(stored) / 2
+    assert_rows(latest, (stored | changes).items())
+    assert_rows(replaced, [(key, 0) for key in changes if key in stored])
