@@ -5,10 +5,15 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ordersieve.llm import chaining, queries
+from ordersieve.llm import chaining, passage_holders, queries, repeated_passages
+from ordersieve.llm.arrays import bounds_of
+from ordersieve.llm.batches import share_library
 from ordersieve.llm.chaining import GAP_COST, Alignment, align_around, align_chain, chain_scores, collinear_chains
+from ordersieve.llm.passage_edges import SIGHTINGS_PER_RANGE, edge_seeds
+from ordersieve.llm.passage_screen import hopeful_chains
 from ordersieve.llm.passage_seeds import PassageRule
 from ordersieve.llm.repeated_passages import find_repeated_passages, remove_passages
 from ordersieve.sources.literals import frame_of
@@ -94,6 +99,86 @@ def test_turning_down_hopeless_matches_loses_no_alignment(monkeypatch, rule):
     assert found == aligned() and any(found) and not all(found)
 
 
+def test_a_run_of_one_word_that_is_just_too_short_is_turned_down_without_aligning_it(monkeypatch):
+    copy, source = [*range(1, 100), *[0] * 45, *range(100, 200)], [0] * 400
+    monkeypatch.setattr(chaining, "_wavefronts", lambda *_: pytest.fail("a hopeless match was aligned"))
+    assert list(align_around(copy, source, Alignment(120, 120, 200, 200, 0), 0.2, 50, 125)) == []
+
+
+@pytest.mark.parametrize("rule", [PassageRule(), PassageRule(13, 0.4, 3), PassageRule(13, 0, 3)])
+def test_screening_drops_many_chains_and_no_passage(rule):
+    pick, copies, chains = random.Random(9), [], []
+    # The copies are made up: words are changed, added or left out on purpose.
+    for words, percent, _ in product([3, 300], [0, 15, 22, 30, 50], range(30)):
+        vocabulary = [pick.getrandbits(32) for _ in range(words)]
+        copy, source = ([pick.getrandbits(32) for _ in range(pick.choice([0, 9, 300]))] for _ in range(2))
+        anchors = []
+        for _ in range(pick.randint(1, 3)):
+            anchors.append((len(copy), len(source)))
+            for number, word in enumerate(pick.choices(vocabulary, k=pick.randint(rule.seed_words, rule.min_words))):
+                options, weights = [[word], [], [1], [word, 2]], [300 - 3 * percent, *[percent] * 3]
+                copy += [word] if number < rule.run_words else pick.choices(options, weights)[0]
+                source.append(word)
+        places, source_places = zip(*anchors, strict=True)
+        offset = max(source_places[0] - chaining.MAX_GAP_WORDS, 0)
+        excerpt = {"offset": offset, "excerpt": np.array(source[offset:], "<u4").tobytes()}
+        copies.append(copy)
+        chains.append([{"source_doc_id": 0, "source_places": source_places, "placings": [places], **excerpt}])
+
+    def aligned(given):
+        return [
+            [*repeated_passages._passages(*case, rule), *repeated_passages._more_passages(*case, [], rule)]
+            for case in zip(copies, given, strict=True)
+        ]
+
+    joined, bounds = np.concatenate(copies).astype("<u4"), bounds_of([len(copy) for copy in copies])
+    kept = hopeful_chains(pa.array(chains), joined, bounds, chaining.MAX_GAP_WORDS, rule).to_pylist()
+    found = aligned(chains)
+    assert aligned(kept) == found and any(found)
+    assert kept.count([]) > found.count([]) / 2
+
+
+@pytest.mark.parametrize("most_words", [0, 40 * SIGHTINGS_PER_RANGE])
+def test_edges_are_the_runs_with_varying_neighbours_however_the_work_is_divided(spark, most_words):
+    pick, neighbours, places = random.Random(3), defaultdict(set), defaultdict(list)
+    texts = [pick.choices("abcdefg", k=pick.randrange(60)) for _ in range(40)]
+    texts += [*texts[:5], [], ["z"] * 30]
+    for doc_id, words in enumerate(texts):
+        framed = [doc_id, *words, doc_id]
+        for place in range(len(words) - 3):
+            run = tuple(words[place : place + 4])
+            neighbours[run].add((framed[place], framed[place + 5]))
+            places[run].append((doc_id, place))
+    share_library(spark)
+    found = edge_seeds(documents_of(spark, enumerate(texts)), most_words, PassageRule())
+    expected = [place for run in places if len(neighbours[run]) > 1 for place in places[run]]
+    assert_rows(found.select("doc_id", "place"), expected)
+
+
+def test_a_stretch_that_a_text_has_at_many_places_is_looked_up_once_and_anchored_at_all(spark, monkeypatch):
+    rule, stored, stage = PassageRule(), {}, passage_holders.stage
+
+    def recording_stage(frame, purpose):
+        stored[purpose] = stage(frame, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(passage_holders, "stage", recording_stage)
+    share_library(spark)
+    texts = documents_of(spark, [(1, ["la"] * 55), (2, ["la"] * 400)]).select("doc_id", "text")
+    anchors = spark.sql("SELECT 2L AS doc_id, transform(sequence(0, 396), n -> named_struct('place', n)) AS anchors")
+    passages = frame_of(spark, [], "doc_id long, first_word long, n_words long")
+    (found,) = passage_holders.further_anchors(texts, anchors, passages, rule).collect()
+    assert stored["open-stretches"].count() == rule.reach - rule.min_words + 1
+    expected = {
+        anchor
+        for size, source_size in product(range(50, 126), range(50, 56))
+        if abs(size - source_size) <= 0.2 * size
+        for place in range(401 - size)
+        for anchor in [(place, 1, 0), (place + size - 4, 1, source_size - 4)]
+    }
+    assert sorted(map(tuple, found.anchors)) == sorted(expected)
+
+
 def test_verbatim_edited_and_reordered_repeats_are_found_with_their_spans(spark):
     rows = [
         (100, prose(0, 30) + PASSAGE + prose(1, 30)),
