@@ -3,12 +3,13 @@
 import random
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ordersieve.llm import chaining, passage_holders, queries, repeated_passages
+from ordersieve.llm import chaining, passage_edges, passage_excerpts, passage_holders, queries, repeated_passages
 from ordersieve.llm.arrays import bounds_of
 from ordersieve.llm.batches import share_library
 from ordersieve.llm.chaining import GAP_COST, Alignment, align_around, align_chain, chain_scores, collinear_chains
@@ -16,7 +17,9 @@ from ordersieve.llm.passage_edges import SIGHTINGS_PER_RANGE, edge_seeds
 from ordersieve.llm.passage_screen import hopeful_chains
 from ordersieve.llm.passage_seeds import PassageRule
 from ordersieve.llm.repeated_passages import find_repeated_passages, remove_passages
+from ordersieve.sources import storage
 from ordersieve.sources.literals import frame_of
+from ordersieve.sources.workspace import shared_folder
 from tests.compare import assert_rows
 from tests.llm.corpora import documents_of, edited, odd_rows, prose, table_rows
 
@@ -45,6 +48,17 @@ def checked_coverage(spark, texts):
     return covered
 
 
+def further_anchors_everywhere(spark, texts, rule):
+    """Each copy, place, source and place in it that are found if all seeds are matched and nothing is covered."""
+    share_library(spark)
+    documents = documents_of(spark, enumerate(texts)).select("doc_id", "text")
+    places = f"sequence(0, size(split(text, ' ')) - {rule.run_words})"
+    anchors = documents.selectExpr("doc_id", f"transform({places}, n -> named_struct('place', n)) AS anchors")
+    passages = frame_of(spark, [], "doc_id long, first_word long, n_words long")
+    rows = passage_holders.further_anchors(documents, anchors, passages, rule).collect()
+    return sorted((row.doc_id, *anchor) for row in rows for anchor in row.anchors)
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_the_fenwick_tree_gives_the_scores_of_comparing_all_anchors(seed):
     pick = random.Random(seed)
@@ -179,6 +193,71 @@ def test_a_stretch_that_a_text_has_at_many_places_is_looked_up_once_and_anchored
     assert sorted(map(tuple, found.anchors)) == sorted(expected)
 
 
+def test_bundles_give_the_anchors_of_comparing_all_stretches(spark, no_broadcast):
+    pick, rule = random.Random(4), PassageRule(20, 0.2, 3)
+    shared, run = ["la"] * 12 + ["di"] * 12, rule.run_words
+    texts = [shared + [word for word in ["la", "di"] * 3 for _ in range(pick.randint(1, 20))] for _ in range(24)]
+    texts.append(texts[3])
+    stretches, first_holders = defaultdict(list), {}
+    for doc_id, words in enumerate(texts):
+        for place, size in product(range(len(words)), range(rule.min_words, rule.reach + 1)):
+            if len(content := tuple(words[place : place + size])) == size:
+                is_first = first_holders.setdefault(content, (doc_id, place)) == (doc_id, place)
+                stretches[content[:run], content[-run:]].append((doc_id, place, size, is_first))
+    expected = set()
+    for same in stretches.values():
+        sources, source_places, sizes, firsts = np.array(same).T
+        for doc_id, place, size, _ in (stretch for stretch in same if stretch[0] in (1, 23, 24)):
+            met = (firsts == 1) & (sources < doc_id) & (np.abs(sizes - size) <= 0.2 * size)
+            for own, others in ((place, source_places), (place + size - run, source_places + sizes - run)):
+                expected.update((doc_id, own, *other) for other in np.column_stack([sources, others])[met].tolist())
+    found = further_anchors_everywhere(spark, texts, rule)
+    assert [anchor for anchor in found if anchor[0] in (1, 23, 24)] == sorted(expected)
+
+
+def test_a_source_that_shares_only_the_ends_of_stretches_gets_no_anchors(spark):
+    lookalike, whole = (["la"] * 20 + [word] * 30 + ["la"] * 20 for word in ("di", "da"))
+    found = further_anchors_everywhere(spark, [lookalike, whole, edited(whole, [35])], PassageRule())
+    assert {(doc_id, source) for doc_id, _, source, _ in found} == {(2, 1)}
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 20])
+def test_exactly_the_listed_seeds_are_found_however_full_their_bitmap_is(spark, monkeypatch, bits):
+    monkeypatch.setattr(passage_edges, "MAX_BITMAP_BITS", bits)
+    share_library(spark)
+    found = edge_seeds(documents_of(spark, [(1, PASSAGE), (2, edited(PASSAGE, range(9, 200, 10)))]), 0, PassageRule())
+    assert_rows(found.select("doc_id", "place"), list(product([1, 2], range(0, 200, 5))))
+
+
+def test_excerpts_that_outweigh_the_corpus_are_shuffled_in_passes_with_the_same_passages(spark, monkeypatch):
+    texts = [PASSAGE] + [[f"a{n}", *PASSAGE[n : n + 60], f"b{n}", *prose(n, 20)] for n in range(1, 41)]
+    shuffled, with_excerpts = [], passage_excerpts._with_excerpts
+
+    def counting(chains, *others):
+        shuffled.append(chains.count())
+        return with_excerpts(chains, *others)
+
+    monkeypatch.setattr(passage_excerpts, "_with_excerpts", counting)
+    monkeypatch.setattr(passage_excerpts, "MIN_PASS_WORDS", 1)
+    assert checked_coverage(spark, texts) == {n: set(range(1, 61)) for n in range(1, 41)}
+    assert max(shuffled) < 40 <= sum(shuffled)
+
+
+def test_only_the_passages_stay_on_disk(spark):
+    local_folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def on_disk():
+        shuffles = {path.name for folder in local_folders for path in Path(folder).glob("*/shuffle_*.data")}
+        return set(storage.glob(spark, f"{shared_folder(spark)}/*/_SUCCESS")), {name.split("_")[1] for name in shuffles}
+
+    old_tables, old_shuffles = on_disk()
+    found = find_repeated_passages(documents_of(spark, [(1, PASSAGE), (2, edited(PASSAGE, [70]))]))
+    tables, shuffles = on_disk()
+    assert sorted(Path(path).parent.name[:-33] for path in tables - old_tables) == ["passages", "repeated-ids"]
+    assert len(shuffles - old_shuffles) <= 2, "only the search for repeated ids may keep its shuffles"
+    assert_rows(found.select("doc_id", "n_words", "edits"), [(2, 200, 1)])
+
+
 def test_verbatim_edited_and_reordered_repeats_are_found_with_their_spans(spark):
     rows = [
         (100, prose(0, 30) + PASSAGE + prose(1, 30)),

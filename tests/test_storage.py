@@ -11,7 +11,7 @@ from ordersieve.session import scoped_settings
 from ordersieve.sources import storage
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.stored_table import StoredTable, add_to_totals
-from ordersieve.sources.workspace import new_folder, shared_folder, stage
+from ordersieve.sources.workspace import new_folder, shared_folder, stage, stage_outcome
 from tests.compare import assert_rows
 
 SCHEMA = "name string, n long"
@@ -140,3 +140,20 @@ def test_stored_rows_stay_in_place_when_a_plain_list_of_changed_ids_outgrows_a_b
     assert shuffle_cost([latest, replaced]).rows < len(stored) / 2
     assert_rows(latest, (stored | changes).items())
     assert_rows(replaced, [(key, 0) for key in changes if key in stored])
+
+
+def test_an_outcome_removes_only_the_tables_that_were_staged_for_it_also_if_it_fails(spark):
+    given = stage(spark.range(3), "given")
+
+    def doubled():
+        return stage_outcome(spark, lambda: stage(given, "interim"), "interim").union(given)
+
+    def failing():
+        stage(given, "interim")
+        raise InterruptedError("stopped by the test")
+
+    outcome = stage_outcome(spark, doubled, "outcome")
+    with pytest.raises(InterruptedError):
+        stage_outcome(spark, failing, "outcome")
+    assert storage.glob(spark, f"{shared_folder(spark)}/interim-*") == []
+    assert (given.count(), outcome.count()) == (3, 6)
