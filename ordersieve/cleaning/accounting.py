daily_refresh_job: share each lookup and total instead of repeating it

Symptom: A refresh of 511,278 exported orders read 10,017,451 rows in 260 scans and 484 stages.
Evidence: Every load searched the whole stored export for its corrections; each lookup read its batch again for ranges, size and join (41 scans of the customer feed, 33 of the deliveries); accounting and journal each totalled the export.
Fix: Find the replaced orders once for all due loads, store a load's customer rows once, gather a batch's ids once for all its lookups (SoughtIds), and feed accounting and journal from one set of totals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2111 -> 1758 s, shuffle 3.27 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 8.37 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9724 -> 7414 s, shuffle 42.15 -> 41.88 GB, spill 0.39 -> 0.00 GB, read 60.55 -> 49.69 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 843 -> 843 MB; with hot keys, at 1 GB of input CPU 2238 -> 1581 s, shuffle 3.19 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 8.29 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -41,16 +41,19 @@ class OrderCounts:
             raise ReconciliationError(f"orphans and clean orders do not make up the valid orders: {self}")
 
 
-def count_outcome(outcome: str) -> Column:
-    """Aggregate: the number of rows with the given outcome."""
-    return F.count_if(F.col("outcome") == outcome)
+def count_outcome(outcome: str, weight: str | None = None) -> Column:
+    """Aggregate: the number of rows with the given outcome, or the sum of their column ``weight``."""
+    return _count_where(F.col("outcome") == outcome, weight)
 
 
-def count_orders(raw_orders: DataFrame, judged_orders: DataFrame) -> OrderCounts:
-    """Count all outcomes, and fail unless they reconcile."""
+def count_orders(raw_orders: DataFrame, judged_orders: DataFrame, weight: str | None = None) -> OrderCounts:
+    """Count all outcomes, and fail unless they reconcile.
+
+    The judged orders may be totals. ``weight`` then names the column with the number of orders in each.
+    """
     tally = judged_orders.agg(
-        F.count_if("valid").alias("valid"),
-        *[count_outcome(outcome).alias(outcome) for outcome in OUTCOMES if outcome != DUPLICATE],
+        _count_where(F.col("valid"), weight).alias("valid"),
+        *[count_outcome(outcome, weight).alias(outcome) for outcome in OUTCOMES if outcome != DUPLICATE],
     )
     kept, raw = run_together(raw_orders.sparkSession, tally.first, partial(count_ids, raw_orders, "order_id"))
     counts = OrderCounts(start=raw.rows, duplicate=raw.repeats, **kept.asDict())
@@ -58,11 +61,11 @@ def count_orders(raw_orders: DataFrame, judged_orders: DataFrame) -> OrderCounts
     return counts
 
 
-def quality_figures(shop: Shop, judged_orders: DataFrame) -> dict[str, int]:
-    """The reconciled figures of the data quality report, in reading order."""
+def quality_figures(shop: Shop, judged_orders: DataFrame, weight: str | None = None) -> dict[str, int]:
+    """The reconciled figures of the data quality report, in reading order. ``weight`` is as for ``count_orders``."""
     orders, customers, products = run_together(
         judged_orders.sparkSession,
-        partial(count_orders, shop.raw_orders, judged_orders),
+        partial(count_orders, shop.raw_orders, judged_orders, weight),
         partial(count_ids, shop.raw_customers, "customer_id"),
         shop.products.count,
     )
@@ -118,6 +121,10 @@ def waterfall(raw_orders: DataFrame, judged_orders: DataFrame, group: str) -> Da
     return tallies.groupBy(group).agg(F.array(*steps).alias("steps")).select(group, F.inline("steps"))
 
 
+def _count_where(condition: Column, weight: str | None) -> Column:
+    return F.count_if(condition) if weight is None else F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+
 def _rows_with(*outcomes: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("outcome").isin(*outcomes), F.col("rows"))), F.lit(0))
 

@@ -5,22 +5,23 @@ day has added and replaced. An entry counts as clean from its own day or from it
 whichever is later. So the figures do not depend on how days are grouped, or on rows that come late.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.cleaning.accounting import FIGURES, quality_figures
 from ordersieve.cleaning.customers import KnownCustomers
-from ordersieve.cleaning.orders import CLEAN, is_sound, typed, validate
+from ordersieve.cleaning.orders import CLEAN, ORPHAN, is_sound, typed, validate
 from ordersieve.cleaning.shop import Shop
 from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import MONEY, wide_total
 from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, Load, due_loads
 from ordersieve.loads.store import ShopStore
+from ordersieve.operators.id_set import SoughtIds
 from ordersieve.plans.together import run_together
 from ordersieve.sources.literals import frame_of
-from ordersieve.sources.schemas import ORDERS
+from ordersieve.sources.schemas import CUSTOMERS, ORDERS
 from ordersieve.sources.stored_table import STARTING_VERSION
 from ordersieve.sources.workspace import pin, stage, staged_briefly
 
@@ -46,22 +47,28 @@ class DailyRefresh:
         """Clean and store the export with its reconciled counts, unless an earlier run has done so."""
         if self.export_figures.exists():
             return
+        stored_earlier = self.store.orders.exists()
         with staged_briefly(typed(shop.judged_orders), "judged-orders") as judged:
-            flagged = judged.where("valid").withColumn("known_customer", F.col("outcome") == CLEAN)
+            totals = pin(_outcome_totals(judged))
             figures, *_ = run_together(
                 self.store.spark,
-                partial(quality_figures, shop, judged),
-                partial(self.store.create_orders, flagged),
+                partial(quality_figures, shop, totals, weight="orders"),
+                partial(self.store.create_orders, _flagged(judged)),
                 partial(self.store.customers.create, shop.customers),
             )
-        exported = self.store.orders.read(STARTING_VERSION).withColumn("load_date", F.lit(None).cast("date"))
-        self.journal.create(_entries(_moved(exported, 1), STARTING_VERSION))
+        # The journal describes the store, and orders that an earlier run has stored may differ from this export.
+        exported = _moved(self.store.orders.read(STARTING_VERSION), 1) if stored_earlier else _flagged(totals)
+        self.journal.create(_entries(exported.withColumn("load_date", F.lit(None).cast("date")), STARTING_VERSION))
         self.export_figures.create(frame_of(self.store.spark, figures.items(), FIGURES))
 
     def catch_up(self, order_feed: DataFrame, customer_feed: DataFrame, loads: int = DEFAULT_LOADS) -> None:
         """Load the days of both feeds that are due. A load that does not reconcile changes nothing."""
-        for load in due_loads(order_feed.unionByName(customer_feed, allowMissingColumns=True), self.ledger, loads):
-            self._apply(load)
+        due = due_loads(order_feed.unionByName(customer_feed, allowMissingColumns=True), self.ledger, loads)
+        if not due:
+            return
+        deliveries = [stage(_distinct_orders(load), "deliveries") for load in due]
+        for load, orders, replaced in zip(due, deliveries, self._replaced_by(deliveries), strict=True):
+            self._apply(load, orders, replaced)
 
     def days(self) -> DataFrame:
         """Each day's outcomes and the size of the store after it. Fails unless the last day describes the store."""
@@ -88,44 +95,56 @@ class DailyRefresh:
             raise ReconciliationError(f"the journal ends at {booked}, but the store holds {held}")
         return days.where(F.col("load_date").isNotNull())
 
-    def _apply(self, load: Load) -> None:
-        is_order = F.col("order_id").isNotNull()
-        customer_rows, number = load.rows.where(~is_order), self.journal.version() + 1
-        orders = stage(load.rows.where(is_order).groupBy(*ORDERS.names, "load_date").count(), "deliveries")
+    def _replaced_by(self, deliveries: list[DataFrame]) -> list[DataFrame]:
+        """For each load's orders, the exported ones that they replace, with the ``load_date`` on which they do.
+
+        Corrections may lie all over the export, which no load changes. So it is searched once for all loads.
+        """
+        numbered = [orders.withColumn("delivery", F.lit(index)) for index, orders in enumerate(deliveries)]
+        accepted = validate(reduce(DataFrame.union, numbered)).select("order_id", "load_date", "delivery")
+        exported = self.store.orders.read(STARTING_VERSION, matching=SoughtIds(accepted, "order_id"))
+        found = exported.join(accepted, "order_id").select("customer_id", "amount", "load_date", "delivery")
+        replaced = stage(found, "replaced-orders", partition_by="delivery")
+        return [replaced.where(F.col("delivery") == index) for index in range(len(deliveries))]
+
+    def _apply(self, load: Load, orders: DataFrame, replaced: DataFrame) -> None:
+        customer_rows, number = stage(_customer_rows(load), "customer-rows"), self.journal.version() + 1
         lines = pin(_ledger_lines(orders, customer_rows))
         load.reconcile(lines, *OUTCOMES, "customer_rows")
         accepted, together = validate(orders), partial(run_together, self.store.spark)
-        together(partial(self.store.merge_customers, customer_rows), partial(self._record_arrivals, customer_rows))
-        together(partial(self._store_orders, accepted, customer_rows), partial(self._book, accepted, number))
+        announced = SoughtIds(customer_rows, "customer_id")
+        movements, *_ = together(
+            partial(pin, _movements(accepted, replaced)),
+            partial(self.store.merge_customers, customer_rows, announced),
+            partial(self._record_arrivals, customer_rows, announced),
+        )
+        # The movements name every customer of the accepted orders, so one lookup serves both.
+        buyers = SoughtIds(movements, "customer_id")
+        known = self._known_among(buyers)
+        together(
+            partial(self._store_orders, known.flag(accepted), customer_rows),
+            partial(self._book, known.flag(movements, spread_by="load_date"), buyers, number),
+        )
         self.ledger.write_changes(self.ledger.version() + 1, lines.withColumn("load", F.lit(number)))
 
-    def _store_orders(self, accepted: DataFrame, customer_rows: DataFrame) -> None:
-        self.store.merge_orders(self._known_among(accepted).flag(accepted))
+    def _store_orders(self, flagged_orders: DataFrame, customer_rows: DataFrame) -> None:
+        self.store.merge_orders(flagged_orders)
         self.store.release(customer_rows)
 
-    def _book(self, accepted: DataFrame, number: int) -> None:
-        self.journal.write_changes(number, _entries(self._movements(accepted), number))
+    def _book(self, flagged_movements: DataFrame, buyers: SoughtIds, number: int) -> None:
+        movements = flagged_movements.join(self.arrivals.read(matching=buyers), "customer_id", "left")
+        in_time = F.coalesce(F.col("arrived_on") <= F.col("load_date"), F.col("known_customer"))
+        self.journal.write_changes(number, _entries(movements.withColumn("known_customer", in_time), number))
 
-    def _known_among(self, rows: DataFrame) -> KnownCustomers:
-        return KnownCustomers(stage(self.store.customers.read(matching=rows).select("customer_id"), "known-customers"))
+    def _known_among(self, ids: SoughtIds) -> KnownCustomers:
+        return KnownCustomers(stage(self.store.customers.read(matching=ids).select("customer_id"), "known-customers"))
 
-    def _record_arrivals(self, customer_rows: DataFrame) -> None:
-        exported = self.store.customers.read(STARTING_VERSION, matching=customer_rows)
-        seen = customer_rows.select("customer_id", "load_date").union(self.arrivals.read(matching=customer_rows))
+    def _record_arrivals(self, customer_rows: DataFrame, ids: SoughtIds) -> None:
+        exported = self.store.customers.read(STARTING_VERSION, matching=ids)
+        seen = customer_rows.select("customer_id", "load_date").union(self.arrivals.read(matching=ids))
         earliest = seen.groupBy("customer_id").agg(F.min("load_date").alias("arrived_on"))
         self.arrivals.write_changes(self.arrivals.version() + 1, earliest.join(exported, "customer_id", "left_anti"))
 
-    def _movements(self, accepted: DataFrame) -> DataFrame:
-        """Per day and customer: the accepted orders, less the exported ones that they replace."""
-        exported = self.store.orders.read(STARTING_VERSION, matching=accepted)
-        replaced = exported.join(accepted.select("order_id", "load_date"), "order_id")
-        movements = _moved(accepted, 1).unionByName(_moved(replaced, -1), allowMissingColumns=True)
-        totals = pin(_totalled(movements, "load_date", "customer_id"))
-        flagged = self._known_among(totals).flag(totals, spread_by="load_date")
-        in_time = F.coalesce(F.col("arrived_on") <= F.col("load_date"), F.col("known_customer"))
-        arrivals = self.arrivals.read(matching=totals)
-        return flagged.join(arrivals, "customer_id", "left").withColumn("known_customer", in_time)
-
     def _bookings(self) -> DataFrame:
         """Changes, by ``load_date``, in customers (``new``), in ``stored`` and ``clean`` orders and in ``revenue``."""
         counted = self.journal.read_changes().join(self.ledger.read(), ["load_date", "load"], "left_semi")
@@ -143,6 +162,24 @@ class DailyRefresh:
         )
 
 
+def _outcome_totals(judged_orders: DataFrame) -> DataFrame:
+    """All that the accounting and the journal need of the export: totals per outcome, and per customer of orphans."""
+    awaited = judged_orders.withColumn("customer_id", F.when(F.col("outcome") == ORPHAN, F.col("customer_id")))
+    return _totalled(_moved(awaited, 1), "valid", "outcome", "customer_id")
+
+
+def _flagged(judged: DataFrame) -> DataFrame:
+    return judged.where("valid").withColumn("known_customer", F.col("outcome") == CLEAN)
+
+
+def _distinct_orders(load: Load) -> DataFrame:
+    return load.rows.where(F.col("order_id").isNotNull()).groupBy(*ORDERS.names, "load_date").count()
+
+
+def _customer_rows(load: Load) -> DataFrame:
+    return load.rows.where(F.col("order_id").isNull()).select(*CUSTOMERS.names, "sent_at", "load_date")
+
+
 def _ledger_lines(distinct_orders: DataFrame, customer_rows: DataFrame) -> DataFrame:
     orders = distinct_orders.groupBy("load_date").agg(
         F.sum(F.col("count") - 1).alias("duplicates"),
@@ -154,6 +191,12 @@ def _ledger_lines(distinct_orders: DataFrame, customer_rows: DataFrame) -> DataF
     return lines.withColumn("rows_in", sum(map(F.col, (*OUTCOMES, "customer_rows"))))
 
 
+def _movements(accepted: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Per day and customer: the accepted orders, less the exported ones that they replace."""
+    movements = _moved(accepted, 1).unionByName(_moved(replaced, -1), allowMissingColumns=True)
+    return _totalled(movements, "load_date", "customer_id")
+
+
 def _moved(orders: DataFrame, sign: int) -> DataFrame:
     return orders.withColumns({"orders": F.lit(sign), "revenue": F.col("amount") * sign})
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.cleaning.customers import known, latest_records, unknown
 from ordersieve.cleaning.shop import Shop
+from ordersieve.operators.id_set import SoughtIds
 from ordersieve.operators.lookup import Lookup
 from ordersieve.sources.schemas import CLEAN_ORDERS, CUSTOMERS, with_times
 from ordersieve.sources.stored_table import StoredTable
@@ -52,9 +53,12 @@ class ShopStore:
         """Let valid, distinct orders with ``known_customer`` replace the stored ones of their ids, or join them."""
         self.orders.write_changes(self.orders.version() + 1, flagged_orders.withColumn("recovered_at", F.lit(None)))
 
-    def merge_customers(self, rows: DataFrame) -> None:
-        """Let each row that beats its customer's stored record replace it. Only those records are read."""
-        stored = self.customers.read(matching=rows)
+    def merge_customers(self, rows: DataFrame, ids: SoughtIds | None = None) -> None:
+        """Let each row that beats its customer's stored record replace it. Only those records are read.
+
+        ``ids`` are the customers of ``rows``, if the caller has already gathered them.
+        """
+        stored = self.customers.read(matching=rows if ids is None else ids)
         winners = latest_records(stored.unionByName(rows.select(*stored.columns)))
         self.customers.write_changes(self.customers.version() + 1, winners)
 

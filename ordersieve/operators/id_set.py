@@ -3,13 +3,14 @@
 from functools import cached_property
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.bitmaps import bitmap_of, block_and_bit, block_of, holds
+from ordersieve.operators.id_ranges import near_ids
 from ordersieve.operators.lookup import Lookup
 from ordersieve.plans.sizing import broadcast_if_small, fits_broadcast, is_tiny
-from ordersieve.sources.workspace import stage
+from ordersieve.sources.workspace import pin, stage
 
 
 class IdCounts(NamedTuple):
@@ -32,15 +33,35 @@ def count_ids(table: DataFrame, key: str) -> IdCounts:
     return IdCounts(rows or 0, distinct or 0)
 
 
-def match_ids(rows: DataFrame, ids: DataFrame, key: str, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+class SoughtIds:
+    """The ids in one column of a batch, null included, gathered in one pass for any number of lookups.
+
+    ``nearby`` is their ``near_ids`` predicate, and ``bitmaps`` is what ``match_ids`` joins, already measured.
+    """
+
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        blocks = pin(_bitmaps_of(batch, key, F.min(key).alias("low"), F.max(key).alias("high")))
+        # No range cuts through a block, so the ends of the blocks give the same ranges as all their ids.
+        self.nearby = near_ids(blocks.select(F.explode(F.array("low", "high")).alias(key)), key)
+        self.bitmaps = broadcast_if_small(blocks.drop("low", "high"))
+
+
+def match_ids(
+    rows: DataFrame, ids: DataFrame | SoughtIds, key: str, how: Literal["left_semi", "left_anti"]
+) -> DataFrame:
     """Of rows with distinct ids, those whose id ``ids`` has, or those whose id it lacks. Null matches null.
 
     The ids travel as bitmaps, so far more of them fit a broadcast and leave ``rows`` unshuffled.
     """
     block, bit = block_and_bit(key)
-    bitmaps = ids.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bitmap"))
+    bitmaps = ids.bitmaps if isinstance(ids, SoughtIds) else broadcast_if_small(_bitmaps_of(ids, key))
     listed = (block == F.col("_block")) & (bit.bitwiseAND(F.col("_bitmap")) != 0)
-    return rows.join(broadcast_if_small(bitmaps), listed, how)
+    return rows.join(bitmaps, listed, how)
+
+
+def _bitmaps_of(ids: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    block, bit = block_and_bit(key)
+    return ids.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bitmap"), *aggregates)
 
 
 class IdSet:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ordersieve.operators.id_ranges import near_ids
-from ordersieve.operators.id_set import match_ids
+from ordersieve.operators.id_set import SoughtIds, match_ids
 from ordersieve.operators.ranking import first_per_key
 from ordersieve.plans.sizing import broadcast_if_small
 from ordersieve.sources.literals import frame_of
@@ -95,18 +95,18 @@ class StoredTable:
             discard(self.spark, folder)
         return [folder for folder in glob(self.spark, pattern) if folder not in needed]
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, version: int | None = None, matching: DataFrame | SoughtIds | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest.
 
         With ``matching``, only the rows whose first key column, an id, has a value that occurs in the
         column of that name there. The scan then skips the parts of the files that hold no such id.
+        A frame is read several times for that, so pass a large or much used one as ``SoughtIds``.
         """
         layers = self._through(version)
         if matching is None or not layers:
             return self._combined(layers, F.lit(True))
-        ids = matching.select(self.key[0])
-        nearby = self._combined(layers, near_ids(ids, self.key[0]))
-        return match_ids(nearby, ids, self.key[0], "left_semi")
+        nearby = matching.nearby if isinstance(matching, SoughtIds) else near_ids(matching, self.key[0])
+        return match_ids(self._combined(layers, nearby), matching, self.key[0], "left_semi")
 
     def read_unmerged(self) -> DataFrame:
         """All rows on disk, also replaced ones. Any filter reaches this scan, so it finds keys to ``read`` cheaply."""

@@ -1,6 +1,8 @@
 """The session and the data folders that the tests share."""
 
 import os
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count
@@ -83,6 +85,29 @@ def plan_of(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
     return explain
 
 
+@pytest.fixture
+def work_of(spark: SparkSession) -> Callable[[Callable[[], object]], Counter]:
+    """The rows that all Spark jobs of an action have ``read`` from files and ``shuffled``."""
+    context = spark.sparkContext
+    tracker, jvm_context = context.statusTracker(), context._jsc.sc()
+
+    def measure(action: Callable[[], object]) -> Counter:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jvm_context.listenerBus().waitUntilEmpty()
+        jobs, work = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)), Counter()
+        for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+            if tracker.getStageInfo(stage_id):
+                metrics = jvm_context.statusStore().lastStageAttempt(stage_id)
+                work.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+        return work
+
+    return measure
+
+
 @pytest.fixture
 def stop_at_write() -> Callable[[int], AbstractContextManager]:
     """A block that must fail, because its n-th write to a stored table stops halfway."""

@@ -21,6 +21,7 @@ from ordersieve.sources import storage
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import TABLES
 from ordersieve.sources.stored_table import StoredTable
+from ordersieve.sources.tables import read_table
 from tests.compare import assert_rows, assert_same, run_sql
 from tests.shops import awkward_tables, customer, order, sent, write_tables
 
@@ -28,6 +29,7 @@ LOADS = queries_of("loads")
 FEED_LOADS = [name for name in LOADS if name not in ("recover_orphans", "purge_inactive_customers")]
 # The writes at which each load is stopped, where those are not its first three.
 STOPS = {"recover_orphans": [1, 2], "purge_inactive_customers": [3, 4], "daily_refresh_job": [8, 10]}
+HISTORY = 20_000
 
 
 @pytest.mark.parametrize(("name", "write"), [(name, n) for name in LOADS for n in STOPS.get(name, [1, 2, 3])])
@@ -171,6 +173,33 @@ def test_the_daily_job_cleans_the_export_once_for_its_counts_and_its_store(spark
     assert_rows(store.orders.read().select("order_id", "known_customer"), [(1, True), (2, False)])
 
 
+def test_the_daily_job_totals_the_export_once_and_searches_it_once_for_all_loads(spark, tmp_path, work_of):
+    scattered = range(0, HISTORY, 500)
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_orders=[*map(order, range(HISTORY)), order(0), order(None), order(None, 7), order(-1, None), order(-2, 7)],
+        raw_customers=[customer(1), customer(1), customer(None)],
+        products=[],
+        order_feed=[sent(order(n, [1, 7, None, 8][n // 500 % 4]), f"2026-07-0{1 + n % 3}") for n in [*scattered, 0]],
+        customer_feed=[sent(customer(7), "2026-07-02")] * 2,
+    )
+    refresh = DailyRefresh(ShopStore(spark, str(tmp_path / "store")))
+    feeds = [read_table(spark, data_dir, name) for name in ("order_feed", "customer_feed")]
+    start = work_of(lambda: refresh.start_from(Shop.from_parquet(spark, data_dir)))
+    loads = work_of(lambda: refresh.catch_up(*feeds, loads=3))
+    assert_same(refresh.days(), run_sql(data_dir, definition("loads", "daily_refresh_job")))
+    # Two passes over the raw orders, two that store them in key ranges, and one for the accounting and the journal.
+    assert (round(start["read"] / HISTORY), round(loads["read"] / HISTORY)) == (5, 1)
+
+
+def test_the_daily_journal_starts_from_orders_that_another_load_has_stored(spark, tmp_path, three_orders):
+    earlier = write_tables(tmp_path / "earlier", raw_orders=[order(5, amount=3.0)], raw_customers=[customer(1)])
+    refresh = DailyRefresh(ShopStore(spark, str(tmp_path / "store")))
+    refresh.store.start_orders(Shop.from_parquet(spark, earlier))
+    refresh.start_from(Shop.from_parquet(spark, three_orders))
+    assert_rows(refresh.journal.read().select("known_customer", "orders", "revenue"), [(True, 1, 3)])
+
+
 def test_a_purge_leaves_no_erased_id_in_any_file_or_says_where_one_may_be(spark, tmp_path, monkeypatch):
     data_dir = write_tables(
         tmp_path / "data",

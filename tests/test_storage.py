@@ -3,7 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordersieve.operators.id_set import SoughtIds
 from ordersieve.plans import sizing
 from ordersieve.plans.costs import rows_scanned, shuffle_cost
 from ordersieve.plans.reuse import reused
@@ -79,6 +81,25 @@ def test_a_lookup_reads_no_more_of_a_table_ten_times_the_size(spark, tmp_path):
     assert rows_read(2_000_000) <= 1.5 * rows_read(200_000) < 100_000
 
 
+@pytest.mark.parametrize("ids", [[], [None], [5, 5, 63, 64, -1, 70, None, -(2**63), 2**63 - 1]])
+def test_sought_ids_are_read_once_for_any_number_of_lookups(spark, tmp_path, ids):
+    starting = dict.fromkeys([*range(-70, 70), None, -(2**63), 2**63 - 1], 0)
+    changes, reads = {5: 1, 6: 1, 70: 1, None: 1}, spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(key):
+        reads.add(1)
+        return key
+
+    stored = StoredTable(spark, str(tmp_path), "id long, n long", key=["id"])
+    stored.create(frame_of(spark, starting.items(), stored.schema))
+    stored.write_changes(1, frame_of(spark, changes.items(), stored.schema))
+    sought = SoughtIds(frame_of(spark, zip(ids), "id long").select(counted("id").alias("id")), "id")
+    for version, held in enumerate([starting, starting | changes]):
+        assert_rows(stored.read(version, matching=sought), [row for row in held.items() if row[0] in ids])
+    assert reads.value == len(ids)
+
+
 def test_only_folders_made_in_this_run_are_removed(spark, table, tmp_path, monkeypatch):
     (earlier,) = tmp_path.iterdir()
     monkeypatch.setattr(storage, "_own_names", set())
