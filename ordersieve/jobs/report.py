@@ -13,7 +13,7 @@ from ordersieve.cleaning.shop import Shop
 from ordersieve.functions.money import to_money, total
 from ordersieve.plans.together import run_together
 from ordersieve.reports import revenue
-from ordersieve.reports.publish import ACCOUNTING_FOLDER, publish, publish_standard_answers
+from ordersieve.reports.publish import ACCOUNTING_FOLDER, publish, publish_standard_answers, stage_buyers
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.workspace import stage
 
@@ -43,16 +43,24 @@ def run_report(
     """
     shop = Shop.from_csv(spark, input_dir, multi_line).staged(["raw_customers", "products"])
     judged = stage(typed(shop.judged_orders), "judged-orders", partition_by="outcome")
-    figures = accounting.quality_figures(shop, judged)
+    clean = with_outcome(judged.where("valid"), CLEAN)
+    buyers = stage_buyers(clean, shop.customers)
+    figures = accounting.quality_figures(shop, _counted_orders(judged, buyers), weight="orders")
     orphans, answers, _ = run_together(
         spark,
         partial(quarantine_orphans, with_outcome(judged, ORPHAN), output_dir),
-        partial(publish_standard_answers, with_outcome(judged, CLEAN), shop.customers, shop.products, output_dir, year),
+        partial(publish_standard_answers, clean, shop.customers, shop.products, output_dir, year, buyers),
         partial(publish, ACCOUNTING_FOLDER, frame_of(spark, figures.items(), accounting.FIGURES), output_dir),
     )
     return Report(figures, {ORPHAN_FOLDER: orphans} | answers)
 
 
+def _counted_orders(judged: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Rows that each stand for some ``orders``. Every valid, clean order has one buyer, so it is not read again."""
+    others = judged.where(F.col("outcome") != CLEAN).select("valid", "outcome", F.lit(1).alias("orders"))
+    return others.union(buyers.select(F.lit(True), F.lit(CLEAN), "orders"))
+
+
 def _control_total(folder: str, rows: DataFrame) -> DataFrame:
     (money,) = MONEY_COLUMNS.intersection(rows.columns)
     return rows.agg(

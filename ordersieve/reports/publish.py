@@ -26,19 +26,30 @@ def publish(name: str, answer: DataFrame, output_dir: str) -> DataFrame:
     return read_back(answer.sparkSession, folder, answer.schema)
 
 
+def stage_buyers(clean_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The totals of ``revenue.per_buyer``, computed now and stored for all their readers."""
+    return stage(revenue.per_buyer(clean_orders, customers), "buyers")
+
+
 def publish_standard_answers(
-    clean_orders: DataFrame, customers: DataFrame, products: DataFrame, output_dir: str, year: int
+    clean_orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    output_dir: str,
+    year: int,
+    staged_buyers: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Publish all seven answers, and return them by name. The orders should be stored: they are read three times.
 
     One pass totals them by month, country and category for four of the answers, one by customer for
     two more, and the third belongs to the SQL statement, which has to see the orders themselves.
+    A caller who has the result of ``stage_buyers`` saves the second pass by handing it over.
     """
     spark = clean_orders.sparkSession
     totals, buyers = run_together(
         spark,
         partial(pin, _monthly_totals(clean_orders, products)),
-        partial(stage, revenue.per_buyer(clean_orders, customers), "buyers"),
+        lambda: stage_buyers(clean_orders, customers) if staged_buyers is None else staged_buyers,
     )
     catalogued = totals.where("catalogued")
     answers = {

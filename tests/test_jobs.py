@@ -67,6 +67,33 @@ def test_nothing_is_published_unless_the_counts_reconcile(spark, tiny_dir, tmp_p
     assert not (tmp_path / "out").exists()
 
 
+def test_nothing_is_published_if_a_clean_order_is_not_valid(spark, tmp_path, monkeypatch):
+    judge, valid = Shop.judged_orders.func, F.col("order_id") != 2
+    monkeypatch.setattr(Shop, "judged_orders", property(lambda shop: judge(shop).withColumn("valid", valid)))
+    data_dir = write_tables(tmp_path, raw_orders=[order(1), order(2)], raw_customers=[customer(1)], products=[])
+    Shop.from_parquet(spark, data_dir).to_csv(str(tmp_path / "in"))
+    with pytest.raises(ReconciliationError):
+        run_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("plain", [0, 5_000])
+def test_the_report_counts_the_clean_orders_without_a_pass_of_their_own(spark, tmp_path, work_of, plain):
+    odd = [order(None, 7), order(None, 8), order(-1, None), order(-2, amount=None), order(-3, ts=""), order(-4, 7)]
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[*(order(n, 1 + n % 2) for n in [*range(plain), *range(0, plain, 1_000)]), *odd],
+        raw_customers=[customer(1), customer(1), customer(2, None, None, None), customer(3), customer(None)],
+        products=[(1, "audio", 1.0)] * 2,
+    )
+    Shop.from_parquet(spark, data_dir).to_csv(str(tmp_path / "in"))
+    work = work_of(lambda: run_report(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+    (figures,) = run_sql(data_dir, definition("cleaning", "data_quality_report")).drop_columns("reconciled").to_pylist()
+    assert_rows(spark.read.csv(str(tmp_path / "out" / ACCOUNTING_FOLDER), FIGURES, header=True), figures.items())
+    # Two passes over the text, and three for the answers.
+    assert 0 < work["read"] < 5 * plain + 500
+
+
 def assert_share(flags, target):
     assert flags.mean() == pytest.approx(target, abs=5 * math.sqrt(target * (1 - target) / len(flags)))
 
