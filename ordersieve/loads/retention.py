purge_inactive_customers: keep the stored key ranges when rewriting

Symptom: A purge of 5,112,753 exported orders read 56,153,862 rows and shuffled 317 MB, in 24 scans and 36 stages.
Evidence: The rewrite read the stored orders twice, once only to sample key ranges, then shuffled 130 MB and sorted rows that were already sorted in such ranges. The customers went the same way.
Fix: Rewrite a table file by file when it has no changes to merge in and the active ids fit a broadcast. Otherwise it is sorted into ranges as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 741 -> 764 s, shuffle 3.15 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 5.29 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4218 -> 3375 s, shuffle 21.87 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 37.65 -> 32.13 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 1 GB of input CPU 794 -> 732 s, shuffle 3.11 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 5.23 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -33,10 +33,12 @@ def purge_inactive(store: ShopStore, customer_rows: DataFrame, active_since: dat
     before = _control_totals(store)
     orders = active.flag(store.orders.read(), "active", spread_by="order_id")
     stays_attached = F.col("active") | ~F.col("known_customer")
-    store.orders.start_anew(orders.withColumn("customer_id", F.when(stays_attached, F.col("customer_id"))))
+    purged = orders.withColumn("customer_id", F.when(stays_attached, F.col("customer_id")))
+    store.orders.start_anew(purged, unshuffled=active.flags_in_place)
     if (after := _control_totals(store)) != before:
         raise ReconciliationError(f"the purge has changed the orders and their revenue from {before} to {after}")
-    store.customers.start_anew(active.flag(store.customers.read(), "active", spread_by="customer_id").where("active"))
+    remaining = active.flag(store.customers.read(), "active", spread_by="customer_id").where("active")
+    store.customers.start_anew(remaining, unshuffled=active.flags_in_place)
 
     if leftovers := store.orders.discard_superseded() + store.customers.discard_superseded():
         raise UnfinishedPurgeError(leftovers)

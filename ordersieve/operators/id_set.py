@@ -90,6 +90,11 @@ class IdSet:
         matched = lookup.join(rows.select("*", block), self._bitmaps, "left", spread_by)
         return matched.select(*rows.columns, holds("_bitmap", self.key).alias(name))
 
+    @property
+    def flags_in_place(self) -> bool:
+        """Whether ``flag`` leaves the rows in their tasks and in their order."""
+        return self._fits_broadcast
+
     @cached_property
     def _fits_broadcast(self) -> bool:
         return fits_broadcast(self._bitmaps)

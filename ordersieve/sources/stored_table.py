@@ -20,6 +20,7 @@ from ordersieve.operators.id_ranges import near_ids
 from ordersieve.operators.id_set import SoughtIds, match_ids
 from ordersieve.operators.ranking import first_per_key
 from ordersieve.plans.sizing import broadcast_if_small
+from ordersieve.session import scoped_settings
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.storage import discard, fresh_folder, glob, stored_bytes
 
@@ -84,9 +85,15 @@ class StoredTable:
         self.discard_superseded()
         self._merge_before(version)
 
-    def start_anew(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table and its starting rows, in one step that supersedes all versions so far."""
-        self._write(STARTING_VERSION, self.version() + 1, self._kept(rows))
+    def start_anew(self, rows: DataFrame, unshuffled: bool = False) -> None:
+        """Make ``rows`` the whole table and its starting rows, in one step that supersedes all versions so far.
+
+        Set ``unshuffled`` if they come from ``read()`` with unchanged keys and without a shuffle. Unless there
+        are changes to merge in, they are then still sorted in key ranges, and are not sampled or sorted again.
+        """
+        in_ranges = unshuffled and [layer.first for layer in self._layers()] == [STARTING_VERSION]
+        write = self._write_as_read if in_ranges else self._write
+        write(STARTING_VERSION, self.version() + 1, self._kept(rows))
 
     def discard_superseded(self) -> list[str]:
         """Remove the folders of this run that no version needs. Those of earlier runs stay, and are returned."""
@@ -166,6 +173,17 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(fresh_folder(f"{self.folder}/layer={first}-{last}"), partitionBy=self.partition_by)
 
+    def _write_as_read(self, first: int, last: int, rows: DataFrame) -> None:
+        settings = {
+            # No task strings several files together, so each new file is a stretch of an old one.
+            "spark.sql.files.openCostInBytes": self.spark.conf.get("spark.sql.files.maxPartitionBytes"),
+            # A task then has rows of one partition folder. Spark sorts them by folder unless it has a writer to spare.
+            "spark.sql.maxConcurrentOutputFileWriters": 2,
+        }
+        unkeyed = StoredTable(self.spark, self.folder, self.schema, partition_by=self.partition_by)
+        with scoped_settings(self.spark, settings):
+            unkeyed._write(first, last, rows)
+
     def _through(self, version: int | None) -> list[Layer]:
         layers = [layer for layer in self._layers() if version is None or layer.first <= version]
         if version not in (None, STARTING_VERSION) and layers and layers[-1].last > version:

@@ -3,6 +3,7 @@
 from datetime import date
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,13 +11,15 @@ from ordersieve.catalog import queries_of
 from ordersieve.cleaning.shop import Shop
 from ordersieve.definitions import definition, with_cleaning_steps
 from ordersieve.errors import ReconciliationError, UnfinishedPurgeError
-from ordersieve.loads import queries
+from ordersieve.loads import queries, retention
 from ordersieve.loads.daily import DailyRefresh
 from ordersieve.loads.feed import Load
 from ordersieve.loads.restate import update_monthly_figures
 from ordersieve.loads.store import ShopStore
+from ordersieve.plans import sizing
 from ordersieve.plans.costs import rows_scanned
 from ordersieve.reports import revenue
+from ordersieve.session import scoped_settings
 from ordersieve.sources import storage
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import TABLES
@@ -219,6 +222,59 @@ def test_a_purge_leaves_no_erased_id_in_any_file_or_says_where_one_may_be(spark,
     assert ShopStore(spark, str(tmp_path / "store")).customers.read().isEmpty()
 
 
+@pytest.fixture
+def long_history(spark, tmp_path, monkeypatch):
+    """An export in which every other customer is inactive, and a store that holds it in several files."""
+    # Sets of ids are stored, as they are for tables of a real size.
+    monkeypatch.setattr(sizing, "TINY_FILE_BYTES", 0)
+    times = ["2024-06-30 23:59:59", "2024-07-01 00:00:00"]
+    odd = [order(1, 1), order(None, 2, ts=times[0]), order(None, 3), order(-1, None), order(-2, 99), order(-3, ts="")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_orders=[*(order(n * 7919 % HISTORY, n % 20, ts=times[n % 2]) for n in range(HISTORY)), *odd],
+        raw_customers=[*map(customer, [*range(20), 1, None]), customer(20, signup_date=None)],
+    )
+    shop, store = Shop.from_parquet(spark, data_dir), ShopStore(spark, str(tmp_path / "store"))
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        store.start_orders(shop)
+        store.customers.create(shop.customers)
+    return data_dir, shop, store
+
+
+def assert_in_key_ranges(folder, key):
+    files = [pq.read_table(file)[key].drop_null().to_pylist() for file in folder.glob("*.parquet")]
+    ids = [value for file in sorted(files) for value in file]
+    assert ids and ids == sorted(set(ids))
+
+
+def test_a_purge_keeps_the_key_ranges_without_sampling_or_shuffling_the_orders(spark, tmp_path, long_history, work_of):
+    data_dir, shop, store = long_history
+    with scoped_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        settings = spark.conf.getAll
+        work = work_of(lambda: retention.purge_inactive(store, shop.raw_customers, queries.ACTIVE_SINCE))
+        assert spark.conf.getAll == settings
+    expected = run_sql(data_dir, definition("loads", "purge_inactive_customers"))
+    assert_same(retention.totals_per_customer(store), expected)
+    assert_rows(store.quarantine().select("order_id", "customer_id"), [(-1, None), (-2, 99)])
+    assert_in_key_ranges(*tmp_path.glob("store/orders/*/known_customer=true"), "order_id")
+    assert_in_key_ranges(*tmp_path.glob("store/customers/*"), "customer_id")
+    # One pass finds the active customers, one rewrites the orders, and two total them before and after.
+    assert round(work["read"] / HISTORY) == 4 and work["shuffled"] < HISTORY / 100
+
+
+@pytest.mark.parametrize("cause", ["changes", "no_broadcast"])
+def test_a_purge_sorts_orders_that_have_left_their_key_ranges(spark, tmp_path, long_history, request, cause):
+    data_dir, shop, store = long_history
+    if cause == "changes":
+        store.merge_orders(store.orders.read().where("order_id % 1000 = 0"))
+    else:
+        request.getfixturevalue(cause)
+    retention.purge_inactive(store, shop.raw_customers, queries.ACTIVE_SINCE)
+    expected = run_sql(data_dir, definition("loads", "purge_inactive_customers"))
+    assert_same(retention.totals_per_customer(store), expected)
+    assert_in_key_ranges(*tmp_path.glob("store/orders/*/known_customer=true"), "order_id")
+
+
 def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "data",
