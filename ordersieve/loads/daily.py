daily_refresh_job: join each load's corrections within that load

Symptom: With 5,112,753 exported orders, a task that matched corrections held 59 MB, where one load's join needs 21.
Evidence: The single search of the export also joined the accepted orders of all due loads, so its sorts grew with the backlog.
Fix: The search only stores the corrected orders, without a shuffle. Each load picks and joins its own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2111 -> 1758 s, shuffle 3.27 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 8.37 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9724 -> 7414 s, shuffle 42.15 -> 41.88 GB, spill 0.39 -> 0.00 GB, read 60.55 -> 49.69 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 843 -> 843 MB; with hot keys, at 1 GB of input CPU 2238 -> 1581 s, shuffle 3.19 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 8.29 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,7 +18,7 @@ from ordersieve.errors import ReconciliationError
 from ordersieve.functions.money import MONEY, wide_total
 from ordersieve.loads.feed import DEFAULT_LOADS, LOADED_DAYS, Load, due_loads
 from ordersieve.loads.store import ShopStore
-from ordersieve.operators.id_set import SoughtIds
+from ordersieve.operators.id_set import SoughtIds, match_ids
 from ordersieve.plans.together import run_together
 from ordersieve.sources.literals import frame_of
 from ordersieve.sources.schemas import CUSTOMERS, ORDERS
@@ -67,8 +67,9 @@ class DailyRefresh:
         if not due:
             return
         deliveries = [stage(_distinct_orders(load), "deliveries") for load in due]
-        for load, orders, replaced in zip(due, deliveries, self._replaced_by(deliveries), strict=True):
-            self._apply(load, orders, replaced)
+        corrected = self._corrected_by(deliveries)
+        for load, orders in zip(due, deliveries, strict=True):
+            self._apply(load, orders, corrected)
 
     def days(self) -> DataFrame:
         """Each day's outcomes and the size of the store after it. Fails unless the last day describes the store."""
@@ -95,26 +96,23 @@ class DailyRefresh:
             raise ReconciliationError(f"the journal ends at {booked}, but the store holds {held}")
         return days.where(F.col("load_date").isNotNull())
 
-    def _replaced_by(self, deliveries: list[DataFrame]) -> list[DataFrame]:
-        """For each load's orders, the exported ones that they replace, with the ``load_date`` on which they do.
+    def _corrected_by(self, deliveries: list[DataFrame]) -> DataFrame:
+        """The exported orders that any of the deliveries replaces.
 
         Corrections may lie all over the export, which no load changes. So it is searched once for all loads.
         """
-        numbered = [orders.withColumn("delivery", F.lit(index)) for index, orders in enumerate(deliveries)]
-        accepted = validate(reduce(DataFrame.union, numbered)).select("order_id", "load_date", "delivery")
-        exported = self.store.orders.read(STARTING_VERSION, matching=SoughtIds(accepted, "order_id"))
-        found = exported.join(accepted, "order_id").select("customer_id", "amount", "load_date", "delivery")
-        replaced = stage(found, "replaced-orders", partition_by="delivery")
-        return [replaced.where(F.col("delivery") == index) for index in range(len(deliveries))]
-
-    def _apply(self, load: Load, orders: DataFrame, replaced: DataFrame) -> None:
+        accepted = SoughtIds(validate(reduce(DataFrame.union, deliveries)), "order_id")
+        exported = self.store.orders.read(STARTING_VERSION, matching=accepted)
+        return stage(exported.select("order_id", "customer_id", "amount"), "corrected-orders")
+
+    def _apply(self, load: Load, orders: DataFrame, corrected: DataFrame) -> None:
         customer_rows, number = stage(_customer_rows(load), "customer-rows"), self.journal.version() + 1
         lines = pin(_ledger_lines(orders, customer_rows))
         load.reconcile(lines, *OUTCOMES, "customer_rows")
         accepted, together = validate(orders), partial(run_together, self.store.spark)
         announced = SoughtIds(customer_rows, "customer_id")
         movements, *_ = together(
-            partial(pin, _movements(accepted, replaced)),
+            partial(pin, _movements(accepted, corrected)),
             partial(self.store.merge_customers, customer_rows, announced),
             partial(self._record_arrivals, customer_rows, announced),
         )
@@ -191,8 +189,10 @@ def _ledger_lines(distinct_orders: DataFrame, customer_rows: DataFrame) -> DataF
     return lines.withColumn("rows_in", sum(map(F.col, (*OUTCOMES, "customer_rows"))))
 
 
-def _movements(accepted: DataFrame, replaced: DataFrame) -> DataFrame:
+def _movements(accepted: DataFrame, corrected: DataFrame) -> DataFrame:
     """Per day and customer: the accepted orders, less the exported ones that they replace."""
+    exported = match_ids(corrected, accepted, "order_id", "left_semi")
+    replaced = exported.join(accepted.select("order_id", "load_date"), "order_id")
     movements = _moved(accepted, 1).unionByName(_moved(replaced, -1), allowMissingColumns=True)
     return _totalled(movements, "load_date", "customer_id")
 
